@@ -30,8 +30,6 @@ def matches(text: str, pattern: str) -> str:
 
 def strictly(text: str, kind: str) -> str:
     """``text`` as a value of the SQL type ``kind``, or null unless it is spelled canonically and is in range."""
-    if kind == "string":
-        return text
     return f"if({matches(text, _SPELLINGS[kind])}, try_cast({text} AS {kind}), NULL)"
 
 

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from claimrisk.functions.parsing import matches
 from claimrisk.functions.sql import quoted
+from claimrisk.functions.text import contains_any
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_NEEDS_QUOTING_RULES = ('"', "\r", "\n")
 
 
-def raw_fields(line: str) -> str:
-    """The record's fields as an array, still in their quotes; null if the quoting is invalid."""
+def split_fields(line: str) -> str:
+    """The record's unquoted fields as an array; null if the quoting is invalid."""
     well_formed = matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")
-    return f"if({well_formed}, regexp_extract_all(concat(',', {line}), {quoted(f',({_FIELD})')}), NULL)"
+    as_written = f"regexp_extract_all(concat(',', {line}), {quoted(f',({_FIELD})')})"
+    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    return f"""CASE WHEN NOT {contains_any(line, _NEEDS_QUOTING_RULES)} THEN split({line}, ',')
+                    WHEN {well_formed} THEN transform({as_written}, f -> {unquoted}) END"""
 
 
 def field_text(fields: str, position: int) -> str:
-    """The unquoted text of one of the ``raw_fields``, counted from 0; null if it is empty or missing."""
-    raw = f"get({fields}, {position})"
-    unquoted = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return f"""CASE WHEN {raw} IN ('', '""') THEN NULL WHEN startswith({raw}, '"') THEN {unquoted} ELSE {raw} END"""
+    """One of the ``split_fields``, counted from 0; null if it is empty or missing."""
+    return f"if(get({fields}, {position}) = '', NULL, get({fields}, {position}))"

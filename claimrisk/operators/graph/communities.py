@@ -72,7 +72,7 @@ def measure(edges: DataFrame, membership: DataFrame, providers: DataFrame) -> Da
 
 def first_members(membership: DataFrame, limit: int = LISTED_MEMBERS) -> DataFrame:
     """``(community_id, member_ids)``: each community's ``limit`` smallest ids, ascending."""
-    smallest = top_per_group(membership.select("community_id", "provider_id"), "community_id", limit, ["provider_id"])
+    smallest = top_per_group(membership.select("community_id", "provider_id"), ["community_id"], limit, ["provider_id"])
     return smallest.groupBy("community_id").agg(*named(member_ids="array_sort(collect_list(provider_id))"))
 
 

@@ -58,16 +58,24 @@ class Arcs:
         copies = self.salt.replicate(state) if self.salt else state
         return self.rows.join(copies.hint("shuffle_hash"), self._join_keys).drop(PIECE)
 
+    def settle(
+        self, state: DataFrame, receive: Callable[[DataFrame], DataFrame], unsettled: str, stride: int
+    ) -> DataFrame:
+        """Send the state and ``receive`` the next one, until no row of it is ``unsettled``.
+
+        Each job runs ``stride`` steps and ends in a checkpoint. Meanwhile the arcs are cached on the executors.
+        """
+        self.rows.persist()
+        try:
+            while True:
+                for _ in range(stride):
+                    state = receive(self.send(state))
+                state = checkpoint(state)
+                if state.where(unsettled).isEmpty():
+                    return state
+        finally:
+            self.rows.unpersist()
+
     @property
     def _join_keys(self) -> list[str]:
         return [*self.keys, PIECE] if self.salt else [*self.keys]
-
-
-def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str, stride: int) -> DataFrame:
-    """Apply ``step`` until no row is ``unsettled``. Each job runs ``stride`` steps and ends in a checkpoint."""
-    while True:
-        for _ in range(stride):
-            state = step(state)
-        state = checkpoint(state)
-        if state.where(unsettled).isEmpty():
-            return state

@@ -27,20 +27,18 @@ def top(frame: DataFrame, limit: int, order: Order) -> DataFrame:
     return frame.orderBy(*order).limit(limit).select(key, number, *others)
 
 
-def top_per_group(frame: DataFrame, group: str, limit: int, order: Order) -> DataFrame:
+def top_per_group(frame: DataFrame, group: Sequence[str], limit: int, order: Order) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``item_no``.
 
     Spark applies a limit of up to 1,000 before the shuffle, so a large group does not gather in one task.
     """
-    numbered = frame.withColumn("item_no", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    numbered = frame.withColumn("item_no", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return numbered.where(f"item_no <= {limit}")
 
 
-def latest(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key, the whole row with the greatest ``order``. Repeats are merged before the shuffle."""
-    values = [column for column in frame.columns if column not in keys]
-    winners = frame.groupBy(*keys).agg(*named(winner=f"max_by(struct({', '.join(values)}), {order})"))
-    return winners.select(*(column if column in keys else f"winner.{column}" for column in frame.columns))
+def latest(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """For each key, the whole row that comes last in ``order``. Each task passes on only one row per key."""
+    return top_per_group(frame, keys, 1, [F.desc(column) for column in order]).drop("item_no")
 
 
 def _sliced(frame: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:

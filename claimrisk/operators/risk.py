@@ -162,7 +162,8 @@ def search(report: DataFrame, searches: Sequence[Search], limit: int = 50) -> Da
     tests = rows_of(*({"search_no": str(no), "_found": one.condition()} for no, one in enumerate(searches, start=1)))
     matches = report.select("*", tests).where("_found").drop("_found")
     counts = matches.groupBy("search_no").agg(*named(match_count="count(*)"))
-    return top_per_group(matches, "search_no", limit, [F.desc("ensemble_score"), "provider_id"]).join(counts, "search_no")
+    riskiest = top_per_group(matches, ["search_no"], limit, [F.desc("ensemble_score"), "provider_id"])
+    return riskiest.join(counts, "search_no")
 
 
 def indicators(features: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.operators.graph import communities, core
-from claimrisk.operators.graph.betweenness import community_betweenness
+from claimrisk.operators.graph.brokers import community_betweenness
 from claimrisk.plans.network import provider_degrees
 from claimrisk.plans.screening import screened_providers
 from claimrisk.runtime.scratch import materialize, output_folder

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.parsing import strictly
-from claimrisk.functions.records import field_text, raw_fields
-from claimrisk.functions.sql import assign, named
+from claimrisk.functions.records import field_text, split_fields
+from claimrisk.functions.sql import assign
 from claimrisk.operators.joins import stacked
 from claimrisk.operators.ordering import latest
 from claimrisk.runtime.scratch import materialize
@@ -23,25 +23,26 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
     only accepted ones have claim values.
     """
     records = lines.where("raw_line <> '' AND NOT startswith(raw_line, 'claim_id,')")
-    split = assign(records, fields=raw_fields("raw_line"))
-    texts = assign(split, **{f"{name}_text": field_text("fields", place) for place, name in enumerate(CLAIMS)})
-    typed = assign(texts, **{name: strictly(f"{name}_text", kind) for name, kind in CLAIMS.items()})
-    unreadable = " OR ".join(
-        f"({name}_text IS NOT NULL AND {name} IS NULL)" for name, kind in CLAIMS.items() if kind != "string"
-    )
+    split = assign(records, fields=split_fields("raw_line"))
+    values, unreadable = [], []
+    for place, (name, kind) in enumerate(CLAIMS.items()):
+        if kind == "string":
+            values.append(f"{field_text('f', place)} AS {name}")
+        else:
+            values.append(f"{strictly(f'f[{place}]', kind)} AS {name}")
+            unreadable.append(f"(claim.{name} IS NULL AND fields[{place}] <> '')")
+    # Outside a lambda, these conversions would be generated as one method too large for the JVM to compile.
+    claim = f"transform(array(fields), f -> if(size(f) = {len(CLAIMS)}, struct({', '.join(values)}), NULL))[0]"
     judged = assign(
-        typed,
-        reject_reason=f"""CASE WHEN fields IS NULL OR size(fields) <> {len(CLAIMS)} THEN 'shape'
-                               WHEN {unreadable} THEN 'value'
-                               WHEN claim_id IS NULL OR received_at IS NULL THEN 'key' END""",
+        assign(split, claim=claim),
+        reject_reason=f"""CASE WHEN claim IS NULL THEN 'shape'
+                               WHEN {" OR ".join(unreadable)} THEN 'value'
+                               WHEN claim.claim_id IS NULL OR claim.received_at IS NULL THEN 'key' END""",
     )
-    return judged.select(
-        "line_id",
-        "file_name",
-        "reject_reason",
-        *named(raw_line="if(reject_reason IS NULL, NULL, raw_line)"),
-        *named(**{name: f"if(reject_reason IS NULL, {name}, NULL)" for name in CLAIMS}),
+    kept = assign(
+        judged, raw_line="if(reject_reason IS NULL, NULL, raw_line)", claim="if(reject_reason IS NULL, claim, NULL)"
     )
+    return kept.select("line_id", "file_name", "reject_reason", "raw_line", "claim.*")
 
 
 def load_delivery(lines: DataFrame, folder: str) -> DataFrame:
@@ -71,7 +72,7 @@ def merge_delivery(table: KeyedTable, accepted: DataFrame) -> DataFrame:
     Among versions received at the same time, the highest ``line_id`` wins. Returns ``(claim_id, outcome)`` for the
     claims that were ``inserted`` or ``updated``.
     """
-    delivered = latest(accepted.select("line_id", *CLAIMS), ["claim_id"], "struct(received_at, line_id)")
+    delivered = latest(accepted.select("line_id", *CLAIMS), ["claim_id"], "received_at", "line_id")
     held = table.read().selectExpr("claim_id", "received_at AS held_since")
     winners = delivered.join(held, "claim_id", "left").where("held_since IS NULL OR received_at >= held_since")
     changes = materialize(assign(winners, outcome="if(held_since IS NULL, 'inserted', 'updated')"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import named
 from claimrisk.operators.ordering import latest
+from claimrisk.runtime.scratch import materialize
 from claimrisk.runtime.sessions import empty_frame
 from claimrisk.schemas import Schema, ddl
 from claimrisk.sources.versions import VersionedFolder
@@ -72,6 +73,14 @@ class KeyedTable:
         """All committed journal entries."""
         return self._scan(self._committed("journal"), self._journal_schema)
 
+    def not_in_journal(self, entries: DataFrame) -> DataFrame:
+        """Those of ``entries`` that the journal does not hold yet."""
+        if not self._committed("journal"):
+            return entries
+        # Only the right side of an anti-join can be broadcast, so the journal is first narrowed to the entries.
+        entries = materialize(entries)
+        return entries.join(self.journal().join(entries, entries.columns, "left_semi"), entries.columns, "left_anti")
+
     def begin(self, entries: DataFrame) -> DataFrame:
         """Write the journal entries of the next upsert and return them as stored. They count once it commits."""
         self._draft = self._folder.draft_after(self._version)

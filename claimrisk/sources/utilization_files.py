@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.domain import THERAPY_CODES
-from claimrisk.functions.records import field_text, raw_fields
+from claimrisk.functions.records import field_text, split_fields
 from claimrisk.functions.sql import assign, named, one_of, quoted
 from claimrisk.functions.text import contains_any
 from claimrisk.operators.joins import stacked
@@ -48,7 +48,7 @@ def parse_utilization_lines(lines: DataFrame, codes: Sequence[str] = THERAPY_COD
     # Most lines of a national file mention none of the codes, and this test is far cheaper than splitting them.
     candidates = lines.where(contains_any("raw_line", codes))
     # Passing the fields through a generator keeps Spark from splitting each line a second time for the filter.
-    split = assign(candidates, fields=f"explode(array({raw_fields('raw_line')}))")
+    split = assign(candidates, fields=f"explode(array({split_fields('raw_line')}))")
     columns = {name: field_text("fields", place) for name, place in UTILIZATION_FIELDS.items()}
     return split.select("line_id", "data_year", *named(**columns)).where(one_of("hcpcs_cd", codes))
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimrisk.functions.sql import assign, named
+from claimrisk.functions.sql import named
 from claimrisk.operators.joins import stacked
-from claimrisk.operators.ordering import latest
-from claimrisk.runtime.scratch import materialize
 from claimrisk.runtime.sessions import in_session
 from claimrisk.schemas import CLAIMS
 from claimrisk.sources.keyed_table import KeyedTable
@@ -35,12 +33,11 @@ def keep_claims_current(claims: DataFrame, folder: str, every: str | None = None
 
 def _changed_claims(table: KeyedTable, batch: DataFrame) -> DataFrame:
     key = list(_VERSION_KEY)
-    arrived = materialize(latest(in_session(batch, table.spark), key, "received_at"))
-    resent = table.journal().join(arrived, key, "left_semi")
-    unseen = arrived.join(resent, key, "left_anti")
-    table.begin(unseen)
+    arrived = in_session(batch, table.spark)
+    unseen = table.begin(table.not_in_journal(arrived.select(*key).distinct()))
+    counted = unseen.selectExpr("claim_id", "received_at AS first_received_at", "1L AS version_count")
 
-    versions = stacked([table.rows_for(arrived), assign(unseen, first_received_at="received_at", version_count="1L")])
+    versions = stacked([table.rows_for(unseen), arrived, counted])
     merged = versions.groupBy("claim_id").agg(
         *named(
             newest=f"max_by(struct({', '.join(CLAIMS)}), received_at)",
@@ -48,4 +45,5 @@ def _changed_claims(table: KeyedTable, batch: DataFrame) -> DataFrame:
             version_count="sum(version_count)",
         )
     )
-    return merged.select("newest.*", "first_received_at", "version_count")
+    # A claim of which the batch holds nothing but resent rows has no count here, and stays as it is stored.
+    return merged.where("version_count > 0").select("newest.*", "first_received_at", "version_count")
