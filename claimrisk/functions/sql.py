@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def quoted(text: str) -> str:
     """A string literal that stands for exactly ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark substitutes ${name} even inside literals, unless the brace is escaped.
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def identifier(name: str) -> str:

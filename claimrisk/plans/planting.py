@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.domain import FRAUD_PATTERNS, SEED
+from claimrisk.functions.sql import assign
 from claimrisk.operators import planting
 from claimrisk.operators.features import provider_features
 from claimrisk.operators.graph.core import build_graph
@@ -55,12 +56,15 @@ def planted_pattern_recovery(
     """
     providers, claims, fee_schedule = load_all(spark, data_dir, "providers", "claims", "fee_schedule")
     rings = max(int(providers.count() * planting.FRAUD_RATE) // ring_size, 1)
-    planted = materialize(planting.plant_patterns(planting.plant_labels(providers, rings=rings, seed=seed), seed=seed))
+    labelled = planting.plant_labels(assign(providers, was_fraud="is_fraud"), rings=rings, seed=seed)
+    planted = materialize(planting.plant_patterns(labelled, seed=seed))
+    # Fraud that was there before is neither planted nor clean. It is scored, but not learned from or counted.
+    truth = assign(planted, is_fraud="if(was_fraud AND NOT is_fraud, NULL, is_fraud)")
     altered = planting.plant_claim_anomalies(claims, planted, fee_schedule, seed)
     table, graph = together(
         spark,
-        lambda: materialize(provider_features(planted, altered)),
+        lambda: materialize(provider_features(truth, altered)),
         lambda: build_graph(planting.plant_links(planted, seed), planted),
     )
     learners = [settings.forest, settings.boosted] if with_boosting else [settings.forest]
-    return recovery.pattern_recovery(recovery.verdicts(table, graph, learners, settings), planted)
+    return recovery.pattern_recovery(recovery.verdicts(table, graph, learners, settings), truth)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import identifier, named
 from claimrisk.operators.ordering import with_position
 from claimrisk.schemas import TEXT_LIST, Schema, SchemaError
 
+ORIGIN = "_origin"
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -57,14 +61,20 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return conform(text, schema)
 
 
-def in_file_order(scanned: DataFrame, number: str) -> DataFrame:
-    """Put a column ``number`` first that counts the rows of a file scan from 1, by file name and place in the file."""
-    origin = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row) AS _origin"
-    placed = with_position(scanned.selectExpr("struct(*) AS record", origin), ["_origin"])
+def with_origin(scanned: DataFrame) -> DataFrame:
+    """Add ``ORIGIN`` to a file scan. Sorting by it orders the rows by file name and place in the file."""
+    origin = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
+    return scanned.selectExpr("*", f"{origin} AS {ORIGIN}")
+
+
+def in_file_order(rows: DataFrame, number: str, first_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the ``ORIGIN`` of the rows by a first column ``number`` that counts them from 1."""
+    order = [*first_by, ORIGIN]
+    placed = with_position(rows.selectExpr(f"struct(* EXCEPT ({ORIGIN})) AS record", *order), order)
     return placed.selectExpr(f"position + 1 AS {number}", "record.*")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines of text files, as ``(line_id, file_name, raw_line)``."""
     lines = spark.read.text(path).selectExpr("_metadata.file_name", "value AS raw_line")
-    return in_file_order(lines, "line_id")
+    return in_file_order(with_origin(lines), "line_id")

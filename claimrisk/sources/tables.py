@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.runtime import files
 from claimrisk.runtime.sessions import together
 from claimrisk.schemas import TABLES, require_columns
-from claimrisk.sources.csv_files import conform, in_file_order, read_csv, read_text_columns, write_csv
+from claimrisk.sources import csv_files
+from claimrisk.sources.utilization_files import read_year_folder
 from claimrisk.sources.versions import Version, VersionedFolder
 
 SOURCE_TABLES = ("providers", "patients", "claims", "network_edges")
@@ -20,6 +21,8 @@ SOURCE_TABLES = ("providers", "patients", "claims", "network_edges")
 _ORDER_COLUMNS = {"network_edges": "edge_id", "exclusions": "record_id", "utilization": "line_id"}
 # Other header names under which a column is accepted.
 _HEADER_SYNONYMS = {"network_edges": {"source": "source_id", "target": "target_id"}}
+# Tables of raw lines, which may also be given as a folder of the raw files themselves.
+_RAW_FILE_READERS = {"claims_csv": csv_files.read_lines, "utilization_csv": read_year_folder}
 
 EXCLUSION_FIELDS_IN_USE = (
     "lastname",
@@ -38,11 +41,11 @@ EXCLUSION_FIELDS_IN_USE = (
 
 def read_csv_table(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
     """Read one of the input tables from CSV. Columns are found by name, and undeclared ones pass through as text."""
-    text = read_text_columns(spark, path, multiline).withColumnsRenamed(_HEADER_SYNONYMS.get(table, {}))
+    text = csv_files.read_text_columns(spark, path, multiline).withColumnsRenamed(_HEADER_SYNONYMS.get(table, {}))
     order = _ORDER_COLUMNS.get(table)
     if order and order not in text.columns:
-        text = in_file_order(text, order)
-    return conform(text, TABLES[table])
+        text = csv_files.in_file_order(csv_files.with_origin(text), order)
+    return csv_files.conform(text, TABLES[table])
 
 
 def read_exclusion_list(spark: SparkSession, path: str) -> DataFrame:
@@ -53,12 +56,14 @@ def read_exclusion_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_if_present(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
-    """``<table>.parquet`` or else ``<table>.csv`` (a file or a folder) under its declared types; None if neither."""
+    """A table under its declared types, from ``<table>.parquet``, ``<table>.csv`` or its raw files; else None."""
     stem = f"{data_dir}/{table}"
     if files.exists(spark, f"{stem}.parquet"):
-        return conform(spark.read.parquet(f"{stem}.parquet"), TABLES[table])
+        return csv_files.conform(spark.read.parquet(f"{stem}.parquet"), TABLES[table])
     if files.exists(spark, f"{stem}.csv"):
         return read_csv_table(spark, f"{stem}.csv", table)
+    if table in _RAW_FILE_READERS and files.exists(spark, stem):
+        return _RAW_FILE_READERS[table](spark, stem)
     return None
 
 
@@ -83,7 +88,7 @@ def export_tables(tables: Mapping[str, DataFrame], profile: DataFrame, folder: s
     spark = profile.sparkSession
     output = VersionedFolder(spark, folder)
     draft = output.draft()
-    writes = (partial(write_csv, frame, draft.path(f"{name}.csv")) for name, frame in tables.items())
+    writes = (partial(csv_files.write_csv, frame, draft.path(f"{name}.csv")) for name, frame in tables.items())
     figures, *_ = together(spark, profile.collect, *writes)
     metadata = {name: {row.metric: row.amount for row in figures if row.table_name == name} for name in tables}
     files.create_json(spark, draft.path("metadata.json"), {"run_time": run_time.isoformat(), "tables": metadata})
@@ -93,5 +98,5 @@ def export_tables(tables: Mapping[str, DataFrame], profile: DataFrame, folder: s
 def read_export(spark: SparkSession, export: Version) -> dict[str, DataFrame]:
     """The tables of an export under their declared schemas; fails if a header does not match."""
     names = export.details["tables"]
-    reads = (partial(read_csv, spark, export.path(f"{name}.csv"), TABLES[name]) for name in names)
+    reads = (partial(csv_files.read_csv, spark, export.path(f"{name}.csv"), TABLES[name]) for name in names)
     return dict(zip(names, together(spark, *reads)))

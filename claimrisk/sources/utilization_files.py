@@ -15,12 +15,9 @@ from claimrisk.operators.joins import stacked
 from claimrisk.runtime import files
 from claimrisk.runtime.sessions import together
 from claimrisk.schemas import UTILIZATION, UTILIZATION_FIELDS, ddl
-from claimrisk.sources.csv_files import read_lines
+from claimrisk.sources.csv_files import ORIGIN, in_file_order, with_origin
 from claimrisk.sources.versions import Version, VersionedFolder
 
-# Line ids of successive years start this far apart, so that they ascend by year and then by place in the file.
-_LINES_PER_YEAR = 10**15
-
 
 @dataclass(frozen=True)
 class Extract:
@@ -33,24 +30,36 @@ class Extract:
 
 
 def read_years(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The raw lines of one file or folder per year, as ``(line_id, data_year, raw_line)``; a missing one fails."""
-    years = [
-        read_lines(spark, paths[year]).selectExpr(
-            f"line_id + {place * _LINES_PER_YEAR} AS line_id", f"{quoted(year)} AS data_year", "raw_line"
-        )
-        for place, year in enumerate(sorted(paths))
-    ]
-    return stacked(years)
+    """The raw lines of one file or folder per year, with their ``data_year`` and origin; a missing path fails."""
+    return stacked(
+        [
+            with_origin(spark.read.text(path).selectExpr(f"{quoted(year)} AS data_year", "value AS raw_line"))
+            for year, path in sorted(paths.items())
+        ]
+    )
+
+
+def read_year_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_years`` for a folder that holds ``<year>.csv`` for each year."""
+    names = [name for name in files.names_in(spark, folder) if name.endswith(".csv")]
+    if not names:
+        raise FileNotFoundError(f"{folder} holds no yearly files")
+    return read_years(spark, {name.removesuffix(".csv"): f"{folder}/{name}" for name in names})
 
 
 def parse_utilization_lines(lines: DataFrame, codes: Sequence[str] = THERAPY_CODES) -> DataFrame:
-    """The well-formed lines whose procedure code is exactly one of ``codes``, split into text columns."""
+    """The well-formed lines whose procedure code is exactly one of ``codes``, split into text columns.
+
+    Lines from ``read_years`` have no ``line_id`` yet; only those that are kept are numbered, by year and origin.
+    """
     # Most lines of a national file mention none of the codes, and this test is far cheaper than splitting them.
     candidates = lines.where(contains_any("raw_line", codes))
     # Passing the fields through a generator keeps Spark from splitting each line a second time for the filter.
     split = assign(candidates, fields=f"explode(array({split_fields('raw_line')}))")
-    columns = {name: field_text("fields", place) for name, place in UTILIZATION_FIELDS.items()}
-    return split.select("line_id", "data_year", *named(**columns)).where(one_of("hcpcs_cd", codes))
+    columns = {name: field_text("fields", position) for name, position in UTILIZATION_FIELDS.items()}
+    place = "line_id" if "line_id" in lines.columns else ORIGIN
+    kept = split.select(place, "data_year", *named(**columns)).where(one_of("hcpcs_cd", codes))
+    return in_file_order(kept, "line_id", first_by=["data_year"]) if place == ORIGIN else kept
 
 
 def extract_utilization(

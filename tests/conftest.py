@@ -8,10 +8,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from claimrisk.operators import joins
+from claimrisk.operators.learning.classifiers import Boosted
+from claimrisk.operators.learning.detectors import ModelSettings
 from claimrisk.runtime.sessions import build_session, derived_session
 from tests.odd_tables import write_odd_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full-size", action="store_true", help="train the boosted models with all their trees")
+
+
+@pytest.fixture(scope="session")
+def settings(request) -> ModelSettings:
+    return ModelSettings() if request.config.getoption("--full-size", False) else ModelSettings(Boosted(trees=10))
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -112,3 +114,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         else:
             assert mine.null_count == theirs.null_count, field.name
             np.testing.assert_allclose(mine.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=field.name)
+
+
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode=mode)
+    return printed.getvalue()
+
+
+def roc_area(scores: Iterable[float], labels: Iterable[bool]) -> float:
+    """The ROC area by comparing every positive with every negative."""
+    scores, labels = np.array(list(scores)), np.array(list(labels))
+    return (np.sign(scores[labels, None] - scores[~labels]).mean() + 1) / 2
