@@ -146,7 +146,8 @@ MODEL_INPUTS = (*PROVIDER_INPUTS, *(f"{category}_encoded" for category in CATEGO
 def claim_facts(claims: DataFrame, group: FeatureGroup) -> DataFrame:
     """The claims that have a provider, reduced to what the group's tallies read."""
     require_columns(claims, {"provider_id", *group.reads}, "claims")
-    return claims.where("provider_id IS NOT NULL").select("provider_id", *sorted(group.reads), *named(**group.per_claim))
+    attributed = claims.where("provider_id IS NOT NULL")
+    return attributed.select("provider_id", *sorted(group.reads), *named(**group.per_claim))
 
 
 def claim_features(claims: DataFrame, group: FeatureGroup = ALL_FEATURES) -> DataFrame:

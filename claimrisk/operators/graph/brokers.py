@@ -79,7 +79,8 @@ def _solve_each(edges: DataFrame) -> DataFrame:
 def _search_together(edges: DataFrame, ends: DataFrame) -> DataFrame:
     """``(provider_id, total)`` of large communities. They share no edges, so they can share batches and lanes."""
     sources = materialize(with_position(ends, ["id"], within=["community_id"]))
-    arcs = materialize(assign(paths.search_arcs(edges, sources, "linked"), batches=f"int(ceil(linked / {paths.LANES}))"))
+    arcs = paths.search_arcs(edges, sources, "linked")
+    arcs = materialize(assign(arcs, batches=f"int(ceil(linked / {paths.LANES}))"))
     first, sums = 0, no_dependencies(edges.sparkSession)
     while (remaining := arcs.where(f"batches > {first}").count()) > 0:
         stop = first + paths.batches_per_wave(remaining)

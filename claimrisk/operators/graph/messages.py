@@ -27,6 +27,9 @@ def loop_session(spark: SparkSession, rows: int) -> SparkSession:
         # All steps then share one compiled class, and a step's shuffle files go as soon as it is checkpointed.
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # The JVM leaves larger methods to its interpreter, which is slower than not fusing the operators at all.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Inferring filters through a chain of joins takes long and finds none.
         "spark.sql.constraintPropagation.enabled": "false",
     }
     return derived_session(spark, settings)

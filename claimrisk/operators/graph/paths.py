@@ -44,7 +44,7 @@ def batches_per_wave(arc_count: int) -> int:
 
 
 def in_batches(sources: DataFrame, first: int, stop: int) -> DataFrame:
-    """``(id, batch, lane)`` for those of ``(id, position)`` that fall into the batches from ``first`` up to ``stop``."""
+    """``(id, batch, lane)`` for those of ``(id, position)`` in the batches from ``first`` up to ``stop``."""
     chosen = sources.where(f"position >= {first * LANES} AND position < {stop * LANES}")
     return chosen.selectExpr("id", f"int(position div {LANES}) AS batch", f"int(position % {LANES}) AS lane")
 

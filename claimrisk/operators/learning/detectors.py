@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.domain import SEED
 from claimrisk.functions.numbers import rounded
@@ -152,14 +153,12 @@ def published_performance(performance: DataFrame) -> dict[str, DataFrame]:
 
 def importance_table(spark: SparkSession, boosted: Classifier, forest: Classifier) -> DataFrame:
     """One row per input with its importance to both classifiers, their mean, and its rank by mean and by boosting."""
-    by_forest = forest.importances()
-    shares = [(name, share, by_forest.get(name, 0.0)) for name, share in boosted.importances().items()]
-    table = spark.createDataFrame(shares, "feature string, boosted_importance double, forest_importance double")
-    ranks = {
-        f"{kind}_rank": F.row_number().over(Window.orderBy(F.desc(f"{kind}_importance"), "feature"))
-        for kind in ("avg", "boosted")
-    }
-    return assign(table, avg_importance="(boosted_importance + forest_importance) / 2").withColumns(ranks)
+    shares = {"boosted_importance": boosted.importances(), "forest_importance": forest.importances()}
+    table = pd.DataFrame(shares).fillna(0.0).sort_index()
+    table["avg_importance"] = table.mean(axis="columns")
+    for kind in ("avg", "boosted"):
+        table[f"{kind}_rank"] = table[f"{kind}_importance"].rank(method="first", ascending=False).astype("int32")
+    return spark.createDataFrame(pa.Table.from_pandas(table.reset_index(names="feature")))
 
 
 def published_importance(importance: DataFrame, by_mean: int = 15, by_boosting: int = 10) -> dict[str, DataFrame]:

@@ -21,12 +21,13 @@ from claimrisk.operators.learning.inputs import input_array
 from claimrisk.operators.ordering import with_position
 from claimrisk.runtime import files
 from claimrisk.runtime.scratch import materialize
+from claimrisk.schemas import ddl
 
 EULER_GAMMA = 0.5772156649
 
 # A tree is a complete binary heap: the children of node i are 2i + 1 and 2i + 2. A node that does not split has an
 # infinite threshold and sends everything left, so every walk ends in the bottom row, which holds the path lengths.
-_TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, length array<double>"
+_TREE = {"tree": "int", "feature": "array<int>", "threshold": "array<double>", "length": "array<double>"}
 
 
 def expected_depth(rows: int) -> float:
@@ -86,7 +87,7 @@ class IsolationForest:
     def load(cls, spark: SparkSession, path: str) -> IsolationForest:
         """Read a forest that ``save`` wrote."""
         saved = files.read_json(spark, f"{path}/forest.json")
-        trees = spark.read.schema(_TREE_SCHEMA).parquet(f"{path}/trees")
+        trees = spark.read.schema(ddl(_TREE)).parquet(f"{path}/trees")
         return cls(tuple(saved["inputs"]), saved["sample_size"], trees)
 
 
@@ -116,7 +117,7 @@ def grow(settings: Isolation, rows: DataFrame, inputs: Sequence[str], key: str =
             threshold[node] = chance.uniform(values.min(), values.max())
             right = values > threshold[node]
             pending += [(2 * node + 1, level + 1, held[~right]), (2 * node + 2, level + 1, held[right])]
-        return pa.table({"tree": sample["tree"][:1], "feature": [feature], "threshold": [threshold], "length": [length]})
+        return pa.table([sample["tree"][:1], [feature], [threshold], [length]], names=list(_TREE))
 
     chance = np.random.default_rng(seed)
     positions = np.concatenate([chance.choice(population, size, replace=False) for _ in range(settings.trees)])
@@ -124,7 +125,7 @@ def grow(settings: Isolation, rows: DataFrame, inputs: Sequence[str], key: str =
     draws = spark.createDataFrame(pa.table({"tree": trees, "position": positions}))
     numbered = with_position(rows.select(key, *named(point=input_array(inputs))), [key])
     samples = numbered.join(draws, "position").select("tree", "position", "point")
-    grown = samples.groupBy("tree").applyInArrow(grow_tree, _TREE_SCHEMA)
+    grown = samples.groupBy("tree").applyInArrow(grow_tree, ddl(_TREE))
     return IsolationForest(tuple(inputs), size, materialize(grown))
 
 

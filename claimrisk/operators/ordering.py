@@ -63,7 +63,9 @@ def with_position(frame: DataFrame, order: Order, within: Sequence[str] = ()) ->
     return placed.select(*frame.columns, *named(position="_start + _serial - _first"))
 
 
-def with_shuffled_position(frame: DataFrame, key: str, seed: int, purpose: str, within: Sequence[str] = ()) -> DataFrame:
+def with_shuffled_position(
+    frame: DataFrame, key: str, seed: int, purpose: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``position`` in a random order that depends only on the seed, the purpose and the unique ``key``."""
     drawn = assign(frame, _lot=Draws(seed, key).bits(purpose))
     return with_position(drawn, ["_lot", key], within).drop("_lot")

@@ -139,7 +139,8 @@ def riskiest_first(report: DataFrame, limit: int | None = None) -> DataFrame:
 def distribution(report: DataFrame) -> DataFrame:
     """The number and percentage of providers in each risk band, empty bands included."""
     counts = {level: f"count_if(risk_level = {quoted(level)})" for level in RISK_LEVELS}
-    bands = report.agg(*named(providers="count(*)", **counts)).unpivot("providers", None, "risk_level", "provider_count")
+    counted = report.agg(*named(providers="count(*)", **counts))
+    bands = counted.unpivot("providers", None, "risk_level", "provider_count")
     return assign(bands, pct_of_total=ratio("100 * provider_count", "providers")).drop("providers")
 
 
@@ -158,7 +159,7 @@ def flagged_exposure(report: DataFrame) -> DataFrame:
 
 
 def search(report: DataFrame, searches: Sequence[Search], limit: int = 50) -> DataFrame:
-    """The riskiest ``limit`` matches of each search, with ``search_no`` from 1 and the ``match_count`` before the cut."""
+    """The riskiest ``limit`` matches of each search, with ``search_no`` from 1 and the full ``match_count``."""
     tests = rows_of(*({"search_no": str(no), "_found": one.condition()} for no, one in enumerate(searches, start=1)))
     matches = report.select("*", tests).where("_found").drop("_found")
     counts = matches.groupBy("search_no").agg(*named(match_count="count(*)"))

@@ -55,7 +55,7 @@ def therapy_lines(lines: DataFrame, codes: Sequence[str] = THERAPY_CODES) -> Dat
 
 def rollup(lines: DataFrame, exclusions: DataFrame | None = None) -> DataFrame:
     """One profile per practitioner. Each attribute is the first non-null one in line order."""
-    attributes = {name: f"min_by({column}, if({column} IS NULL, NULL, line_id))" for name, column in _ATTRIBUTES.items()}
+    attributes = {name: f"min_by({text}, if({text} IS NULL, NULL, line_id))" for name, text in _ATTRIBUTES.items()}
     # The set holds no more than the few codes that ``therapy_lines`` lets through.
     codes = "array_sort(collect_set(hcpcs_cd))"
     by_practitioner = lines.where("rndrng_npi IS NOT NULL").groupBy(*named(provider_id="rndrng_npi"))

@@ -8,6 +8,7 @@ from claimrisk.domain import SEED
 from claimrisk.functions.sql import assign
 from claimrisk.operators import categories, features, sketches
 from claimrisk.operators.learning import inputs
+from claimrisk.plans.network import network_features
 from claimrisk.runtime.scratch import output_folder
 from claimrisk.sources.reports import publish, read_part
 from claimrisk.sources.tables import load, load_all
@@ -53,9 +54,16 @@ def top_markup_providers(spark: SparkSession, data_dir: str, limit: int = 10) ->
     return features.top_markup(*load_all(spark, data_dir, "providers", "claims"), limit)
 
 
-def provider_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the table that the models learn from, in ``features``: every provider's label and 32 inputs."""
+def provider_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, with_network: bool = False
+) -> DataFrame:
+    """Publish the table that the models learn from, in ``features``: every provider's label and 32 inputs.
+
+    ``with_network`` adds the provider's graph figures, for analysis; the models never use them.
+    """
     table = features.provider_features(*load_all(spark, data_dir, "providers", "claims"))
+    if with_network:
+        table = table.join(network_features(spark, data_dir), "provider_id")
     published = publish(output_folder(spark, out_dir, "features"), {"providers": table}, "parquet")
     return read_part(spark, published, "providers")
 

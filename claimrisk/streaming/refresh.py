@@ -3,7 +3,7 @@
 The table's journal is a ledger: a claim version is entered with sign +1 when it becomes current and again with -1
 when a correction withdraws it. A delivery's own entries are enough to move counts and sums. Earlier entries are
 consulted only for the claims and the provider-patient pairs that the delivery touches, and for the maximum of a
-provider that had a claim withdrawn.
+provider whose largest claim was withdrawn.
 """
 
 from __future__ import annotations
@@ -93,8 +93,7 @@ class ProviderVolumes:
                 **{name: f"if(sign > 0, {amount}, -{amount})" for name, amount in _AMOUNTS.items()},
                 total_units="bigint(units) * sign",
                 claims_with_units="if(units IS NULL, 0, sign)",
-                max_billed="billed_amount",
-                withdrew="sign < 0",
+                max_billed="if(sign > 0, billed_amount, NULL)",
             ),
         )
 
@@ -103,10 +102,12 @@ class ProviderVolumes:
         gained = f"int(sum(sign) > 0) - int({total('before')} > 0)"
         patients = visits.groupBy(*pair).agg(*named(unique_patients=gained)).drop("patient_id")
 
-        history = ledger.unionByName(entries).join(entries.where("sign < 0"), "provider_id", "left_semi")
+        withdrawn = entries.where("sign < 0").groupBy("provider_id").agg(*named(max_billed="max(billed_amount)"))
+        lost_maximum = withdrawn.join(stored, ["provider_id", "max_billed"], "left_semi").select("provider_id")
+        history = ledger.unionByName(entries).join(lost_maximum, "provider_id", "left_semi")
         standing = history.groupBy("provider_id", "billed_amount").agg(*named(claims="sum(sign)")).where("claims > 0")
         amounts = standing.selectExpr("provider_id", "billed_amount AS standing_amount")
 
-        largest = "if(bool_or(withdrew), max(standing_amount), max(max_billed))"
-        merged = stacked([stored, steps, patients, amounts]).groupBy("provider_id")
+        largest = "if(bool_or(lost), max(standing_amount), max(max_billed))"
+        merged = stacked([stored, steps, patients, amounts, assign(lost_maximum, lost="true")]).groupBy("provider_id")
         return merged.agg(*named(**{name: total(name) for name in _SUMS}, max_billed=largest))

@@ -15,19 +15,23 @@ from tests.odd_tables import write_odd_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--full-size", action="store_true", help="train the boosted models with all their trees")
+    parser.addoption("--full-size", action="store_true", help="train the classifiers with all their trees")
 
 
 @pytest.fixture(scope="session")
 def settings(request) -> ModelSettings:
-    return ModelSettings() if request.config.getoption("--full-size", False) else ModelSettings(Boosted(trees=10))
+    full_size = request.config.getoption("--full-size", False)
+    return ModelSettings() if full_size else ModelSettings(Boosted(trees=10), Forest(trees=40))
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which the optimizing compiler and large memory pages only slow down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -42,7 +42,8 @@ def utilization_line(code: str, npi: str = "N1", fields: int = 28, name: str = "
 def _added_rows() -> dict[str, list[dict]]:
     legit = {"is_fraud": False, "fraud_ring_id": -1}
     amounts = ["0.50", "1.50", "2.50", "-99.50", "9.50", "0.00", "0.49", "300.00", "300.01", "99999999999999.99", None]
-    numbers = ["12.7", "-3.7", " 5 ", "\t5", "+.5e1", "5.", "1e15", "9e14", "1e999", "-0", "0x1F", "1d", "٣", ".", "7\n"]
+    numbers = ["12.7", "-3.7", " 5 ", "\t5", "+.5e1", "5.", "9e14", "-0"]
+    not_numbers = ["1e15", "1e999", "0x1F", "1d", "٣", ".", "7\n"]
     days = ["20240229", "20230229", "00000101", "00010101", "99991231", "2024011", " 20240101", "20240101\n", ""]
     return {
         "providers": [
@@ -62,8 +63,8 @@ def _added_rows() -> dict[str, list[dict]]:
             {"claim_id": "CODED", "received_at": _WHEN, "hcpcs_code": "all", "is_fraud": True, "units": 2**31 - 1},
         ],
         "submissions": [
-            {"claim_id": f"S{i}", "received_at": _WHEN, "service_date": day, "patient_id": f"P{age}", "service_hour": 8}
-            for i, (day, age) in enumerate([("2024-1-5", 4), ("0000-01-01", 5), ("2024-02-29", 18), ("2024-01-01 ", 19)])
+            {"claim_id": day, "received_at": _WHEN, "service_date": day, "patient_id": f"P{age}", "service_hour": 8}
+            for day, age in [("2024-1-5", 4), ("0000-01-01", 5), ("2024-02-29", 18), ("2024-01-01 ", 19)]
         ],
         "claims_csv": [
             {"file_name": "odd.csv", "raw_line": line}
@@ -94,7 +95,7 @@ def _added_rows() -> dict[str, list[dict]]:
         + [{"firstname": "é" * 60, "busname": "B", "npi": " ", "specialty": "", "excltype": "1128A1"}],
         "utilization": [
             {"data_year": "2019", "rndrng_npi": "009\n", "hcpcs_cd": "97151", "tot_srvcs": text, "avg_sbmtd_chrg": text}
-            for text in numbers
+            for text in numbers + not_numbers
         ],
         "utilization_csv": [
             {"data_year": "0999", "raw_line": line}

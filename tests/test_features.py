@@ -78,7 +78,8 @@ def test_categories_are_coded_in_order_and_unknown_ones_like_null(spark):
 
     codes = categories.category_codes(providers("BCaBA", "BCBA-D", None, "BCBA", "BCaBA"))
     encoded = categories.encode(providers("BCBA", "BCBA-D", "BCaBA", None, "new"), codes)
-    assert values(encoded, "credential_encoded", "credential") == {"BCBA": 0, "BCBA-D": 1, "BCaBA": 2, None: 3, "new": 3}
+    expected = {"BCBA": 0, "BCBA-D": 1, "BCaBA": 2, None: 3, "new": 3}
+    assert values(encoded, "credential_encoded", "credential") == expected
 
 
 def test_standard_scores_use_the_population_deviation(spark):
@@ -88,5 +89,6 @@ def test_standard_scores_use_the_population_deviation(spark):
 
 def test_rerun_replaces_the_feature_table(spark, tmp_path):
     for name in ("first", "second"):
-        provider_features(spark, data_folder(tmp_path / name, providers=[{"provider_id": name}], claims=[]), str(tmp_path))
+        data_dir = data_folder(tmp_path / name, providers=[{"provider_id": name}], claims=[])
+        provider_features(spark, data_dir, str(tmp_path))
     assert keyed(read_report(spark, f"{tmp_path}/features", "providers"), "provider_id").keys() == {"second"}

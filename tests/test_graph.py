@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -113,11 +113,12 @@ def test_algorithms_with_split_hubs_and_several_waves(spark, crowded, monkeypatc
     assert reordered == membership
 
 
-def test_sampling_goes_on_until_the_error_is_small_enough(spark, sample_dir, monkeypatch):
+def test_sampling_goes_on_until_the_error_is_small_enough(spark, monkeypatch):
     monkeypatch.setattr(betweenness, "MIN_SOURCES", 32)
     monkeypatch.setattr(betweenness, "MIN_WORK", 0)
-    exact = plain_graphs.betweenness(*plain_graphs.read_graph(sample_dir))
-    estimate = values(network.betweenness(spark, sample_dir), "betweenness")
+    edges = knotty_edges(500)
+    exact = plain_graphs.betweenness(ends_of(edges), edges)
+    estimate = values(betweenness.weighted_betweenness(graph_of(spark, edges)), "betweenness")
     assert estimate != pytest.approx(exact), "every source was searched"
     assert all(abs(estimate[vertex] - value) <= (0.02 + 0.1 * value if value else 0) for vertex, value in exact.items())
     assert sum(estimate.values()) == pytest.approx(sum(exact.values()), rel=0.1)
@@ -175,7 +176,8 @@ def test_community_report(spark, sample_dir, tmp_path):
         assert all(report[member][2:7] == pytest.approx(expected) for member in members)
 
     written = published(spark, tmp_path / "communities", "communities")
-    assert {row["community_id"]: row["member_ids"] for row in written} == {name: ids[:20] for name, ids in groups.items()}
+    listed = {row["community_id"]: row["member_ids"] for row in written}
+    assert listed == {name: members[:20] for name, members in groups.items()}
     assert written == sorted(written, key=lambda row: -row["fraud_rate"]) and written[0]["is_suspicious"]
     assert len(published(spark, tmp_path / "communities", "membership")) == len(vertices)
 
@@ -193,4 +195,5 @@ def test_ring_goes_to_the_community_with_most_members_then_the_smallest_id(spark
 
 def test_suspicion_needs_over_three_tenths_of_three_or_more(spark):
     members = frame(spark, community_id="A" * 10 + "BBBCC", is_fraud=[True] * 3 + [False] * 9 + [True] * 3)
-    assert values(communities.fraud_stats(members), "is_suspicious", "community_id") == {"A": False, "B": True, "C": False}
+    suspicious = values(communities.fraud_stats(members), "is_suspicious", "community_id")
+    assert suspicious == {"A": False, "B": True, "C": False}

@@ -1,6 +1,6 @@
 """Training, evaluating and storing the models, and the scoring run.
 
-Boosting is sequential and slow, so these tests give it ten trees. ``--full-size`` runs them with the defaults.
+A classifier of the default size takes minutes, so the jobs get smaller ones unless pytest is given ``--full-size``.
 """
 
 import math
@@ -174,15 +174,13 @@ def test_newcomers_are_scored_by_the_saved_models(spark, sample_dir, inputs, set
     assert (min(scaled), max(scaled)) == (0, 1)
 
 
-def test_exclusion_model_learns_a_planted_signal(spark, tmp_path):
+def test_exclusion_model_learns_a_planted_signal(spark, settings, tmp_path):
     chance = random.Random(11)
-    lines = [
-        {"line_id": i, "rndrng_npi": str(i), "hcpcs_cd": "97153", "tot_srvcs": str(chance.gauss(50 + 20 * (i < 200), 15))}
-        for i in range(800)
-    ]
+    services = [str(chance.gauss(70 if i < 200 else 50, 15)) for i in range(800)]
+    lines = [{"line_id": i, "rndrng_npi": str(i), "hcpcs_cd": "97153", "tot_srvcs": n} for i, n in enumerate(services)]
     barred = [{"record_id": i, "npi": f" {i}"} for i in range(200)]
     data_dir = data_folder(tmp_path, utilization=[*lines, {"line_id": 800, "hcpcs_cd": "97153"}], exclusions=barred)
-    scored = models.exclusion_label_model(spark, data_dir).toPandas()
+    scored = models.exclusion_label_model(spark, data_dir, settings).toPandas()
     profiles = utilization.utilization_rollup(spark, data_dir).toPandas()
     assert (len(scored), scored.is_excluded.sum()) == (800, 200)
     assert roc_area(scored.score, scored.is_excluded) >= roc_area(profiles.total_services, profiles.is_excluded) - 0.03
@@ -198,7 +196,8 @@ def test_scoring_run_on_odd_rows(spark, odd_dir, settings, tmp_path):
         assert sorted(scored.provider_id) == sorted(keyed(load(spark, odd_dir, "providers"), "provider_id"))
         assert scored.drop(columns=["credential", "entity_type"]).notna().all().all()
         scaled = (scored.anomaly_score - scored.anomaly_score.min()) / np.ptp(scored.anomaly_score)
-        np.testing.assert_allclose(scored.ensemble_score, 0.4 * scored.boosted_score + 0.3 * (scored.forest_score + scaled))
+        blended = 0.4 * scored.boosted_score + 0.3 * scored.forest_score + 0.3 * scaled
+        np.testing.assert_allclose(scored.ensemble_score, blended)
     assert unseen[unseen.is_actual_fraud].ensemble_score.mean() < report[report.is_actual_fraud].ensemble_score.mean()
 
     riskiest = report.sort_values(["ensemble_score", "provider_id"], ascending=[False, True])

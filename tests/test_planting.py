@@ -65,12 +65,13 @@ def test_each_pattern_alters_only_its_own_columns(spark, tiny_dir):
     providers = table(spark, "providers", ({"provider_id": p, "is_fraud": True, "fraud_type": [p]} for p in patterns))
     rows = ({"claim_id": f"{p}{i}", "provider_id": p, **original} for p in patterns for i in range(1500))
     claims, fees = table(spark, "claims", rows), load(spark, tiny_dir, "fee_schedule")
-    before, rate = claims.first().asDict(), values(fees, "rate", "hcpcs_code")
+    before, rate = claims.drop("claim_id", "provider_id").first().asDict(), values(fees, "rate", "hcpcs_code")
     planted = planting.plant_claim_anomalies(claims, providers, fees).collect()
-    upcoded, excessive, at_school, weekend, phantom = ([row for row in planted if row.provider_id == p] for p in patterns)
+    by_pattern = ([row for row in planted if row.provider_id == pattern] for pattern in patterns)
+    upcoded, excessive, at_school, weekend, phantom = by_pattern
 
     def altered(rows):
-        return {column for row in rows for column in before if row[column] != before[column]} - {"claim_id", "provider_id"}
+        return {column for row in rows for column in before if row[column] != before[column]}
 
     assert altered(phantom) == {"place_of_service"}
     assert_mix((row.place_of_service for row in planted), planting.FRAUD_PLACE_MIX)

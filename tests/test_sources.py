@@ -15,7 +15,8 @@ from claimrisk.sources.versions import VersionedFolder
 from tests.odd_tables import claim_line
 from tests.support import assert_same_rows, data_folder, frame, keyed, published, values
 
-AWKWARD = [" pad ", " ", '"', '""', 'a,"b"', "\\", '\\"', 'x\\",y', "a\nb", "a\r\nb", "a\rb", "\n", "#", "007", "é😀", "\0"]
+AWKWARD = [" pad ", " ", "#", "007", "é😀", "\0", "a\nb", "a\r\nb", "a\rb", "\n"]
+AWKWARD += ['"', '""', 'a,"b"', "\\", '\\"', 'x\\",y']
 
 
 def failing(spark, columns="id"):

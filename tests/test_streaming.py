@@ -86,8 +86,8 @@ def test_a_running_query_works_off_a_backlog_in_bounded_batches(spark, arrive, t
 
 
 def version(claim, month, provider, patient, billed):
-    when = f"2024-{month:02d}-01 00:00:00"
-    return {"claim_id": claim, "received_at": when, "provider_id": provider, "patient_id": patient, "billed_amount": billed}
+    key = {"claim_id": claim, "received_at": f"2024-{month:02d}-01 00:00:00"}
+    return {**key, "provider_id": provider, "patient_id": patient, "billed_amount": billed}
 
 
 JANUARY = [version("1", 1, "A", "P", 900), version("2", 1, "A", "Q", 50), version("3", 1, "B", "P", 7)]
@@ -95,8 +95,8 @@ FEBRUARY = [version("1", 2, "C", "P", -5), version("3", 2, None, "P", 7), versio
 
 
 def figures(volumes):
-    rows = keyed(volumes.read(), "provider_id")
-    return {name: (row.total_claims, row.unique_patients, row.total_billed, row.max_billed) for name, row in rows.items()}
+    rows = volumes.read().select("provider_id", "total_claims", "unique_patients", "total_billed", "max_billed")
+    return {name: row[1:] for name, row in keyed(rows, "provider_id").items()}
 
 
 def test_corrections_withdraw_earlier_versions(spark, tmp_path):
