@@ -7,7 +7,7 @@ only. The arcs of a hub are split over all tasks, and its state is copied to eac
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,12 +61,12 @@ class Arcs:
         copies = self.salt.replicate(state) if self.salt else state
         return self.rows.join(copies.hint("shuffle_hash"), self._join_keys).drop(PIECE)
 
-    def settle(
+    def iterate(
         self, state: DataFrame, receive: Callable[[DataFrame], DataFrame], unsettled: str, stride: int
-    ) -> DataFrame:
+    ) -> Iterator[DataFrame]:
         """Send the state and ``receive`` the next one, until no row of it is ``unsettled``.
 
-        Each job runs ``stride`` steps and ends in a checkpoint. Meanwhile the arcs are cached on the executors.
+        Each job runs ``stride`` steps and yields a checkpoint. Meanwhile the arcs are cached on the executors.
         """
         self.rows.persist()
         try:
@@ -74,8 +74,9 @@ class Arcs:
                 for _ in range(stride):
                     state = receive(self.send(state))
                 state = checkpoint(state)
+                yield state
                 if state.where(unsettled).isEmpty():
-                    return state
+                    return
         finally:
             self.rows.unpersist()
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import named
+from claimrisk.functions.sql import named, rows_of
 from claimrisk.operators.graph.core import both_ways
 from claimrisk.operators.graph.messages import Arcs, loop_session
 from claimrisk.operators.joins import stacked
@@ -57,14 +57,15 @@ def dependencies(wave: DataFrame, sources: DataFrame, arc_count: int) -> DataFra
     loop = loop_session(wave.sparkSession, arc_count * _MESSAGE_WIDTH)
     sources = in_session(sources, loop)
     arcs = Arcs.of(in_session(wave.select(*_KEYS, "neighbour", "length"), loop), arc_count, _KEYS).pinned()
-    inward = _arcs_towards_source(arcs, _distances(arcs, sources))
-    outward = arcs.holding(inward.rows.selectExpr("neighbour AS id", "id AS neighbour", "batch", "lanes")).pinned()
+    shortest = _shortest_arcs(arcs, _distances(arcs, sources))
+    outward = arcs.holding(shortest.selectExpr("nearer AS id", "farther AS neighbour", "batch", "lanes")).pinned()
+    inward = arcs.holding(shortest.selectExpr("farther AS id", "nearer AS neighbour", "batch", "lanes")).pinned()
 
-    origins = sources.select(*_KEYS, *named(fresh="shiftleft(1L, lane)", **_per_lane("if(lane = {lane}, 1D, 0D)")))
+    origins = sources.select(*_KEYS, *named(live="shiftleft(1L, lane)", **_per_lane("if(lane = {lane}, 1D, 0D)")))
     paths = _path_sums(outward, origins).select(*_KEYS, *named(**_per_lane("x{lane}", "paths")))
     # Each of a target's shortest paths carries an equal part of it back towards the source.
     own_part = "pow(greatest(paths{lane}, 1), -1)"
-    parts = _path_sums(inward, paths.select(*_KEYS, *named(fresh="-1L", **_per_lane(own_part))))
+    parts = _path_sums(inward, paths.select(*_KEYS, *named(live="-1L", **_per_lane(own_part))))
 
     both = parts.join(paths.hint("shuffle_hash"), list(_KEYS)).join(sources.hint("shuffle_hash"), list(_KEYS), "left")
     through = _per_lane("if(lane <=> {lane}, 0D, paths{lane} * (x{lane} - " + own_part + "))")
@@ -88,29 +89,36 @@ def _distances(arcs: Arcs, sources: DataFrame) -> DataFrame:
 
     unknown = _per_lane("if(lane = {lane}, 0D, double('inf'))")
     start = sources.select(*_KEYS, *named(before="bigint(NULL)", **unknown)).select("*", *digest)
-    return arcs.settle(start, receive, changed, STEPS_PER_JOB).select(*_KEYS, *LANE_COLUMNS)
+    *_, settled = arcs.iterate(start, receive, changed, STEPS_PER_JOB)
+    return settled.select(*_KEYS, *LANE_COLUMNS)
 
 
-def _arcs_towards_source(arcs: Arcs, distances: DataFrame) -> Arcs:
-    """The arcs that lead back along shortest paths, with a bit in ``lanes`` for each lane in which they do."""
-    sent = arcs.send(distances).where("id <> neighbour")
-    turned = sent.select("batch", "length", *named(id="neighbour", neighbour="id", **_per_lane("x{lane}", "theirs")))
-    bits = _per_lane("if(theirs{lane} + length = x{lane} AND theirs{lane} < x{lane}, {bit}, 0L)")
-    marked = arcs.holding(turned).send(distances).select(*_KEYS, "neighbour", *named(lanes=" | ".join(bits.values())))
-    return arcs.holding(checkpoint(marked).where("lanes <> 0")).pinned()
+def _shortest_arcs(arcs: Arcs, distances: DataFrame) -> DataFrame:
+    """``(nearer, farther, batch, lanes)``: the arcs on shortest paths, with a bit for each lane in which they are."""
+
+    def on_path(nearer: str, near: str, farther: str, far: str) -> dict[str, str]:
+        bits = _per_lane(f"if({near} + length = {far} AND {near} < {far}, {{bit}}, 0L)")
+        return {"nearer": nearer, "farther": farther, "lanes": " | ".join(bits.values())}
+
+    sent = arcs.send(distances).where("id < neighbour")
+    turned = sent.select("batch", "length", *named(id="neighbour", neighbour="id", **_per_lane("x{lane}", "y")))
+    directions = rows_of(
+        on_path("id", "x{lane}", "neighbour", "y{lane}"), on_path("neighbour", "y{lane}", "id", "x{lane}")
+    )
+    return checkpoint(arcs.holding(turned).send(distances).select("batch", directions).where("lanes <> 0"))
 
 
 def _path_sums(arcs: Arcs, own: DataFrame) -> DataFrame:
-    """Solve, per lane, ``x = own + the sum of x over the arriving arcs of that lane``.
+    """Per vertex and lane, the sum of ``own`` over the starts of all paths of that lane which end at the vertex.
 
-    The arcs of a lane form no cycle, so the sums are final once the longest path has been walked. ``fresh`` has a
-    bit for each lane in which a walk reached the vertex in the last step.
+    The values travel one arc per step until they run out of arcs; those of a lane form no cycle. ``live`` has a bit
+    for each lane in which a row has something to pass on, and only such lanes cause messages.
     """
-    passed_on = named(id="neighbour", batch="batch", lanes="lanes", fresh="fresh", **_per_lane("x{lane}"))
-    kept = own.selectExpr(*_KEYS, "-1L AS lanes", "0L AS fresh", *LANE_COLUMNS)
-    received = named(fresh="bit_or(fresh & lanes)", **_per_lane("sum(if(lanes & {bit} = 0, 0D, x{lane}))"))
+    receiver = named(id="neighbour", batch="batch")
+    received = named(live="bit_or(live & lanes)", **_per_lane("sum(if(lanes & {bit} = 0, 0D, x{lane}))"))
 
     def receive(messages: DataFrame) -> DataFrame:
-        return messages.select(*passed_on).union(kept).groupBy(*_KEYS).agg(*received)
+        return messages.where("live & lanes <> 0").groupBy(*receiver).agg(*received)
 
-    return arcs.settle(own, receive, "fresh <> 0", STEPS_PER_JOB)
+    arrivals = stacked([own, *arcs.iterate(own, receive, "true", stride=1)])
+    return checkpoint(arrivals.groupBy(*_KEYS).agg(*named(**_per_lane("sum(x{lane})"))))
