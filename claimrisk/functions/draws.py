@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 
 from claimrisk.functions.sql import double, quoted
 
@@ -36,12 +35,10 @@ class Draws:
         """A bigint from ``low`` to ``high``, both included."""
         return f"({low} + pmod({self.bits(purpose)}, {high - low + 1}))"
 
-    def choice(self, purpose: str, weights: Mapping[str, float] | Mapping[int, float]) -> str:
-        """One of the keys of ``weights``, each with a probability proportional to its weight."""
-        *options, last = (quoted(option) if isinstance(option, str) else str(option) for option in weights)
-        point = self.uniform(purpose, 0, sum(weights.values()))
-        cases = " ".join(
-            f"WHEN {point} < {double(bound)} THEN {option}"
-            for option, bound in zip(options, accumulate(weights.values()))
+    def choice(self, purpose: str, weights: Mapping[str, int] | Mapping[int, int]) -> str:
+        """One of the keys of ``weights``, each with a probability proportional to its small, whole weight."""
+        lots = ", ".join(
+            f"array_repeat({quoted(option) if isinstance(option, str) else option}, {weight})"
+            for option, weight in weights.items()
         )
-        return f"CASE {cases} ELSE {last} END" if cases else last
+        return f"flatten(array({lots}))[int({self.integer(purpose, 0, sum(weights.values()) - 1)})]"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from claimrisk.functions.sql import double, quoted
@@ -46,19 +45,21 @@ def first_digit(amount: str) -> str:
 
 def benford_distance(digit_counts: Sequence[str], count: str) -> str:
     """Euclidean distance between Benford's law and the shares of the first digits 1 to 9 among ``count`` numbers."""
-    gaps = (
-        f"pow({seen} / {count} - {double(math.log10(1 + 1 / digit))}, 2)"
-        for digit, seen in enumerate(digit_counts, start=1)
-    )
-    return f"sqrt({' + '.join(gaps)})"
+    gap = f"seen / {count} - log10(1 + 1 / (place + 1))"
+    return f"sqrt({_sum_over(digit_counts, f'pow({gap}, 2)')})"
 
 
 def entropy(counts: Sequence[str], count: str) -> str:
     """Shannon entropy in bits of ``count`` things spread over ``counts``, smoothed so that empty cells add 0."""
-    terms = " + ".join(f"{seen} / {count} * log2({seen} / {count} + 1e-10D)" for seen in counts)
-    return f"if({count} > 0, -({terms}), 0D)"
+    bits = _sum_over(counts, f"-seen / {count} * log2(seen / {count} + 1e-10D)")
+    return f"if({count} > 0, {bits}, 0D)"
 
 
 def rounded(places: int, *columns: str) -> dict[str, str]:
     """Replacements for ``sql.assign`` that shorten columns for publication: halves to even, never a negative zero."""
     return {column: f"bround({column}, {places}) + 0" for column in columns}
+
+
+def _sum_over(counts: Sequence[str], term: str) -> str:
+    """The sum of ``term`` over the counts, each of which it knows as ``seen`` at ``place``, from 0."""
+    return f"aggregate(transform(array({', '.join(counts)}), (seen, place) -> {term}), 0D, (a, b) -> a + b)"

@@ -14,12 +14,11 @@ from claimrisk.functions.sql import assign, identifier, named
 from claimrisk.runtime.scratch import materialize
 from claimrisk.runtime.sessions import shuffle_partitions
 
-# A key with more rows than this is spread over all tasks.
-HOT_KEY_ROWS = 100_000
+# A key with more rows than this session setting is spread over all tasks.
+HOT_KEY_ROWS = "spark.claimrisk.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = "100000"
 # Only this many of the heaviest keys are spread; any other holds under a thousandth of the rows and joins as usual.
 MAX_HOT_KEYS = 1_000
-# A stream's hot keys cannot be known in advance, so every key is spread, over this many tasks.
-STREAM_PIECES = 16
 
 PIECE = "_piece"
 
@@ -28,25 +27,27 @@ PIECE = "_piece"
 class Salt:
     """Splits the rows of hot keys into pieces, and copies the other side of a join once per piece."""
 
-    key: str
     is_hot: Column
     pieces: int
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, at_most: float = math.inf) -> Salt | None:
         """The salt that ``rows``, of which there are ``at_most``, need for a join on ``key``; None if no key is hot."""
-        if at_most <= HOT_KEY_ROWS:
+        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS))
+        if at_most <= threshold:
             return None
-        if rows.isStreaming:
-            return cls(key, F.lit(True), STREAM_PIECES)
-        heavy = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS}")
+        heavy = rows.groupBy(key).count().where(f"count > {threshold}")
         hot = [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
         if not hot:
             return None
-        return cls(key, F.col(key).isin(hot) | F.isnull(key), shuffle_partitions(rows.sparkSession))
+        return cls(F.col(key).isin(hot) | F.isnull(key), shuffle_partitions(rows.sparkSession))
 
-    def scatter(self, rows: DataFrame, by: str = "*") -> DataFrame:
-        """Give each row its piece. It follows from the row's values, so a retried task chooses the same one."""
+    def scatter(self, rows: DataFrame, by: str = "spark_partition_id(), *") -> DataFrame:
+        """Give each row its piece.
+
+        It follows from the row's values and, to part exact copies, from the task that reads it. Neither depends on
+        chance or row order, so a retried task chooses the same pieces.
+        """
         piece = F.expr(f"int(pmod(xxhash64({by}), {self.pieces}))")
         return rows.withColumn(PIECE, F.when(self.is_hot, piece).otherwise(0))
 

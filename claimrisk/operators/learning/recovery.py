@@ -22,6 +22,9 @@ from claimrisk.runtime.scratch import materialize
 from claimrisk.runtime.sessions import together
 
 ANY_PATTERN = "any"
+# Resolution 1 tells rings from practices in a network of about this many providers. In a larger one it merges them
+# (Fortunato and Barthélemy 2007), so the resolution has to grow in proportion.
+PROVIDERS_PER_UNIT_RESOLUTION = 500
 
 
 def verdicts(features: DataFrame, graph: Graph, learners: Sequence[Learner], settings: ModelSettings) -> DataFrame:
@@ -35,11 +38,12 @@ def verdicts(features: DataFrame, graph: Graph, learners: Sequence[Learner], set
         folded = materialize(with_folds(features, LABEL, settings.folds, settings.fold_seed))
         return with_prediction(held_out_scores(learners, folded, MODEL_INPUTS, LABEL))
 
+    resolution = max(graph.vertex_count / PROVIDERS_PER_UNIT_RESOLUTION, 1)
     classified, unusual, membership = together(
         features.sparkSession,
         classify,
         lambda: AnomalyDetector.fit(features, settings).score(features),
-        lambda: louvain(graph).select("provider_id", "community_id"),
+        lambda: louvain(graph, resolution).select("provider_id", "community_id"),
     )
     flags = classified.where(f"model = {quoted(learners[0].name)}")
     concentration = materialize(fraud_stats(membership.join(flags, "provider_id", "left"), flag="predicted"))

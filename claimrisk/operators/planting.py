@@ -48,14 +48,14 @@ class LinkKind:
     """The range of a planted link's weight and the mix of relationships that it is reported under."""
 
     weights: tuple[float, float]
-    relationships: Mapping[str, float]
+    relationships: Mapping[str, int]
 
 
 # The four kinds of planted link, and how many of each there are.
 LINK_KINDS = {
     "ring": LinkKind((5, 20), {"referral": 1, "shared_patient": 1, "shared_location": 1, "same_organization": 1}),
-    "cluster": LinkKind((2, 10), {"referral": 0.4, "shared_patient": 0.3, "same_organization": 0.3}),
-    "random": LinkKind((1, 5), {"referral": 0.7, "shared_patient": 0.3}),
+    "cluster": LinkKind((2, 10), {"referral": 40, "shared_patient": 30, "same_organization": 30}),
+    "random": LinkKind((1, 5), {"referral": 70, "shared_patient": 30}),
     "cross": LinkKind((1, 6), {"referral": 1}),
 }
 RING_DENSITY = 0.7

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimrisk.functions.numbers import band, min_max_scaled, or_zero, ratio, rounded, total
 from claimrisk.functions.sql import assign, double, named, one_of, quoted, rows_of
 from claimrisk.operators.ordering import top, top_per_group
-from claimrisk.runtime.scratch import checkpoint
+from claimrisk.runtime.scratch import materialize
 from claimrisk.schemas import MONEY_TOTAL
 
 # Shares of the three scores in the blend, and the upper bounds of all risk bands but the last.
@@ -77,7 +77,7 @@ def blend(scores: DataFrame, anomaly_range: tuple[float, float] | None = None, p
     cut; rounding the blend to ``places`` keeps floating-point noise from deciding their band and order.
     """
     if anomaly_range is None:
-        scores = checkpoint(scores)
+        scores = materialize(scores)
         anomaly_range = value_range(scores, "anomaly_score")
     scaled = assign(scores, anomaly_scaled=min_max_scaled("anomaly_score", *anomaly_range))
     mixture = " + ".join(f"{double(weight)} * {score}" for score, weight in BLEND_WEIGHTS.items())

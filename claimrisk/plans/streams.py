@@ -1,6 +1,6 @@
 """Jobs that catch up with the claims that have arrived, and return the stored result.
 
-Run again with the same ``out_dir``, each takes in only what is new.
+Run again with the same ``out_dir``, each takes in only what is new. The streams read ``claims.parquet``.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def stream_exclusion_screen(spark: SparkSession, data_dir: str, out_dir: str | N
     """Raise one alert in ``exclusion_alerts`` for each arriving claim version of an excluded provider."""
     folder = output_folder(spark, out_dir, "exclusion_alerts")
     screening.raise_alerts(_arrivals(spark, data_dir), load(spark, data_dir, "exclusions"), folder).awaitTermination()
-    return screening.alerts(spark, folder)
+    return screening.alerts(spark, folder).read()
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -37,14 +37,14 @@ def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir}/{name}" if out_dir else new_folder(spark, name)
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into a scratch Parquet table, and return that table.
 
     Later steps get column pruning and the table's true size, by which Spark chooses its joins. With ``reader``,
     the table is handed over to another session.
     """
     path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import named
@@ -35,8 +37,10 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     session = spark.newSession()
     initial = session.conf.getAll
     for key, value in spark.conf.getAll.items():
-        if initial.get(key) != value and session.conf.isModifiable(key):
-            session.conf.set(key, value)
+        if initial.get(key) != value:
+            # A builder can leave application-wide settings on a session; they cannot be set, and need not be.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     for key, value in settings.items():
         session.conf.set(key, value)
     return session

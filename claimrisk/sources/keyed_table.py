@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.functions.sql import named
 from claimrisk.operators.ordering import latest
 from claimrisk.runtime.scratch import materialize
-from claimrisk.runtime.sessions import empty_frame
+from claimrisk.runtime.sessions import empty_frame, together
 from claimrisk.schemas import Schema, ddl
+from claimrisk.sources.csv_files import conform
 from claimrisk.sources.versions import VersionedFolder
 
 _VERSION = "_version"
 
+# What a writer records, as JSON values, about the input that the table has taken in.
+Progress = Mapping[str, Any]
+
 
 class KeyedTable:
     """An upsert writes only the changed rows; readers take each key's newest row.
@@ -41,8 +44,6 @@ class KeyedTable:
         self._max_parts = max_parts
         self._folder = VersionedFolder(spark, folder)
         self._version = self._folder.latest()
-        self._draft = self._folder.draft_after(self._version)
-        self._pending_entries: list[str] = []
 
     @property
     def exists(self) -> bool:
@@ -50,8 +51,8 @@ class KeyedTable:
         return self._version is not None
 
     @property
-    def progress(self) -> dict[str, Any]:
-        """What the last upsert recorded about the input that the table has taken in."""
+    def progress(self) -> Progress:
+        """The progress recorded last."""
         return self._version.details["progress"] if self._version else {}
 
     def read(self) -> DataFrame:
@@ -64,9 +65,9 @@ class KeyedTable:
         return rows.select(*self.schema)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
+        """The current rows of the keys that ``wanted`` lists, each once."""
         stored = self._scan(self._committed("rows"), self._stored_schema)
-        found = stored.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        found = stored.join(wanted, self.keys, "left_semi")
         return latest(found, self.keys, _VERSION).select(*self.schema)
 
     def journal(self) -> DataFrame:
@@ -81,36 +82,36 @@ class KeyedTable:
         entries = materialize(entries)
         return entries.join(self.journal().join(entries, entries.columns, "left_semi"), entries.columns, "left_anti")
 
-    def begin(self, entries: DataFrame) -> DataFrame:
-        """Write the journal entries of the next upsert and return them as stored. They count once it commits."""
-        self._draft = self._folder.draft_after(self._version)
-        self._pending_entries = [self._write(entries, self._journal_schema, "journal")]
-        return self._scan(self._pending_entries, self._journal_schema)
-
-    def upsert(self, changes: DataFrame, **progress: Any) -> None:
-        """Insert or replace one row per key and record ``progress``, all in one commit."""
-        try:
-            stamped = changes.selectExpr("*", f"{self._draft.number} AS {_VERSION}")
-            rows = [*self._committed("rows"), self._write(stamped, self._stored_schema, "rows")]
-            journal = [*self._committed("journal"), *self._pending_entries]
-            if len(rows) > self._max_parts:
-                newest = latest(self._scan(rows, self._stored_schema), self.keys, _VERSION)
-                rows = [self._write(newest, self._stored_schema, "all_rows")]
-            if len(journal) > self._max_parts:
-                journal = [self._write(self._scan(journal, self._journal_schema), self._journal_schema, "all_entries")]
-            self._version = self._folder.commit(self._draft, rows=rows, journal=journal, progress=progress)
-        finally:
-            self._draft = self._folder.draft_after(self._version)
-            self._pending_entries = []
+    def upsert(self, changes: DataFrame, progress: Progress | None = None, entries: DataFrame | None = None) -> None:
+        """Insert or replace one row per key, record ``progress`` and add ``entries`` to the journal, in one commit."""
+        draft = self._folder.draft_after(self._version)
+
+        def write(frame: DataFrame, schema: Schema, part: str) -> str:
+            conform(frame.selectExpr(*schema), schema).write.parquet(draft.path(part))
+            return f"{draft.name}/{part}"
+
+        def write_rows() -> list[str]:
+            stamped = changes.selectExpr("*", f"{draft.number} AS {_VERSION}")
+            parts = [*self._committed("rows"), write(stamped, self._stored_schema, "rows")]
+            if len(parts) <= self._max_parts:
+                return parts
+            newest = latest(self._scan(parts, self._stored_schema), self.keys, _VERSION)
+            return [write(newest, self._stored_schema, "all_rows")]
+
+        def write_journal() -> list[str]:
+            if entries is None:
+                return self._committed("journal")
+            parts = [*self._committed("journal"), write(entries, self._journal_schema, "entries")]
+            if len(parts) <= self._max_parts:
+                return parts
+            return [write(self._scan(parts, self._journal_schema), self._journal_schema, "all_entries")]
+
+        rows, journal = together(self.spark, write_rows, write_journal)
+        self._version = self._folder.commit(draft, rows=rows, journal=journal, progress=progress or self.progress)
 
     def _committed(self, kind: str) -> list[str]:
         return self._version.details[kind] if self._version else []
 
-    def _write(self, frame: DataFrame, schema: Schema, part: str) -> str:
-        typed = frame.select(*named(**{name: f"cast({name} AS {kind})" for name, kind in schema.items()}))
-        typed.write.parquet(self._draft.path(part))
-        return f"{self._draft.name}/{part}"
-
     def _scan(self, parts: Sequence[str], schema: Schema) -> DataFrame:
         if not parts:
             return empty_frame(self.spark, schema)

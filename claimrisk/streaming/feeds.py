@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimrisk.runtime import files
-from claimrisk.runtime.sessions import derived_session
+from claimrisk.runtime.sessions import derived_session, in_session
 from claimrisk.schemas import CLAIMS, ddl
-from claimrisk.sources.keyed_table import KeyedTable
+from claimrisk.sources.keyed_table import KeyedTable, Progress
 
-# Caps what one micro-batch, and so any one task in it, has to take in. A backlog is worked off in several batches.
+# A larger backlog is worked off in several micro-batches, so that a stop loses little.
 MAX_BATCH_BYTES = 8 * 2**30
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -22,7 +22,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def claim_stream(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The claims in a Parquet file, or in the files that appear in a folder, under the declared schema.
 
-    State grows with the number of providers and alerts, so unless the session names a state store it is kept in
+    State grows with the number of providers and patients, so unless the session names a state store it is kept in
     RocksDB, on disk, and not on the heap.
     """
     if spark.conf.get(_STATE_STORE, None) is None:
@@ -42,9 +42,9 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 
 
 def once_per_batch(
-    open_table: Callable[[], KeyedTable], changes: Callable[[KeyedTable, DataFrame], DataFrame] | None = None
+    open_table: Callable[[], KeyedTable], merge: Callable[[KeyedTable, DataFrame, Progress], None] = KeyedTable.upsert
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch, or the ``changes`` derived from it, exactly once.
+    """A ``foreachBatch`` function that has ``merge`` upsert each batch, or what follows from it, exactly once.
 
     The batch's number is committed with its rows, so a batch that Spark replays after a stop is recognized.
     """
@@ -58,6 +58,6 @@ def once_per_batch(
             # The stream's own state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(changes(table, batch) if changes else batch, batch=number)
+            merge(table, in_session(batch, table.spark), {"batch": number})
 
     return apply

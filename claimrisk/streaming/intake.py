@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimrisk.functions.sql import named
 from claimrisk.operators.joins import stacked
-from claimrisk.runtime.sessions import in_session
+from claimrisk.runtime.scratch import materialize
 from claimrisk.schemas import CLAIMS
-from claimrisk.sources.keyed_table import KeyedTable
+from claimrisk.sources.keyed_table import KeyedTable, Progress
 from claimrisk.streaming.feeds import once_per_batch, start
 
 CURRENT_CLAIMS = {**CLAIMS, "first_received_at": "timestamp_ntz", "version_count": "bigint"}
@@ -27,17 +27,15 @@ def keep_claims_current(claims: DataFrame, folder: str, every: str | None = None
     There are too many claims for a state store, so the stream is stateless. The table's journal lists the versions
     seen so far, which is how a resent row is recognized however late it comes.
     """
-    apply = once_per_batch(lambda: current_claims(claims.sparkSession, folder), _changed_claims)
+    apply = once_per_batch(lambda: current_claims(claims.sparkSession, folder), _merge)
     return start(claims.writeStream.foreachBatch(apply), folder, every)
 
 
-def _changed_claims(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    key = list(_VERSION_KEY)
-    arrived = in_session(batch, table.spark)
-    unseen = table.begin(table.not_in_journal(arrived.select(*key).distinct()))
+def _merge(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
+    unseen = materialize(table.not_in_journal(batch.select(*_VERSION_KEY).distinct()))
     counted = unseen.selectExpr("claim_id", "received_at AS first_received_at", "1L AS version_count")
 
-    versions = stacked([table.rows_for(unseen), arrived, counted])
+    versions = stacked([table.rows_for(unseen.select("claim_id").distinct()), batch, counted])
     merged = versions.groupBy("claim_id").agg(
         *named(
             newest=f"max_by(struct({', '.join(CLAIMS)}), received_at)",
@@ -46,4 +44,5 @@ def _changed_claims(table: KeyedTable, batch: DataFrame) -> DataFrame:
         )
     )
     # A claim of which the batch holds nothing but resent rows has no count here, and stays as it is stored.
-    return merged.where("version_count > 0").select("newest.*", "first_received_at", "version_count")
+    changed = merged.where("version_count > 0").select("newest.*", "first_received_at", "version_count")
+    table.upsert(changed, progress, entries=unseen)

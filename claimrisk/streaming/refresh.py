@@ -3,19 +3,25 @@
 The table's journal is a ledger: a claim version is entered with sign +1 when it becomes current and again with -1
 when a correction withdraws it. A delivery's own entries are enough to move counts and sums. Earlier entries are
 consulted only for the claims and the provider-patient pairs that the delivery touches, and for the maximum of a
-provider whose largest claim was withdrawn.
+provider that had a claim withdrawn.
+
+When several deliveries are waiting, each is a ``step`` from 1 and the stored ledger is step 0. What each step changes
+is worked out in one pass, so a backlog reads the ledger once and not once per delivery. The steps are then merged
+and committed one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.numbers import or_zero, ratio, total
-from claimrisk.functions.sql import assign, named, one_of
-from claimrisk.operators.joins import stacked
-from claimrisk.runtime import files
-from claimrisk.runtime.scratch import new_folder
-from claimrisk.schemas import CLAIMS, MONEY, MONEY_TOTAL, ddl
+from claimrisk.functions.sql import assign, named, quoted, rows_of
+from claimrisk.operators.joins import lookup, stacked
+from claimrisk.operators.ordering import latest
+from claimrisk.runtime.scratch import materialize
+from claimrisk.schemas import CLAIMS, MONEY, MONEY_TOTAL
 from claimrisk.sources.keyed_table import KeyedTable
 
 _AMOUNTS = {"total_billed": "billed_amount", "total_allowed": "allowed_amount", "total_payment": "payment_amount"}
@@ -52,62 +58,77 @@ class ProviderVolumes:
     def apply(self, name: str, delivery: DataFrame) -> None:
         """Merge a delivery of claim versions, unless one of this name has been applied. Older versions are ignored."""
         if name not in self.applied:
-            entries = self._table.begin(self._entries(delivery.select(*_VERSION)))
-            changes = self._refreshed(entries.where("provider_id IS NOT NULL"))
-            self._table.upsert(changes, deliveries=[*self.applied, name])
+            self._apply_in_order([name], assign(delivery, step="1"))
 
     def apply_by_month(self, claims: DataFrame) -> None:
-        """Apply claims as one delivery per calendar month of receipt, oldest first, resuming where a run stopped."""
-        spark = self._table.spark
-        # Cutting the month from the text keeps the session's time zone out of it.
-        dated = claims.select(*_VERSION, *named(month="left(string(received_at), 7)"))
-        staged = new_folder(spark, "deliveries")
-        dated.where(f"NOT {one_of('month', self.applied)}").write.partitionBy("month").parquet(staged)
-        for part in files.names_in(spark, staged):
-            if part.startswith("month="):
-                self.apply(part.removeprefix("month="), spark.read.schema(ddl(_VERSION)).parquet(f"{staged}/{part}"))
-
-    def _entries(self, delivery: DataFrame) -> DataFrame:
-        """The versions that the delivery makes current, with sign +1, and those that it withdraws, with -1."""
-        known = self._table.journal().where("sign = 1").join(delivery, "claim_id", "left_semi")
-        version = f"struct({', '.join(_VERSION)})"
-        per_claim = stacked([delivery, known]).groupBy("claim_id")
-        newest = per_claim.agg(
-            *named(
-                held=f"max_by({version}, if(sign IS NULL, NULL, received_at))",
-                sent=f"max_by({version}, if(sign IS NULL, received_at, NULL))",
-            )
-        )
-        replaced = newest.where("held IS NULL OR sent.received_at > held.received_at")
-        signed = replaced.selectExpr("stack(2, sent, 1, held, -1) AS (version, sign)")
-        return signed.where("version IS NOT NULL").select("version.*", "sign")
-
-    def _refreshed(self, entries: DataFrame) -> DataFrame:
-        """The new rows of the providers that ``entries`` touch."""
-        ledger = self._table.journal()
-        stored = self._table.rows_for(entries)
-        steps = entries.select(
-            "provider_id",
-            *named(
-                total_claims="sign",
-                **{name: f"if(sign > 0, {amount}, -{amount})" for name, amount in _AMOUNTS.items()},
-                total_units="bigint(units) * sign",
-                claims_with_units="if(units IS NULL, 0, sign)",
-                max_billed="if(sign > 0, billed_amount, NULL)",
-            ),
-        )
-
-        pair = ["provider_id", "patient_id"]
-        visits = stacked([assign(ledger.join(entries, pair, "left_semi"), before="sign"), entries.dropna(subset=pair)])
-        gained = f"int(sum(sign) > 0) - int({total('before')} > 0)"
-        patients = visits.groupBy(*pair).agg(*named(unique_patients=gained)).drop("patient_id")
-
-        withdrawn = entries.where("sign < 0").groupBy("provider_id").agg(*named(max_billed="max(billed_amount)"))
-        lost_maximum = withdrawn.join(stored, ["provider_id", "max_billed"], "left_semi").select("provider_id")
-        history = ledger.unionByName(entries).join(lost_maximum, "provider_id", "left_semi")
-        standing = history.groupBy("provider_id", "billed_amount").agg(*named(claims="sum(sign)")).where("claims > 0")
-        amounts = standing.selectExpr("provider_id", "billed_amount AS standing_amount")
-
-        largest = "if(bool_or(lost), max(standing_amount), max(max_billed))"
-        merged = stacked([stored, steps, patients, amounts, assign(lost_maximum, lost="true")]).groupBy("provider_id")
-        return merged.agg(*named(**{name: total(name) for name in _SUMS}, max_billed=largest))
+        """Apply claims as one delivery per calendar month of receipt, oldest first, resuming where a run stopped.
+
+        A month is applied once, so pass only months that are complete.
+        """
+        month = "string(trunc(date(received_at), 'month'))"
+        present = {first_day for (first_day,) in claims.selectExpr(month).distinct().collect()}
+        if waiting := sorted(present.difference(self.applied)):
+            step = f"int(array_position(array({', '.join(map(quoted, waiting))}), {month}))"
+            self._apply_in_order(waiting, assign(claims, step=step).where("step > 0"))
+
+    def _apply_in_order(self, names: Sequence[str], arrivals: DataFrame) -> None:
+        ledger = assign(self._table.journal(), step="0")
+        entries = materialize(_entries(arrivals.select(*_VERSION, "step"), ledger), partition_by="step")
+        changes = materialize(_changes(entries, ledger, len(names)), partition_by="step")
+        largest = "if(bool_or(withdrew), max(if(withdrew, max_billed, NULL)), max(max_billed))"
+        merge = named(**{name: total(name) for name in _SUMS}, max_billed=largest)
+        for step, name in enumerate(names, start=1):
+            change = changes.where(f"step = {step}")
+            merged = stacked([self._table.rows_for(change), change]).groupBy("provider_id").agg(*merge)
+            self._table.upsert(merged, {"deliveries": [*self.applied, name]}, entries.where(f"step = {step}"))
+
+
+def _entries(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger entries of each step. The windows see at most one row per claim and step."""
+    known = ledger.where("sign = 1").drop("sign").join(arrivals.select("claim_id").distinct(), "claim_id", "left_semi")
+    offered = latest(stacked([arrivals, known]), ["claim_id", "step"], "received_at")
+    in_order = "PARTITION BY claim_id ORDER BY step"
+    held = f"max(received_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    accepted = assign(offered, held=held).where("held IS NULL OR received_at > held")
+    spans = assign(accepted, until=f"lead(step) OVER ({in_order})")
+    both_ends = rows_of({"step": "step", "sign": "1"}, {"step": "until", "sign": "-1"})
+    return spans.select(*_VERSION, both_ends).where("step > 0")
+
+
+def _changes(entries: DataFrame, ledger: DataFrame, steps: int) -> DataFrame:
+    """Per provider and step, what to add to its sums, and a ``max_billed`` that is final if the step ``withdrew``."""
+    entries = entries.where("provider_id IS NOT NULL")
+    signed = named(
+        total_claims="sign",
+        **{name: f"if(sign > 0, {amount}, -{amount})" for name, amount in _AMOUNTS.items()},
+        total_units="bigint(units) * sign",
+        claims_with_units="if(units IS NULL, 0, sign)",
+        withdrew="sign < 0",
+    )
+    moves = entries.select("provider_id", "step", "billed_amount", *signed)
+    facts = stacked([moves, _patients_gained(entries, ledger), _standing_maxima(entries, ledger, steps)])
+    largest = "if(bool_or(withdrew), max(standing), max(billed_amount))"
+    sums = named(**{name: total(name) for name in _SUMS}, max_billed=largest, withdrew="bool_or(withdrew)")
+    return facts.groupBy("provider_id", "step").agg(*sums).where("withdrew IS NOT NULL")
+
+
+def _patients_gained(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``unique_patients`` +1 in a step that gives a pair its first current claim, -1 in one that takes its last."""
+    pair = ["provider_id", "patient_id"]
+    net = named(net="sum(sign)")
+    touched = entries.dropna(subset=pair).groupBy(*pair, "step").agg(*net)
+    earlier = ledger.groupBy(*pair, "step").agg(*net).join(touched, pair, "left_semi")
+    so_far = "sum(net) OVER (PARTITION BY provider_id, patient_id ORDER BY step)"
+    running = assign(stacked([touched, earlier]), claims=so_far)
+    return running.selectExpr("provider_id", "step", "int(claims > 0) - int(claims - net > 0) AS unique_patients")
+
+
+def _standing_maxima(entries: DataFrame, ledger: DataFrame, steps: int) -> DataFrame:
+    """For providers with a withdrawal, amounts that are ``standing`` after each step, the largest among them."""
+    corrected = entries.where("sign < 0").select("provider_id").distinct()
+    history = lookup(stacked([entries, ledger]), corrected, "provider_id", "left_semi")
+    spans = history.groupBy("provider_id", "claim_id", "received_at").agg(
+        *named(amount="max(billed_amount)", since="min(step)", until=f"min(if(sign < 0, step, {steps + 1}))")
+    )
+    largest = spans.where("since < until").groupBy("provider_id", "since", "until").agg(*named(standing="max(amount)"))
+    return largest.selectExpr("provider_id", "explode(sequence(since, until - 1)) AS step", "standing")

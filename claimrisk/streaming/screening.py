@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from claimrisk.functions.sql import assign
 from claimrisk.operators.exclusions import excluded_ids, screen
 from claimrisk.runtime.scratch import materialize
-from claimrisk.schemas import MONEY, ddl
-from claimrisk.streaming.feeds import start
+from claimrisk.schemas import MONEY
+from claimrisk.sources.keyed_table import KeyedTable, Progress
+from claimrisk.streaming.feeds import once_per_batch, start
 
 ALERTS = {
     "claim_id": "string",
@@ -22,18 +23,23 @@ ALERTS = {
 }
 
 
-def alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts raised so far. Files of a batch that did not finish are not read."""
-    return spark.read.schema(ddl(ALERTS)).parquet(f"{folder}/alerts")
+def alerts(spark: SparkSession, folder: str) -> KeyedTable:
+    """The alerts raised so far. They are only ever added to."""
+    return KeyedTable(spark, f"{folder}/table", ALERTS, ["claim_id", "received_at"])
 
 
 def raise_alerts(claims: DataFrame, exclusions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append one alert per claim version of an excluded provider, going by the list as it is at the start.
 
-    Copies are dropped after the join, so the state holds the keys of alerts only, not those of all claims.
+    The stream keeps no state: a copy is recognized, however late it comes, by the alert that is already stored.
     """
+    excluded = materialize(excluded_ids(exclusions))
+
+    def append(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
+        hits = materialize(screen(batch, excluded, "provider_id").distinct())
+        fresh = hits.join(table.rows_for(hits), table.keys, "left_anti")
+        table.upsert(assign(fresh, is_after_exclusion="(service_date >= first_excluded) IS TRUE"), progress)
+
     versions = claims.select("claim_id", "received_at", "provider_id", "service_date", "billed_amount")
-    hits = screen(versions, materialize(excluded_ids(exclusions)), "provider_id")
-    raised = assign(hits, is_after_exclusion="(service_date >= first_excluded) IS TRUE").select(*ALERTS)
-    writer = raised.dropDuplicates(["claim_id", "received_at"]).writeStream
-    return start(writer.format("parquet").option("path", f"{folder}/alerts"), folder, every)
+    apply = once_per_batch(lambda: alerts(claims.sparkSession, folder), append)
+    return start(versions.writeStream.foreachBatch(apply), folder, every)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,10 +74,20 @@ def keep_live_features(claims: DataFrame, folder: str, every: str | None = None)
     """
     group = features.volume() | features.billing() | features.temporal() | features.benford()
     facts = features.claim_facts(claims, group)
-    first_visits = facts.select("provider_id", "patient_id").dropna().dropDuplicates()
+    first_visits = _thinned(facts.select("provider_id", "patient_id").dropna()).dropDuplicates()
     events = stacked([assign(facts, is_claim="true"), assign(first_visits, is_claim="false")])
     counts = {"total_claims": "count_if(is_claim)", "unique_patients": "count_if(NOT is_claim)"}
     tallies = events.groupBy("provider_id").agg(*named(**group.tallies | counts))
     figures = tallies.select("provider_id", *named(**group.figures)).select(*LIVE_FEATURES)
     apply = once_per_batch(lambda: live_features(claims.sparkSession, folder))
     return start(figures.writeStream.outputMode("update").foreachBatch(apply), folder, every)
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch. A stream's ``dropDuplicates`` would send them all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -8,16 +8,29 @@ import pytest
 from pyspark.sql import SparkSession
 
 from claimrisk.operators import joins
-from claimrisk.operators.learning.classifiers import Boosted
+from claimrisk.operators.learning.classifiers import Boosted, Forest
 from claimrisk.operators.learning.detectors import ModelSettings
+from claimrisk.plans.features import provider_features
 from claimrisk.runtime.sessions import build_session, derived_session
 from tests.odd_tables import write_odd_tables
+from tests.overlap import is_overlapped, start_overlapped
 
 
 def pytest_addoption(parser):
     parser.addoption("--full-size", action="store_true", help="train the classifiers with all their trees")
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=is_overlapped)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def overlapped_tests(request):
+    pool = start_overlapped(request)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def settings(request) -> ModelSettings:
     full_size = request.config.getoption("--full-size", False)
@@ -40,12 +53,16 @@ def spark():
     return session
 
 
-@pytest.fixture
-def crowded(spark, monkeypatch) -> SparkSession:
+@pytest.fixture(scope="session")
+def crowded(spark) -> SparkSession:
     """A session that treats small tables as a cluster treats huge ones: no broadcasts, many tasks, hot keys."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    return derived_session(spark, {**settings, "spark.sql.shuffle.partitions": "4"})
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+        joins.HOT_KEY_ROWS: "10",
+    }
+    return derived_session(spark, settings)
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +78,9 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory) -> str:
     return write_odd_tables(tiny_dir, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def inputs(spark, sample_dir):
+    """The sample's feature table in pandas, by provider."""
+    return provider_features(spark, sample_dir).toPandas().set_index("provider_id")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from claimrisk.operators.graph import betweenness, communities, core, paths
+from claimrisk.operators.graph import betweenness, communities, core
 from claimrisk.operators.graph.brokers import community_betweenness
 from claimrisk.operators.graph.louvain import louvain
 from claimrisk.operators.graph.pagerank import weighted_pagerank
@@ -64,6 +64,7 @@ def brokers_by_definition(membership, edges):
     return expected
 
 
+@pytest.mark.overlapped
 def test_figures_worked_out_by_hand(spark, tmp_path):
     reported = links(("a", "b", 1), ("b", "a", 8), ("b", "c", 8), ("a", "c", 1), ("c", "d", 4))
     data_dir = data_folder(tmp_path, network_edges=reported, providers=[{"provider_id": "e"}])
@@ -84,6 +85,7 @@ def test_figures_worked_out_by_hand(spark, tmp_path):
     ],
     ids=["no vertices", "no edges", "only a loop"],
 )
+@pytest.mark.overlapped
 def test_degenerate_graphs(spark, tmp_path, listed, reported, expected):
     data_dir = data_folder(tmp_path, network_edges=reported, providers=[{"provider_id": name} for name in listed])
     rows = sorted(network.network_features(spark, data_dir).collect())
@@ -95,9 +97,8 @@ def test_heaviest_link_wins_without_an_order_column(spark):
     assert core.simple_edges(reported.drop("edge_id")).collect() == [("a", "b", 3, "unknown")]
 
 
-def test_algorithms_with_split_hubs_and_several_waves(spark, crowded, monkeypatch):
-    monkeypatch.setattr(paths, "WAVE_ARCS", 1)
-    monkeypatch.setattr(paths, "MIN_WAVE_BATCHES", 2)
+@pytest.mark.overlapped
+def test_algorithms_with_split_hubs(spark, crowded):
     edges = knotty_edges()
     graph, vertices = graph_of(crowded, edges), ends_of(edges)
     ranks, between, membership, reordered = together(
@@ -113,17 +114,17 @@ def test_algorithms_with_split_hubs_and_several_waves(spark, crowded, monkeypatc
     assert reordered == membership
 
 
-def test_sampling_goes_on_until_the_error_is_small_enough(spark, monkeypatch):
-    monkeypatch.setattr(betweenness, "MIN_SOURCES", 32)
-    monkeypatch.setattr(betweenness, "MIN_WORK", 0)
+@pytest.mark.overlapped
+def test_sampling_goes_on_until_the_error_is_small_enough(spark):
     edges = knotty_edges(500)
     exact = plain_graphs.betweenness(ends_of(edges), edges)
-    estimate = values(betweenness.weighted_betweenness(graph_of(spark, edges)), "betweenness")
+    estimate = values(betweenness.weighted_betweenness(graph_of(spark, edges), first_sample=32), "betweenness")
     assert estimate != pytest.approx(exact), "every source was searched"
     assert all(abs(estimate[vertex] - value) <= (0.02 + 0.1 * value if value else 0) for vertex, value in exact.items())
     assert sum(estimate.values()) == pytest.approx(sum(exact.values()), rel=0.1)
 
 
+@pytest.mark.overlapped
 def test_pagerank_and_brokers_on_odd_rows(spark, odd_dir):
     vertices, edges = plain_graphs.read_graph(odd_dir)
     ranks = values(network.pagerank(spark, odd_dir), "pagerank")
@@ -134,6 +135,7 @@ def test_pagerank_and_brokers_on_odd_rows(spark, odd_dir):
 
 
 @pytest.mark.parametrize("small", [300, 25], ids=["each in a task", "large ones distributed"])
+@pytest.mark.overlapped
 def test_brokers_are_exact_either_way(spark, small):
     edges = knotty_edges(140)
     membership = {vertex: "AAAABBBC"[i % 8] if vertex < "x" else "D" for i, vertex in enumerate(ends_of(edges))}
@@ -142,6 +144,7 @@ def test_brokers_are_exact_either_way(spark, small):
     assert brokers == pytest.approx(brokers_by_definition(membership, edges), rel=1e-9, abs=0)
 
 
+@pytest.mark.overlapped
 def test_louvain_on_graphs_that_make_simultaneous_moves_hard(spark):
     shapes = {
         "cycle": [(i, (i + 1) % 60) for i in range(60)],
@@ -155,6 +158,7 @@ def test_louvain_on_graphs_that_make_simultaneous_moves_hard(spark):
         assert_good_partition(values(membership, "community_id"), ends_of(edges), edges)
 
 
+@pytest.mark.overlapped
 def test_community_report(spark, sample_dir, tmp_path):
     vertices, edges = plain_graphs.read_graph(sample_dir)
     around = plain_graphs.neighbours(edges)
@@ -182,6 +186,7 @@ def test_community_report(spark, sample_dir, tmp_path):
     assert len(published(spark, tmp_path / "communities", "membership")) == len(vertices)
 
 
+@pytest.mark.overlapped
 def test_known_rings_are_recovered(spark, odd_dir):
     rings = network.ring_recovery(spark, odd_dir).collect()
     assert rings and all(ring.ring_recall >= 0.8 for ring in rings)

@@ -1,39 +1,37 @@
 """Every job whose result SQL can state returns just that: on ordinary tables, odd ones and empty ones."""
 
 import importlib
-import pkgutil
-from concurrent.futures import ThreadPoolExecutor
+import importlib.util
 
 import pytest
 
-from claimrisk import plans
 from claimrisk.plans.catalog import jobs
 from claimrisk.schemas import TABLES
 from tests.support import assert_same_rows, data_folder, sql_engine
 
-TOPICS = [module.name for module in pkgutil.iter_modules(plans.__path__) if module.name.endswith("_sql")]
 
-pytestmark = pytest.mark.parametrize("topic", TOPICS)
+def statement(job):
+    """The SQL beside the job, or None."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-def check_topic(session, data_dir, topic, subtests):
-    statements = vars(importlib.import_module(f"claimrisk.plans.{topic}"))
-    stated = {name: job for name, job in jobs().items() if name.upper() in statements}
-    assert stated
-    with ThreadPoolExecutor(5) as pool:
-        results = {name: pool.submit(lambda job=job: job(session, data_dir).toArrow()) for name, job in stated.items()}
-    for name, result in results.items():
-        with subtests.test(name):
-            assert_same_rows(result.result(), sql_engine(data_dir).sql(statements[name.upper()]).to_arrow_table())
+STATED = {name: job for name, job in jobs().items() if statement(job)}
 
+pytestmark = [pytest.mark.overlapped, pytest.mark.parametrize("job", STATED.values(), ids=list(STATED))]
 
-def test_on_the_sample(spark, sample_dir, topic, subtests):
-    check_topic(spark, sample_dir, topic, subtests)
 
+def check(job, session, data_dir):
+    assert_same_rows(job(session, data_dir).toArrow(), sql_engine(data_dir).sql(statement(job)).to_arrow_table())
 
-def test_on_odd_rows_with_salted_joins(crowded, odd_dir, topic, subtests):
-    check_topic(crowded, odd_dir, topic, subtests)
 
+def test_on_the_sample(job, spark, sample_dir):
+    check(job, spark, sample_dir)
 
-def test_on_empty_tables(spark, tmp_path, topic, subtests):
-    check_topic(spark, data_folder(tmp_path, **dict.fromkeys(TABLES, ())), topic, subtests)
+
+def test_on_odd_rows_with_salted_joins(job, crowded, odd_dir):
+    check(job, crowded, odd_dir)
+
+
+def test_on_empty_tables(job, spark, tmp_path):
+    check(job, spark, data_folder(tmp_path, **dict.fromkeys(TABLES, ())))

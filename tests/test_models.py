@@ -22,11 +22,6 @@ from claimrisk.sources.tables import load
 from tests.support import data_folder, frame, keyed, published, roc_area, values
 
 
-@pytest.fixture(scope="module")
-def inputs(spark, sample_dir):
-    return features.provider_features(spark, sample_dir).toPandas().set_index("provider_id")
-
-
 @pytest.fixture(scope="module")
 def points(spark):
     chance = random.Random(5)
@@ -105,6 +100,7 @@ def plain_isolation_scores(matrix, trees=200):
     return 2 ** (-depths / trees / (2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256))
 
 
+@pytest.mark.overlapped
 def test_isolation_forest_agrees_with_an_independent_one(spark, sample_dir, inputs):
     scored = models.isolation_scores(spark, sample_dir).toPandas().set_index("provider_id").loc[inputs.index]
     expected = pd.Series(plain_isolation_scores(inputs[list(MODEL_INPUTS)].to_numpy(float)), inputs.index)
@@ -120,6 +116,7 @@ def test_nothing_stands_out_among_too_few_or_equal_rows(spark, column):
     assert [row.score for row in scored.collect()] == pytest.approx([0.5] * len(column))
 
 
+@pytest.mark.overlapped
 def test_fitted_classifiers_beat_the_best_single_input(spark, sample_dir, inputs, settings, tmp_path):
     boosted, forest, importance = together(
         spark,
@@ -139,6 +136,7 @@ def test_fitted_classifiers_beat_the_best_single_input(spark, sample_dir, inputs
     assert [row["feature"] for row in top] == by_mean.feature[:15].tolist()
 
 
+@pytest.mark.overlapped
 def test_cross_validation_and_the_performance_report_agree(spark, sample_dir, inputs, settings, tmp_path):
     held_out, report = together(
         spark,
@@ -161,6 +159,7 @@ def test_cross_validation_and_the_performance_report_agree(spark, sample_dir, in
     assert len(published(spark, tmp_path / "model_performance", "classification")) == 12
 
 
+@pytest.mark.overlapped
 def test_newcomers_are_scored_by_the_saved_models(spark, sample_dir, inputs, settings, tmp_path):
     scored = keyed(models.score_new_providers(spark, sample_dir, str(tmp_path), settings=settings), "provider_id")
     newcomers = inputs[inputs.years_in_practice <= 2]
@@ -174,6 +173,7 @@ def test_newcomers_are_scored_by_the_saved_models(spark, sample_dir, inputs, set
     assert (min(scaled), max(scaled)) == (0, 1)
 
 
+@pytest.mark.overlapped
 def test_exclusion_model_learns_a_planted_signal(spark, settings, tmp_path):
     chance = random.Random(11)
     services = [str(chance.gauss(70 if i < 200 else 50, 15)) for i in range(800)]
@@ -186,6 +186,7 @@ def test_exclusion_model_learns_a_planted_signal(spark, settings, tmp_path):
     assert roc_area(scored.score, scored.is_excluded) >= roc_area(profiles.total_services, profiles.is_excluded) - 0.03
 
 
+@pytest.mark.overlapped
 def test_scoring_run_on_odd_rows(spark, odd_dir, settings, tmp_path):
     report, unseen = together(
         spark,
@@ -222,6 +223,7 @@ def test_scoring_run_fails_before_writing_if_a_column_is_missing(spark, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.overlapped
 def test_nothing_to_learn_from_is_not_an_error(spark, tmp_path):
     newcomer = {"provider_id": "1", "is_fraud": False, "fraud_ring_id": -1}
     only_newcomer = data_folder(tmp_path / "new", providers=[newcomer], claims=[])

@@ -68,6 +68,11 @@ def test_salt_spreads_the_hot_key_over_all_tasks(skewed):
     assert {piece for team, piece in pieces if team and team.startswith("rare")} == {0}
 
 
+def test_salt_also_spreads_exact_copies(crowded):
+    copies = crowded.range(0, 400, 1, 40).selectExpr("'hot' AS team")
+    assert joins.Salt.measure(copies, "team").scatter(copies).distinct().count() == 4
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_salted_lookup_equals_a_plain_join(crowded, skewed, how):
     colours = frame(crowded, team=["hot", "a", "unused", None], colour=["red", "green", "blue", "none"])

@@ -122,6 +122,7 @@ def test_links_need_candidates(spark, rings, kinds):
     assert Counter(link.edge_kind for link in planting.plant_links(providers_of(spark, rings)).collect()) == kinds
 
 
+@pytest.mark.overlapped
 def test_planted_patterns_that_alter_claims_are_recovered(spark, sample_dir):
     report = keyed(jobs.planted_pattern_recovery(spark, sample_dir), "detector", "fraud_pattern")
     assert len(report) == 3 * (len(FRAUD_PATTERNS) + 1)

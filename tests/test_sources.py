@@ -19,9 +19,9 @@ AWKWARD = [" pad ", " ", "#", "007", "é😀", "\0", "a\nb", "a\r\nb", "a\rb", "
 AWKWARD += ['"', '""', 'a,"b"', "\\", '\\"', 'x\\",y']
 
 
-def failing(spark, columns="id"):
+def failing(spark):
     """A frame whose computation stops with an error, as a run does that is cut short."""
-    return spark.range(4).where("id < 3 OR raise_error('stopped') IS NULL").selectExpr(*columns.split(","))
+    return spark.range(4).where("id < 3 OR raise_error('stopped') IS NULL")
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
@@ -87,14 +87,13 @@ def test_keyed_table_keeps_the_newest_rows_through_folding_and_failures(spark, t
 
     expected = {}
     for step in range(4):
-        stored = reopen()
-        stored.upsert(stored.begin(frame(spark, id=[step, step + 1], value=[step, step])), step=step)
+        rows = frame(spark, id=[step, step + 1], value=[step, step])
+        reopen().upsert(rows, {"step": step}, entries=rows)
         expected |= {step: step, step + 1: step}
         assert values(reopen().read(), "value", "id") == expected
 
-    stored.begin(frame(spark, id=[0], value=[99]))
     with pytest.raises(Exception, match="stopped"):
-        stored.upsert(failing(spark, "id,id AS value"), step=99)
+        reopen().upsert(failing(spark).selectExpr("id", "id AS value"), {"step": 99}, entries=rows)
     assert (reopen().progress, reopen().journal().count()) == ({"step": 3}, 8)
     assert values(reopen().rows_for(frame(spark, id=[1, 3, 3, 9])), "value", "id") == {1: 1, 3: 3}
 

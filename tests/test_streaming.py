@@ -2,18 +2,18 @@
 
 import random
 import shutil
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimrisk.plans import streams, streams_sql
-from claimrisk.sources.keyed_table import KeyedTable
+from claimrisk.sources.tables import load
+from claimrisk.sources.versions import VersionedFolder
 from claimrisk.streaming import totals
 from claimrisk.streaming.feeds import claim_stream
 from claimrisk.streaming.refresh import ProviderVolumes
-from tests.support import assert_same_rows, keyed, sql_engine, table
+from tests.support import assert_same_rows, data_folder, keyed, sql_engine, table
 
 TABLE_JOBS = [streams.stream_claims_intake, streams.stream_provider_features, streams.stream_monthly_claims]
 
@@ -39,14 +39,16 @@ def assert_caught_up(job, result, data_dir):
     assert_same_rows(result.toArrow(), expected.to_arrow_table())
 
 
-def stop_after_next_commit(patch):
-    upsert = KeyedTable.upsert
+def stop_after_next_commit(patch, folder):
+    commit = VersionedFolder.commit
 
-    def commit_then_stop(self, changes, **progress):
-        upsert(self, changes, **progress)
-        raise RuntimeError("stopped")
+    def commit_then_stop(self, draft, **details):
+        committed = commit(self, draft, **details)
+        if self.root.startswith(str(folder)):
+            raise RuntimeError("stopped")
+        return committed
 
-    patch.setattr(KeyedTable, "upsert", commit_then_stop)
+    patch.setattr(VersionedFolder, "commit", commit_then_stop)
 
 
 @pytest.mark.parametrize("job", TABLE_JOBS, ids=lambda job: job.__name__)
@@ -56,7 +58,7 @@ def test_a_replayed_batch_counts_once(spark, job, arrive, tmp_path, monkeypatch)
     job(spark, *folders)
     arrive()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        stop_after_next_commit(patch)
+        stop_after_next_commit(patch, tmp_path)
         job(spark, *folders)
     arrive()
     assert_caught_up(job, job(spark, *folders), str(tmp_path))
@@ -115,9 +117,24 @@ def test_corrections_withdraw_earlier_versions(spark, tmp_path):
 def test_refresh_resumes_with_the_first_unapplied_month(spark, tmp_path, monkeypatch):
     claims = table(spark, "claims", FEBRUARY + JANUARY)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        stop_after_next_commit(patch)
+        stop_after_next_commit(patch, tmp_path)
         ProviderVolumes(spark, str(tmp_path)).apply_by_month(claims)
     volumes = ProviderVolumes(spark, str(tmp_path))
-    assert volumes.applied == ["2024-01"]
+    assert volumes.applied == ["2024-01-01"]
     volumes.apply_by_month(claims)
-    assert volumes.applied == ["2024-01", "2024-02"] and figures(volumes)["A"] == (2, 1, Decimal(60), Decimal(50))
+    assert volumes.applied == ["2024-01-01", "2024-02-01"] and figures(volumes)["A"] == (2, 1, 60, 50)
+
+
+@pytest.mark.overlapped
+def test_backlogs_full_of_corrections_equal_a_fresh_computation(spark, tmp_path):
+    chance = random.Random(2)
+    versions = [
+        version(str(claim), month, chance.choice([*"ABC", None]), chance.choice("PQRS"), chance.randrange(-9, 99))
+        for claim in range(25)
+        for month in chance.sample(range(1, 8), 3)
+    ]
+    volumes = ProviderVolumes(spark, f"{tmp_path}/volumes")
+    for until in ("2024-03", "2024-06", "2024-08"):
+        so_far = data_folder(tmp_path / until, claims=[row for row in versions if row["received_at"] < until])
+        volumes.apply_by_month(load(spark, so_far, "claims"))
+        assert_caught_up(streams.incremental_feature_refresh, volumes.read(), so_far)
