@@ -1,7 +1,8 @@
 """Exact weighted betweenness inside each community.
 
-Nearly all communities are small, and each of those is one group of a single shuffle. The few large ones, such as
-everyone under a placeholder code, never gather in a task: they go through the distributed search in ``paths``.
+Nearly all communities are small, and each of those is one group of a single shuffle. A large one never gathers in a
+task. It is split into its connected components, which for everyone under a placeholder code are small again, and
+what is still large goes through the distributed search in ``paths``.
 """
 
 from __future__ import annotations
@@ -15,36 +16,43 @@ from claimrisk.functions.sql import assign, named
 from claimrisk.operators.graph import paths
 from claimrisk.operators.graph.betweenness import add_dependencies, no_dependencies
 from claimrisk.operators.graph.communities import internal_edges, with_sizes
+from claimrisk.operators.graph.components import components
 from claimrisk.operators.graph.core import both_ways
 from claimrisk.operators.joins import lookup, stacked
 from claimrisk.operators.ordering import with_position
 from claimrisk.runtime.scratch import materialize
 
-# A community with at most this many linked members is solved in one task, in about a second and a few megabytes.
-MAX_SMALL_COMMUNITY = 300
+# A part with at most this many linked members is solved in one task, in about a second and a few megabytes.
+MAX_SMALL_PART = 300
 
 
-def community_betweenness(edges: DataFrame, membership: DataFrame, small: int = MAX_SMALL_COMMUNITY) -> DataFrame:
+def community_betweenness(edges: DataFrame, membership: DataFrame, small: int = MAX_SMALL_PART) -> DataFrame:
     """Every member with its community's size and its betweenness among the community's own edges."""
-    inside = materialize(internal_edges(edges.select("src", "dst", "weight"), membership).where("src <> dst"))
-    ends = both_ways(inside, community_id="community_id").select("id", "community_id").distinct()
-    sizes = materialize(ends.groupBy("community_id").agg(*named(linked="count(*)")))
-
-    def within(rows: DataFrame, size: str) -> DataFrame:
-        return lookup(rows, sizes.where(size), "community_id", "inner")
-
-    totals = [_solve_each(within(inside, f"linked BETWEEN 3 AND {small}"))]
-    large = f"linked > {small}"
-    if not sizes.where(large).isEmpty():
-        totals.append(_search_together(within(inside, large), within(ends, large)))
-
-    scored = with_sizes(membership).join(stacked(totals), "provider_id", "left")
+    inside = internal_edges(edges.select("src", "dst", "weight"), membership).where("src <> dst")
+    totals = _totals(inside.withColumnRenamed("community_id", "part"), small, connected=False)
+    scored = with_sizes(membership).join(totals, "provider_id", "left")
     share = ratio(or_zero("total"), "(community_size - 1D) * (community_size - 2)")
     return scored.selectExpr("provider_id", "community_id", "community_size", f"{share} AS betweenness")
 
 
+def _totals(edges: DataFrame, small: int, connected: bool) -> DataFrame:
+    """``(provider_id, total)``: the summed shares of shortest paths, for edges in ``part``s that share no vertex."""
+    edges = materialize(edges)
+    ends = both_ways(edges, part="part").select("id", "part").distinct()
+    sizes = materialize(ends.groupBy("part").agg(*named(linked="count(*)")))
+    solved = _solve_each(lookup(edges, sizes.where(f"linked BETWEEN 3 AND {small}"), "part", "left_semi"))
+    large = sizes.where(f"linked > {small}")
+    if large.isEmpty():
+        return solved
+    rest = materialize(lookup(edges, large, "part", "inner"))
+    if connected:
+        return stacked([solved, _search_together(rest, lookup(ends, large, "part", "inner"))])
+    split = lookup(rest.select("src", "dst", "weight"), components(rest).toDF("src", "part"), "src")
+    return stacked([solved, _totals(split, small, connected=True)])
+
+
 def _solve_each(edges: DataFrame) -> DataFrame:
-    """``(provider_id, total)`` of small communities. Matrices have a row per source and a column per vertex."""
+    """``(provider_id, total)`` of small parts. Matrices have a row per source and a column per vertex."""
 
     def solve(community: pa.Table) -> pa.Table:
         members, ends = np.unique(np.concatenate([community["src"], community["dst"]]), return_inverse=True)
@@ -72,13 +80,13 @@ def _solve_each(edges: DataFrame) -> DataFrame:
         dependency[source, source] = 0
         return pa.table({"provider_id": members, "total": dependency.sum(axis=0)})
 
-    measured = edges.select("community_id", "src", "dst", *named(length=paths.EDGE_LENGTH))
-    return measured.groupBy("community_id").applyInArrow(solve, "provider_id string, total double")
+    measured = edges.select("part", "src", "dst", *named(length=paths.EDGE_LENGTH))
+    return measured.groupBy("part").applyInArrow(solve, "provider_id string, total double")
 
 
 def _search_together(edges: DataFrame, ends: DataFrame) -> DataFrame:
-    """``(provider_id, total)`` of large communities. They share no edges, so they can share batches and lanes."""
-    sources = materialize(with_position(ends, ["id"], within=["community_id"]))
+    """``(provider_id, total)`` of large parts. They share no edges, so they can share batches and lanes."""
+    sources = materialize(with_position(ends, ["id"], within=["part"]))
     arcs = paths.search_arcs(edges, sources, "linked")
     arcs = materialize(assign(arcs, batches=f"int(ceil(linked / {paths.LANES}))"))
     first, sums = 0, no_dependencies(edges.sparkSession)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from claimrisk.runtime import files
 from claimrisk.runtime.scratch import checkpoint, materialize
 from claimrisk.runtime.sessions import together
 
+log = logging.getLogger(__name__)
+
 DECISION_THRESHOLD = 0.5
 
 _COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "weightCol": "_weight"}
@@ -123,6 +126,7 @@ class Classifier:
 def fit(learner: Learner, rows: DataFrame, inputs: Sequence[str], label: str, key: str = "provider_id") -> Classifier:
     """Train on ``rows``. The result depends on their values only, not on their order or partitioning."""
     balance = ClassBalance.of(rows, label)
+    log.info("fitting %s trees on %d positives and %d negatives", learner.name, balance.positives, balance.negatives)
     if not balance.positives or not balance.negatives:
         return Classifier(tuple(inputs), None, float(balance.positives > 0))
     weighted = assign(rows.where(f"{label} IS NOT NULL"), _label=f"double({label})", _weight=learner.weight(balance))

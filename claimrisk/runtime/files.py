@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -19,19 +19,19 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -42,7 +42,7 @@ def fingerprint(frame: DataFrame) -> str | None:
     paths = sorted(frame.inputFiles())
     digest = hashlib.sha256()
     for path in paths:
-        system, location = _resolve(frame.sparkSession, unquote(path))
+        system, location = resolve(frame.sparkSession, unquote(path))
         status = system.getFileStatus(location)
         digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
     return digest.hexdigest() if paths else None
@@ -50,7 +50,7 @@ def fingerprint(frame: DataFrame) -> str | None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -60,7 +60,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:

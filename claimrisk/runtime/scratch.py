@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimrisk.runtime import files
+
 _SETTING = "spark.checkpoint.dir"
 _lock = threading.Lock()
 
@@ -37,18 +39,43 @@ def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir}/{name}" if out_dir else new_folder(spark, name)
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once, into a scratch Parquet table, and return that table.
 
     Later steps get column pruning and the table's true size, by which Spark chooses its joins. With ``reader``,
     the table is handed over to another session.
     """
-    path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path, partitionBy=partition_by)
-    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    return _stored(frame, new_folder(frame.sparkSession, "table"), reader)
+
+
+class TemporaryTables:
+    """Scratch tables that last for one ``with`` block, so that loops and endless streams do not fill the disk.
+
+    They lie in a folder that is made for the block, and only that folder is removed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own_folder = new_folder(spark, "temporary")
+
+    def __enter__(self) -> TemporaryTables:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        system, location = files.resolve(self._spark, self._own_folder)
+        system.delete(location, True)
+
+    def store(self, frame: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
+        """As ``materialize``, until the block ends."""
+        return _stored(frame, f"{self._own_folder}/{uuid.uuid4().hex}", reader, partition_by)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a reliable checkpoint. Unlike a table, it keeps its partitions and row order."""
     _application_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _stored(frame: DataFrame, path: str, reader: SparkSession | None, partition_by: str | None = None) -> DataFrame:
+    frame.write.parquet(path, partitionBy=partition_by)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import identifier, named
 from claimrisk.operators.ordering import with_position
-from claimrisk.schemas import TEXT_LIST, Schema, SchemaError
+from claimrisk.schemas import TEXT_LIST, Schema, SchemaError, conform
 
 ORIGIN = "_origin"
 
@@ -38,21 +38,6 @@ def read_text_columns(spark: SparkSession, path: str, multiline: bool = True) ->
     return text.toDF(*(name.strip().lower() for name in text.columns))
 
 
-def conform(frame: DataFrame, schema: Schema) -> DataFrame:
-    """Give the columns that ``schema`` declares their declared types; other columns pass through."""
-
-    def converted(name: str, kind: str) -> str:
-        wanted = schema.get(name, kind)
-        if wanted == TEXT_LIST and kind == "string":
-            # The JSON reader also takes single quotes, as in ['a', 'b'].
-            return f"from_json({identifier(name)}, '{TEXT_LIST}', map('mode', 'FAILFAST'))"
-        return f"cast({identifier(name)} AS {wanted})"
-
-    if all(schema.get(name, kind) == kind for name, kind in frame.dtypes):
-        return frame
-    return frame.select(*named(**{name: converted(name, kind) for name, kind in frame.dtypes}))
-
-
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read CSV files whose header must list exactly the columns of ``schema``."""
     text = read_text_columns(spark, path)

@@ -8,10 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.operators.ordering import latest
-from claimrisk.runtime.scratch import materialize
 from claimrisk.runtime.sessions import empty_frame, together
-from claimrisk.schemas import Schema, ddl
-from claimrisk.sources.csv_files import conform
+from claimrisk.schemas import Schema, conform, ddl
 from claimrisk.sources.versions import VersionedFolder
 
 _VERSION = "_version"
@@ -75,11 +73,8 @@ class KeyedTable:
         return self._scan(self._committed("journal"), self._journal_schema)
 
     def not_in_journal(self, entries: DataFrame) -> DataFrame:
-        """Those of ``entries`` that the journal does not hold yet."""
-        if not self._committed("journal"):
-            return entries
+        """Those of the stored ``entries`` that the journal does not hold yet."""
         # Only the right side of an anti-join can be broadcast, so the journal is first narrowed to the entries.
-        entries = materialize(entries)
         return entries.join(self.journal().join(entries, entries.columns, "left_semi"), entries.columns, "left_anti")
 
     def upsert(self, changes: DataFrame, progress: Progress | None = None, entries: DataFrame | None = None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.runtime import files
 from claimrisk.runtime.sessions import together
-from claimrisk.schemas import TABLES, require_columns
+from claimrisk.schemas import TABLES, conform, require_columns
 from claimrisk.sources import csv_files
 from claimrisk.sources.utilization_files import read_year_folder
 from claimrisk.sources.versions import Version, VersionedFolder
@@ -45,7 +45,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str, multiline: bool =
     order = _ORDER_COLUMNS.get(table)
     if order and order not in text.columns:
         text = csv_files.in_file_order(csv_files.with_origin(text), order)
-    return csv_files.conform(text, TABLES[table])
+    return conform(text, TABLES[table])
 
 
 def read_exclusion_list(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +59,7 @@ def load_if_present(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     """A table under its declared types, from ``<table>.parquet``, ``<table>.csv`` or its raw files; else None."""
     stem = f"{data_dir}/{table}"
     if files.exists(spark, f"{stem}.parquet"):
-        return csv_files.conform(spark.read.parquet(f"{stem}.parquet"), TABLES[table])
+        return conform(spark.read.parquet(f"{stem}.parquet"), TABLES[table])
     if files.exists(spark, f"{stem}.csv"):
         return read_csv_table(spark, f"{stem}.csv", table)
     if table in _RAW_FILE_READERS and files.exists(spark, stem):

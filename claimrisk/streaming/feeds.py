@@ -42,7 +42,7 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 
 
 def once_per_batch(
-    open_table: Callable[[], KeyedTable], merge: Callable[[KeyedTable, DataFrame, Progress], None] = KeyedTable.upsert
+    table: KeyedTable, merge: Callable[[KeyedTable, DataFrame, Progress], None] = KeyedTable.upsert
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that has ``merge`` upsert each batch, or what follows from it, exactly once.
 
@@ -50,7 +50,6 @@ def once_per_batch(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        table = open_table()
         applied = table.progress.get("batch", -1)
         if number < applied:
             raise RuntimeError(f"the table is at batch {applied} but the stream at {number}; was its checkpoint lost?")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimrisk.functions.sql import named
 from claimrisk.operators.joins import stacked
-from claimrisk.runtime.scratch import materialize
+from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.schemas import CLAIMS
 from claimrisk.sources.keyed_table import KeyedTable, Progress
 from claimrisk.streaming.feeds import once_per_batch, start
@@ -27,16 +27,23 @@ def keep_claims_current(claims: DataFrame, folder: str, every: str | None = None
     There are too many claims for a state store, so the stream is stateless. The table's journal lists the versions
     seen so far, which is how a resent row is recognized however late it comes.
     """
-    apply = once_per_batch(lambda: current_claims(claims.sparkSession, folder), _merge)
+    apply = once_per_batch(current_claims(claims.sparkSession, folder), _merge)
     return start(claims.writeStream.foreachBatch(apply), folder, every)
 
 
 def _merge(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
-    unseen = materialize(table.not_in_journal(batch.select(*_VERSION_KEY).distinct()))
-    counted = unseen.selectExpr("claim_id", "received_at AS first_received_at", "1L AS version_count")
+    with TemporaryTables(table.spark) as temporary:
+        unseen = temporary.store(batch.select(*_VERSION_KEY).distinct())
+        if table.exists:
+            unseen = temporary.store(table.not_in_journal(unseen))
+        stored = table.rows_for(unseen.select("claim_id").distinct())
+        table.upsert(_changed_claims(stored, batch, unseen), progress, entries=unseen)
+
 
-    versions = stacked([table.rows_for(unseen.select("claim_id").distinct()), batch, counted])
-    merged = versions.groupBy("claim_id").agg(
+def _changed_claims(stored: DataFrame, batch: DataFrame, unseen: DataFrame) -> DataFrame:
+    counted = unseen.selectExpr("claim_id", "received_at AS first_received_at", "1L AS version_count")
+    per_claim = stacked([stored, batch, counted]).groupBy("claim_id")
+    merged = per_claim.agg(
         *named(
             newest=f"max_by(struct({', '.join(CLAIMS)}), received_at)",
             first_received_at="min(first_received_at)",
@@ -44,5 +51,4 @@ def _merge(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
         )
     )
     # A claim of which the batch holds nothing but resent rows has no count here, and stays as it is stored.
-    changed = merged.where("version_count > 0").select("newest.*", "first_received_at", "version_count")
-    table.upsert(changed, progress, entries=unseen)
+    return merged.where("version_count > 0").select("newest.*", "first_received_at", "version_count")

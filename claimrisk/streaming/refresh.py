@@ -12,6 +12,7 @@ and committed one by one.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,12 @@ from claimrisk.functions.numbers import or_zero, ratio, total
 from claimrisk.functions.sql import assign, named, quoted, rows_of
 from claimrisk.operators.joins import lookup, stacked
 from claimrisk.operators.ordering import latest
-from claimrisk.runtime.scratch import materialize
+from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.schemas import CLAIMS, MONEY, MONEY_TOTAL
 from claimrisk.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 _AMOUNTS = {"total_billed": "billed_amount", "total_allowed": "allowed_amount", "total_payment": "payment_amount"}
 _VERSION = {
     name: CLAIMS[name] for name in ("claim_id", "received_at", "provider_id", "patient_id", "units", *_AMOUNTS.values())
@@ -73,14 +76,16 @@ class ProviderVolumes:
 
     def _apply_in_order(self, names: Sequence[str], arrivals: DataFrame) -> None:
         ledger = assign(self._table.journal(), step="0")
-        entries = materialize(_entries(arrivals.select(*_VERSION, "step"), ledger), partition_by="step")
-        changes = materialize(_changes(entries, ledger, len(names)), partition_by="step")
         largest = "if(bool_or(withdrew), max(if(withdrew, max_billed, NULL)), max(max_billed))"
         merge = named(**{name: total(name) for name in _SUMS}, max_billed=largest)
-        for step, name in enumerate(names, start=1):
-            change = changes.where(f"step = {step}")
-            merged = stacked([self._table.rows_for(change), change]).groupBy("provider_id").agg(*merge)
-            self._table.upsert(merged, {"deliveries": [*self.applied, name]}, entries.where(f"step = {step}"))
+        with TemporaryTables(self._table.spark) as temporary:
+            entries = temporary.store(_entries(arrivals.select(*_VERSION, "step"), ledger), partition_by="step")
+            changes = temporary.store(_changes(entries, ledger, len(names)), partition_by="step")
+            for step, name in enumerate(names, start=1):
+                change = changes.where(f"step = {step}")
+                merged = stacked([self._table.rows_for(change), change]).groupBy("provider_id").agg(*merge)
+                self._table.upsert(merged, {"deliveries": [*self.applied, name]}, entries.where(f"step = {step}"))
+                log.info("applied the delivery %s", name)
 
 
 def _entries(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:

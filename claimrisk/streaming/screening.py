@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimrisk.functions.sql import assign
 from claimrisk.operators.exclusions import excluded_ids, screen
-from claimrisk.runtime.scratch import materialize
+from claimrisk.runtime.scratch import TemporaryTables, materialize
 from claimrisk.schemas import MONEY
 from claimrisk.sources.keyed_table import KeyedTable, Progress
 from claimrisk.streaming.feeds import once_per_batch, start
@@ -36,10 +36,11 @@ def raise_alerts(claims: DataFrame, exclusions: DataFrame, folder: str, every: s
     excluded = materialize(excluded_ids(exclusions))
 
     def append(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
-        hits = materialize(screen(batch, excluded, "provider_id").distinct())
-        fresh = hits.join(table.rows_for(hits), table.keys, "left_anti")
-        table.upsert(assign(fresh, is_after_exclusion="(service_date >= first_excluded) IS TRUE"), progress)
+        with TemporaryTables(table.spark) as temporary:
+            hits = temporary.store(screen(batch, excluded, "provider_id").distinct())
+            fresh = hits.join(table.rows_for(hits), table.keys, "left_anti")
+            table.upsert(assign(fresh, is_after_exclusion="(service_date >= first_excluded) IS TRUE"), progress)
 
     versions = claims.select("claim_id", "received_at", "provider_id", "service_date", "billed_amount")
-    apply = once_per_batch(lambda: alerts(claims.sparkSession, folder), append)
+    apply = once_per_batch(alerts(claims.sparkSession, folder), append)
     return start(versions.writeStream.foreachBatch(apply), folder, every)

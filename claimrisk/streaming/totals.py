@@ -57,7 +57,7 @@ def keep_monthly_totals(claims: DataFrame, folder: str, every: str | None = None
             total_billed=total("billed_amount"),
         )
     )
-    apply = once_per_batch(lambda: monthly_totals(claims.sparkSession, folder))
+    apply = once_per_batch(monthly_totals(claims.sparkSession, folder))
     return start(totals.writeStream.outputMode("update").foreachBatch(apply), folder, every)
 
 
@@ -79,7 +79,7 @@ def keep_live_features(claims: DataFrame, folder: str, every: str | None = None)
     counts = {"total_claims": "count_if(is_claim)", "unique_patients": "count_if(NOT is_claim)"}
     tallies = events.groupBy("provider_id").agg(*named(**group.tallies | counts))
     figures = tallies.select("provider_id", *named(**group.figures)).select(*LIVE_FEATURES)
-    apply = once_per_batch(lambda: live_features(claims.sparkSession, folder))
+    apply = once_per_batch(live_features(claims.sparkSession, folder))
     return start(figures.writeStream.outputMode("update").foreachBatch(apply), folder, every)
 
 

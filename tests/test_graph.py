@@ -10,10 +10,11 @@ import pytest
 from claimrisk.operators.graph import betweenness, communities, core
 from claimrisk.operators.graph.brokers import community_betweenness
 from claimrisk.operators.graph.louvain import louvain
+from claimrisk.operators.graph.messages import Arcs, loop_session
 from claimrisk.operators.graph.pagerank import weighted_pagerank
 from claimrisk.plans import network
 from claimrisk.plans.communities import community_brokers
-from claimrisk.runtime.sessions import together
+from claimrisk.runtime.sessions import in_session, together
 from claimrisk.sources.tables import load
 from tests import plain_graphs
 from tests.support import data_folder, frame, keyed, published, table, values
@@ -92,6 +93,21 @@ def test_degenerate_graphs(spark, tmp_path, listed, reported, expected):
     assert [tuple(row) for row in rows] == [pytest.approx(row) for row in expected]
 
 
+def test_iteration_survives_losing_its_cache_and_shuffle_files(spark):
+    """After each job, everything that an executor would take with it is gone; the loop's session drops the shuffles."""
+
+    def forward(messages):
+        return messages.selectExpr("neighbour AS id").distinct()
+
+    chain = in_session(frame(spark, id=range(9), neighbour=range(1, 10)), loop_session(spark, 100))
+    arcs = Arcs.of(chain, 9).pinned()
+    reached = []
+    for state in arcs.iterate(chain.where("id = 0").select("id"), forward, "true", stride=3):
+        arcs.rows.unpersist(blocking=True)
+        reached.append(state)
+    assert [state.collect() for state in reached] == [[(3,)], [(6,)], [(9,)], []]
+
+
 def test_heaviest_link_wins_without_an_order_column(spark):
     reported = table(spark, "network_edges", links(("a", "b", 3), ("b", "a", 2), ("a", "b", math.inf)))
     assert core.simple_edges(reported.drop("edge_id")).collect() == [("a", "b", 3, "unknown")]

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from claimrisk.runtime.scratch import new_folder
+from claimrisk.runtime import files
+from claimrisk.runtime.scratch import TemporaryTables, materialize, new_folder
 
 
 class FakeContext:
@@ -38,3 +39,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_a_local_session_needs_no_setting():
     assert "claimrisk-" in new_folder(session("local[2]", {}), "table")
+
+
+def test_temporary_tables_go_with_their_block_and_others_stay(spark):
+    with TemporaryTables(spark) as temporary:
+        passing = temporary.store(spark.range(3))
+        lasting, paths = materialize(passing), passing.inputFiles()
+        assert paths and all(files.exists(spark, path) for path in paths)
+    assert lasting.count() == 3
+    assert not any(files.exists(spark, path) for path in paths)
