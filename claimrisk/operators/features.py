@@ -138,6 +138,7 @@ def benford(min_amounts: int = 10) -> FeatureGroup:
 
 ALL_FEATURES = volume() | code_mix() | billing() | temporal() | geographic() | benford()
 
+LABELS = ("is_fraud", "fraud_ring_id")
 PROVIDER_INPUTS = ("years_in_practice", "num_locations")
 # Labels, rings, patterns and graph figures would give the answer away, so they are never model inputs.
 MODEL_INPUTS = (*PROVIDER_INPUTS, *(f"{category}_encoded" for category in CATEGORIES), *ALL_FEATURES.figures)
@@ -173,7 +174,7 @@ def provider_features(providers: DataFrame, claims: DataFrame, codes: DataFrame
     ``codes`` are the category codes that a saved model was trained with; by default they come from ``providers``.
     """
     require_columns(providers, ["provider_id", *CATEGORIES, *PROVIDER_INPUTS], "providers")
-    labels = [label for label in ("is_fraud", "fraud_ring_id") if label in providers.columns]
+    labels = [label for label in LABELS if label in providers.columns]
     measured = with_claim_features(providers.fillna(0, list(PROVIDER_INPUTS)), claims)
     encoded = encode(measured, category_codes(providers) if codes is None else codes, keys_from=providers)
     return encoded.select("provider_id", *labels, *CATEGORIES, *MODEL_INPUTS)

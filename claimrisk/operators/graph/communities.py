@@ -87,7 +87,9 @@ def ranked(members: DataFrame, limit: int = 20, min_size: int = 2) -> DataFrame:
     stats = fraud_stats(members).where(f"community_size >= {min_size}")
     exact_rate = "cast(bround(cast(fraud_count AS decimal(18,0)) / community_size, 3) AS decimal(4,3))"
     worst = top(assign(stats, fraud_rate=exact_rate), limit, [F.desc("fraud_rate"), "community_id"])
-    return worst.join(first_members(members.join(worst, "community_id", "left_semi")), "community_id").selectExpr(
+    # The limit bounds what is broadcast.
+    their_members = members.join(F.broadcast(worst), "community_id", "left_semi")
+    return worst.join(first_members(their_members), "community_id").selectExpr(
         "community_id",
         "item_no",
         "community_size",

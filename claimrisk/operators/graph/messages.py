@@ -29,6 +29,8 @@ def loop_session(spark: SparkSession, rows: int) -> SparkSession:
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         # The JVM leaves larger methods to its interpreter, which is slower than not fusing the operators at all.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # A task has messages for too many vertices to fit the aggregation's small first-level map.
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
         # Inferring filters through a chain of joins takes long and finds none.
         "spark.sql.constraintPropagation.enabled": "false",
     }

@@ -33,7 +33,7 @@ class Salt:
     @classmethod
     def measure(cls, rows: DataFrame, key: str, at_most: float = math.inf) -> Salt | None:
         """The salt that ``rows``, of which there are ``at_most``, need for a join on ``key``; None if no key is hot."""
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS))
+        threshold = _hot_key_rows(rows)
         if at_most <= threshold:
             return None
         heavy = rows.groupBy(key).count().where(f"count > {threshold}")
@@ -80,8 +80,13 @@ def lookup(
     return joined.selectExpr(*map(identifier, in_order))
 
 
-def with_group_totals(rows: DataFrame, group: str, member: str, **totals: str) -> DataFrame:
-    """Add aggregates of each row's group to the row, as a window would, but without gathering the group in a task."""
+def with_group_totals(rows: DataFrame, group: str, member: str, at_most: float = math.inf, **totals: str) -> DataFrame:
+    """Add aggregates of each row's group to the row, of which there are ``at_most``.
+
+    A window gathers each group in one task, so it serves only where the rows are too few to make a group hot.
+    """
+    if at_most <= _hot_key_rows(rows):
+        return assign(rows, **{name: f"{sql} OVER (PARTITION BY {group})" for name, sql in totals.items()})
     pieces = shuffle_partitions(rows.sparkSession)
     salted = assign(rows, **{PIECE: f"pmod(xxhash64({member}), {pieces})"})
     per_group = salted.groupBy(group).agg(*named(**totals, _pieces=f"collect_set({PIECE})"))
@@ -122,3 +127,7 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     rows = stacked(summaries)
     return rows.agg(*named(**{column: f"any_value({column}, true)" for column in rows.columns}))
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS))

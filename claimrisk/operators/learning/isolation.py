@@ -123,8 +123,9 @@ def grow(settings: Isolation, rows: DataFrame, inputs: Sequence[str], key: str =
     positions = np.concatenate([chance.choice(population, size, replace=False) for _ in range(settings.trees)])
     trees = np.repeat(np.arange(settings.trees, dtype=np.int32), size)
     draws = spark.createDataFrame(pa.table({"tree": trees, "position": positions}))
-    numbered = with_position(rows.select(key, *named(point=input_array(inputs))), [key])
-    samples = numbered.join(draws, "position").select("tree", "position", "point")
+    # There are trees times sample size draws, however many rows there are.
+    drawn = with_position(rows.select(key), [key]).join(F.broadcast(draws), "position")
+    samples = rows.join(F.broadcast(drawn), key).select("tree", "position", *named(point=input_array(inputs)))
     grown = samples.groupBy("tree").applyInArrow(grow_tree, ddl(_TREE))
     return IsolationForest(tuple(inputs), size, materialize(grown))
 

@@ -81,7 +81,9 @@ def with_total_before(frame: DataFrame, amount: str, order: Order, within: Seque
 
 def percentile(frame: DataFrame, column: str, share: float | Fraction) -> float | None:
     """The exact value below which ``share`` of the non-null values lie, interpolated linearly; None without values."""
-    values = _sliced(frame.select(column).dropna(), [column], ())
+    # Sorting by where a row was read as well lets a very frequent value span several slices.
+    known = assign(frame.select(column).dropna(), _read_by="spark_partition_id()")
+    values = _sliced(known, [column, "_read_by"], ())
     slices = values.groupBy("_slice").agg(*named(size="count(*)", first="min(_serial)")).collect()
     if not slices:
         return None

@@ -10,6 +10,7 @@ from claimrisk.operators import categories, features, sketches
 from claimrisk.operators.learning import inputs
 from claimrisk.plans.network import network_features
 from claimrisk.runtime.scratch import output_folder
+from claimrisk.schemas import require_columns
 from claimrisk.sources.reports import publish, read_part
 from claimrisk.sources.tables import load, load_all
 
@@ -61,7 +62,9 @@ def provider_features(
 
     ``with_network`` adds the provider's graph figures, for analysis; the models never use them.
     """
-    table = features.provider_features(*load_all(spark, data_dir, "providers", "claims"))
+    providers, claims = load_all(spark, data_dir, "providers", "claims")
+    require_columns(providers, features.LABELS, "providers")
+    table = features.provider_features(providers, claims)
     if with_network:
         table = table.join(network_features(spark, data_dir), "provider_id")
     published = publish(output_folder(spark, out_dir, "features"), {"providers": table}, "parquet")

@@ -33,7 +33,7 @@ def stream_provider_features(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_monthly_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep totals per month of service in ``monthly_claims``; late rows count in their own month."""
     folder = output_folder(spark, out_dir, "monthly_claims")
-    totals.keep_monthly_totals(_arrivals(spark, data_dir), folder).awaitTermination()
+    totals.keep_monthly_totals(_arrivals(spark, data_dir, totals.MONTH_PARTITIONS), folder).awaitTermination()
     return totals.monthly_totals(spark, folder).read()
 
 
@@ -51,5 +51,5 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str
     return volumes.read()
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return claim_stream(spark, f"{data_dir}/claims.parquet")
+def _arrivals(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
+    return claim_stream(spark, f"{data_dir}/claims.parquet", state_partitions=state_partitions)

@@ -85,17 +85,22 @@ def utilization_curation(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def curation_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | None = None,
+    years: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish ``exclusions``, ``utilization`` and their ``index`` from the raw inputs, and return the totals.
 
-    The index is written last and names complete bundles only. A rerun reuses a finished utilization extract.
+    The index is written last and names complete bundles only. A rerun reuses a finished utilization extract. If
+    ``years`` are given, only they are used, and the run fails if one is missing.
     """
     run_date = run_date or date.today()
     barred = load(spark, data_dir, "exclusions")
 
     def curate_utilization() -> Version:
-        lines = utilization.therapy_lines(utilization_extract(spark, data_dir, out_dir))
+        lines = utilization.therapy_lines(utilization_extract(spark, data_dir, out_dir, years))
         bundle, _ = publish_utilization(lines, barred, output_folder(spark, out_dir, "utilization"))
         return bundle
 

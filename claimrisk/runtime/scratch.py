@@ -77,5 +77,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def _stored(frame: DataFrame, path: str, reader: SparkSession | None, partition_by: str | None = None) -> DataFrame:
-    frame.write.parquet(path, partitionBy=partition_by)
+    # Without rebalancing, every task would write a small file into every partition.
+    balanced = frame.hint("rebalance", partition_by) if partition_by else frame
+    balanced.write.parquet(path, partitionBy=partition_by)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)

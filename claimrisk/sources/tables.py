@@ -39,9 +39,9 @@ EXCLUSION_FIELDS_IN_USE = (
 )
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one of the input tables from CSV. Columns are found by name, and undeclared ones pass through as text."""
-    text = csv_files.read_text_columns(spark, path, multiline).withColumnsRenamed(_HEADER_SYNONYMS.get(table, {}))
+    text = csv_files.read_text_columns(spark, path).withColumnsRenamed(_HEADER_SYNONYMS.get(table, {}))
     order = _ORDER_COLUMNS.get(table)
     if order and order not in text.columns:
         text = csv_files.in_file_order(csv_files.with_origin(text), order)
@@ -88,7 +88,8 @@ def export_tables(tables: Mapping[str, DataFrame], profile: DataFrame, folder: s
     spark = profile.sparkSession
     output = VersionedFolder(spark, folder)
     draft = output.draft()
-    writes = (partial(csv_files.write_csv, frame, draft.path(f"{name}.csv")) for name, frame in tables.items())
+    declared = {name: frame.select(*TABLES[name]) for name, frame in tables.items()}
+    writes = (partial(csv_files.write_csv, frame, draft.path(f"{name}.csv")) for name, frame in declared.items())
     figures, *_ = together(spark, profile.collect, *writes)
     metadata = {name: {row.metric: row.amount for row in figures if row.table_name == name} for name in tables}
     files.create_json(spark, draft.path("metadata.json"), {"run_time": run_time.isoformat(), "tables": metadata})

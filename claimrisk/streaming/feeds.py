@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimrisk.runtime import files
-from claimrisk.runtime.sessions import derived_session, in_session
+from claimrisk.runtime.sessions import derived_session, in_session, shuffle_partitions
 from claimrisk.schemas import CLAIMS, ddl
 from claimrisk.sources.keyed_table import KeyedTable, Progress
 
@@ -16,18 +16,24 @@ from claimrisk.sources.keyed_table import KeyedTable, Progress
 MAX_BATCH_BYTES = 8 * 2**30
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Spark sets this for the duration of a batch. The id stays the same for as long as the query keeps its checkpoint.
+_QUERY_ID = "sql.streaming.queryId"
 
 
-def claim_stream(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def claim_stream(
+    spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES, state_partitions: int | None = None
+) -> DataFrame:
     """The claims in a Parquet file, or in the files that appear in a folder, under the declared schema.
 
     State grows with the number of providers and patients, so unless the session names a state store it is kept in
-    RocksDB, on disk, and not on the heap.
+    RocksDB, on disk, and not on the heap. It is split into ``state_partitions``, by default as many as a shuffle.
     """
-    if spark.conf.get(_STATE_STORE, None) is None:
-        changelog = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
-        spark = derived_session(spark, {_STATE_STORE: _ROCKSDB, **changelog})
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
+    spark = derived_session(spark, settings if spark.conf.get(_STATE_STORE, None) else settings | _ROCKSDB)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
         folder, _, name = path.rpartition("/")
@@ -50,13 +56,13 @@ def once_per_batch(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        applied = table.progress.get("batch", -1)
-        if number < applied:
-            raise RuntimeError(f"the table is at batch {applied} but the stream at {number}; was its checkpoint lost?")
-        if number == applied:
+        progress = {"query": table.spark.sparkContext.getLocalProperty(_QUERY_ID), "batch": number}
+        if table.exists and table.progress.get("query") != progress["query"]:
+            raise RuntimeError("the table was filled under another checkpoint; going on would count rows twice")
+        if table.progress == progress:
             # The stream's own state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            merge(table, in_session(batch, table.spark), {"batch": number})
+            merge(table, in_session(batch, table.spark), progress)
 
     return apply

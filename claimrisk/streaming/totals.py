@@ -17,6 +17,8 @@ from claimrisk.sources.keyed_table import KeyedTable
 from claimrisk.streaming.feeds import once_per_batch, start
 
 LATE_AFTER_DAYS = 30
+# One row of state per month needs few stores, however many partitions the session gives a shuffle.
+MONTH_PARTITIONS = 4
 
 MONTHLY_TOTALS = {
     "month_start": "date",

@@ -92,3 +92,9 @@ def test_rerun_replaces_the_feature_table(spark, tmp_path):
         data_dir = data_folder(tmp_path / name, providers=[{"provider_id": name}], claims=[])
         provider_features(spark, data_dir, str(tmp_path))
     assert keyed(read_report(spark, f"{tmp_path}/features", "providers"), "provider_id").keys() == {"second"}
+
+
+@pytest.mark.overlapped
+def test_graph_figures_can_be_added_to_the_table(spark, tmp_path):
+    data_dir = data_folder(tmp_path, providers=[{"provider_id": "a"}], claims=[], network_edges=[])
+    assert provider_features(spark, data_dir, with_network=True).first()[-6:] == (0, 1, 0, "a", 1, 0)

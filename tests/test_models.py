@@ -18,6 +18,7 @@ from claimrisk.plans import features, models, scoring, utilization
 from claimrisk.plans.saved import SavedRun
 from claimrisk.runtime.sessions import together
 from claimrisk.schemas import SchemaError
+from claimrisk.sources.csv_files import write_csv
 from claimrisk.sources.tables import load
 from tests.support import data_folder, frame, keyed, published, roc_area, values
 
@@ -187,11 +188,14 @@ def test_exclusion_model_learns_a_planted_signal(spark, settings, tmp_path):
 
 
 @pytest.mark.overlapped
-def test_scoring_run_on_odd_rows(spark, odd_dir, settings, tmp_path):
+def test_scoring_run_on_odd_rows_as_tables_and_as_csv(spark, odd_dir, settings, tmp_path):
+    csv_dir = f"{tmp_path}/csv"
+    for name in scoring.NEEDED_COLUMNS:
+        write_csv(load(spark, odd_dir, name).drop("received_at", "edge_id"), f"{csv_dir}/{name}.csv")
     report, unseen = together(
         spark,
         lambda: scoring.risk_scoring_run(spark, odd_dir, str(tmp_path), settings=settings).toPandas(),
-        lambda: scoring.risk_scoring_run(spark, odd_dir, out_of_fold=True, settings=settings).toPandas(),
+        lambda: scoring.risk_scoring_run(spark, csv_dir, out_of_fold=True, settings=settings).toPandas(),
     )
     for scored in (report, unseen):
         assert sorted(scored.provider_id) == sorted(keyed(load(spark, odd_dir, "providers"), "provider_id"))
@@ -200,6 +204,8 @@ def test_scoring_run_on_odd_rows(spark, odd_dir, settings, tmp_path):
         blended = 0.4 * scored.boosted_score + 0.3 * scored.forest_score + 0.3 * scaled
         np.testing.assert_allclose(scored.ensemble_score, blended)
     assert unseen[unseen.is_actual_fraud].ensemble_score.mean() < report[report.is_actual_fraud].ensemble_score.mean()
+    for column in ("total_billed", "anomaly_score", "community_id"):
+        assert dict(zip(unseen.provider_id, unseen[column])) == dict(zip(report.provider_id, report[column]))
 
     riskiest = report.sort_values(["ensemble_score", "provider_id"], ascending=[False, True])
     written = published(spark, tmp_path / "risk", "providers")

@@ -50,6 +50,11 @@ def test_percentile_is_exact(skewed, share):
     assert ordering.percentile(spread, "x", share) == pytest.approx(np.quantile(np.sqrt(IDS) * AMOUNTS, share))
 
 
+def test_percentile_beside_a_value_that_spans_slices(crowded):
+    mostly_zero = crowded.range(0, 1001, 1, 10).selectExpr("if(id % 100 = 1, id, 0) AS x")
+    assert [ordering.percentile(mostly_zero, "x", share) for share in (0.99, 0.9905, 0.992)] == [0, 0.5, 101]
+
+
 def test_scores_tied_with_the_cutoff_are_not_flagged(spark):
     flagged = ordering.flag_top_share(frame(spark, id=range(21), score=[1.0] * 15 + [2.0] * 5 + [3.0]))
     assert [(row.score, row.cutoff) for row in flagged.where("is_anomaly").collect()] == [(3.0, 2.0)]
@@ -86,8 +91,10 @@ def test_small_table_is_broadcast_without_counting_keys(spark):
     assert "BroadcastHashJoin" in physical_plan(joined) and joins.PIECE not in physical_plan(joined)
 
 
-def test_group_totals(skewed):
-    sized = joins.with_group_totals(skewed.dropna(), "team", "id", size="count(*)")
+@pytest.mark.parametrize("at_most", [10, 600], ids=["window", "salted"])
+def test_group_totals(skewed, at_most):
+    sized = joins.with_group_totals(skewed.dropna(), "team", "id", at_most, size="count(*)")
+    assert ("Window" in physical_plan(sized)) == (at_most == 10)
     assert values(sized, "size", "id") == {i: GROUPS.count(team) for i, team in enumerate(GROUPS) if team}
 
 

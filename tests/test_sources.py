@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from claimrisk.plans.loading import claims_csv_load, claims_upsert, source_files_export
+from claimrisk.runtime.sessions import derived_session
 from claimrisk.schemas import PATIENTS, SchemaError
 from claimrisk.sources import csv_files, tables
 from claimrisk.sources.keyed_table import KeyedTable
@@ -49,6 +50,15 @@ def test_csv_tables_are_read_by_header_name(spark, tmp_path):
     assert sorted(links.collect()) == [(1, "007", "008", 1.5), (2, "008", "007", 2)]
 
 
+def test_a_large_csv_file_is_split_and_still_numbered_in_order(spark, tmp_path):
+    settings = {csv_files.LINE_BREAKS_IN_VALUES: "false", "spark.sql.files.maxPartitionBytes": "1k"}
+    session = derived_session(spark, settings)
+    (tmp_path / "network_edges.csv").write_text("source,target\n" + "".join(f"{i},x\n" for i in range(1, 1001)))
+    assert csv_files.read_text_columns(session, f"{tmp_path}/network_edges.csv").rdd.getNumPartitions() > 3
+    links = tables.load(session, str(tmp_path), "network_edges")
+    assert values(links, "source_id", "edge_id") == {i: str(i) for i in range(1, 1001)}
+
+
 def test_wrong_headers_and_missing_tables_fail(spark, tmp_path):
     (tmp_path / "list.csv").write_text("NPI,LASTNAME\n1,DOE\n")
     with pytest.raises(SchemaError, match="excldate"):

@@ -64,6 +64,14 @@ def test_a_replayed_batch_counts_once(spark, job, arrive, tmp_path, monkeypatch)
     assert_caught_up(job, job(spark, *folders), str(tmp_path))
 
 
+def test_a_table_is_not_fed_from_a_fresh_checkpoint(spark, arrive, tmp_path):
+    arrive()
+    streams.stream_monthly_claims(spark, str(tmp_path), f"{tmp_path}/out")
+    shutil.copytree(tmp_path / "out/monthly_claims/table", tmp_path / "restored/monthly_claims/table")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        streams.stream_monthly_claims(spark, str(tmp_path), f"{tmp_path}/restored")
+
+
 def test_copies_in_later_runs_raise_no_second_alert(spark, arrive, tmp_path):
     job = streams.stream_exclusion_screen
     for _ in range(3):
@@ -82,6 +90,7 @@ def test_a_running_query_works_off_a_backlog_in_bounded_batches(spark, arrive, t
         query.processAllAvailable()
     finally:
         query.stop()
+    assert "rocksdbCommitFlushLatency" in query.recentProgress[0].stateOperators[0].customMetrics
     stored = totals.monthly_totals(spark, folder)
     assert stored.progress["batch"] == 1
     assert_caught_up(streams.stream_monthly_claims, stored.read(), str(tmp_path))
