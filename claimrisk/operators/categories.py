@@ -26,10 +26,10 @@ def encode(
 ) -> DataFrame:
     """Add ``<category>_encoded`` columns. Null, and any value that has no code, takes the next free code."""
     next_free = dict(codes.groupBy("category").count().collect())
-    encoded = providers
+    encoded, counted = providers, providers if keys_from is None else keys_from
     for category in categories:
         column = f"{category}_encoded"
         known = codes.where(f"category = {quoted(category)}").select(*named(**{category: "value", column: "code"}))
-        encoded = lookup(encoded, known, category, keys_from=providers if keys_from is None else keys_from)
+        encoded = lookup(encoded, known, category, row_key="provider_id", keys_from=counted)
         encoded = encoded.fillna(next_free.get(category, 0), column)
     return encoded

@@ -73,14 +73,15 @@ def enrich(claims: DataFrame, providers: DataFrame, patients: DataFrame) -> Data
         "severity_level",
         "is_school_age",
     )
-    with_provider = lookup(claims, provider_attributes, "provider_id")
-    return lookup(with_provider, patient_attributes, "patient_id", keys_from=claims)
+    with_provider = lookup(claims, provider_attributes, "provider_id", row_key="claim_id")
+    return lookup(with_provider, patient_attributes, "patient_id", row_key="claim_id", keys_from=claims)
 
 
 def price(claims: DataFrame, fee_schedule: DataFrame) -> DataFrame:
     """Add each claim's code description, level, rate and ``base_amount``, which is rate times units."""
     fees = fee_schedule.selectExpr("hcpcs_code", "description AS hcpcs_description", "code_level", "rate")
-    return assign(lookup(claims, fees, "hcpcs_code"), base_amount=f"cast(rate * units AS {MONEY_TOTAL})")
+    priced = lookup(claims, fees, "hcpcs_code", row_key="claim_id")
+    return assign(priced, base_amount=f"cast(rate * units AS {MONEY_TOTAL})")
 
 
 def validate(claims: DataFrame, providers: DataFrame, patients: DataFrame, fee_schedule: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def excessive_weeks(claims: DataFrame, fee_schedule: DataFrame, max_hours: int =
     current = latest_versions(
         claims, ["provider_id", "patient_id", "service_date", "hcpcs_code", "units", "billed_amount"]
     ).dropna(subset=["patient_id", "service_date", "units"])
-    timed = lookup(current, fee_schedule.select("hcpcs_code", "unit_minutes"), "hcpcs_code", "inner", keys_from=claims)
+    minutes = fee_schedule.select("hcpcs_code", "unit_minutes")
+    timed = lookup(current, minutes, "hcpcs_code", "inner", row_key="claim_id", keys_from=claims)
     weeks = timed.groupBy("patient_id", *named(week_start="date_sub(service_date, weekday(service_date))")).agg(
         *named(
             total_hours="sum(bigint(units) * unit_minutes) / 60",

@@ -125,17 +125,25 @@ def excluded_ids(exclusions: DataFrame) -> DataFrame:
     return per_id.agg(*named(exclusion_records="count(*)", first_excluded="min(excl_date)"))
 
 
-def screen(rows: DataFrame, excluded: DataFrame, provider_id: str, how: str = "inner") -> DataFrame:
-    """Join rows to the result of ``excluded_ids``, ignoring white space around the id."""
-    return lookup(assign(rows, excluded_id=trimmed(provider_id)), excluded, "excluded_id", how).drop("excluded_id")
+def screen(
+    rows: DataFrame, excluded: DataFrame, provider_id: str, row_key: str | None, how: str = "inner"
+) -> DataFrame:
+    """Join rows to the result of ``excluded_ids``, ignoring white space around the id.
+
+    ``row_key`` spreads the rows of a busy provider. Without one, there must be only a few rows per provider.
+    """
+    keyed = assign(rows, excluded_id=trimmed(provider_id))
+    if row_key is None:
+        return keyed.join(excluded, "excluded_id", how).drop("excluded_id")
+    return lookup(keyed, excluded, "excluded_id", how, row_key=row_key).drop("excluded_id")
 
 
-def flag_excluded(rows: DataFrame, exclusions: DataFrame | None, provider_id: str) -> DataFrame:
+def flag_excluded(rows: DataFrame, exclusions: DataFrame | None, provider_id: str, row_key: str | None) -> DataFrame:
     """Add ``is_excluded``: whether the row's provider is on the list, whenever and whyever. False without a list."""
     if exclusions is None:
         return assign(rows, is_excluded="false")
     listed = exclusions.selectExpr(f"{non_blank('npi')} AS excluded_id").dropna().distinct()
-    marked = screen(rows, assign(listed, is_excluded="true"), provider_id, "left")
+    marked = screen(rows, assign(listed, is_excluded="true"), provider_id, row_key, "left")
     return marked.fillna(False, "is_excluded")
 
 
@@ -146,7 +154,7 @@ def billing_by_excluded(claims: DataFrame, exclusions: DataFrame) -> DataFrame:
     days = current.groupBy("provider_id", "service_date").agg(
         *named(claims="count(*)", billed="sum(billed_amount)", paid="sum(payment_amount)")
     )
-    matched = assign(days, excluded_id=trimmed("provider_id")).join(excluded_ids(exclusions), "excluded_id")
+    matched = screen(days, excluded_ids(exclusions), "provider_id", row_key=None)
     since = "service_date >= first_excluded"
     return matched.groupBy("provider_id", "exclusion_records", "first_excluded").agg(
         *named(

@@ -40,14 +40,15 @@ def _totals(edges: DataFrame, small: int, connected: bool) -> DataFrame:
     edges = materialize(edges)
     ends = both_ways(edges, part="part").select("id", "part").distinct()
     sizes = materialize(ends.groupBy("part").agg(*named(linked="count(*)")))
-    solved = _solve_each(lookup(edges, sizes.where(f"linked BETWEEN 3 AND {small}"), "part", "left_semi"))
+    fitting = sizes.where(f"linked BETWEEN 3 AND {small}")
+    solved = _solve_each(lookup(edges, fitting, "part", "left_semi", row_key="src, dst"))
     large = sizes.where(f"linked > {small}")
     if large.isEmpty():
         return solved
-    rest = materialize(lookup(edges, large, "part", "inner"))
+    rest = materialize(lookup(edges, large, "part", "inner", row_key="src, dst"))
     if connected:
-        return stacked([solved, _search_together(rest, lookup(ends, large, "part", "inner"))])
-    split = lookup(rest.select("src", "dst", "weight"), components(rest).toDF("src", "part"), "src")
+        return stacked([solved, _search_together(rest, lookup(ends, large, "part", "inner", row_key="id"))])
+    split = lookup(rest.select("src", "dst", "weight"), components(rest).toDF("src", "part"), "src", row_key="dst")
     return stacked([solved, _totals(split, small, connected=True)])
 
 

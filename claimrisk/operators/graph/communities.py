@@ -29,7 +29,8 @@ def by_attribute(providers: DataFrame, attribute: str) -> DataFrame:
 
 def with_sizes(membership: DataFrame) -> DataFrame:
     """Add each member's ``community_size``."""
-    return lookup(membership, membership.groupBy("community_id").agg(*named(community_size="count(*)")), "community_id")
+    sizes = membership.groupBy("community_id").agg(*named(community_size="count(*)"))
+    return lookup(membership, sizes, "community_id", row_key="provider_id")
 
 
 def internal_edges(edges: DataFrame, membership: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def internal_edges(edges: DataFrame, membership: DataFrame) -> DataFrame:
     placed = edges
     for end in ("src", "dst"):
         ends = membership.selectExpr(f"provider_id AS {end}", f"community_id AS {end}_community")
-        placed = lookup(placed, ends, end, "inner", keys_from=edges)
+        placed = lookup(placed, ends, end, "inner", row_key="src, dst", keys_from=edges)
     return placed.where("src_community = dst_community").selectExpr("src_community AS community_id", *edges.columns)
 
 
@@ -101,7 +102,7 @@ def ranked(members: DataFrame, limit: int = 20, min_size: int = 2) -> DataFrame:
 
 def riskiest_members(members: DataFrame, communities: DataFrame) -> DataFrame:
     """All members of the given communities, numbered from 1 in ``item_no`` by falling ``ensemble_score``."""
-    chosen = lookup(members, communities.select("community_id"), "community_id", "left_semi")
+    chosen = lookup(members, communities.select("community_id"), "community_id", "left_semi", row_key="provider_id")
     placed = with_position(chosen, [F.desc("ensemble_score"), "provider_id"], within=["community_id"])
     return assign(placed, item_no="int(position + 1)").drop("position")
 
@@ -143,7 +144,7 @@ def ring_recovery(membership: DataFrame, providers: DataFrame) -> DataFrame:
             members_found="max(count)",
         )
     )
-    return lookup(rings, materialize(fraud_stats(members)), "community_id").selectExpr(
+    return lookup(rings, materialize(fraud_stats(members)), "community_id", row_key="fraud_ring_id").selectExpr(
         "fraud_ring_id",
         "ring_size",
         "community_id",

@@ -1,28 +1,47 @@
-"""Connected components."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+Every edge points from its larger end to its smaller one. Both steps re-point edges to smaller vertices of the same
+component and never add an edge, until each component is a star around its smallest id. Paths halve in every pass,
+so the passes grow with the logarithm of a component's size and not with its diameter.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import named
-from claimrisk.operators.graph.core import both_ways
-from claimrisk.operators.graph.messages import Arcs, loop_session
-from claimrisk.runtime.scratch import materialize
-from claimrisk.runtime.sessions import in_session
-
-STEPS_PER_JOB = 8
+from claimrisk.functions.sql import named, rows_of
+from claimrisk.operators.joins import lookup
+from claimrisk.runtime.scratch import TemporaryTables, materialize
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``(id, component)`` for the ends of stored ``edges``. The smallest id spreads until it names its component."""
-    arc_count = 4 * edges.count()
-    real = both_ways(in_session(edges, loop_session(edges.sparkSession, arc_count)))
-    ends = real.select("id").distinct()
-    arcs = Arcs.of(real.union(ends.select("id", "id")), arc_count).pinned()
-    received = named(component="min(component)", before="max(if(id = neighbour, component, NULL))")
-
-    def receive(messages: DataFrame) -> DataFrame:
-        return messages.groupBy(*named(id="neighbour")).agg(*received)
-
-    *_, settled = arcs.iterate(ends.selectExpr("id", "id AS component"), receive, "component < before", STEPS_PER_JOB)
-    return materialize(settled.select("id", "component"), edges.sparkSession)
+    """``(id, component)`` for every vertex that ``(src, dst)`` edges link to another; the smallest id names it."""
+    with TemporaryTables(edges.sparkSession) as tables:
+        downward = edges.where("src != dst").select(*named(high="greatest(src, dst)", low="least(src, dst)"))
+        links = tables.store(downward.distinct())
+        count = links.count()
+        while not _are_stars(links):
+            links = tables.replace(links, _small_star(_large_star(links, count), count))
+        ends = rows_of({"id": "high", "component": "low"}, {"id": "low", "component": "low"})
+        return materialize(links.select(ends).distinct())
+
+
+def _with_lowest_neighbour(links: DataFrame, end: str, count: int) -> DataFrame:
+    lowest = links.groupBy(*named(**{end: "high"})).agg(*named(lowest="min(low)"))
+    return lookup(links, lowest, end, row_key="high, low", at_most=count)
+
+
+def _large_star(links: DataFrame, count: int) -> DataFrame:
+    """Point each edge past its smaller end, to the lowest neighbour of that end."""
+    return _with_lowest_neighbour(links, "low", count).select("high", *named(low="coalesce(lowest, low)"))
+
+
+def _small_star(links: DataFrame, count: int) -> DataFrame:
+    """Leave each vertex one edge, to its lowest neighbour, and point its other smaller neighbours there."""
+    known = _with_lowest_neighbour(links, "high", count)
+    return known.select(*named(high="if(low = lowest, high, low)", low="lowest")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    ends = links.select(rows_of({"id": "high", "points": "true"}, {"id": "low", "points": "false"}))
+    return ends.groupBy("id").agg(*named(unsettled="bool_or(points) AND count(*) > 1")).where("unsettled").isEmpty()

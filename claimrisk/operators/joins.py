@@ -33,21 +33,21 @@ class Salt:
     @classmethod
     def measure(cls, rows: DataFrame, key: str, at_most: float = math.inf) -> Salt | None:
         """The salt that ``rows``, of which there are ``at_most``, need for a join on ``key``; None if no key is hot."""
-        threshold = _hot_key_rows(rows)
-        if at_most <= threshold:
+        if at_most <= _hot_key_rows(rows):
             return None
-        heavy = rows.groupBy(key).count().where(f"count > {threshold}")
-        hot = [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+        return cls.of_counts(rows.groupBy(key).count(), key, "count")
+
+    @classmethod
+    def of_counts(cls, groups: DataFrame, key: str, size: str) -> Salt | None:
+        """As ``measure``, from ``groups`` whose column ``size`` already holds the number of rows with each key."""
+        heavy = groups.where(f"{size} > {_hot_key_rows(groups)}").orderBy(F.desc(size)).select(key)
+        hot = [row[key] for row in heavy.take(MAX_HOT_KEYS)]
         if not hot:
             return None
-        return cls(F.col(key).isin(hot) | F.isnull(key), shuffle_partitions(rows.sparkSession))
+        return cls(F.col(key).isin(hot) | F.isnull(key), shuffle_partitions(groups.sparkSession))
 
-    def scatter(self, rows: DataFrame, by: str = "spark_partition_id(), *") -> DataFrame:
-        """Give each row its piece.
-
-        It follows from the row's values and, to part exact copies, from the task that reads it. Neither depends on
-        chance or row order, so a retried task chooses the same pieces.
-        """
+    def scatter(self, rows: DataFrame, by: str) -> DataFrame:
+        """Give each row its piece, from a hash of the expressions ``by``, so that a retried task chooses the same."""
         piece = F.expr(f"int(pmod(xxhash64({by}), {self.pieces}))")
         return rows.withColumn(PIECE, F.when(self.is_hot, piece).otherwise(0))
 
@@ -64,18 +64,40 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    row_key: str,
+    keys_from: DataFrame | None = None,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per ``key``, however unevenly the rows spread over the keys.
 
-    A table under the broadcast threshold needs no shuffle. For a larger one, the keys are counted and the hot
-    ones salted. ``keys_from`` may name a cheaper frame with the same keys as ``rows`` to count them on.
+    A table under the broadcast threshold needs no shuffle. For a larger one, the keys are counted, and the rows of
+    hot ones are spread by ``row_key``: narrow columns that tell them apart. No other column is read for that.
+    ``keys_from`` may name a cheaper frame with the same keys as ``rows`` to count them on, and ``at_most`` a bound
+    on the rows that can make counting needless.
     """
-    salt = None if fits_broadcast(table) else Salt.measure(rows if keys_from is None else keys_from, key)
+    counted = rows if keys_from is None else keys_from
+    needs_no_salt = at_most <= _hot_key_rows(rows) or fits_broadcast(table)
+    return _salted_join(rows, table, key, how, row_key, None if needs_no_salt else Salt.measure(counted, key))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str, *, size: str, row_key: str) -> DataFrame:
+    """As ``lookup``, for stored ``groups`` whose column ``size`` already holds the number of rows with each key."""
+    salt = None if fits_broadcast(groups) else Salt.of_counts(groups, key, size)
+    return _salted_join(rows, groups, key, how, row_key, salt)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, row_key: str, salt: Salt | None) -> DataFrame:
     if salt is None:
         joined = rows.join(table, key, how)
     else:
-        joined = salt.scatter(rows).join(salt.replicate(table), [key, PIECE], how).drop(PIECE)
+        # The task that reads a row goes into its piece too, which parts exact copies.
+        scattered = salt.scatter(rows, f"spark_partition_id(), {row_key}")
+        joined = scattered.join(salt.replicate(table), [key, PIECE], how).drop(PIECE)
     in_order = dict.fromkeys([*rows.columns, *joined.columns])
     return joined.selectExpr(*map(identifier, in_order))
 
@@ -105,7 +127,7 @@ def co_members(members: DataFrame, group: str, member: str, tile_size: int = 256
     sizes = members.groupBy(group).count().where("count > 1")
     blocks = sizes.select(group, *named(blocks=f"int(ceil(count / {tile_size}))"))
     placed = assign(
-        lookup(members, blocks, group, "inner"),
+        lookup(members, blocks, group, "inner", row_key=member),
         own=f"pmod(hash({member}), blocks)",
         other="explode(sequence(0, blocks - 1))",
     )

@@ -47,7 +47,7 @@ def verdicts(features: DataFrame, graph: Graph, learners: Sequence[Learner], set
     )
     flags = classified.where(f"model = {quoted(learners[0].name)}")
     concentration = materialize(fraud_stats(membership.join(flags, "provider_id", "left"), flag="predicted"))
-    grouped = lookup(membership, concentration, "community_id")
+    grouped = lookup(membership, concentration, "community_id", row_key="provider_id")
     return stacked(
         [
             classified.select("provider_id", *named(detector="model", score="score", flagged="predicted")),

@@ -114,7 +114,7 @@ def plant_claim_anomalies(
     units = f"int({draws.choice('unit block', EXCESSIVE_UNIT_BLOCKS)} + {draws.integer('units', 0, 3)})"
     school_hour = f"int({draws.integer('hour', *SCHOOL_HOURS)})"
     altered = assign(
-        assign(lookup(claims, labelled, "provider_id"), _moved=moved),
+        assign(lookup(claims, labelled, "provider_id", row_key="claim_id"), _moved=moved),
         hcpcs_code=f"if({shows('upcoding')}, {draws.choice('code', UPCODED_MIX)}, hcpcs_code)",
         units=f"if({shows('excessive_hours')}, {units}, units)",
         service_hour=f"if({shows('school_hours_billing')} AND is_school_age, {school_hour}, service_hour)",
@@ -123,7 +123,7 @@ def plant_claim_anomalies(
         is_weekend="if(_moved, true, is_weekend)",
         place_of_service=f"if(_patterns IS NULL, place_of_service, {draws.choice('place', FRAUD_PLACE_MIX)})",
     )
-    priced = lookup(altered, fee_schedule.selectExpr("hcpcs_code", "rate AS _rate"), "hcpcs_code")
+    priced = lookup(altered, fee_schedule.selectExpr("hcpcs_code", "rate AS _rate"), "hcpcs_code", row_key="claim_id")
     new_amount = f"""CASE WHEN {shows("upcoding")}
                           THEN cast(_rate * units * {draws.uniform("markup", *UPCODING_MARKUP)} AS {MONEY})
                           WHEN {shows("excessive_hours")} THEN cast(_rate * units AS {MONEY}) END"""

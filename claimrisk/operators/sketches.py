@@ -59,7 +59,7 @@ def billed_cutoffs(claims: DataFrame, share: float = 0.9) -> DataFrame:
     estimate = f"percentile_approx(amount, {double(share)}, {PERCENTILE_ACCURACY})"
     estimates = materialize(billed.groupBy("hcpcs_code").agg(*named(estimate=estimate)))
     # The estimate is a double, which cannot hold the cents of a huge amount, so the cutoff is read from the rows.
-    by_code = lookup(billed, estimates, "hcpcs_code", "inner").groupBy("hcpcs_code")
+    by_code = lookup(billed, estimates, "hcpcs_code", "inner", row_key="billed_amount").groupBy("hcpcs_code")
     return by_code.agg(
         *named(
             claim_count="count(*)",

@@ -62,7 +62,7 @@ def rollup(lines: DataFrame, exclusions: DataFrame | None = None) -> DataFrame:
     profiles = by_practitioner.agg(
         *named(**attributes, **_VOLUME, num_codes=f"size({codes})", codes_used=f"array_join({codes}, ',')")
     )
-    return flag_excluded(profiles, exclusions, "provider_id")
+    return flag_excluded(profiles, exclusions, "provider_id", row_key=None)
 
 
 def busiest_providers(profiles: DataFrame, limit: int = 100) -> DataFrame:
@@ -116,7 +116,7 @@ def breakdowns(lines: DataFrame, states: int = 25, provider_types: int = 15) ->
 
 def summary(lines: DataFrame, exclusions: DataFrame | None = None) -> DataFrame:
     """One row: lines, practitioners, excluded practitioners and the years covered."""
-    practitioners = flag_excluded(lines.groupBy("rndrng_npi").count(), exclusions, "rndrng_npi")
+    practitioners = flag_excluded(lines.groupBy("rndrng_npi").count(), exclusions, "rndrng_npi", row_key=None)
     counts = practitioners.agg(
         *named(
             total_records=total("count"),

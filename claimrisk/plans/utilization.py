@@ -35,7 +35,7 @@ def utilization_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with whether its practitioner is on the exclusion list, if the data folder has one."""
     lines = load(spark, data_dir, "utilization").select(*_LINE)
-    return exclusions.flag_excluded(lines, load_if_present(spark, data_dir, "exclusions"), "rndrng_npi")
+    return exclusions.flag_excluded(lines, load_if_present(spark, data_dir, "exclusions"), "rndrng_npi", "line_id")
 
 
 def utilization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

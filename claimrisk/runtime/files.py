@@ -59,12 +59,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that appears whole or not at all. An existing file is never replaced."""
+    """As ``create``, for a JSON value."""
+    create(spark, path, json.dumps(content, indent=2).encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, location = resolve(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):

@@ -57,17 +57,30 @@ class TemporaryTables:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._own_folder = new_folder(spark, "temporary")
+        self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> TemporaryTables:
         return self
 
     def __exit__(self, *error: object) -> None:
-        system, location = files.resolve(self._spark, self._own_folder)
-        system.delete(location, True)
+        self._remove(self._own_folder)
 
     def store(self, frame: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
         """As ``materialize``, until the block ends."""
-        return _stored(frame, f"{self._own_folder}/{uuid.uuid4().hex}", reader, partition_by)
+        path = f"{self._own_folder}/{uuid.uuid4().hex}"
+        table = _stored(frame, path, reader, partition_by)
+        self._paths[table] = path
+        return table
+
+    def replace(self, table: DataFrame, frame: DataFrame) -> DataFrame:
+        """Store ``frame``, then remove ``table``, which this block stored earlier and nothing needs any more."""
+        successor = self.store(frame)
+        self._remove(self._paths.pop(table))
+        return successor
+
+    def _remove(self, own_path: str) -> None:
+        system, location = files.resolve(self._spark, own_path)
+        system.delete(location, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

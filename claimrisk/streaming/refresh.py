@@ -131,7 +131,7 @@ def _patients_gained(entries: DataFrame, ledger: DataFrame) -> DataFrame:
 def _standing_maxima(entries: DataFrame, ledger: DataFrame, steps: int) -> DataFrame:
     """For providers with a withdrawal, amounts that are ``standing`` after each step, the largest among them."""
     corrected = entries.where("sign < 0").select("provider_id").distinct()
-    history = lookup(stacked([entries, ledger]), corrected, "provider_id", "left_semi")
+    history = lookup(stacked([entries, ledger]), corrected, "provider_id", "left_semi", row_key="claim_id")
     spans = history.groupBy("provider_id", "claim_id", "received_at").agg(
         *named(amount="max(billed_amount)", since="min(step)", until=f"min(if(sign < 0, step, {steps + 1}))")
     )

@@ -37,7 +37,7 @@ def raise_alerts(claims: DataFrame, exclusions: DataFrame, folder: str, every: s
 
     def append(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
         with TemporaryTables(table.spark) as temporary:
-            hits = temporary.store(screen(batch, excluded, "provider_id").distinct())
+            hits = temporary.store(screen(batch, excluded, "provider_id", "claim_id").distinct())
             fresh = hits.join(table.rows_for(hits), table.keys, "left_anti")
             table.upsert(assign(fresh, is_after_exclusion="(service_date >= first_excluded) IS TRUE"), progress)
 

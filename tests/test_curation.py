@@ -58,7 +58,7 @@ def test_party_names_skip_missing_parts(spark):
 
 def test_screening_trims_both_sides_and_never_adds_rows(spark):
     listed = records(spark, {"npi": "1"}, {"npi": " 1 "}, {"npi": " "}, {})
-    flagged = exclusions.flag_excluded(frame(spark, npi=["1\t", "01", "", None]), listed, "npi")
+    flagged = exclusions.flag_excluded(frame(spark, npi=["1\t", "01", "", None]), listed, "npi", row_key="npi")
     assert values(flagged, "is_excluded", "npi") == {"1\t": True, "01": False, "": False, None: False}
 
 

@@ -67,7 +67,7 @@ def test_group_limits_apply_before_the_shuffle(skewed):
 
 
 def test_salt_spreads_the_hot_key_over_all_tasks(skewed):
-    scattered = joins.Salt.measure(skewed, "team").scatter(skewed)
+    scattered = joins.Salt.measure(skewed, "team").scatter(skewed, "id")
     pieces = Counter((row.team, row[joins.PIECE]) for row in scattered.collect())
     assert max(pieces.values()) < GROUPS.count("hot") / 3
     assert {piece for team, piece in pieces if team and team.startswith("rare")} == {0}
@@ -75,19 +75,21 @@ def test_salt_spreads_the_hot_key_over_all_tasks(skewed):
 
 def test_salt_also_spreads_exact_copies(crowded):
     copies = crowded.range(0, 400, 1, 40).selectExpr("'hot' AS team")
-    assert joins.Salt.measure(copies, "team").scatter(copies).distinct().count() == 4
+    joined = joins.lookup(copies, frame(crowded, team=["hot"], colour=["red"]), "team", row_key="team")
+    assert joined.selectExpr("spark_partition_id()", "colour").distinct().count() > 1
+    assert joins.Salt.measure(copies, "team").scatter(copies, "spark_partition_id()").distinct().count() == 4
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_salted_lookup_equals_a_plain_join(crowded, skewed, how):
     colours = frame(crowded, team=["hot", "a", "unused", None], colour=["red", "green", "blue", "none"])
-    salted = joins.lookup(skewed, colours, "team", how)
+    salted = joins.lookup(skewed, colours, "team", how, row_key="id")
     assert joins.PIECE in physical_plan(salted)
     assert Counter(salted.collect()) == Counter(skewed.join(colours, "team", how).select(salted.columns).collect())
 
 
 def test_small_table_is_broadcast_without_counting_keys(spark):
-    joined = joins.lookup(frame(spark, team=GROUPS), frame(spark, team=["hot"], colour=["red"]), "team")
+    joined = joins.lookup(frame(spark, team=GROUPS), frame(spark, team=["hot"], colour=["red"]), "team", row_key="team")
     assert "BroadcastHashJoin" in physical_plan(joined) and joins.PIECE not in physical_plan(joined)
 
 
