@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.numbers import or_zero, ratio
-from claimrisk.functions.sql import assign, named
+from claimrisk.functions.sql import named
 from claimrisk.operators.graph import paths
-from claimrisk.operators.graph.betweenness import add_dependencies, no_dependencies
+from claimrisk.operators.graph.betweenness import path_shares
 from claimrisk.operators.graph.communities import internal_edges, with_sizes
 from claimrisk.operators.graph.components import components
 from claimrisk.operators.graph.core import both_ways
 from claimrisk.operators.joins import lookup, stacked
-from claimrisk.operators.ordering import with_position
 from claimrisk.runtime.scratch import materialize
 
 # A part with at most this many linked members is solved in one task, in about a second and a few megabytes.
@@ -47,7 +46,8 @@ def _totals(edges: DataFrame, small: int, connected: bool) -> DataFrame:
         return solved
     rest = materialize(lookup(edges, large, "part", "inner", row_key="src, dst"))
     if connected:
-        return stacked([solved, _search_together(rest, lookup(ends, large, "part", "inner", row_key="id"))])
+        members = lookup(ends, large, "part", "left_semi", row_key="id").toDF("id", "component")
+        return stacked([solved, path_shares(rest, materialize(members))])
     split = lookup(rest.select("src", "dst", "weight"), components(rest).toDF("src", "part"), "src", row_key="dst")
     return stacked([solved, _totals(split, small, connected=True)])
 
@@ -83,17 +83,3 @@ def _solve_each(edges: DataFrame) -> DataFrame:
 
     measured = edges.select("part", "src", "dst", *named(length=paths.EDGE_LENGTH))
     return measured.groupBy("part").applyInArrow(solve, "provider_id string, total double")
-
-
-def _search_together(edges: DataFrame, ends: DataFrame) -> DataFrame:
-    """``(provider_id, total)`` of large parts. They share no edges, so they can share batches and lanes."""
-    sources = materialize(with_position(ends, ["id"], within=["part"]))
-    arcs = paths.search_arcs(edges, sources, "linked")
-    arcs = materialize(assign(arcs, batches=f"int(ceil(linked / {paths.LANES}))"))
-    first, sums = 0, no_dependencies(edges.sparkSession)
-    while (remaining := arcs.where(f"batches > {first}").count()) > 0:
-        stop = first + paths.batches_per_wave(remaining)
-        wave = assign(arcs.where(f"batches > {first}"), batch=f"explode(sequence({first}, least({stop}, batches) - 1))")
-        sums = add_dependencies(sums, paths.dependencies(wave, paths.in_batches(sources, first, stop), wave.count()))
-        first = stop
-    return sums

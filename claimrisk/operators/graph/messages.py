@@ -7,13 +7,14 @@ only. The arcs of a hub are split over all tasks, and its state is copied to eac
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
+from claimrisk.functions.sql import named
 from claimrisk.operators.joins import PIECE, Salt
-from claimrisk.runtime.scratch import checkpoint
+from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.runtime.sessions import derived_session, partitions_for
 
 
@@ -33,6 +34,8 @@ def loop_session(spark: SparkSession, rows: int) -> SparkSession:
         "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
         # Inferring filters through a chain of joins takes long and finds none.
         "spark.sql.constraintPropagation.enabled": "false",
+        # Whether any row is left is asked of all partitions in one job.
+        "spark.sql.limit.initialNumPartitions": str(partitions_for(spark, rows)),
     }
     return derived_session(spark, settings)
 
@@ -54,31 +57,47 @@ class Arcs:
         """Other arcs between the same vertices, split at the same hubs."""
         return replace(self, rows=self.salt.scatter(rows, "neighbour") if self.salt else rows)
 
-    def pinned(self) -> Arcs:
+    def pinned(self, tables: TemporaryTables) -> Arcs:
         """These arcs, stored so that ``send`` never moves them again."""
-        return replace(self, rows=checkpoint(self.rows.repartition(*self._join_keys)))
+        return replace(self, rows=tables.checkpoint(self.rows.repartition(*self._join_keys)))
 
     def send(self, state: DataFrame) -> DataFrame:
         """One row per arc whose ``id`` has a row in ``state``, with the columns of both."""
         copies = self.salt.replicate(state) if self.salt else state
         return self.rows.join(copies.hint("shuffle_hash"), self._join_keys).drop(PIECE)
 
-    def iterate(
-        self, state: DataFrame, receive: Callable[[DataFrame], DataFrame], unsettled: str, stride: int
-    ) -> Iterator[DataFrame]:
+    def by_receiver(self, messages: DataFrame, *also: str | Column) -> GroupedData:
+        """Messages grouped by their receiver, as ``id``, and by further columns."""
+        if self.salt is None:
+            # Without hubs, a vertex's messages fit in a task, and one shuffle serves this step and the next join.
+            messages = messages.repartition(*("neighbour" if key == "id" else key for key in self.keys))
+        return messages.groupBy(*named(id="neighbour"), *also)
+
+    def settle(
+        self,
+        state: DataFrame,
+        receive: Callable[[DataFrame], DataFrame],
+        unsettled: str,
+        stride: int,
+        tables: TemporaryTables,
+    ) -> DataFrame:
         """Send the state and ``receive`` the next one, until no row of it is ``unsettled``.
 
-        Each job runs ``stride`` steps and yields a checkpoint. Meanwhile the arcs are cached on the executors.
+        Each job runs ``stride`` steps into a checkpoint, which replaces the one before it. Meanwhile the arcs are
+        cached on the executors.
         """
         self.rows.persist()
         try:
+            superseded = None
             while True:
                 for _ in range(stride):
                     state = receive(self.send(state))
-                state = checkpoint(state)
-                yield state
+                state = tables.checkpoint(state)
+                if superseded is not None:
+                    tables.discard(superseded)
                 if state.where(unsettled).isEmpty():
-                    return
+                    return state
+                superseded = state
         finally:
             self.rows.unpersist()
 

@@ -7,13 +7,15 @@ the number of shortest paths out from each source, and the dependencies back tow
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import named, rows_of
 from claimrisk.operators.graph.core import both_ways
 from claimrisk.operators.graph.messages import Arcs, loop_session
 from claimrisk.operators.joins import stacked
-from claimrisk.runtime.scratch import checkpoint
+from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.runtime.sessions import in_session
 
 LANES = 32
@@ -32,44 +34,50 @@ _MESSAGE_WIDTH = 4
 _KEYS = ("id", "batch")
 
 
-def search_arcs(edges: DataFrame, ends: DataFrame, *carried: str) -> DataFrame:
-    """``(id, neighbour, length)`` for both directions of each edge, and an arc of length 0 from each end to itself."""
-    real = both_ways(edges, length=EDGE_LENGTH, **{column: column for column in carried})
-    return stacked([real, ends.selectExpr("id", "id AS neighbour", "0D AS length", *carried)])
+@dataclass(frozen=True)
+class Search:
+    """The arcs of a graph, pinned once for all waves, and the number of batches that one wave may have."""
 
+    arcs: Arcs
+    wave_batches: int
 
-def batches_per_wave(arc_count: int) -> int:
-    """How many batches to search at once over ``arc_count`` arcs."""
-    return max(MIN_WAVE_BATCHES, WAVE_ARCS // arc_count)
+    @classmethod
+    def over(cls, edges: DataFrame, ends: DataFrame, batches: int, tables: TemporaryTables) -> Search:
+        """Prepare for about so many ``batches`` over both directions of each edge and a loop at each of ``ends``."""
+        rows = stacked([both_ways(edges, length=EDGE_LENGTH), ends.selectExpr("id", "id AS neighbour", "0D AS length")])
+        count = rows.count()
+        wave_batches = max(MIN_WAVE_BATCHES, WAVE_ARCS // max(count, 1))
+        loop = loop_session(edges.sparkSession, count * min(batches, wave_batches) * _MESSAGE_WIDTH)
+        return cls(Arcs.of(in_session(rows, loop), count).pinned(tables), wave_batches)
 
+    def dependencies(self, sources: DataFrame, tables: TemporaryTables) -> DataFrame:
+        """Per vertex, batch and lane: the sum over all targets of the share of the source's shortest paths through it.
 
-def in_batches(sources: DataFrame, first: int, stop: int) -> DataFrame:
-    """``(id, batch, lane)`` for those of ``(id, position)`` in the batches from ``first`` up to ``stop``."""
-    chosen = sources.where(f"position >= {first * LANES} AND position < {stop * LANES}")
-    return chosen.selectExpr("id", f"int(position div {LANES}) AS batch", f"int(position % {LANES}) AS lane")
+        ``stops`` is the number of other vertices on the way from the batch's sources, added up over the lanes and,
+        where shortest paths differ in that number, over the numbers that occur.
+        """
+        sources = in_session(sources, self.arcs.rows.sparkSession)
+        shortest = tables.checkpoint(_shortest_arcs(self.arcs, _distances(self.arcs, sources, tables)))
 
+        def path_sums(own: DataFrame, start: str, end: str) -> DataFrame:
+            rows = shortest.select(*named(id=start, neighbour=end), "batch", "lanes")
+            return _path_sums(replace(self.arcs, keys=_KEYS).holding(rows).pinned(tables), own, tables)
 
-def dependencies(wave: DataFrame, sources: DataFrame, arc_count: int) -> DataFrame:
-    """Per vertex, batch and lane: the sum, over all targets, of the share of the source's shortest paths through it.
+        origins = sources.select(*_KEYS, *named(live="shiftleft(1L, lane)", **_per_lane("if(lane = {lane}, 1D, 0D)")))
+        paths = path_sums(origins, "nearer", "farther").select(*_KEYS, "stops", *named(**_per_lane("x{lane}", "paths")))
+        # Each of a target's shortest paths carries an equal part of it back towards the source.
+        own_part = "pow(greatest(paths{lane}, 1), -1)"
+        parts = path_sums(paths.select(*_KEYS, *named(live="-1L", **_per_lane(own_part))), "farther", "nearer")
 
-    ``wave`` holds the ``search_arcs`` once for each ``batch`` that searches them, ``arc_count`` rows in all.
-    """
-    loop = loop_session(wave.sparkSession, arc_count * _MESSAGE_WIDTH)
-    sources = in_session(sources, loop)
-    arcs = Arcs.of(in_session(wave.select(*_KEYS, "neighbour", "length"), loop), arc_count, _KEYS).pinned()
-    shortest = _shortest_arcs(arcs, _distances(arcs, sources))
-    outward = arcs.holding(shortest.selectExpr("nearer AS id", "farther AS neighbour", "batch", "lanes")).pinned()
-    inward = arcs.holding(shortest.selectExpr("farther AS id", "nearer AS neighbour", "batch", "lanes")).pinned()
+        both = parts.drop("stops").join(paths.hint("shuffle_hash"), list(_KEYS))
+        through = _per_lane("if(lane <=> {lane}, 0D, paths{lane} * (x{lane} - " + own_part + "))")
+        return both.join(sources.hint("shuffle_hash"), list(_KEYS), "left").select(*_KEYS, "stops", *named(**through))
 
-    origins = sources.select(*_KEYS, *named(live="shiftleft(1L, lane)", **_per_lane("if(lane = {lane}, 1D, 0D)")))
-    paths = _path_sums(outward, origins).select(*_KEYS, *named(**_per_lane("x{lane}", "paths")))
-    # Each of a target's shortest paths carries an equal part of it back towards the source.
-    own_part = "pow(greatest(paths{lane}, 1), -1)"
-    parts = _path_sums(inward, paths.select(*_KEYS, *named(live="-1L", **_per_lane(own_part))))
 
-    both = parts.join(paths.hint("shuffle_hash"), list(_KEYS)).join(sources.hint("shuffle_hash"), list(_KEYS), "left")
-    through = _per_lane("if(lane <=> {lane}, 0D, paths{lane} * (x{lane} - " + own_part + "))")
-    return checkpoint(both.select(*_KEYS, *named(**through)))
+def in_batches(sources: DataFrame, first: int, stop: int) -> DataFrame:
+    """``(id, batch, lane)`` for those of ``(id, position)`` in the batches from ``first`` up to ``stop``."""
+    chosen = sources.where(f"position >= {first * LANES} AND position < {stop * LANES}")
+    return chosen.selectExpr("id", f"int(position div {LANES}) AS batch", f"int(position % {LANES}) AS lane")
 
 
 def _per_lane(template: str, prefix: str = "x") -> dict[str, str]:
@@ -77,24 +85,23 @@ def _per_lane(template: str, prefix: str = "x") -> dict[str, str]:
     return {f"{prefix}{lane}": template.format(lane=lane, bit=f"{1 << lane}L") for lane in range(LANES)}
 
 
-def _distances(arcs: Arcs, sources: DataFrame) -> DataFrame:
+def _distances(arcs: Arcs, sources: DataFrame, tables: TemporaryTables) -> DataFrame:
     """Each vertex's distance from the source of each lane, infinite if out of reach. Only changed rows send news."""
-    receiver = named(id="neighbour", batch="batch")
     received = named(before="max(if(id = neighbour, digest, NULL))", **_per_lane("min(x{lane} + length)"))
     digest = named(digest=f"xxhash64({', '.join(LANE_COLUMNS)})")
     changed = "NOT digest <=> before"
 
     def receive(messages: DataFrame) -> DataFrame:
-        return messages.where(f"id = neighbour OR {changed}").groupBy(*receiver).agg(*received).select("*", *digest)
+        news = messages.where(f"id = neighbour OR {changed}")
+        return arcs.by_receiver(news, "batch").agg(*received).select("*", *digest)
 
     unknown = _per_lane("if(lane = {lane}, 0D, double('inf'))")
     start = sources.select(*_KEYS, *named(before="bigint(NULL)", **unknown)).select("*", *digest)
-    *_, settled = arcs.iterate(start, receive, changed, STEPS_PER_JOB)
-    return settled.select(*_KEYS, *LANE_COLUMNS)
+    return arcs.settle(start, receive, changed, STEPS_PER_JOB, tables).select(*_KEYS, *LANE_COLUMNS)
 
 
 def _shortest_arcs(arcs: Arcs, distances: DataFrame) -> DataFrame:
-    """``(nearer, farther, batch, lanes)``: the arcs on shortest paths, with a bit for each lane in which they are."""
+    """``(nearer, farther, batch, lanes)``: all loops, and the arcs on shortest paths with a bit for each such lane."""
 
     def on_path(nearer: str, near: str, farther: str, far: str) -> dict[str, str]:
         bits = _per_lane(f"if({near} + length = {far} AND {near} < {far}, {{bit}}, 0L)")
@@ -105,20 +112,29 @@ def _shortest_arcs(arcs: Arcs, distances: DataFrame) -> DataFrame:
     directions = rows_of(
         on_path("id", "x{lane}", "neighbour", "y{lane}"), on_path("neighbour", "y{lane}", "id", "x{lane}")
     )
-    return checkpoint(arcs.holding(turned).send(distances).select("batch", directions).where("lanes <> 0"))
+    compared = replace(arcs, keys=_KEYS).holding(turned).send(distances).select("batch", directions)
+    loops = distances.select("batch", *named(nearer="id", farther="id", lanes="-1L"))
+    return stacked([compared.where("lanes <> 0"), loops])
 
 
-def _path_sums(arcs: Arcs, own: DataFrame) -> DataFrame:
+def _path_sums(arcs: Arcs, own: DataFrame, tables: TemporaryTables) -> DataFrame:
     """Per vertex and lane, the sum of ``own`` over the starts of all paths of that lane which end at the vertex.
 
     The values travel one arc per step until they run out of arcs; those of a lane form no cycle. ``live`` has a bit
-    for each lane in which a row has something to pass on, and only such lanes cause messages.
+    for each lane in which a row has something to pass on, and only such lanes cause messages. The loop at a vertex
+    adds what passes through to a row that has ``arrived`` there and travels no further.
     """
-    receiver = named(id="neighbour", batch="batch")
-    received = named(live="bit_or(live & lanes)", **_per_lane("sum(if(lanes & {bit} = 0, 0D, x{lane}))"))
+    arrived = named(arrived="id = neighbour")
+    received = named(
+        live="bit_or(live & lanes)",
+        hops="max(hops) + 1",
+        stops="sum(if(arrived, stops, greatest(hops - 1, 0) * bit_count(live)))",
+        **_per_lane("sum(if(lanes & {bit} = 0, 0D, x{lane}))"),
+    )
 
     def receive(messages: DataFrame) -> DataFrame:
-        return messages.where("live & lanes <> 0").groupBy(*receiver).agg(*received)
+        moving = messages.where("if(arrived, id = neighbour, live & lanes <> 0)")
+        return arcs.by_receiver(moving, "batch", *arrived).agg(*received)
 
-    arrivals = stacked([own, *arcs.iterate(own, receive, "true", stride=1)])
-    return checkpoint(arrivals.groupBy(*_KEYS).agg(*named(**_per_lane("sum(x{lane})"))))
+    start = own.select("*", *named(arrived="false", hops="0", stops="0D"))
+    return arcs.settle(start, receive, "NOT arrived", STEPS_PER_JOB, tables).select(*_KEYS, "stops", *LANE_COLUMNS)

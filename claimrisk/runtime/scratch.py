@@ -6,6 +6,8 @@ running application.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -25,10 +27,17 @@ def _application_folder(spark: SparkSession) -> str:
             shared = spark.conf.get(_SETTING, None)
             if not shared and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="claimrisk-"))
+            context.setCheckpointDir(shared or _local_folder())
         return context.getCheckpointDir()
 
 
+def _local_folder() -> str:
+    """A new folder for a session on one machine; it goes when the process ends."""
+    own_folder = tempfile.mkdtemp(prefix="claimrisk-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a scratch folder that nothing has used yet."""
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -51,31 +60,42 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
 class TemporaryTables:
     """Scratch tables that last for one ``with`` block, so that loops and endless streams do not fill the disk.
 
-    They lie in a folder that is made for the block, and only that folder is removed.
+    Only what the block itself has written is ever removed.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._own_folder = new_folder(spark, "temporary")
-        self._paths: dict[DataFrame, str] = {}
+        self._own_paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> TemporaryTables:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._remove(self._own_folder)
+        for path in (*self._own_paths.values(), self._own_folder):
+            self._remove(path)
 
     def store(self, frame: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
         """As ``materialize``, until the block ends."""
         path = f"{self._own_folder}/{uuid.uuid4().hex}"
         table = _stored(frame, path, reader, partition_by)
-        self._paths[table] = path
+        self._own_paths[table] = path
         return table
 
+    def checkpoint(self, frame: DataFrame) -> DataFrame:
+        """As ``checkpoint``, until the block ends."""
+        table = checkpoint(frame)
+        self._own_paths[table] = table._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return table
+
+    def discard(self, table: DataFrame) -> None:
+        """Remove, ahead of time, a table or checkpoint of this block that nothing needs any more."""
+        self._remove(self._own_paths.pop(table))
+
     def replace(self, table: DataFrame, frame: DataFrame) -> DataFrame:
-        """Store ``frame``, then remove ``table``, which this block stored earlier and nothing needs any more."""
+        """Store ``frame``, and then discard ``table``."""
         successor = self.store(frame)
-        self._remove(self._paths.pop(table))
+        self.discard(table)
         return successor
 
     def _remove(self, own_path: str) -> None:

@@ -3,17 +3,20 @@
 import math
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
 from claimrisk.operators.graph import betweenness, communities, core
 from claimrisk.operators.graph.brokers import community_betweenness
+from claimrisk.operators.graph.components import components
 from claimrisk.operators.graph.louvain import louvain
 from claimrisk.operators.graph.messages import Arcs, loop_session
 from claimrisk.operators.graph.pagerank import weighted_pagerank
 from claimrisk.plans import network
 from claimrisk.plans.communities import community_brokers
+from claimrisk.runtime import files
+from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.runtime.sessions import in_session, together
 from claimrisk.sources.tables import load
 from tests import plain_graphs
@@ -93,19 +96,35 @@ def test_degenerate_graphs(spark, tmp_path, listed, reported, expected):
     assert [tuple(row) for row in rows] == [pytest.approx(row) for row in expected]
 
 
-def test_iteration_survives_losing_its_cache_and_shuffle_files(spark):
+def test_iteration_keeps_one_checkpoint_and_survives_losing_its_cache_and_shuffle_files(spark):
     """After each job, everything that an executor would take with it is gone; the loop's session drops the shuffles."""
+    chain = in_session(frame(spark, id=range(9), neighbour=range(1, 10)), loop_session(spark, 100))
+
+    class Watched(TemporaryTables):
+        paths = []
+
+        def checkpoint(self, state):
+            stored = super().checkpoint(state)
+            self.paths.append(self._own_paths[stored])
+            return stored
 
     def forward(messages):
+        arcs.rows.unpersist(blocking=True)
         return messages.selectExpr("neighbour AS id").distinct()
 
-    chain = in_session(frame(spark, id=range(9), neighbour=range(1, 10)), loop_session(spark, 100))
-    arcs = Arcs.of(chain, 9).pinned()
-    reached = []
-    for state in arcs.iterate(chain.where("id = 0").select("id"), forward, "true", stride=3):
-        arcs.rows.unpersist(blocking=True)
-        reached.append(state)
-    assert [state.collect() for state in reached] == [[(3,)], [(6,)], [(9,)], []]
+    with Watched(spark) as tables:
+        arcs = Arcs.of(chain, 9).pinned(tables)
+        assert arcs.settle(chain.where("id = 0").select("id"), forward, "id < 9", 3, tables).collect() == [(9,)]
+        assert [files.exists(spark, path) for path in tables.paths] == [True, False, False, True]
+    assert not any(files.exists(spark, path) for path in tables.paths)
+
+
+@pytest.mark.overlapped
+def test_components_of_a_long_chain_and_a_hub(crowded):
+    chain = [f"c{number}" for number in random.Random(4).sample(range(300), 300)]
+    edges = knotty_edges() | dict.fromkeys(pairwise(chain), 1.0)
+    found = values(components(graph_of(crowded, edges).edges), "component", "id")
+    assert found == plain_graphs.components(ends_of(edges), edges)
 
 
 def test_heaviest_link_wins_without_an_order_column(spark):
@@ -134,12 +153,43 @@ def test_algorithms_with_split_hubs(spark, crowded):
 def test_sampling_goes_on_until_the_error_is_small_enough(spark):
     edges = knotty_edges(500)
     exact = plain_graphs.betweenness(ends_of(edges), edges)
-    estimate = values(betweenness.weighted_betweenness(graph_of(spark, edges), first_sample=32), "betweenness")
+    sampling = betweenness.Sampling(first_sample=32)
+    estimate = values(betweenness.weighted_betweenness(graph_of(spark, edges), sampling=sampling), "betweenness")
     assert estimate != pytest.approx(exact), "every source was searched"
     assert all(abs(estimate[vertex] - value) <= (0.02 + 0.1 * value if value else 0) for vertex, value in exact.items())
     assert sum(estimate.values()) == pytest.approx(sum(exact.values()), rel=0.1)
 
 
+def summed_path_shares(spark, folder, pairs):
+    """The result of the betweenness job on links of weight 1, before it is divided by the number of pairs."""
+    data_dir = data_folder(folder, network_edges=links(*((a, b, 1) for a, b in pairs)), providers=[])
+    found = values(network.betweenness(spark, data_dir), "betweenness")
+    return {vertex: value * (len(found) - 1) * (len(found) - 2) for vertex, value in found.items() if value}
+
+
+@pytest.mark.overlapped
+def test_one_star_is_not_lost_among_thousands_of_cycles(spark, tmp_path):
+    cycles = [(f"c{i}_{j}", f"c{i}_{(j + 1) % 4}") for i in range(5_000) for j in range(4)]
+    shares = summed_path_shares(spark, tmp_path, cycles + [("hub", f"s{i}") for i in range(60)])
+    assert max(shares, key=shares.get) == "hub"
+    assert (shares["hub"], sum(shares.values())) == pytest.approx((3_540, 23_540))
+
+
+@pytest.mark.overlapped
+def test_the_only_go_between_is_found_among_thousands_of_pairs(spark, tmp_path):
+    pairs = [(f"a{i}", f"b{i}") for i in range(15_000)] + [("x", "y"), ("y", "z")]
+    assert summed_path_shares(spark, tmp_path, pairs) == pytest.approx({"y": 2})
+
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("flaw", ["one edge is missing", "one vertex hangs on"])
+def test_a_sample_that_misses_the_only_unusual_sources_is_not_trusted(spark, flaw):
+    clique = list(combinations((f"v{i:03d}" for i in range(150)), 2))
+    edges = dict.fromkeys(clique[1:] if flaw == "one edge is missing" else [*clique, ("v000", "w")], 1.0)
+    estimate = betweenness.weighted_betweenness(graph_of(spark, edges), sampling=betweenness.Sampling(first_sample=32))
+    assert values(estimate, "betweenness") == pytest.approx(plain_graphs.betweenness(ends_of(edges), edges))
+
+
 @pytest.mark.overlapped
 def test_pagerank_and_brokers_on_odd_rows(spark, odd_dir):
     vertices, edges = plain_graphs.read_graph(odd_dir)
@@ -174,6 +224,13 @@ def test_louvain_on_graphs_that_make_simultaneous_moves_hard(spark):
         assert_good_partition(values(membership, "community_id"), ends_of(edges), edges)
 
 
+@pytest.mark.overlapped
+def test_louvain_on_tens_of_thousands_of_edges(spark, large_dir):
+    vertices, edges = plain_graphs.read_graph(large_dir)
+    assert len(edges) > 20_000
+    assert_good_partition(values(network.louvain_communities(spark, large_dir), "community_id"), vertices, edges)
+
+
 @pytest.mark.overlapped
 def test_community_report(spark, sample_dir, tmp_path):
     vertices, edges = plain_graphs.read_graph(sample_dir)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from claimrisk.operators import features, utilization
+from claimrisk.operators import features, joins, utilization
 from claimrisk.operators.graph import core
 from claimrisk.operators.graph.messages import Arcs, loop_session
 from claimrisk.plans.catalog import jobs
@@ -35,6 +35,21 @@ def test_unused_features_are_not_computed(spark, tiny_dir):
     ]
 
 
+def test_salted_joins_read_only_the_columns_that_the_result_needs(crowded, tiny_dir):
+    shared = {"claim_id", "received_at", "provider_id", "patient_id", "service_date", "service_hour", "hcpcs_code"}
+    altered = {"day_of_week", "is_weekend", "units", "billed_amount", "place_of_service", "is_school_age"}
+    for name, needed in {"claim_calendar_flags": shared, "plant_claim_anomalies": shared | altered}.items():
+        result = jobs()[name](crowded, tiny_dir)
+        assert joins.PIECE in physical_plan(result) and columns_read(result)[0] == needed
+
+
+def test_rollup_scans_its_lines_once_and_counts_no_keys(crowded, tiny_dir):
+    lines, barred = (load(crowded, tiny_dir, name) for name in ("utilization", "exclusions"))
+    unreadable = lines.where("raise_error(concat('read too early: ', line_id)) IS NULL")
+    scans = columns_read(utilization.rollup(utilization.therapy_lines(unreadable), barred))
+    assert ["line_id" in scan for scan in scans] == [True, False]
+
+
 def test_code_filter_reaches_the_scan(spark, tiny_dir):
     plan = physical_plan(utilization.therapy_lines(load(spark, tiny_dir, "utilization")), "formatted")
     assert "PushedFilters: [In(hcpcs_cd" in plan
@@ -54,9 +69,10 @@ def test_no_cross_joins_and_no_python(spark, tiny_dir, name):
 
 def test_a_graph_step_shuffles_only_its_messages(spark, tiny_dir):
     edges = in_session(core.simple_edges(load(spark, tiny_dir, "network_edges")), loop_session(spark, 1000))
-    arcs = Arcs.of(core.both_ways(edges), 1000).pinned()
-    state = scratch.checkpoint(arcs.rows.groupBy("id").count())
-    assert physical_plan(arcs.send(state).groupBy("neighbour").sum()).count("Exchange") == 1
+    with scratch.TemporaryTables(spark) as tables:
+        arcs = Arcs.of(core.both_ways(edges), 1000).pinned(tables)
+        state = tables.checkpoint(arcs.rows.groupBy("id").count())
+        assert physical_plan(arcs.send(state).groupBy("neighbour").sum()).count("Exchange") == 1
 
 
 def test_derived_sessions_inherit_settings_without_changing_the_parent(spark):
