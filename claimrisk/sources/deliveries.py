@@ -73,7 +73,7 @@ def merge_delivery(table: KeyedTable, accepted: DataFrame) -> DataFrame:
     claims that were ``inserted`` or ``updated``.
     """
     delivered = latest(accepted.select("line_id", *CLAIMS), ["claim_id"], "received_at", "line_id")
-    held = table.read().selectExpr("claim_id", "received_at AS held_since")
+    held = table.rows_for(accepted.select("claim_id").distinct()).selectExpr("claim_id", "received_at AS held_since")
     winners = delivered.join(held, "claim_id", "left").where("held_since IS NULL OR received_at >= held_since")
     changes = materialize(assign(winners, outcome="if(held_since IS NULL, 'inserted', 'updated')"))
     table.upsert(changes)

@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimrisk.operators.ordering import latest
+from claimrisk.runtime import files
 from claimrisk.runtime.sessions import empty_frame, together
 from claimrisk.schemas import Schema, conform, ddl
-from claimrisk.sources.versions import VersionedFolder
+from claimrisk.sources.versions import Version, VersionedFolder
+
+# The session setting for the buckets of a new table. A table keeps the number that it was created with.
+TABLE_BUCKETS = "spark.claimrisk.tableBuckets"
+DEFAULT_TABLE_BUCKETS = "8"
 
 _VERSION = "_version"
+_BUCKET = "key_bucket"
 
 # What a writer records, as JSON values, about the input that the table has taken in.
 Progress = Mapping[str, Any]
+# For each bucket, the folders that hold its rows, oldest first.
+_Parts = dict[str, list[str]]
 
 
 class KeyedTable:
     """An upsert writes only the changed rows; readers take each key's newest row.
 
-    When more than ``max_parts`` sets of changes have piled up, they are folded into one. A table may also keep an
-    append-only journal, whose entries take effect in the same commit as the rows that were derived from them.
+    The rows are partitioned by a hash bucket of their key and sorted by key, so a lookup reads only its keys'
+    buckets, and in them only the row groups of its key range. When more than ``max_parts`` sets of changes have piled
+    up in a bucket, that bucket alone is folded into one. A table may also keep an append-only journal with the same
+    key columns, whose entries take effect in the same commit as the rows that were derived from them.
     """
 
     def __init__(
@@ -33,15 +45,16 @@ class KeyedTable:
         keys: Sequence[str],
         journal_schema: Schema | None = None,
         max_parts: int = 24,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
-        self._stored_schema = {**schema, _VERSION: "int"}
-        self._journal_schema = journal_schema or {}
+        self._schemas = {"rows": {**schema, _VERSION: "int"}, "journal": journal_schema or {}}
         self._max_parts = max_parts
         self._folder = VersionedFolder(spark, folder)
         self._version = self._folder.latest()
+        self._buckets = self._detail("buckets", buckets or int(spark.conf.get(TABLE_BUCKETS, DEFAULT_TABLE_BUCKETS)))
 
     @property
     def exists(self) -> bool:
@@ -51,63 +64,83 @@ class KeyedTable:
     @property
     def progress(self) -> Progress:
         """The progress recorded last."""
-        return self._version.details["progress"] if self._version else {}
+        return self._detail("progress", {})
 
     def read(self) -> DataFrame:
-        """All current rows. Only the changes since the last folding are compared with each other."""
-        parts = self._committed("rows")
-        rows = self._scan(parts[:1], self._stored_schema)
-        if len(parts) > 1:
-            changes = self._scan(parts[1:], self._stored_schema)
+        """All current rows. Only the changes since each bucket's last folding are compared with each other."""
+        parts = self._detail("rows", {}).values()
+        rows = self._scan("rows", (own[:1] for own in parts))
+        if any(own[1:] for own in parts):
+            changes = self._scan("rows", (own[1:] for own in parts))
             rows = rows.join(changes, self.keys, "left_anti").unionByName(latest(changes, self.keys, _VERSION))
         return rows.select(*self.schema)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that ``wanted`` lists, each once."""
-        stored = self._scan(self._committed("rows"), self._stored_schema)
-        found = stored.join(wanted, self.keys, "left_semi")
+        """The current rows of the keys that the stored table ``wanted`` lists, each once."""
+        found = self._near("rows", wanted).join(wanted, self.keys, "left_semi")
         return latest(found, self.keys, _VERSION).select(*self.schema)
 
-    def journal(self) -> DataFrame:
-        """All committed journal entries."""
-        return self._scan(self._committed("journal"), self._journal_schema)
+    def journal(self, near: DataFrame | None = None) -> DataFrame:
+        """All committed journal entries, or only enough of them to include those with the keys in ``near``."""
+        if near is None:
+            return self._scan("journal", self._detail("journal", {}).values())
+        return self._near("journal", near)
 
     def not_in_journal(self, entries: DataFrame) -> DataFrame:
         """Those of the stored ``entries`` that the journal does not hold yet."""
         # Only the right side of an anti-join can be broadcast, so the journal is first narrowed to the entries.
-        return entries.join(self.journal().join(entries, entries.columns, "left_semi"), entries.columns, "left_anti")
+        known = self.journal(entries).join(entries, entries.columns, "left_semi")
+        return entries.join(known, entries.columns, "left_anti")
 
     def upsert(self, changes: DataFrame, progress: Progress | None = None, entries: DataFrame | None = None) -> None:
         """Insert or replace one row per key, record ``progress`` and add ``entries`` to the journal, in one commit."""
         draft = self._folder.draft_after(self._version)
+        rows, journal = together(
+            self.spark,
+            lambda: self._append("rows", changes.selectExpr("*", f"{draft.number} AS {_VERSION}"), draft),
+            lambda: self._detail("journal", {}) if entries is None else self._append("journal", entries, draft),
+        )
+        details = {"buckets": self._buckets, "rows": rows, "journal": journal, "progress": progress or self.progress}
+        self._version = self._folder.commit(draft, **details)
+
+    @property
+    def _typed_keys(self) -> list[Column]:
+        return [F.col(key).cast(self.schema[key]) for key in self.keys]
 
-        def write(frame: DataFrame, schema: Schema, part: str) -> str:
-            conform(frame.selectExpr(*schema), schema).write.parquet(draft.path(part))
-            return f"{draft.name}/{part}"
-
-        def write_rows() -> list[str]:
-            stamped = changes.selectExpr("*", f"{draft.number} AS {_VERSION}")
-            parts = [*self._committed("rows"), write(stamped, self._stored_schema, "rows")]
-            if len(parts) <= self._max_parts:
-                return parts
-            newest = latest(self._scan(parts, self._stored_schema), self.keys, _VERSION)
-            return [write(newest, self._stored_schema, "all_rows")]
-
-        def write_journal() -> list[str]:
-            if entries is None:
-                return self._committed("journal")
-            parts = [*self._committed("journal"), write(entries, self._journal_schema, "entries")]
-            if len(parts) <= self._max_parts:
-                return parts
-            return [write(self._scan(parts, self._journal_schema), self._journal_schema, "all_entries")]
-
-        rows, journal = together(self.spark, write_rows, write_journal)
-        self._version = self._folder.commit(draft, rows=rows, journal=journal, progress=progress or self.progress)
-
-    def _committed(self, kind: str) -> list[str]:
-        return self._version.details[kind] if self._version else []
-
-    def _scan(self, parts: Sequence[str], schema: Schema) -> DataFrame:
-        if not parts:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*(f"{self._folder.root}/{part}" for part in parts))
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._typed_keys), F.lit(self._buckets)).cast("string")
+
+    def _detail(self, name: str, default: Any) -> Any:
+        return self._version.details[name] if self._version else default
+
+    def _near(self, kind: str, wanted: DataFrame) -> DataFrame:
+        """The stored rows in the buckets, and in the range of the first key, that the ``wanted`` keys span."""
+        if not (parts := self._detail(kind, {})):
+            return self._scan(kind, [])
+        first = self._typed_keys[0]
+        touched, low, high = wanted.agg(F.collect_set(self._bucket), F.min(first), F.max(first)).first()
+        stored = self._scan(kind, (parts.get(bucket, []) for bucket in touched))
+        return stored.where(first.between(low, high) | first.isNull())
+
+    def _append(self, kind: str, frame: DataFrame, draft: Version) -> _Parts:
+        earlier = self._detail(kind, {})
+        added = self._write(kind, frame, draft, kind)
+        parts = earlier | {bucket: earlier.get(bucket, []) + own for bucket, own in added.items()}
+        if crowded := [own for own in parts.values() if len(own) > self._max_parts]:
+            rows = self._scan(kind, crowded)
+            folded = latest(rows, self.keys, _VERSION) if kind == "rows" else rows
+            parts |= self._write(kind, folded, draft, f"folded_{kind}")
+        return parts
+
+    def _write(self, kind: str, frame: DataFrame, draft: Version, part: str) -> _Parts:
+        rows = conform(frame.selectExpr(*self._schemas[kind]), self._schemas[kind]).withColumn(_BUCKET, self._bucket)
+        in_order = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.keys)
+        in_order.write.parquet(draft.path(part), partitionBy=_BUCKET)
+        written = (name for name in files.names_in(self.spark, draft.path(part)) if name.startswith(_BUCKET))
+        return {name.removeprefix(f"{_BUCKET}="): [f"{draft.name}/{part}/{name}"] for name in written}
+
+    def _scan(self, kind: str, parts: Iterable[Sequence[str]]) -> DataFrame:
+        if not (paths := [f"{self._folder.root}/{part}" for part in chain.from_iterable(parts)]):
+            return empty_frame(self.spark, self._schemas[kind])
+        return self.spark.read.schema(ddl(self._schemas[kind])).parquet(*paths)

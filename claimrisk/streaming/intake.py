@@ -34,10 +34,12 @@ def keep_claims_current(claims: DataFrame, folder: str, every: str | None = None
 def _merge(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
     with TemporaryTables(table.spark) as temporary:
         unseen = temporary.store(batch.select(*_VERSION_KEY).distinct())
+        revised = unseen.select("claim_id").distinct()
         if table.exists:
             unseen = temporary.store(table.not_in_journal(unseen))
-        stored = table.rows_for(unseen.select("claim_id").distinct())
-        table.upsert(_changed_claims(stored, batch, unseen), progress, entries=unseen)
+            # Most claims are new. Their ids tell so, and whole rows are fetched only for the others.
+            revised = temporary.store(table.rows_for(unseen).select("claim_id"))
+        table.upsert(_changed_claims(table.rows_for(revised), batch, unseen), progress, entries=unseen)
 
 
 def _changed_claims(stored: DataFrame, batch: DataFrame, unseen: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ and committed one by one.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +49,8 @@ class ProviderVolumes:
 
     @property
     def applied(self) -> list[str]:
-        """The deliveries applied so far, in order."""
-        return self._table.progress.get("deliveries", [])
+        """The deliveries applied so far, in the order of their first application."""
+        return list(self._digests)
 
     def read(self) -> DataFrame:
         """One row per provider that has a current claim."""
@@ -61,30 +61,39 @@ class ProviderVolumes:
     def apply(self, name: str, delivery: DataFrame) -> None:
         """Merge a delivery of claim versions, unless one of this name has been applied. Older versions are ignored."""
         if name not in self.applied:
-            self._apply_in_order([name], assign(delivery, step="1"))
+            self._apply_in_order({name: None}, assign(delivery, step="1"))
 
     def apply_by_month(self, claims: DataFrame) -> None:
         """Apply claims as one delivery per calendar month of receipt, oldest first, resuming where a run stopped.
 
-        A month is applied once, so pass only months that are complete.
+        A month that was applied while it was still open, or whose rows have changed since, is applied again. The
+        ledger knows the versions that it has seen, so only the others take effect.
         """
         month = "string(trunc(date(received_at), 'month'))"
-        present = {first_day for (first_day,) in claims.selectExpr(month).distinct().collect()}
-        if waiting := sorted(present.difference(self.applied)):
+        digest = "concat(count(*), ':', sum(cast(xxhash64(claim_id, received_at) AS decimal(28,0))))"
+        present = sorted(claims.groupBy(*named(month=month)).agg(*named(digest=digest)).collect())
+        if waiting := {name: digest for name, digest in present if self._digests.get(name) != digest}:
             step = f"int(array_position(array({', '.join(map(quoted, waiting))}), {month}))"
             self._apply_in_order(waiting, assign(claims, step=step).where("step > 0"))
 
-    def _apply_in_order(self, names: Sequence[str], arrivals: DataFrame) -> None:
-        ledger = assign(self._table.journal(), step="0")
+    @property
+    def _digests(self) -> dict[str, str | None]:
+        """Each applied delivery with, if it is a month, the count and a checksum of the rows that it had then."""
+        return self._table.progress.get("deliveries", {})
+
+    def _apply_in_order(self, digests: Mapping[str, str | None], arrivals: DataFrame) -> None:
         largest = "if(bool_or(withdrew), max(if(withdrew, max_billed, NULL)), max(max_billed))"
         merge = named(**{name: total(name) for name in _SUMS}, max_billed=largest)
         with TemporaryTables(self._table.spark) as temporary:
-            entries = temporary.store(_entries(arrivals.select(*_VERSION, "step"), ledger), partition_by="step")
-            changes = temporary.store(_changes(entries, ledger, len(names)), partition_by="step")
-            for step, name in enumerate(names, start=1):
+            entries = _entries(arrivals.select(*_VERSION, "step"), assign(self._table.journal(), step="0"))
+            entries = temporary.store(entries, partition_by="step")
+            of_their_providers = assign(self._table.journal(near=entries), step="0")
+            changes = temporary.store(_changes(entries, of_their_providers, len(digests)), partition_by="step")
+            for step, (name, digest) in enumerate(digests.items(), start=1):
                 change = changes.where(f"step = {step}")
                 merged = stacked([self._table.rows_for(change), change]).groupBy("provider_id").agg(*merge)
-                self._table.upsert(merged, {"deliveries": [*self.applied, name]}, entries.where(f"step = {step}"))
+                progress = {"deliveries": self._digests | {name: digest}}
+                self._table.upsert(merged, progress, entries.where(f"step = {step}"))
                 log.info("applied the delivery %s", name)
 
 

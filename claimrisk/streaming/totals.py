@@ -45,7 +45,7 @@ LIVE_FEATURES = {
 
 def monthly_totals(spark: SparkSession, folder: str) -> KeyedTable:
     """All, labelled and late claims, and the amount billed, per calendar month of service."""
-    return KeyedTable(spark, f"{folder}/table", MONTHLY_TOTALS, ["month_start"])
+    return KeyedTable(spark, f"{folder}/table", MONTHLY_TOTALS, ["month_start"], buckets=1)
 
 
 def keep_monthly_totals(claims: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

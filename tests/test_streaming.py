@@ -15,7 +15,12 @@ from claimrisk.streaming.feeds import claim_stream
 from claimrisk.streaming.refresh import ProviderVolumes
 from tests.support import assert_same_rows, data_folder, keyed, sql_engine, table
 
-TABLE_JOBS = [streams.stream_claims_intake, streams.stream_provider_features, streams.stream_monthly_claims]
+TABLE_JOBS = [
+    streams.stream_claims_intake,
+    streams.stream_provider_features,
+    streams.stream_monthly_claims,
+    streams.stream_exclusion_screen,
+]
 
 
 @pytest.fixture
@@ -134,6 +139,22 @@ def test_refresh_resumes_with_the_first_unapplied_month(spark, tmp_path, monkeyp
     assert volumes.applied == ["2024-01-01", "2024-02-01"] and figures(volumes)["A"] == (2, 1, 60, 50)
 
 
+@pytest.mark.overlapped
+def test_a_month_that_was_still_open_is_applied_again(spark, tmp_path):
+    def refreshed(*received):
+        rows = [
+            {"claim_id": day, "received_at": f"{day} 00:00:00", "provider_id": "A", "billed_amount": billed}
+            for day, billed in received
+        ]
+        row = streams.incremental_feature_refresh(spark, data_folder(tmp_path, claims=rows), str(tmp_path)).first()
+        commits = VersionedFolder(spark, f"{tmp_path}/provider_volumes").current().number
+        return row.total_claims, row.total_billed, commits
+
+    assert refreshed(("2024-01-05", 10)) == (1, 10, 1)
+    for _ in range(2):
+        assert refreshed(("2024-01-05", 10), ("2024-01-25", 500), ("2024-02-02", 1)) == (3, 511, 3)
+
+
 @pytest.mark.overlapped
 def test_backlogs_full_of_corrections_equal_a_fresh_computation(spark, tmp_path):
     chance = random.Random(2)
