@@ -38,6 +38,8 @@ _VOLUME = {
     "avg_payment": "avg(avg_mdcr_pymt_amt)",
 }
 
+_RISK_LEVEL = "if(is_excluded, 'Critical', 'Low')"
+
 PROFILE_INPUTS = (*_VOLUME, "num_codes")
 
 
@@ -80,10 +82,16 @@ def busiest_providers(profiles: DataFrame, limit: int = 100) -> DataFrame:
         "codes_used",
         "num_codes",
         "is_excluded",
-        "if(is_excluded, 'Critical', 'Low') AS risk_level",
+        f"{_RISK_LEVEL} AS risk_level",
     )
 
 
+def screening_results(profiles: DataFrame, is_screened: bool) -> DataFrame:
+    """Every rolled-up profile's outcome. ``is_screened`` tells 'not on the list' from 'there was no list'."""
+    outcome = named(is_screened=str(is_screened), is_excluded="is_excluded", risk_level=_RISK_LEVEL)
+    return profiles.select("provider_id", "total_services", *outcome)
+
+
 def by_code(lines: DataFrame) -> DataFrame:
     """Providers, services, beneficiaries and mean prices per procedure code."""
     per_code = lines.groupBy(*named(hcpcs_code="hcpcs_cd"))

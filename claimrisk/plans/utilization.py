@@ -13,7 +13,7 @@ from claimrisk.functions.sql import assign, named, quoted, rows_of
 from claimrisk.operators import exclusions, sketches, utilization
 from claimrisk.operators.joins import stacked
 from claimrisk.plans.exclusions import publish_exclusions
-from claimrisk.runtime.scratch import checkpoint, output_folder
+from claimrisk.runtime.scratch import TemporaryTables, checkpoint, new_folder, output_folder
 from claimrisk.runtime.sessions import together
 from claimrisk.sources.reports import publish, read_part
 from claimrisk.sources.tables import load, load_if_present
@@ -94,24 +94,16 @@ def curation_run(
     """Publish ``exclusions``, ``utilization`` and their ``index`` from the raw inputs, and return the totals.
 
     The index is written last and names complete bundles only. A rerun reuses a finished utilization extract. If
-    ``years`` are given, only they are used, and the run fails if one is missing.
+    ``years`` are given, only they are used, and the run fails if one is missing. Without an exclusion list in the
+    data folder, utilization is published unscreened and the list's totals are 0.
     """
-    run_date = run_date or date.today()
-    barred = load(spark, data_dir, "exclusions")
-
-    def curate_utilization() -> Version:
-        lines = utilization.therapy_lines(utilization_extract(spark, data_dir, out_dir, years))
-        bundle, _ = publish_utilization(lines, barred, output_folder(spark, out_dir, "utilization"))
-        return bundle
-
-    def curate_exclusions() -> Version:
-        return publish_exclusions(barred, output_folder(spark, out_dir, "exclusions"), run_date)
-
-    bundles = dict(zip(("exclusions", "utilization"), together(spark, curate_exclusions, curate_utilization)))
-    publish(output_folder(spark, out_dir, "index"), {"datasets": _index(spark, bundles, run_date)})
+    bundles = _curate(spark, data_dir, load_if_present(spark, data_dir, "exclusions"), out_dir, run_date, years)
 
     def totals(dataset: str, *metrics: str, **renamed: str) -> DataFrame:
-        summary = read_part(spark, bundles[dataset], "summary")
+        if dataset in bundles:
+            summary = read_part(spark, bundles[dataset], "summary")
+        else:
+            summary = spark.range(1, numPartitions=1).select(*named(**dict.fromkeys(metrics, "0L")))
         figures = summary.select(*metrics, *named(dataset=quoted(dataset), **renamed))
         return figures.unpivot("dataset", None, "metric", "amount")
 
@@ -120,21 +112,68 @@ def curation_run(
     return stacked([listed, used])
 
 
+def curation_late_exclusions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Publish utilization before the exclusion list is at hand, then screen the saved extract again with the list.
+
+    Returns every practitioner's screening result as each of the two runs published it, with that run's count of
+    excluded practitioners. The second run does not scan the raw yearly files again.
+    """
+    out_dir = out_dir or new_folder(spark, "curation")
+
+    def run(number: int, barred: DataFrame | None) -> DataFrame:
+        bundle = _curate(spark, data_dir, barred, out_dir, run_date, None)["utilization"]
+        excluded = read_part(spark, bundle, "summary").first().excluded_providers
+        results = read_part(spark, bundle, "screening")
+        return results.select(*named(run_no=str(number)), "*", *named(excluded_providers=f"{excluded}L"))
+
+    return stacked([run(1, None), run(2, load(spark, data_dir, "exclusions"))])
+
+
 def publish_utilization(lines: DataFrame, barred: DataFrame | None, folder: str) -> tuple[Version, DataFrame]:
     """Publish the bundle of typed therapy lines, and return it with its busiest providers before rounding."""
-    busiest, breakdowns = together(
-        lines.sparkSession,
-        lambda: checkpoint(utilization.busiest_providers(utilization.rollup(lines, barred))),
-        lambda: utilization.breakdowns(lines),
-    )
-    money = rounded(2, "avg_submitted_charge", "avg_payment")
-    parts = {
-        "summary": utilization.summary(lines, barred),
-        "providers": assign(busiest, **money),
-        "by_code": assign(utilization.by_code(lines), **money),
-        "breakdowns": breakdowns,
-    }
-    return publish(folder, parts), busiest
+    spark = lines.sparkSession
+    with TemporaryTables(spark) as temporary:
+        lines = temporary.store(lines)
+        profiles, breakdowns = together(
+            spark, lambda: temporary.store(utilization.rollup(lines, barred)), lambda: utilization.breakdowns(lines)
+        )
+        busiest = checkpoint(utilization.busiest_providers(profiles))
+        money = rounded(2, "avg_submitted_charge", "avg_payment")
+        parts = {
+            "summary": utilization.summary(lines, barred),
+            "providers": assign(busiest, **money),
+            "by_code": assign(utilization.by_code(lines), **money),
+            "breakdowns": breakdowns,
+            "screening": utilization.screening_results(profiles, is_screened=barred is not None),
+        }
+        return publish(folder, parts), busiest
+
+
+def _curate(
+    spark: SparkSession,
+    data_dir: str,
+    barred: DataFrame | None,
+    out_dir: str | None,
+    run_date: date | None,
+    years: Sequence[str] | None,
+) -> dict[str, Version]:
+    """Publish utilization, the exclusion list if there is one, and then their index. Returns the bundles by name."""
+    run_date = run_date or date.today()
+
+    def curate_utilization() -> Version:
+        lines = utilization.therapy_lines(utilization_extract(spark, data_dir, out_dir, years))
+        bundle, _ = publish_utilization(lines, barred, output_folder(spark, out_dir, "utilization"))
+        return bundle
+
+    def curate_exclusions() -> Version:
+        return publish_exclusions(barred, output_folder(spark, out_dir, "exclusions"), run_date)
+
+    steps = {"utilization": curate_utilization} | ({} if barred is None else {"exclusions": curate_exclusions})
+    bundles = dict(zip(steps, together(spark, *steps.values()), strict=True))
+    publish(output_folder(spark, out_dir, "index"), {"datasets": _index(spark, bundles, run_date)})
+    return bundles
 
 
 def _therapy_lines(spark: SparkSession, data_dir: str) -> DataFrame:

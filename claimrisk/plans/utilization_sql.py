@@ -97,3 +97,16 @@ SELECT 'exclusions' AS dataset, metric, amount
 FROM (UNPIVOT listed ON total_records, therapy_related, healthcare_providers INTO NAME metric VALUE amount)
 UNION ALL
 SELECT 'utilization', metric, amount FROM (UNPIVOT used ON COLUMNS(*) INTO NAME metric VALUE amount)"""
+
+CURATION_LATE_EXCLUSIONS = f"""
+WITH practitioners AS (
+    SELECT rndrng_npi, sum(trunc({_number("tot_srvcs")})::BIGINT)::BIGINT AS total_services
+    FROM ({UTILIZATION_EXTRACT}) WHERE rndrng_npi IS NOT NULL GROUP BY rndrng_npi
+), runs AS (
+    SELECT run_no, rndrng_npi AS provider_id, total_services, run_no = 2 AS is_screened,
+           run_no = 2 AND {_IS_EXCLUDED} AS is_excluded
+    FROM practitioners, (VALUES (1), (2)) numbers(run_no)
+)
+SELECT *, if(is_excluded, 'Critical', 'Low') AS risk_level,
+       count(*) FILTER (is_excluded) OVER (PARTITION BY run_no) AS excluded_providers
+FROM runs"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections import defaultdict
 from typing import Any
 from urllib.parse import unquote
 
@@ -39,13 +40,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(frame: DataFrame) -> str | None:
     """A digest of the names, sizes and times of the files behind ``frame``; None if it is not read from files."""
-    paths = sorted(frame.inputFiles())
-    digest = hashlib.sha256()
-    for path in paths:
-        system, location = resolve(frame.sparkSession, unquote(path))
-        status = system.getFileStatus(location)
-        digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
-    return digest.hexdigest() if paths else None
+    names_by_folder = defaultdict(set)
+    for path in frame.inputFiles():
+        folder, _, name = unquote(path).rpartition("/")
+        names_by_folder[folder].add(name)
+    described = []
+    for folder, names in names_by_folder.items():
+        system, location = resolve(frame.sparkSession, folder)
+        for status in system.listStatus(location):
+            if (name := status.getPath().getName()) in names:
+                described.append(f"{folder}/{name} {status.getLen()} {status.getModificationTime()}\n")
+    return hashlib.sha256("".join(sorted(described)).encode()).hexdigest() if described else None
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

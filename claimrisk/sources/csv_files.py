@@ -10,10 +10,6 @@ from claimrisk.functions.sql import identifier, named
 from claimrisk.operators.ordering import with_position
 from claimrisk.schemas import TEXT_LIST, Schema, SchemaError, conform
 
-# Spark cannot split a file whose values may hold line breaks. Turn this session setting off for very large files
-# that are known to have none.
-LINE_BREAKS_IN_VALUES = "spark.claimrisk.csvLineBreaks"
-
 ORIGIN = "_origin"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,13 +27,13 @@ def write_csv(frame: DataFrame, path: str) -> None:
     cells.write.csv(path, **_DIALECT)
 
 
-def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+def read_text_columns(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read every field as text, under trimmed, lower-case header names. Empty fields are null.
 
-    A file whose header differs from the first file's, or a record with the wrong number of fields, fails the read.
+    Spark can split a file over several tasks only if its values hold no ``line_breaks``. A file whose header differs
+    from the first file's, or a record with the wrong number of fields, fails the read.
     """
-    multiline = spark.conf.get(LINE_BREAKS_IN_VALUES, "true")
-    text = spark.read.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    text = spark.read.csv(path, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     return text.toDF(*(name.strip().lower() for name in text.columns))
 
 

@@ -17,6 +17,11 @@ from claimrisk.sources.versions import Version, VersionedFolder
 
 SOURCE_TABLES = ("providers", "patients", "claims", "network_edges")
 
+# The session setting that lists the tables with one record per line, whose CSV files can be split over many tasks.
+# The others hold names and addresses, which may have line breaks, so each of their files is read by one task.
+SPLIT_CSV_TABLES = "spark.claimrisk.splitCsvTables"
+DEFAULT_SPLIT_CSV_TABLES = "claims,new_claims,submissions,patients,network_edges,utilization"
+
 # Where the order of rows matters, the column that holds it. A CSV file without that column is numbered as it is read.
 _ORDER_COLUMNS = {"network_edges": "edge_id", "exclusions": "record_id", "utilization": "line_id"}
 # Other header names under which a column is accepted.
@@ -41,7 +46,8 @@ EXCLUSION_FIELDS_IN_USE = (
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one of the input tables from CSV. Columns are found by name, and undeclared ones pass through as text."""
-    text = csv_files.read_text_columns(spark, path).withColumnsRenamed(_HEADER_SYNONYMS.get(table, {}))
+    line_breaks = table not in spark.conf.get(SPLIT_CSV_TABLES, DEFAULT_SPLIT_CSV_TABLES).split(",")
+    text = csv_files.read_text_columns(spark, path, line_breaks).withColumnsRenamed(_HEADER_SYNONYMS.get(table, {}))
     order = _ORDER_COLUMNS.get(table)
     if order and order not in text.columns:
         text = csv_files.in_file_order(csv_files.with_origin(text), order)

@@ -13,7 +13,7 @@ from claimrisk.functions.sql import assign, named, one_of, quoted
 from claimrisk.functions.text import contains_any
 from claimrisk.operators.joins import stacked
 from claimrisk.runtime import files
-from claimrisk.runtime.sessions import together
+from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.schemas import UTILIZATION, UTILIZATION_FIELDS, ddl
 from claimrisk.sources.csv_files import ORIGIN, in_file_order, with_origin
 from claimrisk.sources.versions import Version, VersionedFolder
@@ -48,18 +48,18 @@ def read_year_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_utilization_lines(lines: DataFrame, codes: Sequence[str] = THERAPY_CODES) -> DataFrame:
-    """The well-formed lines whose procedure code is exactly one of ``codes``, split into text columns.
+    """``(data_year, record)`` for every line. Only well-formed lines with exactly one of ``codes`` have a record.
 
-    Lines from ``read_years`` have no ``line_id`` yet; only those that are kept are numbered, by year and origin.
+    It holds the line's text fields and its ``line_id`` or, for lines from ``read_years``, its origin.
     """
     # Most lines of a national file mention none of the codes, and this test is far cheaper than splitting them.
-    candidates = lines.where(contains_any("raw_line", codes))
-    # Passing the fields through a generator keeps Spark from splitting each line a second time for the filter.
-    split = assign(candidates, fields=f"explode(array({split_fields('raw_line')}))")
-    columns = {name: field_text("fields", position) for name, position in UTILIZATION_FIELDS.items()}
+    fields = f"if({contains_any('raw_line', codes)}, {split_fields('raw_line')}, NULL)"
+    # Passing the fields through a generator keeps Spark from splitting a line anew for each of them.
+    split = assign(lines, fields=f"explode(array({fields}))")
+    texts = {name: field_text("fields", position) for name, position in UTILIZATION_FIELDS.items()}
     place = "line_id" if "line_id" in lines.columns else ORIGIN
-    kept = split.select(place, "data_year", *named(**columns)).where(one_of("hcpcs_cd", codes))
-    return in_file_order(kept, "line_id", first_by=["data_year"]) if place == ORIGIN else kept
+    record = f"struct({place}, {', '.join(f'{text} AS {name}' for name, text in texts.items())})"
+    return split.select("data_year", *named(record=f"if({one_of(texts['hcpcs_cd'], codes)}, {record}, NULL)"))
 
 
 def extract_utilization(
@@ -79,11 +79,15 @@ def extract_utilization(
     if not reused:
         wanted = lines if years is None else lines.where(one_of("data_year", years))
         draft = output.draft_after(saved)
-        writer = parse_utilization_lines(wanted, codes).write.partitionBy("data_year")
-        scanned, _ = together(spark, lambda: _lines_per_year(wanted), lambda: writer.parquet(draft.path("lines")))
-        if missing := [year for year in years or () if year not in scanned]:
-            raise FileNotFoundError(f"no utilization lines could be read for {', '.join(missing)}")
-        kept = dict.fromkeys(scanned, 0) | _lines_per_year(_saved_lines(spark, draft))
+        with TemporaryTables(spark) as temporary:
+            # This is the only scan of the raw lines. Of those that are not kept, it stores just the year.
+            parsed = temporary.store(parse_utilization_lines(wanted, codes))
+            counts = parsed.groupBy("data_year").agg(*named(scanned="count(*)", kept="count(record.hcpcs_cd)"))
+            per_year = sorted(counts.collect())
+            scanned, kept = ({row.data_year: row[figure] for row in per_year} for figure in ("scanned", "kept"))
+            if missing := [year for year in years or () if year not in scanned]:
+                raise FileNotFoundError(f"no utilization lines could be read for {', '.join(missing)}")
+            _kept_lines(parsed).write.parquet(draft.path("lines"), partitionBy="data_year")
         saved = output.commit(draft, request=request, scanned=scanned, kept=kept)
     return Extract(_saved_lines(spark, saved), saved.details["scanned"], saved.details["kept"], reused)
 
@@ -92,5 +96,7 @@ def _saved_lines(spark: SparkSession, extract: Version) -> DataFrame:
     return spark.read.schema(ddl(UTILIZATION)).parquet(extract.path("lines")).select(*UTILIZATION)
 
 
-def _lines_per_year(lines: DataFrame) -> dict[str, int]:
-    return dict(sorted(lines.groupBy("data_year").count().collect()))
+def _kept_lines(parsed: DataFrame) -> DataFrame:
+    """The records as rows. Those without a ``line_id`` are numbered by year and origin."""
+    kept = parsed.where("record IS NOT NULL").select("data_year", "record.*")
+    return in_file_order(kept, "line_id", first_by=["data_year"]) if ORIGIN in kept.columns else kept

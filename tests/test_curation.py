@@ -93,7 +93,7 @@ def test_curation_run_publishes_an_index_and_reuses_its_extract(spark, tiny_dir,
     assert VersionedFolder(spark, f"{tmp_path}/utilization_extract").current().number == 1
     assert published(spark, tmp_path / "exclusions", "summary")[0]["last_updated"] == "2030-01-02"
     index = published(spark, tmp_path / "index", "datasets")
-    assert len(index) == 7 and all(Path(entry["path"], "_SUCCESS").exists() for entry in index)
+    assert len(index) == 8 and all(Path(entry["path"], "_SUCCESS").exists() for entry in index)
 
 
 @pytest.fixture
@@ -121,6 +121,18 @@ def test_extract_from_yearly_files(spark, yearly_files, tmp_path):
     assert extract(years=["2019"]).kept == {"2019": 1}
 
 
+def test_extract_reads_each_raw_line_once(spark, tiny_dir, tmp_path):
+    lines, seen = load(spark, tiny_dir, "utilization_csv"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    extract = extract_utilization(lines.mapInArrow(counted, lines.schema), str(tmp_path))
+    assert seen.value == sum(extract.scanned.values()) == lines.count()
+
+
 def test_extract_is_not_published_when_a_year_is_missing(spark, tiny_dir, tmp_path):
     lines = load(spark, tiny_dir, "utilization_csv")
     with pytest.raises(FileNotFoundError, match="1999"):

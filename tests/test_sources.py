@@ -14,7 +14,7 @@ from claimrisk.sources.keyed_table import KeyedTable
 from claimrisk.sources.reports import publish, read_report
 from claimrisk.sources.versions import VersionedFolder
 from tests.odd_tables import claim_line
-from tests.support import assert_same_rows, data_folder, frame, keyed, published, values
+from tests.support import assert_same_rows, data_folder, frame, keyed, physical_plan, published, values
 
 AWKWARD = [" pad ", " ", "#", "007", "é😀", "\0", "a\nb", "a\r\nb", "a\rb", "\n"]
 AWKWARD += ['"', '""', 'a,"b"', "\\", '\\"', 'x\\",y']
@@ -50,11 +50,19 @@ def test_csv_tables_are_read_by_header_name(spark, tmp_path):
     assert sorted(links.collect()) == [(1, "007", "008", 1.5), (2, "008", "007", 2)]
 
 
+def test_claims_are_split_while_the_exclusion_list_keeps_its_line_breaks(spark, tmp_path):
+    session = derived_session(spark, {"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "claims.csv").write_text("claim_id,units\n" + "1,2\n" * 1000)
+    (tmp_path / "exclusions.csv").write_text("record_id,address\n" + '1,"two\nlines"\n' * 1000)
+    claims = tables.load(session, str(tmp_path), "claims")
+    assert claims.rdd.getNumPartitions() > 3 and claims.collect() == [("1", 2)] * 1000
+    assert tables.load(session, str(tmp_path), "exclusions").collect() == [(1, "two\nlines")] * 1000
+
+
 def test_a_large_csv_file_is_split_and_still_numbered_in_order(spark, tmp_path):
-    settings = {csv_files.LINE_BREAKS_IN_VALUES: "false", "spark.sql.files.maxPartitionBytes": "1k"}
-    session = derived_session(spark, settings)
+    session = derived_session(spark, {"spark.sql.files.maxPartitionBytes": "1k"})
     (tmp_path / "network_edges.csv").write_text("source,target\n" + "".join(f"{i},x\n" for i in range(1, 1001)))
-    assert csv_files.read_text_columns(session, f"{tmp_path}/network_edges.csv").rdd.getNumPartitions() > 3
+    assert csv_files.read_text_columns(session, f"{tmp_path}/network_edges.csv", False).rdd.getNumPartitions() > 3
     links = tables.load(session, str(tmp_path), "network_edges")
     assert values(links, "source_id", "edge_id") == {i: str(i) for i in range(1, 1001)}
 
@@ -108,6 +116,23 @@ def test_keyed_table_keeps_the_newest_rows_through_folding_and_failures(spark, t
     assert values(reopen().rows_for(frame(spark, id=[1, 3, 3, 9])), "value", "id") == {1: 1, 3: 3}
 
 
+@pytest.mark.overlapped
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    schema = {"id": "bigint", "value": "bigint"}
+    stored = KeyedTable(spark, str(tmp_path), schema, ["id"], journal_schema=schema, max_parts=1)
+    everything, one = frame(spark, id=range(200), value=[0] * 200), frame(spark, id=[7], value=[1])
+    stored.upsert(everything, entries=everything)
+    before = set(stored.read().inputFiles())
+    assert len(before) == 8
+    assert len(stored.rows_for(one).inputFiles()) == len(stored.not_in_journal(one).inputFiles()) == 1
+    assert "LessThanOrEqual(id,7)" in physical_plan(stored.rows_for(one), "formatted")
+
+    stored.upsert(one)
+    after = set(stored.read().inputFiles())
+    assert len(after - before) == len(before - after) == 1
+    assert values(stored.read(), "value", "id") == dict.fromkeys(range(200), 0) | {7: 1}
+
+
 @pytest.fixture
 def delivery_dir(tmp_path):
     noon = "2025-07-01 12:00:00"
