@@ -16,16 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.domain import SEED
+from claimrisk.functions.draws import Draws
 from claimrisk.functions.sql import assign, double, named, quoted
 from claimrisk.operators.joins import stacked
 from claimrisk.operators.learning.inputs import ClassBalance, input_array
 from claimrisk.runtime import files
-from claimrisk.runtime.scratch import checkpoint, materialize
+from claimrisk.runtime.scratch import TemporaryTables, materialize
 from claimrisk.runtime.sessions import together
 
 log = logging.getLogger(__name__)
 
 DECISION_THRESHOLD = 0.5
+# A fit passes over its rows once per level of each tree. Of more labelled rows than a learner's ``max_rows``, it takes
+# a random sample of about that size. Scoring always covers all rows.
+MAX_TRAINING_ROWS = 10_000_000
 
 _COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "weightCol": "_weight"}
 
@@ -37,7 +41,8 @@ class Boosted:
     trees: int = 200
     depth: int = 6
     learning_rate: float = 0.1
-    min_leaf_share: float = 0.02
+    min_leaf_rows: int = 10
+    max_rows: int = MAX_TRAINING_ROWS
     seed: int = SEED
     name: ClassVar[str] = "boosted"
 
@@ -45,13 +50,17 @@ class Boosted:
         """Each row's weight in training."""
         return balance.raise_positives()
 
+    def partitions(self, rows: int) -> int:
+        """Each level of each tree is a job with a cost per row and per partition; the square root balances the two."""
+        return max(2, math.ceil(math.sqrt(rows / 4_000)))
+
     def estimator(self) -> GBTClassifier:
         """The MLlib estimator with these settings."""
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
-            minWeightFractionPerNode=self.min_leaf_share,
+            minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
             **_COLUMNS,
         )
@@ -63,7 +72,8 @@ class Forest:
 
     trees: int = 200
     depth: int = 10
-    min_leaf_share: float = 0.01
+    min_leaf_rows: int = 5
+    max_rows: int = MAX_TRAINING_ROWS
     seed: int = SEED
     name: ClassVar[str] = "forest"
 
@@ -71,13 +81,17 @@ class Forest:
         """Each row's weight in training."""
         return balance.equal_halves()
 
+    def partitions(self, rows: int) -> int:
+        """One job grows a level of all trees, so a row costs much and more partitions pay."""
+        return max(2, math.ceil(math.sqrt(rows / 400)))
+
     def estimator(self) -> RandomForestClassifier:
         """The MLlib estimator with these settings."""
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="sqrt",
-            minWeightFractionPerNode=self.min_leaf_share,
+            minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
             **_COLUMNS,
         )
@@ -124,16 +138,9 @@ class Classifier:
 
 
 def fit(learner: Learner, rows: DataFrame, inputs: Sequence[str], label: str, key: str = "provider_id") -> Classifier:
-    """Train on ``rows``. The result depends on their values only, not on their order or partitioning."""
-    balance = ClassBalance.of(rows, label)
-    log.info("fitting %s trees on %d positives and %d negatives", learner.name, balance.positives, balance.negatives)
-    if not balance.positives or not balance.negatives:
-        return Classifier(tuple(inputs), None, float(balance.positives > 0))
-    weighted = assign(rows.where(f"{label} IS NOT NULL"), _label=f"double({label})", _weight=learner.weight(balance))
-    # MLlib seeds its sampling per partition, so the layout must follow from the data alone.
-    laid_out = weighted.repartition(_training_partitions(balance), key).sortWithinPartitions(key)
-    training = checkpoint(_with_input_vector(laid_out, inputs).select(*_COLUMNS.values()))
-    return Classifier(tuple(inputs), PipelineModel([learner.estimator().fit(training)]))
+    """Train on stored ``rows``. The result depends on their values only, not on their order or partitioning."""
+    with TemporaryTables(rows.sparkSession) as tables:
+        return _fit(learner, tables.checkpoint(_training_rows(learner, rows, inputs, label, key)), inputs)
 
 
 def held_out_scores(
@@ -141,16 +148,22 @@ def held_out_scores(
 ) -> DataFrame:
     """``(model, key, label, fold, score)``: every row scored by each learner as fitted on the other folds.
 
-    ``folded`` is a stored table with a ``fold`` column. All fits run at the same time.
+    ``folded`` is a stored table with a ``fold`` column. A learner's folds share one training table, and all fits run
+    at the same time.
     """
+    spark = folded.sparkSession
+    (last,) = folded.selectExpr("coalesce(max(fold), 0)").first()
 
-    def one_fold(learner: Learner, fold: int) -> DataFrame:
-        scored = fit(learner, folded.where(f"fold <> {fold}"), inputs, label, key).score(folded.where(f"fold = {fold}"))
+    def one_fold(learner: Learner, training: DataFrame, fold: int) -> DataFrame:
+        scored = _fit(learner, training.where(f"fold <> {fold}"), inputs).score(folded.where(f"fold = {fold}"))
         return materialize(scored.select(*named(model=quoted(learner.name)), key, label, "fold", "score"))
 
-    (last,) = folded.selectExpr("coalesce(max(fold), 0)").first()
-    fits = (partial(one_fold, learner, fold) for learner in learners for fold in range(last + 1))
-    return stacked(together(folded.sparkSession, *fits))
+    def all_folds(learner: Learner) -> DataFrame:
+        with TemporaryTables(spark) as tables:
+            training = tables.checkpoint(_training_rows(learner, folded, inputs, label, key, "fold"))
+            return stacked(together(spark, *(partial(one_fold, learner, training, fold) for fold in range(last + 1))))
+
+    return stacked(together(spark, *(partial(all_folds, learner) for learner in learners)))
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
@@ -162,7 +175,21 @@ def _with_input_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.withColumn("_inputs", array_to_vector(F.expr(input_array(inputs))))
 
 
-def _training_partitions(balance: ClassBalance) -> int:
-    """Each level of each tree is a job that costs time per row and per partition; the square root balances the two."""
-    rows = balance.positives + balance.negatives
-    return max(math.ceil(math.sqrt(rows / 4_000)), math.ceil(rows / 500_000))
+def _training_rows(
+    learner: Learner, rows: DataFrame, inputs: Sequence[str], label: str, key: str, *carried: str
+) -> DataFrame:
+    """The labelled rows as MLlib takes them. It seeds its sampling per partition, so they are laid out by key."""
+    labelled = rows.where(f"{label} IS NOT NULL")
+    count = labelled.count()
+    drawn = labelled.where(Draws(learner.seed, key).chance("training", learner.max_rows / max(count, 1)))
+    laid_out = drawn.repartition(learner.partitions(min(count, learner.max_rows)), key).sortWithinPartitions(key)
+    return _with_input_vector(laid_out, inputs).select("_inputs", *named(_positive=label), *carried)
+
+
+def _fit(learner: Learner, training: DataFrame, inputs: Sequence[str]) -> Classifier:
+    balance = ClassBalance.of(training, "_positive")
+    log.info("fitting %s trees on %d positives and %d negatives", learner.name, balance.positives, balance.negatives)
+    if not balance.positives or not balance.negatives:
+        return Classifier(tuple(inputs), None, float(balance.positives > 0))
+    weighted = assign(training, _label="double(_positive)", _weight=learner.weight(balance))
+    return Classifier(tuple(inputs), PipelineModel([learner.estimator().fit(weighted)]))

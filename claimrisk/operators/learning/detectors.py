@@ -82,6 +82,11 @@ class Detectors:
         )
         return cls(*fitted)
 
+    @property
+    def are_trained(self) -> bool:
+        """Whether there was any provider to learn from."""
+        return self.anomaly.forest.sample_size > 0
+
     def score(self, features: DataFrame) -> DataFrame:
         """Add the three scores, their blend and the risk level."""
         classified = self.forest.score(self.boosted.score(features, "boosted_score"), "forest_score")
@@ -106,9 +111,7 @@ class Assessment:
 
     def scored_out_of_fold(self) -> DataFrame:
         """``scored``, blended anew from classifiers that never saw the provider's own label."""
-        columns = {f"{name}_score": f"max(if(model = '{name}', score, NULL))" for name in (Boosted.name, Forest.name)}
-        unseen = self.held_out.groupBy("provider_id").agg(*named(**columns))
-        return risk.blend(self.scored.drop(*columns).join(unseen, "provider_id"), self.detectors.anomaly.score_range)
+        return blend_held_out(self.scored, self.held_out, self.detectors.anomaly)
 
     def performance(self) -> DataFrame:
         """One row per detector with its ROC area, its confusion counts and whether it is the better classifier.
@@ -121,10 +124,13 @@ class Assessment:
             {"model": "'forest'", "predicted": f"forest_score > {threshold}"},
             {"model": "'isolation'", "predicted": "is_anomaly"},
         )
-        cells = evaluation.confusion(self.scored.select(LABEL, predictions), "predicted", LABEL, ["model"])
+        # Rows without a label count in no cell, but give each detector its line even where there are no providers.
+        unlabelled = self.scored.sparkSession.range(1, numPartitions=1)
+        cases = stacked([self.scored, unlabelled]).select(LABEL, predictions)
+        cells = evaluation.confusion(cases, "predicted", LABEL, ["model"])
         supervised = evaluation.fold_areas(self.held_out, LABEL).selectExpr("model", "auc_mean AS auc", "auc_std")
         unsupervised = evaluation.roc_auc(self.scored, "anomaly_score", LABEL).selectExpr("'isolation' AS model", "auc")
-        measured = stacked([supervised.distinct(), unsupervised]).join(cells, "model")
+        measured = stacked([supervised.distinct(), unsupervised]).join(cells, "model", "right")
         precision, recall, f1 = evaluation.class_figures("tp", "fp", "fn").values()
         place = "row_number() OVER (PARTITION BY model = 'isolation' ORDER BY auc DESC, model)"
         return assign(
@@ -143,6 +149,13 @@ def cross_validate(features: DataFrame, settings: ModelSettings = DEFAULT_SETTIN
     return classifiers.held_out_scores([settings.boosted, settings.forest], folded, MODEL_INPUTS, LABEL)
 
 
+def blend_held_out(unusual: DataFrame, held_out: DataFrame, anomaly: AnomalyDetector) -> DataFrame:
+    """Rows scored by ``anomaly``, with their ``held_out`` scores of both classifiers, the blend and the risk level."""
+    columns = {f"{name}_score": f"max(if(model = '{name}', score, NULL))" for name in (Boosted.name, Forest.name)}
+    unseen = held_out.groupBy("provider_id").agg(*named(**columns))
+    return risk.blend(unusual.drop(*columns).join(unseen, "provider_id"), anomaly.score_range)
+
+
 def published_performance(performance: DataFrame) -> dict[str, DataFrame]:
     """The comparison of the detectors as it is written, with a full classification report for each."""
     return {

@@ -8,53 +8,46 @@ from pyspark.sql import DataFrame
 
 from claimrisk.domain import FRAUD_PATTERNS
 from claimrisk.functions.numbers import ratio
-from claimrisk.functions.sql import named, quoted
-from claimrisk.operators.features import MODEL_INPUTS
+from claimrisk.functions.sql import double, named, one_of, quoted, rows_of
 from claimrisk.operators.graph.communities import fraud_stats
 from claimrisk.operators.graph.core import Graph
 from claimrisk.operators.graph.louvain import louvain
 from claimrisk.operators.joins import lookup, stacked
-from claimrisk.operators.learning.classifiers import Learner, held_out_scores, with_prediction
-from claimrisk.operators.learning.detectors import LABEL, AnomalyDetector, ModelSettings
+from claimrisk.operators.learning.classifiers import DECISION_THRESHOLD
+from claimrisk.operators.learning.detectors import LABEL, AnomalyDetector, ModelSettings, blend_held_out, cross_validate
 from claimrisk.operators.learning.evaluation import roc_auc
-from claimrisk.operators.learning.inputs import with_folds
+from claimrisk.operators.risk import FLAGGED_LEVELS
 from claimrisk.runtime.scratch import materialize
 from claimrisk.runtime.sessions import together
 
 ANY_PATTERN = "any"
-# Resolution 1 tells rings from practices in a network of about this many providers. In a larger one it merges them
-# (Fortunato and Barthélemy 2007), so the resolution has to grow in proportion.
-PROVIDERS_PER_UNIT_RESOLUTION = 500
 
 
-def verdicts(features: DataFrame, graph: Graph, learners: Sequence[Learner], settings: ModelSettings) -> DataFrame:
+def verdicts(features: DataFrame, graph: Graph, resolution: float, settings: ModelSettings) -> DataFrame:
     """``(provider_id, detector, score, flagged)`` from detectors that do not see the provider's own label.
 
-    The ``learners`` score held out and the isolation forest uses no labels. The 'community' detector flags all
-    members of a detected community in which the first learner's flags are concentrated.
+    Both classifiers score held out, the isolation forest uses no labels, and 'ensemble' is their blend. The
+    'community' detector flags all members of a detected community in which the forest's flags are concentrated.
     """
-
-    def classify() -> DataFrame:
-        folded = materialize(with_folds(features, LABEL, settings.folds, settings.fold_seed))
-        return with_prediction(held_out_scores(learners, folded, MODEL_INPUTS, LABEL))
-
-    resolution = max(graph.vertex_count / PROVIDERS_PER_UNIT_RESOLUTION, 1)
-    classified, unusual, membership = together(
+    held_out, anomaly, membership = together(
         features.sparkSession,
-        classify,
-        lambda: AnomalyDetector.fit(features, settings).score(features),
+        lambda: cross_validate(features, settings),
+        lambda: AnomalyDetector.fit(features, settings),
         lambda: louvain(graph, resolution).select("provider_id", "community_id"),
     )
-    flags = classified.where(f"model = {quoted(learners[0].name)}")
-    concentration = materialize(fraud_stats(membership.join(flags, "provider_id", "left"), flag="predicted"))
-    grouped = lookup(membership, concentration, "community_id", row_key="provider_id")
-    return stacked(
-        [
-            classified.select("provider_id", *named(detector="model", score="score", flagged="predicted")),
-            unusual.select("provider_id", *named(detector="'isolation'", score="anomaly_score", flagged="is_anomaly")),
-            grouped.select("provider_id", *named(detector="'community'", score="fraud_rate", flagged="is_suspicious")),
-        ]
+    threshold = double(DECISION_THRESHOLD)
+    by_model = rows_of(
+        {"detector": "'boosted'", "score": "boosted_score", "flagged": f"boosted_score > {threshold}"},
+        {"detector": "'forest'", "score": "forest_score", "flagged": f"forest_score > {threshold}"},
+        {"detector": "'isolation'", "score": "anomaly_score", "flagged": "is_anomaly"},
+        {"detector": "'ensemble'", "score": "ensemble_score", "flagged": one_of("risk_level", FLAGGED_LEVELS)},
     )
+    judged = materialize(blend_held_out(anomaly.score(features), held_out, anomaly).select("provider_id", by_model))
+    flags = judged.where("detector = 'forest'")
+    concentration = materialize(fraud_stats(membership.join(flags, "provider_id", "left"), flag="flagged"))
+    grouped = lookup(membership, concentration, "community_id", row_key="provider_id")
+    by_community = named(detector="'community'", score="fraud_rate", flagged="is_suspicious")
+    return stacked([judged, grouped.select("provider_id", *by_community)])
 
 
 def pattern_recovery(judged: DataFrame, providers: DataFrame, patterns: Sequence[str] = FRAUD_PATTERNS) -> DataFrame:

@@ -9,6 +9,7 @@ from claimrisk.functions.sql import assign
 from claimrisk.operators import planting
 from claimrisk.operators.features import provider_features
 from claimrisk.operators.graph.core import build_graph
+from claimrisk.operators.graph.louvain import RESOLUTION
 from claimrisk.operators.learning import recovery
 from claimrisk.operators.learning.detectors import DEFAULT_SETTINGS, ModelSettings
 from claimrisk.runtime.scratch import materialize
@@ -45,14 +46,14 @@ def planted_pattern_recovery(
     spark: SparkSession,
     data_dir: str,
     ring_size: int = 10,
-    with_boosting: bool = False,
+    resolution: float = RESOLUTION,
     seed: int = SEED,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Plant labels, patterns, altered claims and rings, and report how much of each pattern each detector recovers.
 
-    A larger table gets more rings, not larger ones. The detectors are the held-out forest, the isolation forest and
-    community detection; ``with_boosting`` adds the boosted trees, which take several times as long as all those.
+    A larger table gets more rings, not larger ones. The detectors are those of the scoring run: both classifiers,
+    held out, the isolation forest, their blend, and communities at the ``resolution`` of the reports.
     """
     providers, claims, fee_schedule = load_all(spark, data_dir, "providers", "claims", "fee_schedule")
     rings = max(int(providers.count() * planting.FRAUD_RATE) // ring_size, 1)
@@ -66,5 +67,4 @@ def planted_pattern_recovery(
         lambda: materialize(provider_features(truth, altered)),
         lambda: build_graph(planting.plant_links(planted, seed), planted),
     )
-    learners = [settings.forest, settings.boosted] if with_boosting else [settings.forest]
-    return recovery.pattern_recovery(recovery.verdicts(table, graph, learners, settings), truth)
+    return recovery.pattern_recovery(recovery.verdicts(table, graph, resolution, settings), truth)

@@ -156,6 +156,8 @@ UTILIZATION_FIELDS = {
 
 UTILIZATION = {"line_id": "bigint", "data_year": "string", **dict.fromkeys(UTILIZATION_FIELDS, "string")}
 
+_LABELS = ("is_fraud", "fraud_ring_id", "fraud_type", "fraud_types")
+
 TABLES: dict[str, Schema] = {
     "providers": PROVIDERS,
     "patients": PATIENTS,
@@ -167,6 +169,8 @@ TABLES: dict[str, Schema] = {
     "exclusions": EXCLUSIONS,
     "utilization": UTILIZATION,
     "utilization_csv": {"line_id": "bigint", "data_year": "string", "raw_line": "string"},
+    "new_providers": {name: kind for name, kind in PROVIDERS.items() if name not in _LABELS},
+    "new_claims": {name: kind for name, kind in CLAIMS.items() if name not in _LABELS},
 }
 
 # What every saved provider report holds, whether its scores come from rules or from models.

@@ -23,11 +23,13 @@ def save_detectors(detectors: Detectors, category_codes: DataFrame, folder: str)
         lambda: detectors.anomaly.forest.save(draft.path("isolation")),
         lambda: category_codes.write.parquet(draft.path("category_codes")),
     )
-    return store.commit(draft, anomaly_cutoff=detectors.anomaly.cutoff, anomaly_range=detectors.anomaly.score_range)
+    anomaly = detectors.anomaly
+    sizes = _table_sizes(anomaly.forest, category_codes)
+    return store.commit(draft, anomaly_cutoff=anomaly.cutoff, anomaly_range=anomaly.score_range, table_sizes=sizes)
 
 
 def load_detectors(spark: SparkSession, folder: str) -> tuple[Detectors, DataFrame]:
-    """The detectors last saved in ``folder``, and the category codes that they were trained with."""
+    """The detectors last saved in ``folder``, and their category codes. Fails if any part is missing."""
     saved = VersionedFolder(spark, folder).current()
     boosted, forest, isolation = together(
         spark,
@@ -35,5 +37,13 @@ def load_detectors(spark: SparkSession, folder: str) -> tuple[Detectors, DataFra
         lambda: Classifier.load(spark, saved.path("forest")),
         lambda: IsolationForest.load(spark, saved.path("isolation")),
     )
+    codes = spark.read.parquet(saved.path("category_codes"))
+    if (sizes := _table_sizes(isolation, codes)) != saved.details["table_sizes"]:
+        raise FileNotFoundError(f"the models in {folder} are incomplete: {sizes} of {saved.details['table_sizes']}")
     anomaly = AnomalyDetector(isolation, saved.details["anomaly_cutoff"], tuple(saved.details["anomaly_range"]))
-    return Detectors(boosted, forest, anomaly), spark.read.parquet(saved.path("category_codes"))
+    return Detectors(boosted, forest, anomaly), codes
+
+
+def _table_sizes(isolation: IsolationForest, category_codes: DataFrame) -> dict[str, int]:
+    """The rows of the parts that would load without complaint if some of their files were lost."""
+    return {"isolation_trees": isolation.trees.count(), "category_codes": category_codes.count()}

@@ -16,7 +16,7 @@ def test_options_follow_the_signature():
     asked = parse(["search_providers", "data", "--searches", "high", "all:tx"])
     assert asked.searches == [Search("high"), Search("all", "tx")]
     with pytest.raises(SystemExit):
-        parse(["score_with_saved_models", "data"])
+        parse(["score_unlabelled", "data"])
 
 
 def test_result_is_shown_or_saved(spark, tiny_dir, tmp_path, capsys):

@@ -5,6 +5,7 @@ A classifier of the default size takes minutes, so the jobs get smaller ones unl
 
 import math
 import random
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -74,6 +75,20 @@ def test_single_class_is_scored_as_that_class(spark, points, condition, score, t
     assert set(values(classifiers.Classifier.load(spark, str(tmp_path)).score(points), "score").values()) == {score}
 
 
+@pytest.mark.overlapped
+def test_a_rare_pattern_gets_a_leaf_of_its_own(spark):
+    # Eight rows hold far less than a hundredth of the weight.
+    rows = spark.range(0, 4_000, 1, 1).selectExpr("id AS provider_id", "id % 2 + int(id % 500 = 0) * 2 AS x")
+    labelled = rows.selectExpr("*", "x = 1 AS label")
+    scores = values(classifiers.fit(Forest(trees=20), labelled, ["x"], "label").score(labelled), "score")
+    assert scores[500] < 0.5 < scores[1]
+
+
+def test_a_bounded_fit_still_scores_every_row(points):
+    scored = classifiers.fit(Forest(trees=10, max_rows=100), points, ["x"], "label").score(points).toPandas()
+    assert len(scored) == 200 and roc_area(scored.score, scored.label) > 0.85
+
+
 def test_held_out_scores_do_not_depend_on_their_own_labels(points):
     def first_fold(rows):
         return values(classifiers.held_out_scores([Forest(trees=10)], rows, ["x"], "label").where("fold = 0"), "score")
@@ -168,12 +183,37 @@ def test_newcomers_are_scored_by_the_saved_models(spark, sample_dir, inputs, set
     area = roc_area((scored[name].ensemble_score for name in newcomers.index), newcomers.is_fraud)
     assert area >= roc_area(newcomers.avg_billed, newcomers.is_fraud) - 0.03
 
-    everyone = keyed(models.score_with_saved_models(spark, sample_dir, str(tmp_path)), "provider_id")
-    assert {name: everyone.pop(name) for name in scored} == scored
+    everyone = keyed(models.score_unlabelled(spark, sample_dir, str(tmp_path)), "provider_id")
+    assert {name: everyone.pop(name)[5:] for name in scored} == {name: row[1:] for name, row in scored.items()}
     scaled = [row.anomaly_scaled for row in everyone.values()]
     assert (min(scaled), max(scaled)) == (0, 1)
 
 
+@pytest.mark.overlapped
+def test_a_later_batch_is_scored_with_the_saved_codes(spark, sample_dir, settings, tmp_path):
+    scored = keyed(models.score_with_saved_models(spark, sample_dir, str(tmp_path), settings), "provider_id")
+    batch, claims = (load(spark, sample_dir, name).toArrow().to_pylist() for name in ("new_providers", "new_claims"))
+    known = sorted(set(values(load(spark, sample_dir, "providers"), "credential").values()) - {None})
+    codes = {credential: code for code, credential in enumerate(known)}
+    assert {row["credential"] for row in batch} - {None, *known}
+    counts = Counter(claim["provider_id"] for claim in claims)
+    assert {name: (row.credential_encoded, row.total_claims) for name, row in scored.items()} == {
+        row["provider_id"]: (codes.get(row["credential"], len(known)), counts[row["provider_id"]]) for row in batch
+    }
+    assert all(None not in row and 0 <= row.anomaly_scaled <= 1 for row in scored.values())
+
+    a_few = data_folder(tmp_path / "few", providers=batch[:3], claims=claims)
+    assert all(scored[row.provider_id] == row for row in models.score_unlabelled(spark, a_few, str(tmp_path)).collect())
+
+    def isolation_trees(folder, names):
+        return names if folder.endswith("isolation/trees") else []
+
+    shutil.copytree(tmp_path / "models", tmp_path / "damaged/models", ignore=isolation_trees)
+    with pytest.raises(FileNotFoundError, match="incomplete"):
+        models.score_unlabelled(spark, a_few, f"{tmp_path}/damaged")
+    assert not (tmp_path / "damaged/scored_providers").exists()
+
+
 @pytest.mark.overlapped
 def test_exclusion_model_learns_a_planted_signal(spark, settings, tmp_path):
     chance = random.Random(11)
@@ -236,3 +276,7 @@ def test_nothing_to_learn_from_is_not_an_error(spark, tmp_path):
     assert models.score_new_providers(spark, only_newcomer).isEmpty()
     nobody = data_folder(tmp_path / "none", providers=[], claims=[], network_edges=[])
     assert scoring.risk_scoring_run(spark, nobody).isEmpty()
+    report = keyed(models.model_performance_report(spark, nobody), "model")
+    assert {model: row[1:] for model, row in report.items()} == {
+        model: (None, None, *[0] * 8, model == "boosted") for model in ("boosted", "forest", "isolation")
+    }

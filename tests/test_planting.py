@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -9,10 +10,24 @@ import pytest
 
 from claimrisk.domain import FRAUD_PATTERNS
 from claimrisk.operators import planting
+from claimrisk.operators.learning.classifiers import Forest
 from claimrisk.plans import planting as jobs
 from claimrisk.sources.tables import load
 from tests.support import frame, keyed, table, values
 
+PATTERN_RATES = {
+    "upcoding": 0.45,
+    "excessive_hours": 0.35,
+    "phantom_billing": 0.25,
+    "credential_fraud": 0.20,
+    "school_hours_billing": 0.15,
+    "weekend_anomaly": 0.12,
+}
+UPCODED_PERCENT = {"97151": 8, "97152": 6, "97153": 28, "97154": 6, "97155": 25, "97156": 14, "97157": 5, "97158": 8}
+PLACE_PERCENT = {"11": 30, "12": 30, "02": 15, "03": 10, "99": 15}
+UNIT_BLOCK_WEIGHTS = (1, 1, 2, 3, 4, 5, 4, 3, 2, 1, 1)
+LINK_WEIGHTS = {"ring": (5, 20), "cluster": (2, 10), "random": (1, 5), "cross": (1, 6)}
+
 
 def assert_rate(count, trials, probability):
     assert abs(count - trials * probability) <= 4 * math.sqrt(trials * probability * (1 - probability)) + 1
@@ -50,7 +65,7 @@ def test_another_seed_labels_other_providers(spark, sample_dir):
 def test_patterns_are_drawn_independently_at_their_rates(spark):
     planted = planting.plant_patterns(providers_of(spark, [0] * 5000 + [-1] * 500 + [None] * 50)).collect()
     in_rings = [row for row in planted if row.fraud_ring_id == 0]
-    for pattern, rate in planting.PATTERN_RATES.items():
+    for pattern, rate in PATTERN_RATES.items():
         assert_rate(sum(row[pattern] for row in in_rings), 5000, rate)
     assert_rate(sum(row.upcoding and row.excessive_hours for row in in_rings), 5000, 0.45 * 0.35)
     for row in planted:
@@ -74,12 +89,12 @@ def test_each_pattern_alters_only_its_own_columns(spark, tiny_dir):
         return {column for row in rows for column in before if row[column] != before[column]}
 
     assert altered(phantom) == {"place_of_service"}
-    assert_mix((row.place_of_service for row in planted), planting.FRAUD_PLACE_MIX)
+    assert_mix((row.place_of_service for row in planted), PLACE_PERCENT)
     assert altered(upcoded) == {"place_of_service", "hcpcs_code", "billed_amount"}
-    assert_mix((row.hcpcs_code for row in upcoded), planting.UPCODED_MIX)
+    assert_mix((row.hcpcs_code for row in upcoded), UPCODED_PERCENT)
     assert all(Decimal("1.019") < row.billed_amount / rate[row.hcpcs_code] / 2 < Decimal("1.201") for row in upcoded)
     assert altered(excessive) == {"place_of_service", "units", "billed_amount"}
-    assert_mix((row.units for row in excessive), {u: planting.EXCESSIVE_UNIT_BLOCKS[u // 4 * 4] for u in range(4, 48)})
+    assert_mix((row.units for row in excessive), {u: UNIT_BLOCK_WEIGHTS[u // 4 - 1] for u in range(4, 48)})
     assert all(row.billed_amount == rate["97153"] * row.units for row in excessive)
     assert altered(at_school) == {"place_of_service", "service_hour"}
     assert_mix((row.service_hour for row in at_school), dict.fromkeys(range(8, 15), 1))
@@ -106,7 +121,8 @@ def test_links_by_kind(spark):
     assert_rate(counts["cluster"], 10 * math.comb(30, 2) + math.comb(10, 2), 0.3)
     for link in links:
         source, target, kind = int(link.source_id), int(link.target_id), planting.LINK_KINDS[link.edge_kind]
-        assert kind.weights[0] <= link.weight < kind.weights[1] and link.relationship in kind.relationships
+        lightest, heaviest = LINK_WEIGHTS[link.edge_kind]
+        assert lightest <= link.weight < heaviest and link.relationship in kind.relationships
         assert link.is_fraud_edge == (link.edge_kind == "ring")
         allowed = {
             "ring": source < target < 150 and rings[source] == rings[target],
@@ -123,12 +139,22 @@ def test_links_need_candidates(spark, rings, kinds):
 
 
 @pytest.mark.overlapped
-def test_planted_patterns_that_alter_claims_are_recovered(spark, sample_dir):
-    report = keyed(jobs.planted_pattern_recovery(spark, sample_dir), "detector", "fraud_pattern")
-    assert len(report) == 3 * (len(FRAUD_PATTERNS) + 1)
-    assert report["forest", "any"].planted == 95 * load(spark, sample_dir, "providers").count() // 1000
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_planted_patterns_that_alter_claims_are_recovered(spark, large_dir, settings, partitions):
+    class LaidOutForest(Forest):
+        def partitions(self, rows):
+            return partitions
+
+    settings = replace(settings, forest=LaidOutForest(settings.forest.trees))
+    # Rings of ten stand out among 6,000 providers at this resolution.
+    recovered = jobs.planted_pattern_recovery(spark, large_dir, resolution=12, settings=settings)
+    report = keyed(recovered, "detector", "fraud_pattern")
+    detectors = ("boosted", "forest", "isolation", "ensemble", "community")
+    assert report.keys() == {(detector, pattern) for detector in detectors for pattern in (*FRAUD_PATTERNS, "any")}
+    assert report["forest", "any"].planted == 95 * load(spark, large_dir, "providers").count() // 1000
     for pattern in ("upcoding", "excessive_hours"):
-        assert report["forest", pattern].auc > 0.9 and report["forest", pattern].recall > 0.7
+        assert all(report[detector, pattern].auc > 0.9 for detector in ("boosted", "forest", "ensemble"))
+        assert all(report[detector, pattern].recall > 0.7 for detector in ("boosted", "forest"))
     assert report["isolation", "excessive_hours"].auc > 0.8
     assert report["community", "network_fraud"].recall > report["forest", "network_fraud"].recall
     assert all(row.false_alarm_rate < 0.1 for row in report.values())
