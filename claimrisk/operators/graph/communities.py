@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimrisk.functions.numbers import or_zero, ratio, rounded, total
 from claimrisk.functions.sql import assign, double, named
 from claimrisk.operators.graph.triangles import local_clustering
-from claimrisk.operators.joins import lookup, side_by_side
+from claimrisk.operators.joins import join_groups, lookup, side_by_side, stacked
 from claimrisk.operators.ordering import top, top_per_group, with_position
 from claimrisk.runtime.scratch import materialize
 
@@ -112,6 +112,40 @@ def relationship_mix(edges: DataFrame, membership: DataFrame) -> DataFrame:
     return internal_edges(edges, membership).groupBy("community_id", "relationship").agg(*named(edge_count="count(*)"))
 
 
+def member_links(nodes: DataFrame, edges: DataFrame, measures: DataFrame) -> DataFrame:
+    """The ``nodes`` that are linked to another, riskiest first in each community, with its ``measures`` and links.
+
+    ``inside_degree`` counts a member's edges within its community. ``relationships`` lists the community's own edges
+    by kind, as in 'referral:12,shared_patient:3'.
+    """
+    inside = materialize(internal_edges(edges.select("src", "dst", "relationship"), nodes))
+    ends = inside.select(*named(provider_id="explode(array(src, dst))", is_loop="src = dst"))
+    own = ends.groupBy("provider_id").agg(*named(inside_degree="count(*)", loop_degree="count_if(is_loop)"))
+    members = nodes.join(own, "provider_id", "left").fillna(0, ["inside_degree", "loop_degree"])
+    ranked = with_position(
+        members.where("degree > loop_degree"), [F.desc("ensemble_score"), "provider_id"], within=["community_id"]
+    )
+    kinds = inside.groupBy("community_id", "relationship").agg(*named(edges="count(*)"))
+    listed = "array_sort(collect_list(if(edges > 0, struct(relationship, edges), NULL)))"
+    figures = ("community_size", "fraud_count", "is_suspicious")
+    mix = f"array_join(transform({listed}, kind -> concat(kind.relationship, ':', kind.edges)), ',')"
+    per_community = stacked([measures.select("community_id", *figures), kinds]).groupBy("community_id")
+    described = materialize(per_community.agg(*named(**{name: f"max({name})" for name in figures}, relationships=mix)))
+    joined = join_groups(ranked, described, "community_id", "inner", size="community_size", row_key="provider_id")
+    return joined.selectExpr(
+        "provider_id",
+        "community_id",
+        *figures,
+        "int(position + 1) AS item_no",
+        "state",
+        "is_fraud",
+        "ensemble_score AS risk_score",
+        "degree",
+        "inside_degree",
+        "relationships",
+    )
+
+
 def modularity(edges: DataFrame, vertices: DataFrame, membership: DataFrame) -> DataFrame:
     """One row with the weighted ``modularity``. A vertex outside the membership is a community of its own."""
     between_members = internal_edges(edges.where("src <> dst"), membership).select("weight")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.numbers import band, min_max_scaled, or_zero, ratio, rounded, total
 from claimrisk.functions.sql import assign, double, named, one_of, quoted, rows_of
-from claimrisk.operators.ordering import top, top_per_group
+from claimrisk.operators.ordering import top, top_per_group, with_position
 from claimrisk.runtime.scratch import materialize
 from claimrisk.schemas import MONEY_TOTAL
 
@@ -171,7 +171,35 @@ def indicators(features: DataFrame) -> DataFrame:
     """One row per provider and indicator, scaled from 0 to 1 and rated. An ``anomaly_score`` adds its own gauge."""
     ranges = INDICATOR_RANGES | ({"anomaly_score": ANOMALY_GAUGE_RANGE} if "anomaly_score" in features.columns else {})
     gauges = (
-        {"indicator_name": quoted(name), "raw_value": name, "scaled_value": f"round({min_max_scaled(name, *span)}, 9)"}
+        {"indicator_name": quoted(name), "raw_value": name, "scaled_value": _gauge(name, span)}
         for name, span in ranges.items()
     )
     return assign(features.select("provider_id", rows_of(*gauges)), rating=band("scaled_value", RATING_CUTS, RATINGS))
+
+
+def review_list(report: DataFrame) -> DataFrame:
+    """Every provider of a stored report, numbered by falling risk, with its band's totals and its high indicators."""
+    high = (
+        f"if({_gauge(name, span)} > {double(RATING_CUTS[-1])}, {quoted(name)}, NULL)"
+        for name, span in sorted(INDICATOR_RANGES.items())
+    )
+    scores = ("boosted_score", "forest_score", "anomaly_score", "ensemble_score")
+    shown = ("state", "is_actual_fraud", "total_billed", *scores, "risk_level")
+    rated = report.select("provider_id", *shown, *named(high_indicators=f"concat_ws(',', {', '.join(high)})"))
+    billed = f"cast({total('total_billed')} AS {MONEY_TOTAL})"
+    bands = report.groupBy("risk_level").agg(*named(band_providers="count(*)", band_billed=billed))
+    # There is one row per risk band to broadcast.
+    ranked = with_position(rated, [F.desc("ensemble_score"), "provider_id"]).join(F.broadcast(bands), "risk_level")
+    return ranked.selectExpr(
+        "provider_id",
+        "position + 1 AS item_no",
+        *shown,
+        f"{one_of('risk_level', FLAGGED_LEVELS)} AS is_flagged",
+        "band_providers",
+        "band_billed",
+        "high_indicators",
+    )
+
+
+def _gauge(indicator: str, span: tuple[float, float]) -> str:
+    return f"round({min_max_scaled(indicator, *span)}, 9)"

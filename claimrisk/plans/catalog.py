@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from claimrisk.plans import (
     claims,
     communities,
+    drilldowns,
     exclusions,
     features,
     loading,
@@ -24,6 +25,7 @@ from claimrisk.plans import (
 
 _MODULES = (
     scoring,
+    drilldowns,
     models,
     features,
     screening,
