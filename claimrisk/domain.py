@@ -6,6 +6,11 @@ SEED = 42
 THERAPY_CODES = ("97151", "97152", "97153", "97154", "97155", "97156", "97157", "97158")
 HIGH_PAYING_CODES = ("97151", "97155", "97156")
 
+# The credential of a technician, those of behaviour analysts, and the codes for work that takes an analyst.
+TECHNICIAN_CREDENTIAL = "RBT"
+ANALYST_CREDENTIALS = ("BCBA", "BCBA-D")
+ANALYST_CODES = ("97151", "97155", "97156")
+
 # Inclusive bounds: ages at which a patient attends school, and the hours of a school day.
 SCHOOL_AGES = (5, 18)
 SCHOOL_HOURS = (8, 14)

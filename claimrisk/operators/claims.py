@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from claimrisk.domain import ANALYST_CODES, ANALYST_CREDENTIALS, TECHNICIAN_CREDENTIAL
 from claimrisk.functions import claim_flags
 from claimrisk.functions.numbers import ratio, total
 from claimrisk.functions.parsing import strictly
-from claimrisk.functions.sql import assign, named, quoted, rows_of
+from claimrisk.functions.sql import assign, named, one_of, quoted, rows_of
 from claimrisk.operators.joins import lookup, side_by_side
 from claimrisk.operators.ordering import latest
+from claimrisk.runtime.scratch import materialize
 from claimrisk.schemas import MONEY_TOTAL
 
 VALIDATION_CHECKS = (
@@ -130,3 +132,35 @@ def excessive_weeks(claims: DataFrame, fee_schedule: DataFrame, max_hours: int =
         )
     )
     return weeks.where(f"total_hours > {max_hours}")
+
+
+def unsupervised_billing(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """The technicians with current claims for analyst-level work on a day when no analyst billed for the patient.
+
+    Credentials are those of the provider list, not those that a claim states. A claim without a patient or a date
+    cannot be shown to be supervised.
+    """
+    current = latest_versions(
+        claims, ["provider_id", "patient_id", "service_date", "hcpcs_code", "billed_amount", "payment_amount"]
+    )
+    staff = providers.where(one_of("credential", (TECHNICIAN_CREDENTIAL, *ANALYST_CREDENTIALS)))
+    roles = staff.select("provider_id", *named(by_analyst=one_of("credential", ANALYST_CREDENTIALS)))
+    known = lookup(current, roles, "provider_id", "inner", row_key="claim_id", keys_from=claims)
+    # Only analysts' claims and analyst-level ones keep their visit. The others shrink to one row per technician.
+    needs_analyst = f"({one_of('hcpcs_code', ANALYST_CODES)}) IS TRUE"
+    visit = f"if(by_analyst OR {needs_analyst}, concat(unix_date(service_date), ' ', patient_id), NULL)"
+    per_visit = known.groupBy("provider_id", "by_analyst", *named(needs_analyst=needs_analyst, visit=visit))
+    amounts = named(claims="count(*)", billed="sum(billed_amount)", paid="sum(payment_amount)")
+    visits = materialize(per_visit.agg(*amounts))
+
+    attended = visits.where("by_analyst").select("visit", *named(is_supervised="true")).distinct()
+    checked = lookup(visits.where("NOT by_analyst"), attended, "visit", row_key="provider_id")
+    alone = "needs_analyst AND is_supervised IS NULL"
+    totals = named(
+        claim_count="sum(claims)",
+        analyst_claims="sum(if(needs_analyst, claims, 0))",
+        unsupervised_claims=f"sum(if({alone}, claims, 0))",
+        unsupervised_billed=f"cast({total(f'if({alone}, billed, NULL)')} AS {MONEY_TOTAL})",
+        unsupervised_paid=f"cast({total(f'if({alone}, paid, NULL)')} AS {MONEY_TOTAL})",
+    )
+    return checked.groupBy("provider_id").agg(*totals).where("unsupervised_claims > 0")

@@ -52,6 +52,11 @@ def excessive_weekly_hours(spark: SparkSession, data_dir: str, max_hours: int =
     return claims.excessive_weeks(*load_all(spark, data_dir, "claims", "fee_schedule"), max_hours)
 
 
+def unsupervised_credential_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technicians who bill analyst-level codes when no analyst billed for that patient that day, with the sums."""
+    return claims.unsupervised_billing(*load_all(spark, data_dir, "claims", "providers"))
+
+
 def claims_distribution_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish how claims spread over procedure codes, fraud labels and months, in ``claims_distribution``."""
     distribution = checkpoint(profiles.claims_distribution(load(spark, data_dir, "claims")))

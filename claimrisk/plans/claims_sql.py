@@ -101,3 +101,21 @@ FRAUD_PATTERN_COUNTS = f"""
 SELECT fraud_pattern,
        (SELECT count(*) FROM providers WHERE is_fraud AND list_contains(fraud_type, fraud_pattern)) AS provider_count
 FROM (SELECT unnest({list(FRAUD_PATTERNS)}) AS fraud_pattern)"""
+
+UNSUPERVISED_CREDENTIAL_BILLING = f"""
+WITH known AS (
+    SELECT c.*, credential FROM ({LATEST_CLAIMS}) c JOIN providers USING (provider_id)
+), judged AS (
+    SELECT *, hcpcs_code IN ('97151', '97155', '97156') AS is_analyst_level,
+           is_analyst_level AND NOT EXISTS (
+               FROM known a
+               WHERE a.credential IN ('BCBA', 'BCBA-D') AND a.patient_id = t.patient_id
+                 AND a.service_date = t.service_date
+           ) AS is_unsupervised
+    FROM known t WHERE credential = 'RBT'
+)
+SELECT provider_id, count(*) AS claim_count, count(*) FILTER (is_analyst_level) AS analyst_claims,
+       count(*) FILTER (is_unsupervised) AS unsupervised_claims,
+       coalesce(sum(billed_amount) FILTER (is_unsupervised), 0)::DECIMAL(28, 2) AS unsupervised_billed,
+       coalesce(sum(payment_amount) FILTER (is_unsupervised), 0)::DECIMAL(28, 2) AS unsupervised_paid
+FROM judged GROUP BY provider_id HAVING unsupervised_claims > 0"""
