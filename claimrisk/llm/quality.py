@@ -2,8 +2,8 @@
 
 One Zstandard dictionary is built from good text and one from bad. A text compresses better with the dictionary of
 the class that it resembles, so the difference between its two sizes, per byte of text, measures its quality. A
-logistic curve fitted to other labelled texts turns the difference into a probability. The curve also sees the mean
-of the two sizes, because a text that merely repeats itself needs neither dictionary and shows no difference.
+logistic curve fitted to labelled texts turns the difference into a probability. The curve also sees the mean of the
+two sizes, because a text that merely repeats itself needs neither dictionary and shows no difference.
 
 Texts are compressed whole, block by block: a long text would otherwise soon be its own best dictionary.
 """
@@ -16,11 +16,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from claimrisk.functions.sql import assign
 from claimrisk.llm.batches import per_text
 from claimrisk.llm.training import Examples, probability
+from claimrisk.operators.joins import stacked
 from claimrisk.runtime.scratch import TemporaryTables
 
 THRESHOLD = 0.3
@@ -40,6 +42,12 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
+    @classmethod
+    def distilled(cls, bad: list[bytes], good: list[bytes], max_bytes: int) -> Dictionaries:
+        """From sampled blocks of each class. Both get the same size, so that the commoner class has no advantage."""
+        size = min(max_bytes, *(sum(map(len, blocks)) // 2 for blocks in (bad, good)))
+        return cls(_dictionary(bad, size), _dictionary(good, size))
+
     def sizes(self, texts: pa.Array) -> np.ndarray:
         """For each text: its bytes under the bad dictionary, under the good one, and uncompressed."""
         bad, good = (_compressor(content).compress for content in (self.bad, self.good))
@@ -100,28 +108,32 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``labels`` ``(doc_id, label)``, in which 1 marks a good document and 0 a bad one.
 
-    At most ``examples_per_class`` documents of each class are used; see ``Examples.draw``. Half of them make the
-    dictionaries, and the other half, which the dictionaries have not seen, the calibration. If either half lacks a
-    class, every text gets the share of good labels, or 1 if there are no labels.
+    At most ``examples_per_class`` documents of each class are used; see ``Examples.draw``. They all go into the
+    dictionaries. The calibration needs texts that its dictionaries have not seen, so each half of the examples is
+    measured with dictionaries of the other. If a half lacks a class, every text gets the share of good labels, or 1
+    if there are no labels.
     """
     with TemporaryTables(docs.sparkSession) as tables:
         examples = Examples.draw(docs, labels, examples_per_class, tables)
-        untrained = QualityModel(examples.share_of_ones(default=1.0))
+        base_rate = examples.share_of_ones(default=1.0)
         # Halving by text keeps the copies of a text on one side.
-        calibrates = F.xxhash64("text") % 2 == 0
-        limit = SAMPLE_RATIO * dictionary_bytes // BLOCK_BYTES
-        samples = [_sampled_blocks(examples.rows.where(~calibrates), label, limit) for label in (0, 1)]
-        if not all(samples):
-            return untrained
-        dictionaries = Dictionaries(*(_dictionary(blocks, dictionary_bytes) for blocks in samples))
-        unseen = examples.rows.where(calibrates)
-        sizes = per_text(unseen, lambda texts: pa.array(dictionaries.sizes(texts).tolist()), "array<double>")
-        measured = sorted(unseen.select("label", sizes.alias("sizes")).collect())
-    classes = np.array([row.label for row in measured])
-    if len(set(classes)) < 2:
-        return untrained
-    calibration = Calibration.fit(np.array([row.sizes for row in measured]), classes, examples.weights(classes))
-    return QualityModel(untrained.base_rate, dictionaries, calibration)
+        halved = assign(examples.rows, half="pmod(xxhash64(text), 2)")
+        samples = [_sampled_blocks(halved, label, SAMPLE_RATIO * dictionary_bytes // BLOCK_BYTES) for label in (0, 1)]
+        if any({row.half for row in sample} != {0, 1} for sample in samples):
+            return QualityModel(base_rate)
+
+        def dictionaries(*halves: int) -> Dictionaries:
+            bad, good = ([bytes(row.block) for row in sample if row.half in halves] for sample in samples)
+            return Dictionaries.distilled(bad, good, dictionary_bytes)
+
+        unseen = [_measured(halved.where(f"half = {half}"), dictionaries(1 - half)) for half in (0, 1)]
+        classes, sizes = map(np.array, zip(*sorted(stacked(unseen).collect())))
+    return QualityModel(base_rate, dictionaries(0, 1), Calibration.fit(sizes, classes, examples.weights(classes)))
+
+
+def _measured(examples: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    sizes = per_text(examples, lambda texts: pa.array(dictionaries.sizes(texts).tolist()), "array<double>")
+    return examples.select("label", sizes)
 
 
 def _evidence(sizes: np.ndarray, typical_ratios: np.ndarray) -> np.ndarray:
@@ -139,18 +151,20 @@ def _blocks(texts: pa.Array) -> list[list[bytes]]:
     return [cut(text) for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def _sampled_blocks(examples: DataFrame, label: int, limit: int) -> list[bytes]:
+def _sampled_blocks(examples: DataFrame, label: int, limit: int) -> list[Row]:
+    """At most ``limit`` rows ``(half, block)`` from anywhere in the texts of one class."""
     of_class = examples.where(f"label = {label}")
     blocks = per_text(of_class, lambda texts: pa.array(_blocks(texts), pa.list_(pa.binary())), "array<binary>")
-    distinct = of_class.select(F.explode(blocks).alias("block")).distinct()
-    return [bytes(row.block) for row in distinct.orderBy(F.xxhash64("block")).take(limit)]
+    distinct = of_class.select("half", F.explode(blocks).alias("block")).distinct()
+    return distinct.orderBy(F.xxhash64("half", "block")).take(limit)
 
 
 def _dictionary(blocks: list[bytes], size: int) -> bytes:
-    """A dictionary distilled from the blocks, or the blocks themselves if they are too few to choose from."""
-    if sum(map(len, blocks)) <= 2 * size:
-        return b"".join(blocks)
-    return zstandard.train_dictionary(size, blocks, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
+    try:
+        return zstandard.train_dictionary(size, blocks, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        # The trainer refuses a handful of blocks. Plain text serves as a dictionary too.
+        return b"".join(blocks)[:size]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
