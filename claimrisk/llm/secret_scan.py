@@ -24,11 +24,12 @@ from claimrisk.llm.words import Texts
 
 MAX_RULES = 63
 REDACTION = "[REDACTED]"
+_SPANS = "array<struct<kind: string, start: long, end: long, secret_start: long>>"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``secret`` pattern, after a ``context`` pattern that is not part of the secret. Both match UTF-8 bytes.
+    """A match is a ``context`` pattern, such as the name of a setting, and then the ``secret``, both over UTF-8 bytes.
 
     Matches are leftmost, longest and do not overlap. Those whose secret is under ``min_length`` bytes are dropped.
     """
@@ -59,19 +60,26 @@ RULES = BASE_RULES + FORMAT_RULES
 
 
 def secret_spans(docs: DataFrame, rules: Sequence[Rule] = RULES) -> Column:
-    """The ``(kind, start, end)`` of all secrets in each row's whole ``text``, by start and then in the rules' order.
+    """The ``(kind, start, end, secret_start)`` of all matches in each row's whole ``text``, by start and then rule.
 
-    Places are code points, the end exclusive. Spans of different rules may overlap. Null and empty texts have none.
+    Places are code points, the end exclusive. Matches of different rules may overlap. Null and empty texts have none.
     No other column is read.
     """
-    return per_text(docs, _scanner(tuple(rules)).spans, "array<struct<kind: string, start: long, end: long>>")
+    return per_text(docs, _scanner(tuple(rules)).spans, _SPANS)
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, filler: str = REDACTION) -> DataFrame:
-    """Every row, with ``filler`` in place of each secret, or overlapping secrets, in its ``text``. Null stays null."""
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, filler: str = REDACTION, length_column: str | None = None
+) -> DataFrame:
+    """Every row, with ``filler`` in place of each secret, or run of overlapping secrets, in its ``text``.
+
+    A ``length_column`` is set to the new length of a redacted text. Rows without a secret, null texts among them,
+    are left exactly as they are.
+    """
     scanner = _scanner(tuple(rules))
     redacted = per_text(docs, lambda texts: scanner.redacted(texts, filler), "string")
-    return docs.withColumn("text", F.coalesce(redacted, docs["text"]))
+    changes = {"text": redacted} | ({length_column: F.length(redacted)} if length_column else {})
+    return docs.withColumns({name: F.coalesce(changed, docs[name]) for name, changed in changes.items()})
 
 
 class Scanner:
@@ -86,46 +94,48 @@ class Scanner:
         self._secrets = [Automaton.matching(rule.secret) for rule in rules]
 
     def spans(self, column: pa.Array) -> pa.ListArray:
-        """The secrets of each text."""
+        """The matches in each text."""
         texts = Texts(column)
-        starts, rules, ends = self._find(texts)
+        starts, rules, secret_starts, ends = self._find(texts)
         return record_lists(
             texts.row_at(starts),
             len(texts),
             kind=pa.array([rule.kind for rule in self._rules], pa.string()).take(rules),
             start=texts.characters_before(starts),
             end=texts.characters_before(ends),
+            secret_start=texts.characters_before(secret_starts),
         )
 
     def redacted(self, column: pa.Array, filler: str) -> pa.Array:
         """Each text without its secrets; null if it has none, which saves sending it back."""
         texts = Texts(column)
-        starts, _, ends = self._find(texts)
-        has_secret = np.bincount(texts.row_at(starts), minlength=len(texts)) > 0
-        return pc.if_else(has_secret, texts.replaced(starts, ends, filler), None)
+        *_, starts, ends = self._find(texts)
+        has_secret, order = np.bincount(texts.row_at(starts), minlength=len(texts)) > 0, np.argsort(starts)
+        return pc.if_else(has_secret, texts.replaced(starts[order], ends[order], filler), None)
 
     def _find(self, texts: Texts) -> np.ndarray:
-        """The first bytes, rule numbers and end bytes of all secrets, in ascending order."""
+        """The starts, rule numbers, secret starts and ends of all matches, in bytes and in ascending order."""
         states = self.combined.states_after(texts.raw[::-1])[::-1]
         places = np.flatnonzero((self.combined.accepts != 0)[states])
-        beginning = self.combined.accepts[states[places]]
+        starting = self.combined.accepts[states[places]]
         found = [
-            (start, number, end)
+            (start, number, secret_start, end)
             for number, rule in enumerate(self._rules)
-            for start, end in self._matches(number, texts.raw, places[beginning >> number & 1 == 1].tolist())
-            if end - start >= max(rule.min_length, 1)
+            for start, secret_start, end in self._matches(number, texts.raw, places[starting >> number & 1 == 1])
+            if end - secret_start >= max(rule.min_length, 1)
         ]
-        return np.array(sorted(found), np.int64).reshape(-1, 3).T.copy()
+        return np.array(sorted(found), np.int64).reshape(-1, 4).T.copy()
 
-    def _matches(self, number: int, data: bytes, beginnings: list[int]) -> Iterator[tuple[int, int]]:
+    def _matches(self, number: int, data: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The leftmost longest matches of one rule, given every place at which one could start."""
         done = 0
-        for beginning in beginnings:
-            if beginning < done:
+        for start in starts.tolist():
+            if start < done:
                 continue
-            for start in reversed(self._contexts[number].match_ends(data, beginning)):
-                if ends := self._secrets[number].match_ends(data, start):
+            for secret_start in reversed(self._contexts[number].match_ends(data, start)):
+                if ends := self._secrets[number].match_ends(data, secret_start):
                     done = ends[-1]
-                    yield start, done
+                    yield start, secret_start, done
                     break
 
 
