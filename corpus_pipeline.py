@@ -7,7 +7,6 @@ given, whatever those are called. An empty table stays empty; each stage says wh
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimrisk.llm.decontamination import drop_contaminated
 from claimrisk.llm.quality import fit_quality_model
@@ -34,8 +33,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and count the characters anew. Null texts stay null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a placeholder and keep ``n_chars`` true. Null texts stay null."""
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
