@@ -94,6 +94,11 @@ class Lists:
         offsets = self.offsets[start : stop + 1]
         return Lists(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def take(self, rows: np.ndarray) -> Lists:
+        """The lists of the numbered rows, in that order."""
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        return Lists(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+
     def where(self, keep: np.ndarray) -> Lists:
         """The same rows with only the marked values."""
         return Lists(self.values[keep], offsets_of(keep)[self.offsets])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import double, named
-from claimrisk.llm.arrays import HashIndex, Lists, ranges
+from claimrisk.llm.arrays import HashIndex, Lists
 from claimrisk.llm.batches import per_text
 from claimrisk.llm.training import Examples, probability
 from claimrisk.llm.words import plain_words
@@ -40,7 +40,7 @@ class Training:
     batch_rows: int = 256
     learning_rate: float = 0.05
     # The penalties, in units of one example's loss, on a weight's size and on a factor's square.
-    weight_penalty: float = 0.5
+    weight_penalty: float = 0.05
     factor_penalty: float = 5.0
     seed: int = 42
 
@@ -58,13 +58,13 @@ class FactorizationMachine:
         """Minimize the penalized log loss with Adam, drawing each row in proportion to its ``shares``."""
         random = np.random.default_rng(settings.seed)
         rate = np.average(labels, weights=shares)
-        factors = random.normal(0, 0.01, (settings.terms, settings.factors))
-        model = cls(np.float32([np.log(rate / (1 - rate))]), np.zeros(settings.terms, np.float32), np.float32(factors))
+        factors = random.normal(0, 0.01, (settings.factors, settings.terms))
+        model = cls(np.log([rate / (1 - rate)]), np.zeros(settings.terms), factors)
         parameters = [model.bias, model.weights, model.factors]
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         batches = random.choice(len(labels), (settings.steps, settings.batch_rows), p=shares / shares.sum())
         for step, batch in enumerate(batches, 1):
-            gradients = model._gradients(_presence(rows, batch, settings.terms), labels[batch])
+            gradients = model._gradients(rows.take(batch), labels[batch])
             gradients[1] += settings.weight_penalty / len(labels) * np.sign(model.weights)
             gradients[2] += settings.factor_penalty / len(labels) * 2 * model.factors
             pace = settings.learning_rate * (1 - step / settings.steps)
@@ -76,21 +76,26 @@ class FactorizationMachine:
                 values -= own_pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         return model
 
-    def log_odds(self, rows: Lists) -> np.ndarray:
-        """The score of each row of distinct term numbers, in time linear in its terms."""
+    def probabilities(self, rows: Lists) -> np.ndarray:
+        """The score of each row of distinct term numbers."""
+        return self._forward(rows)[0]
+
+    def _forward(self, rows: Lists) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' probabilities, and the sums of their terms' factors.
+
+        The square of such a sum, less the squares of its parts, is twice the sum over all pairs.
+        """
         owners, count = rows.owners, len(rows.lengths)
-        alone = self.weights - (self.factors**2).sum(axis=1) / 2
-        together = sum(np.bincount(owners, factor[rows.values], count) ** 2 for factor in self.factors.T) / 2
-        return self.bias + np.bincount(owners, alone[rows.values], count) + together
+        alone = self.weights - (self.factors**2).sum(axis=0) / 2
+        linear, *sums = (np.bincount(owners, values[rows.values], count) for values in (alone, *self.factors))
+        return probability(self.bias + linear + np.square(sums).sum(axis=0) / 2), np.array(sums)
 
-    def _gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        sums = present @ self.factors
-        alone = self.weights - (self.factors**2).sum(axis=1) / 2
-        fitted = probability(self.bias + present @ alone + (sums**2).sum(axis=1) / 2)
-        errors = np.float32((fitted - labels) / len(labels))
-        by_term = errors @ present
-        by_factor = present.T @ (errors[:, None] * sums) - by_term[:, None] * self.factors
-        return [errors.sum(keepdims=True), by_term, by_factor]
+    def _gradients(self, rows: Lists, labels: np.ndarray) -> list[np.ndarray]:
+        fitted, sums = self._forward(rows)
+        errors, owners = (fitted - labels) / len(labels), rows.owners
+        per_row = (errors, *(errors * sums))
+        by_term, *pulls = np.array([np.bincount(rows.values, own[owners], len(self.weights)) for own in per_row], float)
+        return [errors.sum(keepdims=True), by_term, pulls - by_term * self.factors]
 
 
 @dataclass(frozen=True)
@@ -110,7 +115,7 @@ class ToxicityModel:
             return F.lit(self.base_rate)
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(probability(self.machine.log_odds(_numbered_terms(texts, self.vocabulary))), pa.float64())
+            return pa.array(self.machine.probabilities(_numbered_terms(texts, self.vocabulary)))
 
         return per_text(docs, scores, "double")
 
@@ -163,10 +168,3 @@ def _vocabulary(examples: DataFrame, toxic_share: float, count: int, tables: Tem
     common = totals.orderBy(F.desc("toxic"), "term").take(int(count * COMMON_TERM_SHARE))
     telling = totals.orderBy(surprise.desc(), "term").take(count - len(common))
     return HashIndex(np.unique(np.array([row.term for row in common + telling], np.int64)).view(np.uint64))
-
-
-def _presence(rows: Lists, chosen: np.ndarray, terms: int) -> np.ndarray:
-    lengths = rows.offsets[chosen + 1] - rows.offsets[chosen]
-    present = np.zeros((len(chosen), terms), np.float32)
-    present[np.repeat(np.arange(len(chosen)), lengths), rows.values[ranges(rows.offsets[chosen], lengths)]] = 1
-    return present
