@@ -9,15 +9,20 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from claimrisk.operators.risk import Search
 from claimrisk.plans.catalog import jobs
 from claimrisk.runtime.sessions import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+_DESCRIPTION = "Billing-risk analytics for healthcare claims."
 _READERS: dict[Any, Callable[[str], Any]] = {
     str: str,
     int: int,
@@ -28,11 +33,11 @@ _READERS: dict[Any, Callable[[str], Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("claimrisk", description="Billing-risk analytics for healthcare claims.")
+def build_parser(offered: Jobs | None = None, description: str = _DESCRIPTION) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for all those on claims."""
+    parser = argparse.ArgumentParser("claimrisk", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -44,13 +49,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None, description: str = _DESCRIPTION) -> None:
     """Run one job and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    offered = offered or jobs()
+    options = vars(build_parser(offered, description).parse_args(arguments))
     name, destination, rows = options.pop("job"), options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("claimrisk").setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"claimrisk {name}"), **options)
+    result = offered[name](build_session(f"claimrisk {name}"), **options)
     if destination:
         result.write.parquet(destination)
     else:

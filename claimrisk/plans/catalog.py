@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,11 +41,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
