@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import named, quoted, rows_of
 from claimrisk.llm import quality, toxicity
+from claimrisk.llm.chat import format_conversations
 from claimrisk.llm.decontamination import find_overlaps
 from claimrisk.llm.packing import Packing, pack
 from claimrisk.llm.repeated_passages import remove_repeated_passages
 from claimrisk.llm.secret_scan import BASE_RULES, secret_spans
 from claimrisk.llm.similarity_join import similarity_classes
+from claimrisk.llm.tables import IS_HELD_OUT, read_table, training_labels
 from claimrisk.llm.tokens import token_pieces, tokenizer_file
 from claimrisk.llm.url_filter import judge_urls
 from claimrisk.llm.vector_search import quantized, top_inner_products
 
-# One document in five never lends its label to training, so that accuracy can be measured on it.
-IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 # The crawl policy, as (verdict, host, path).
@@ -29,16 +29,6 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """``(doc_id, label)`` from one column of the labels, without the held-out documents."""
-    return read_table(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT}").select("doc_id", *named(label=label))
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of good quality, and whether that is high enough to keep it."""
     docs = read_table(spark, data_dir, "documents")
@@ -85,6 +75,11 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one text under the chat template, with the spans to train on."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products, in steps of 1/64 per component, for the vectors whose id is divisible by 20."""
     vectors = quantized(read_table(spark, data_dir, "embeddings"), scale=64)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimrisk.llm.chat import ChatTemplate, audit, format_conversations, loss_text
+from claimrisk.llm.queries import chat_transcripts
 from tests.support import keyed, physical_plan
 
 
@@ -60,5 +61,5 @@ def test_an_endless_conversation_is_split_into_parts(spark):
 
 
 def test_one_shuffle_and_no_python(spark, sample_dir):
-    plan = physical_plan(audit(format_conversations(spark.read.parquet(f"{sample_dir}/conversations.parquet"))))
+    plan = physical_plan(audit(chat_transcripts(spark, sample_dir)))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan

@@ -5,7 +5,7 @@ import zlib
 
 import pytest
 
-from claimrisk.llm import queries
+from claimrisk.llm import queries, tables
 from claimrisk.llm.quality import fit_quality_model
 from claimrisk.llm.toxicity import Training, fit_toxicity_model
 from claimrisk.llm.training import Examples
@@ -34,16 +34,16 @@ def junk(seed, count):
 )
 def test_held_out_accuracy(spark, large_dir, query, label, threshold):
     scored = query(spark, large_dir).toPandas()
-    assert len(scored) == queries.read_table(spark, large_dir, "documents").count()
+    assert len(scored) == tables.read_table(spark, large_dir, "documents").count()
     assert scored.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= threshold)).all()
-    unseen = scored[scored.held_out].merge(queries.read_table(spark, large_dir, "labels").toPandas())
+    unseen = scored[scored.held_out].merge(tables.read_table(spark, large_dir, "labels").toPandas())
     assert roc_area(unseen.score, unseen[label] == 1) > 0.95
     assert (unseen.predicted == unseen[label]).mean() > 0.97
 
 
 def test_held_out_labels_are_never_offered_for_training(spark, sample_dir):
-    offered = queries.training_labels(spark, sample_dir, "toxic").collect()
+    offered = tables.training_labels(spark, sample_dir, "toxic").collect()
     assert offered and all(zlib.crc32(str(row.doc_id).encode()) % 5 for row in offered)
 
 

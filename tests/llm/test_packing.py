@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from claimrisk.llm import queries
+from claimrisk.llm import queries, tables
 from claimrisk.llm.packing import Packing, best_fit, pack, sequences
 from claimrisk.llm.tokens import Encoder, token_pieces, tokenizer_file
 from tests.llm.corpora import documents, text
@@ -47,7 +47,7 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 @pytest.mark.overlapped
 def test_manifest_matches_the_tokenizer_and_is_nearly_optimal(spark, sample_dir):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)), []
-    for doc in queries.read_table(spark, sample_dir, "documents").collect():
+    for doc in tables.read_table(spark, sample_dir, "documents").collect():
         ids = np.array([*tokenizer.encode(doc.text, add_special_tokens=False).ids, 0], "<u4")
         for start in range(0, len(ids), 2048):
             piece = ids[start : start + 2048]

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from claimrisk.llm import queries
+from claimrisk.llm import queries, tables
 from claimrisk.llm.repeated_passages import SparseSuffixes, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, text
 
@@ -37,7 +37,7 @@ def outcomes(result):
 
 
 def test_sample_corpus(spark, tiny_dir):
-    texts = dict(queries.read_table(spark, tiny_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(tables.read_table(spark, tiny_dir, "documents").select("doc_id", "text").collect())
     assert outcomes(queries.deduplicated_passages(spark, tiny_dir)) == brute_force(texts, 50)
 
 
