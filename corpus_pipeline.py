@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.llm.decontamination import drop_contaminated
 from claimrisk.llm.quality import fit_quality_model
-from claimrisk.llm.queries import packing_manifest, read_table, training_labels
+from claimrisk.llm.queries import packing_manifest
 from claimrisk.llm.secret_scan import redact_secrets
 from claimrisk.llm.similarity_join import drop_near_duplicates
+from claimrisk.llm.tables import read_table, training_labels
 from claimrisk.runtime.scratch import TemporaryTables, materialize
 
 
