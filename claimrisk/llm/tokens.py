@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +19,9 @@ from claimrisk.llm.words import Texts, Words
 ID_TYPE = np.dtype("<u4")
 _BLANKS = " \t\r\n"
 _PROBE = "It's  one\tsmall,\r\n\nprobe 42 ."
-_CACHED_WORDS = 1 << 21
-_CACHED_IDS = 1 << 23
+_CACHED_WORDS = 1 << 22
+_CACHED_IDS = 1 << 24
+_TEXTS_PER_CALL = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -107,7 +108,12 @@ class Encoder:
         return start
 
     def _encode_each(self, texts: list[str]) -> Lists:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The tokenizer's results are bulky, and a few at a time stay in the processor's cache.
+        ids = [
+            encoding.ids
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
         return Lists(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64)))
 
 
