@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.llm.arrays import GOLDEN, HashIndex, bounds_at, portions, ranges, record_lists
+from claimrisk.llm.arrays import GOLDEN, HashIndex, bounds_at, portions, ranges, record_lists, run_bounds
 from claimrisk.llm.batches import per_text, whole_text
 from claimrisk.llm.words import Words, plain_words
 from claimrisk.operators.joins import stacked
@@ -52,7 +52,7 @@ def find_overlaps(
 
     ``start`` and ``end`` are code points of the document, the end exclusive. Null and empty texts overlap nothing,
     and neither does an empty benchmark. Ids may be null. Repeated documents each get their rows, and repeated items
-    count once. Further columns are ignored.
+    count once. Texts of any length are read whole, further columns are ignored, and no documents give no rows.
     """
     blocks = _benchmark_blocks(benchmark, seeds, block_bytes)
     return stacked([materialize(docs.select("doc_id", F.inline(_overlaps(docs, block)))) for block in blocks])
@@ -85,12 +85,8 @@ class SeedIndex:
         """The longest overlaps of each text with the items."""
         words = plain_words(texts)
         hashes = words.hashes()
-        verified = [self._agreeing_windows(words, hashes, *hits) for hits in self._hits(hashes)]
-        row, item, shift, start, end = np.unique(np.concatenate([np.zeros((0, 5), np.int64), *verified]), axis=0).T
-        apart = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0) | (start[1:] > end[:-1])
-        bounds = bounds_at(apart, len(row))
-        row, item, shift, start = (column[bounds[:-1]] for column in (row, item, shift, start))
-        end = end[bounds[1:] - 1]
+        verified = [_merged(self._agreeing_windows(words, hashes, *hits)) for hits in self._hits(hashes)]
+        row, item, shift, start, end = _merged(np.concatenate([np.zeros((0, 5), np.int64), *verified])).T
         differing = [(hashes[a:b] != self._hashes[a + by : b + by]).sum() for a, b, by in zip(start, end, shift)]
         return record_lists(
             row,
@@ -119,10 +115,9 @@ class SeedIndex:
         before = np.minimum(here - words.offsets[row], there - self._offsets[item])
         after = np.minimum(words.offsets[row + 1] - here, self._offsets[item + 1] - there)
         around = np.arange(-window, window)
-        differs = hashes.take(here[:, None] + around, mode="clip") != self._hashes.take(
-            there[:, None] + around, mode="clip"
-        )
-        so_far = np.cumsum(differs, axis=1)
+        in_text = hashes.take(here[:, None] + around, mode="clip")
+        in_item = self._hashes.take(there[:, None] + around, mode="clip")
+        so_far = np.cumsum(in_text != in_item, axis=1)
         # Column c stands for the window that begins just after around[c].
         columns, back = np.arange(window), -around[1 : window + 1]
         substituted = np.take_along_axis(so_far, columns + width[:, None], axis=1) - so_far[:, :window]
@@ -133,6 +128,17 @@ class SeedIndex:
         return found[np.unique(start << 32 | start + found[:, 2], return_index=True)[1]]
 
 
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """Rows of ``(text, item, shift, start, end)`` in order, as one where they touch and agree in the first three."""
+    spans = spans[np.lexsort(spans.T[::-1])]
+    alignments = np.diff(run_bounds(*spans.T[:3]))
+    # Lifting each alignment's places above those of the one before lets one running maximum serve them all.
+    lift = np.repeat(np.arange(len(alignments)), alignments) << 32
+    reach = np.maximum.accumulate(spans[:, 4] + lift)
+    bounds = bounds_at((spans[:, 3] + lift)[1:] > reach[:-1], len(spans))
+    return np.column_stack([spans[bounds[:-1], :4], (reach - lift)[bounds[1:] - 1]])
+
+
 def _masked(hashes: np.ndarray, mask: str) -> np.ndarray:
     """At each position, a hash of the words that ``mask`` keeps."""
     masked = np.zeros(max(len(hashes) - len(mask) + 1, 0), np.uint64)

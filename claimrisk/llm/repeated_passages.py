@@ -74,8 +74,9 @@ def remove_repeated_passages(docs: DataFrame, method: SparseSuffixes = SparseSuf
     holds), ``removed_words`` and ``removed_spans`` (code points of the original text, ends exclusive). Words are
     what stands between white space and must be equal as written. Repeats within one document alone are left.
 
-    Every row gives one row. A null text counts as empty. Rows with a null id are left as they are, and rows with the
-    same id never count as copies of each other. Further columns are ignored.
+    Every row gives one row, however long its text, and no rows give none. A null text counts as empty. Rows with a
+    null id are left as they are, and rows with the same id never count as copies of each other. Further columns are
+    ignored.
     """
     texts = identified_texts(docs)
     known = texts.where("id IS NOT NULL")
@@ -148,12 +149,12 @@ def _suffixes(method: SparseSuffixes, batch: pa.RecordBatch) -> Columns:
     wanted_keys, wanted_pieces = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
     wanted = HashIndex(_in_row(batch["wanted"].value_parent_indices().to_numpy(), wanted_keys))
     chosen, entries, _ = wanted.find(_in_row(anchors.rows, anchors.keys))
-    lengths = anchors.windows[chosen] + method.min_words - 1
-    contexts = Lists(hashes[ranges(anchors.starts[chosen], lengths)], offsets_of(lengths))
-    digests = np.add.reduceat(mix(contexts.values + ranges(0, lengths).view(np.uint64)), contexts.offsets[:-1])
-    distinct = np.unique(_in_row(anchors.rows[chosen], digests), return_index=True)[1]
+    running = np.cumsum(np.append(np.uint64(0), gram_hashes(hashes, method.min_words)))
+    digests = running[anchors.starts + anchors.windows] - running[anchors.starts]
+    distinct = np.unique(_in_row(anchors.rows, digests)[chosen], return_index=True)[1]
     chosen = chosen[distinct]
-    rows = anchors.rows[chosen]
+    rows, lengths = anchors.rows[chosen], anchors.windows[chosen] + method.min_words - 1
+    contexts = Lists(hashes[ranges(anchors.starts[chosen], lengths)].astype(np.uint32), offsets_of(lengths))
     return {
         "anchor": anchors.keys[chosen],
         "pieces": wanted_pieces[wanted.order[entries[distinct]]],
@@ -161,7 +162,7 @@ def _suffixes(method: SparseSuffixes, batch: pa.RecordBatch) -> Columns:
         "version": batch["version"].take(rows),
         "start": (anchors.starts[chosen] - words.offsets[rows]).astype(np.int32),
         "before": (anchors.places - anchors.starts)[chosen].astype(np.int32),
-        "context": Lists(contexts.values.astype(np.uint32), contexts.offsets).to_binary().take(distinct),
+        "context": contexts.to_binary(),
     }
 
 
@@ -185,8 +186,11 @@ def _window_states(contexts: np.ndarray, is_window: np.ndarray, ids: np.ndarray,
 
 
 def _match(method: SparseSuffixes, batch: pa.RecordBatch, _: np.ndarray) -> Columns:
-    """Runs of windows with copies, and one row with its ``passage`` for each window of a split anchor that has no
-    earlier copy in this task."""
+    """The runs of windows that have copies.
+
+    A window of a split anchor with no earlier copy here may have one in another task. It gets a row of its own, with
+    its words as ``passage``.
+    """
     ids, starts, before, pieces = numbers(batch, "id", "start", "before", "pieces")
     codes = batch["context"].to_pylist()
     words, reach = method.min_words, method.reach

@@ -72,5 +72,10 @@ def test_spans_limits_and_odd_rows(spark):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_a_million_times_the_same_word(spark):
+    found = outcomes(remove_repeated_passages(documents(spark, {1: "a " * 50, 2: "a " * 1_000_000 + "end"})))
+    assert found == {1: (["a"] * 50, 50, 50, 0), 2: (["end"], 1_000_001, 1_000_000, 1_000_000)}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
