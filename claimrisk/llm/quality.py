@@ -93,7 +93,11 @@ class QualityModel:
     calibration: Calibration | None = None
 
     def score(self, docs: DataFrame) -> Column:
-        """The probability that each row's ``text`` is good. Null and empty texts score as average text does."""
+        """The probability that each row's ``text``, of any length, is good.
+
+        Null and empty texts score as average text does. No other column is read, so null ids and further columns do
+        not matter, and repeated rows get equal scores. An empty table gives no scores.
+        """
         if self.calibration is None:
             return F.lit(self.base_rate)
         return per_text(docs, lambda texts: pa.array(self.calibration.scores(self.dictionaries.sizes(texts))), "double")

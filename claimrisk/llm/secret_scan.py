@@ -63,7 +63,7 @@ def secret_spans(docs: DataFrame, rules: Sequence[Rule] = RULES) -> Column:
     """The ``(kind, start, end, secret_start)`` of all matches in each row's whole ``text``, by start and then rule.
 
     Places are code points, the end exclusive. Matches of different rules may overlap. Null and empty texts have none.
-    No other column is read.
+    No other column is read, and repeated rows are each scanned. An empty table gives no spans.
     """
     return per_text(docs, _scanner(tuple(rules)).spans, _SPANS)
 

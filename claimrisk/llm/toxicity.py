@@ -107,9 +107,10 @@ class ToxicityModel:
     machine: FactorizationMachine | None = None
 
     def score(self, docs: DataFrame) -> Column:
-        """The probability that each row's whole ``text`` is toxic; no other column is read.
+        """The probability that each row's ``text``, of any length, is toxic.
 
-        Null and empty texts score as any text without a known term does.
+        Null and empty texts score as any text without a known term does. No other column is read, so null ids and
+        further columns do not matter, and repeated rows get equal scores. An empty table gives no scores.
         """
         if self.machine is None:
             return F.lit(self.base_rate)

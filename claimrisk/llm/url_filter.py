@@ -34,7 +34,10 @@ def judge_urls(
     ``rules`` has ``(host, path, verdict)``. A rule fits its host and all subdomains if the path starts with its own.
     The longest rule wins; among equally long ones the longer host, and then ``block``. If none fits, ``rule`` is
     null and the verdict is ``default``. A null path in a rule is empty, and a rule without host or verdict is ignored.
-    Every row is kept, repeated ones too. Longer lists than ``rules_per_cascade`` take several cascades and passes.
+    Every row is kept with its other columns, repeated rows and very long URLs too, and no pages give no rows.
+
+    A cascade is part of the query plan, so it holds at most about ``rules_per_cascade`` rules, a few bytes each.
+    A longer list takes several cascades, with a pass over the pages for each.
     """
     rules = rules.where("host != '' AND verdict IS NOT NULL").select(
         _key(_lowered(F.col("host")), F.coalesce("path", F.lit("")), F.col("verdict")).alias("key")

@@ -49,7 +49,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, tiling
     Both inputs have ``(vec_id, embedding)``; further columns are ignored. Scores are exact longs if both hold
     integers, and doubles otherwise. Ties go to the smaller ``vec_id``. A shorter vector is padded with zeros. Rows
     take no part if their id or vector is null, a component is null or not finite, or a score could overflow.
-    Repeated candidates are each ranked, and repeated queries share one ranking.
+    Repeated candidates are each ranked, and repeated queries share one ranking. If either side is empty, so is the
+    result.
     """
     ship_library(queries.sparkSession)
     elements = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
