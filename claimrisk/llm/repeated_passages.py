@@ -27,7 +27,6 @@ from claimrisk.llm.arrays import (
     bounds_at,
     gram_hashes,
     matrix_bytes,
-    mix,
     offsets_of,
     ranges,
     record_lists,
