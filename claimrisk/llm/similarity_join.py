@@ -51,13 +51,14 @@ class ChosenPaths:
 
     A link right at ``threshold`` is found with probability ``recall`` even if all its buckets are split ``resplits``
     more times; any other link is found more surely. Buckets of up to ``small_bucket`` sets are not split. A task
-    compares two blocks of about that many sets and ``block_tokens`` shingles at most.
+    compares two blocks, each of about ``block_sets`` sets and ``block_tokens`` shingles at most.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.9999
     small_bucket: int = 512
+    block_sets: int = 1_024
     block_tokens: int = 500_000
     resplits: int = 3
     seed: int = 42
@@ -88,9 +89,9 @@ def similarity_classes(docs: DataFrame, method: ChosenPaths = ChosenPaths()) ->
     """``(doc_id, class_id, n_links)``: each document's class and the number of other documents similar to it.
 
     A class is a connected group of similar documents, named by its smallest id. Words are what stands between white
-    space, in lower case. A text shorter than a shingle is one shingle. Null and blank texts are similar to nothing.
-    Rows with a null id take no part. Rows that repeat an id are one document, with one of their texts, always the
-    same. Further columns are ignored, and no documents give no rows.
+    space, in lower case. A text shorter than a shingle is one shingle, and a very long one is compared whole. Null
+    and blank texts are similar to nothing. Rows with a null id take no part. Rows that repeat an id are one document,
+    with one of their texts, always the same. Further columns are ignored, and no documents give no rows.
     """
     return _classes(docs, method).drop("version")
 
@@ -179,7 +180,7 @@ def _final_buckets(sets: DataFrame, method: ChosenPaths, tables: TemporaryTables
 
 def _tiles(texts: DataFrame, sets: DataFrame, memberships: DataFrame, method: ChosenPaths) -> DataFrame:
     """Each set's text, once for every tile ``(bucket, low, high)`` in which its block meets another or itself."""
-    blocks = f"int(ceil(greatest(sets / {method.small_bucket}, tokens / {method.block_tokens})))"
+    blocks = f"int(ceil(greatest(sets / {method.block_sets}, tokens / {method.block_tokens})))"
     places = memberships.groupBy("id").agg(*named(places=f"collect_set(struct(bucket, {blocks} AS blocks))"))
     wanted = places.join(sets.select("id", "version", "copies"), "id")
     fetched = texts.join(wanted, ["id", "version"]).dropDuplicates(["id", "version"])

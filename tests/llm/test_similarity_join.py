@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from claimrisk.llm import queries
+from claimrisk.llm import queries, tables
 from claimrisk.llm.similarity_join import ChosenPaths, drop_near_duplicates, similarity_classes
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, text
 
@@ -42,7 +42,7 @@ def test_more_runs_for_a_higher_recall_or_a_lower_threshold():
 
 @pytest.mark.overlapped
 def test_sample_corpus(spark, sample_dir):
-    texts = dict(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(tables.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     assert as_tuples(queries.near_duplicate_classes(spark, sample_dir)) == brute_force(texts)
 
 
@@ -56,7 +56,7 @@ def test_hot_groups_are_split_and_tiled_without_losing_or_doubling_a_link(crowde
         *(" ".join(chain[start : start + 100]) for start in range(0, 300, 10)),
     ]
     texts = dict(zip(draw.sample(range(-1000, 1000), len(texts)), texts))
-    method = ChosenPaths(small_bucket=12, block_tokens=1_000)
+    method = ChosenPaths(small_bucket=12, block_sets=12, block_tokens=1_000)
     assert as_tuples(similarity_classes(documents(crowded, texts), method)) == brute_force(texts)
 
 
