@@ -76,36 +76,37 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
 ) -> DataFrame:
-    """``(conv_id, part, formatted, loss_spans)`` from rows ``(conv_id, turn, role, text)``.
+    """``(conv_id, formatted, loss_spans)`` from rows ``(conv_id, turn, role, text)``.
 
     ``loss_spans`` are the code points ``[start, end)`` of ``formatted`` that hold the texts of the trained roles.
-    A conversation becomes one string, in part 0, and must fit in memory as such. For endless conversations, give
-    ``turns_per_part``: each stretch of so many turn numbers then becomes a row of its own, in any task.
+    A conversation becomes one string and must fit in memory as such. For endless conversations, give
+    ``turns_per_part``: each stretch of so many turn numbers then becomes a row with its ``part``, in any task.
 
     Null roles and texts count as empty. Rows go by turn, null turns last, and ties by role and text. Repeated rows
     are all kept. Rows with a null ``conv_id`` are one conversation. Further columns are ignored.
     """
     source = _turn(*(F.coalesce(F.make_valid_utf8(turns[name].cast("string")), F.lit("")) for name in ("role", "text")))
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    rows = turns.select("conv_id", part.alias("part"), "turn", source.alias("source"))
+    part = {"part": F.floor(F.col("turn") / turns_per_part)} if turns_per_part else {}
+    group, order = ["conv_id", *part], [F.asc_nulls_last("turn"), "source"]
+    rows = turns.select("conv_id", "turn", source.alias("source")).withColumns(part)
+    # Rendering after the shuffle and the sort keeps each text from going through them in several forms.
+    rows = rows.repartition(*group).sortWithinPartitions(*group, *order)
     rows = rows.withColumn("safe", template.escaped(F.col("source")))
     rows = rows.withColumn("line", template.render(F.col("safe")))
 
-    so_far = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
+    so_far = Window.partitionBy(*group).orderBy(*order)
     line_end = F.sum(F.length("line")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     placed = rows.withColumn("end", line_end - len(template.closing) - 1).select(
-        "conv_id",
-        "part",
+        *group,
         F.struct(
             F.struct((F.col("end") - F.length("safe.text")).alias("start"), "end").alias("span"),
             F.col("source.role").isin(*template.trained_roles).alias("is_trained"),
             "line",
         ).alias("turn"),
     )
-    gathered = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    gathered = placed.groupBy(*group).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return gathered.select(
-        "conv_id",
-        "part",
+        *group,
         F.array_join("turns.line", "").alias("formatted"),
         F.filter("turns", lambda turn: turn["is_trained"])["span"].alias("loss_spans"),
     )
