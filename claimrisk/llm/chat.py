@@ -11,6 +11,7 @@ Everything here is a built-in Spark expression.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -114,10 +115,17 @@ def format_conversations(
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped and joined."""
-    pieces = F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-    )
-    return F.array_join(pieces, "")
+
+    # In UTF-32 a span is found in one step, whereas a string is read from its start for each.
+    def piece(wide: Column, span: Column) -> Column:
+        own = F.substr(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+        # The decoder drops a leading byte order mark, so it is given one that is not the text's own.
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), own), "UTF-32"))
+
+    def joined(wide: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: piece(wide, span)), "")
+
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), joined)[0]
 
 
 def audit(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

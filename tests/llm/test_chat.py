@@ -29,7 +29,7 @@ def test_only_conflicting_content_is_escaped(spark):
 def test_any_content_survives_the_round_trip(spark, template):
     draw = random.Random(5)
     markers = [template.opening, template.separator, template.closing]
-    parts = [*markers, *"".join(markers), "\\", "\n", "\r", "$1", "\U0001f600", "\x00", "assistant"]
+    parts = [*markers, *"".join(markers), "\\", "\n", "\r", "$1", "\U0001f600", "\x00", "\ufeff", "assistant"]
 
     def content(longest):
         return "".join(draw.choices(parts, k=draw.randint(0, longest)))
@@ -53,6 +53,12 @@ def test_odd_rows(spark):
     assert audit(format_conversations(turns(spark, []))).count() == 0
 
 
+def test_one_conversation_of_very_many_turns(spark):
+    many = spark.range(60_000).selectExpr("1L AS conv_id", "id AS turn", "'assistant' AS role", "'é\\\\' AS text")
+    row = audit(format_conversations(many)).first()
+    assert (row.n_turns, row.loss_sha256) == (60_000, hashlib.sha256("é\\".encode() * 60_000).hexdigest())
+
+
 def test_an_endless_conversation_is_split_into_parts(spark):
     endless = turns(spark, [(1, turn, "user", str(turn)) for turn in range(25)])
     parts = sorted(format_conversations(endless, turns_per_part=10).collect())
