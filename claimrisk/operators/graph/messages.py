@@ -7,16 +7,20 @@ only. The arcs of a hub are split over all tasks, and its state is copied to eac
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
 from claimrisk.functions.sql import named
-from claimrisk.operators.joins import PIECE, Salt
+from claimrisk.operators.joins import PIECE, Salt, stacked
 from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.runtime.sessions import derived_session, partitions_for
 
+# Turns the messages of one step into the next state.
+Step = Callable[[DataFrame], DataFrame]
+
 
 def loop_session(spark: SparkSession, rows: int) -> SparkSession:
     """A session for a loop that handles about ``rows`` rows per step."""
@@ -73,31 +77,38 @@ class Arcs:
             messages = messages.repartition(*("neighbour" if key == "id" else key for key in self.keys))
         return messages.groupBy(*named(id="neighbour"), *also)
 
-    def settle(
-        self,
-        state: DataFrame,
-        receive: Callable[[DataFrame], DataFrame],
-        unsettled: str,
-        stride: int,
-        tables: TemporaryTables,
-    ) -> DataFrame:
-        """Send the state and ``receive`` the next one, until no row of it is ``unsettled``.
-
-        Each job runs ``stride`` steps into a checkpoint, which replaces the one before it. Meanwhile the arcs are
-        cached on the executors.
+    def settle(self, state: DataFrame, receive: Step, moving: str, stride: int, tables: TemporaryTables) -> DataFrame:
+        """Send the state and ``receive`` the next one, until no row of it is ``moving``.
+
+        Each job runs ``stride`` steps into a checkpoint, which replaces the one before it.
         """
+        with self._cached():
+            state = tables.checkpoint(self._advanced(state, receive, stride))
+            while not state.where(moving).isEmpty():
+                superseded, state = state, tables.checkpoint(self._advanced(state, receive, stride))
+                tables.discard(superseded)
+        return state
+
+    def drain(self, state: DataFrame, receive: Step, moving: str, stride: int, tables: TemporaryTables) -> DataFrame:
+        """As ``settle``, but only the rows that are still ``moving`` go on to the next job. Returns all the others."""
+        at_rest = []
+        with self._cached():
+            while not at_rest or not state.isEmpty():
+                stored = tables.checkpoint(self._advanced(state, receive, stride))
+                at_rest.append(stored.where(f"NOT ({moving})"))
+                state = stored.where(moving)
+        return stacked(at_rest)
+
+    def _advanced(self, state: DataFrame, receive: Step, steps: int) -> DataFrame:
+        for _ in range(steps):
+            state = receive(self.send(state))
+        return state
+
+    @contextmanager
+    def _cached(self) -> Iterator[None]:
         self.rows.persist()
         try:
-            superseded = None
-            while True:
-                for _ in range(stride):
-                    state = receive(self.send(state))
-                state = tables.checkpoint(state)
-                if superseded is not None:
-                    tables.discard(superseded)
-                if state.where(unsettled).isEmpty():
-                    return state
-                superseded = state
+            yield
         finally:
             self.rows.unpersist()
 

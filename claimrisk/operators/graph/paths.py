@@ -44,11 +44,12 @@ class Search:
     @classmethod
     def over(cls, edges: DataFrame, ends: DataFrame, batches: int, tables: TemporaryTables) -> Search:
         """Prepare for about so many ``batches`` over both directions of each edge and a loop at each of ``ends``."""
-        rows = stacked([both_ways(edges, length=EDGE_LENGTH), ends.selectExpr("id", "id AS neighbour", "0D AS length")])
-        count = rows.count()
+        count = 2 * edges.count() + ends.count()
         wave_batches = max(MIN_WAVE_BATCHES, WAVE_ARCS // max(count, 1))
         loop = loop_session(edges.sparkSession, count * min(batches, wave_batches) * _MESSAGE_WIDTH)
-        return cls(Arcs.of(in_session(rows, loop), count).pinned(tables), wave_batches)
+        real = both_ways(in_session(edges, loop), length=EDGE_LENGTH)
+        rows = stacked([real, ends.selectExpr("id", "id AS neighbour", "0D AS length")])
+        return cls(Arcs.of(rows, count).pinned(tables), wave_batches)
 
     def dependencies(self, sources: DataFrame, tables: TemporaryTables) -> DataFrame:
         """Per vertex, batch and lane: the sum over all targets of the share of the source's shortest paths through it.
@@ -137,4 +138,5 @@ def _path_sums(arcs: Arcs, own: DataFrame, tables: TemporaryTables) -> DataFrame
         return arcs.by_receiver(moving, "batch", *arrived).agg(*received)
 
     start = own.select("*", *named(arrived="false", hops="0", stops="0D"))
-    return arcs.settle(start, receive, "NOT arrived", STEPS_PER_JOB, tables).select(*_KEYS, "stops", *LANE_COLUMNS)
+    arrivals = arcs.drain(start, receive, "NOT arrived", STEPS_PER_JOB, tables)
+    return tables.checkpoint(arrivals.groupBy(*_KEYS).agg(*named(stops="sum(stops)", **_per_lane("sum(x{lane})"))))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from claimrisk.operators import features, joins, utilization
-from claimrisk.operators.graph import core
+from claimrisk.operators.graph import core, paths
 from claimrisk.operators.graph.messages import Arcs, loop_session
 from claimrisk.plans.catalog import jobs
 from claimrisk.runtime import scratch
@@ -75,6 +75,13 @@ def test_a_graph_step_shuffles_only_its_messages(spark, tiny_dir):
         assert physical_plan(arcs.send(state).groupBy("neighbour").sum()).count("Exchange") == 1
 
 
+def test_a_search_never_shuffles_its_arcs_again(spark, tiny_dir):
+    edges = core.simple_edges(load(spark, tiny_dir, "network_edges"))
+    with scratch.TemporaryTables(spark) as tables:
+        arcs = paths.Search.over(edges, edges.selectExpr("src AS id"), 1, tables).arcs
+        assert "Exchange" not in physical_plan(arcs.rows.groupBy("id").count())
+
+
 def test_derived_sessions_inherit_settings_without_changing_the_parent(spark):
     parent = derived_session(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
     child = loop_session(parent, 10**10)
