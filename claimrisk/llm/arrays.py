@@ -103,11 +103,16 @@ class Lists:
         """The same rows with only the marked values."""
         return Lists(self.values[keep], offsets_of(keep)[self.offsets])
 
-    def distinct(self) -> Lists:
-        """Each row's values once, in ascending order."""
+    def ascending(self) -> Lists:
+        """Each row's values in ascending order."""
         values = self.values.copy()
         for start, stop in pairwise(self.offsets.tolist()):
             values[start:stop].sort()
+        return Lists(values, self.offsets)
+
+    def distinct(self) -> Lists:
+        """Each row's values once, in ascending order."""
+        values = self.ascending().values
         is_new = np.ones(len(values) + 1, bool)
         is_new[1:-1] = values[1:] != values[:-1]
         is_new[self.offsets] = True

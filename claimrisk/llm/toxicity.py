@@ -5,7 +5,8 @@ inner products of the factors of every two of them. An insult and the name of a
 toxic together, which no sum of weights can express.
 
 Terms are lower-case words and their first few bytes, which let inflected forms share what is learned. A term counts
-once however often it occurs, so one toxic sentence is not diluted by a long text around it.
+once however often it occurs, so one toxic sentence is not diluted by a long text around it. A harmless word can begin
+like an insult by chance, but several seldom do: the second and third different word with a stem each add a term.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import double, named
-from claimrisk.llm.arrays import HashIndex, Lists
+from claimrisk.llm.arrays import HashIndex, Lists, mix, ranges, run_bounds
 from claimrisk.llm.batches import per_text
 from claimrisk.llm.training import Examples, probability
 from claimrisk.llm.words import plain_words
@@ -26,6 +27,7 @@ from claimrisk.runtime.scratch import TemporaryTables
 
 THRESHOLD = 0.5
 STEM_BYTES = (4, 5, 6, 7, 8)
+WORDS_PER_STEM = 3
 COMMON_TERM_SHARE = 1 / 8
 
 
@@ -141,16 +143,28 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Training =
     return ToxicityModel(base_rate, vocabulary, machine)
 
 
-def _hashed_terms(texts: pa.Array) -> Lists:
+def _hashed_stems(texts: pa.Array) -> Lists:
+    """For each different word of a text, its hash and those of its beginnings."""
     words = plain_words(texts)
-    stems = (words.texts.hashes(words.starts, np.minimum(words.ends - words.starts, size)) for size in STEM_BYTES)
-    return Lists(np.column_stack([words.hashes(), *stems]).ravel(), words.offsets * (1 + len(STEM_BYTES)))
+    rows = np.repeat(np.arange(len(texts)), words.counts)
+    different = np.sort(np.unique(words.hashes() + mix(rows), return_index=True)[1])
+    starts, lengths = words.starts[different], (words.ends - words.starts)[different]
+    sizes = np.column_stack([lengths, *(np.where(size < lengths, size, 0) for size in STEM_BYTES)])
+    word, column = np.nonzero(sizes)
+    return Lists(words.texts.hashes(starts[word], sizes[word, column]), np.searchsorted(different[word], words.offsets))
+
+
+def _hashed_terms(texts: pa.Array) -> Lists:
+    """The distinct terms of each text: a stem's hash, raised by the number of earlier words with that stem."""
+    stems = _hashed_stems(texts).ascending()
+    earlier = ranges(0, np.diff(run_bounds(stems.owners, stems.values)))
+    return Lists(stems.values + earlier.view(np.uint64), stems.offsets).where(earlier < WORDS_PER_STEM)
 
 
 def _numbered_terms(texts: pa.Array, vocabulary: HashIndex) -> Lists:
     terms = _hashed_terms(texts)
     found, entries, _ = vocabulary.find(terms.values)
-    return Lists(entries.astype(np.int32), np.searchsorted(found, terms.offsets)).distinct()
+    return Lists(entries.astype(np.int32), np.searchsorted(found, terms.offsets))
 
 
 def _vocabulary(examples: DataFrame, toxic_share: float, count: int, tables: TemporaryTables) -> HashIndex:
@@ -161,7 +175,7 @@ def _vocabulary(examples: DataFrame, toxic_share: float, count: int, tables: Tem
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         terms = _hashed_terms(texts)
-        return Lists(terms.values.view(np.int64), terms.offsets).distinct().to_arrow()
+        return Lists(terms.values.view(np.int64), terms.offsets).to_arrow()
 
     uses = examples.select("label", F.explode(per_text(examples, distinct_terms, "array<long>")).alias("term"))
     totals = tables.store(uses.groupBy("term").agg(*named(texts="count(*)", toxic="sum(label)")).where("texts > 1"))

@@ -79,6 +79,17 @@ def test_toxicity_learns_an_interaction_that_weights_alone_cannot(spark):
     assert scores(model, documents(spark, [])) == []
 
 
+def test_toxicity_tells_several_words_with_a_stem_from_one_that_is_repeated(spark):
+    # The made-up insults all begin with "grub", as does one word of every harmless text.
+    def sample(n):
+        endings = [f"x{n}y{k if n % 2 else 0}" for k in range(3)]
+        return " ".join([*(f"grub{ending}" for ending in endings), text(n, 8)])
+
+    docs = documents(spark, {n: sample(n) for n in range(400)})
+    model = fit_toxicity_model(docs, labels(spark, ((n, n % 2) for n in range(300))), Training(terms=256, steps=300))
+    assert [int(score >= 0.5) for score in scores(model, docs)[300:]] == [0, 1] * 50
+
+
 @pytest.mark.parametrize(
     ("fit", "known", "expected"),
     [
