@@ -1,14 +1,13 @@
 """Passing vertex state along arcs, over and over.
 
-The arcs are partitioned once and checkpointed. A step joins the state to them and aggregates by the receiving
+The arcs are partitioned once and cached. A step joins the state to them and aggregates by the receiving
 vertex, which leaves the new state partitioned as the next join needs it: one shuffle per step, of combined messages
 only. The arcs of a hub are split over all tasks, and its state is copied to each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -63,7 +62,7 @@ class Arcs:
 
     def pinned(self, tables: TemporaryTables) -> Arcs:
         """These arcs, stored so that ``send`` never moves them again."""
-        return replace(self, rows=tables.checkpoint(self.rows.repartition(*self._join_keys)))
+        return replace(self, rows=tables.pin(self.rows, self._join_keys))
 
     def send(self, state: DataFrame) -> DataFrame:
         """One row per arc whose ``id`` has a row in ``state``, with the columns of both."""
@@ -82,35 +81,26 @@ class Arcs:
 
         Each job runs ``stride`` steps into a checkpoint, which replaces the one before it.
         """
-        with self._cached():
-            state = tables.checkpoint(self._advanced(state, receive, stride))
-            while not state.where(moving).isEmpty():
-                superseded, state = state, tables.checkpoint(self._advanced(state, receive, stride))
-                tables.discard(superseded)
+        state = tables.checkpoint(self._states(state, receive, stride)[-1])
+        while not state.where(moving).isEmpty():
+            superseded, state = state, tables.checkpoint(self._states(state, receive, stride)[-1])
+            tables.discard(superseded)
         return state
 
-    def drain(self, state: DataFrame, receive: Step, moving: str, stride: int, tables: TemporaryTables) -> DataFrame:
-        """As ``settle``, but only the rows that are still ``moving`` go on to the next job. Returns all the others."""
-        at_rest = []
-        with self._cached():
-            while not at_rest or not state.isEmpty():
-                stored = tables.checkpoint(self._advanced(state, receive, stride))
-                at_rest.append(stored.where(f"NOT ({moving})"))
-                state = stored.where(moving)
-        return stacked(at_rest)
-
-    def _advanced(self, state: DataFrame, receive: Step, steps: int) -> DataFrame:
-        for _ in range(steps):
-            state = receive(self.send(state))
-        return state
+    def spread(self, state: DataFrame, receive: Step, stride: int, tables: TemporaryTables) -> DataFrame:
+        """Send the state and ``receive`` the next one, until none is left. Returns the rows of all received states.
 
-    @contextmanager
-    def _cached(self) -> Iterator[None]:
-        self.rows.persist()
-        try:
-            yield
-        finally:
-            self.rows.unpersist()
+        ``receive`` counts the steps in the column ``hops``. Each job stores ``stride`` states, and a step's one
+        shuffle is read both for that and by the step after it.
+        """
+        stored = []
+        while not stored or not state.isEmpty():
+            stored.append(tables.store(stacked(self._states(state, receive, stride))))
+            state = stored[-1].where(f"hops = {len(stored) * stride}")
+        return stacked(stored)
+
+    def _states(self, state: DataFrame, receive: Step, steps: int) -> list[DataFrame]:
+        return [state := receive(self.send(state)) for _ in range(steps)]
 
     @property
     def _join_keys(self) -> list[str]:

@@ -1,8 +1,9 @@
 """Brandes' shortest-path search (2001) from many sources at once, on a graph of any size.
 
-Searches from ``LANES`` sources run side by side. A row of state holds one vertex and one *batch* of sources, with a
-column per source, so one join and one aggregation advance all of them. Three passes follow each other: distances,
-the number of shortest paths out from each source, and the dependencies back towards it.
+Searches from a *batch* of ``LANES`` sources run side by side, in three passes. Distances improve again and again, so
+a row holds one vertex with a column per source, and one join and one aggregation advance the whole batch. The number
+of shortest paths out from each source, and the dependencies back towards it, reach a vertex at few steps. These two
+passes send one narrow row per vertex and source, and only when it has something to pass on.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import named, rows_of
+from claimrisk.functions.sql import assign, named, rows_of
 from claimrisk.operators.graph.core import both_ways
 from claimrisk.operators.graph.messages import Arcs, loop_session
 from claimrisk.operators.joins import stacked
@@ -52,27 +53,27 @@ class Search:
         return cls(Arcs.of(rows, count).pinned(tables), wave_batches)
 
     def dependencies(self, sources: DataFrame, tables: TemporaryTables) -> DataFrame:
-        """Per vertex, batch and lane: the sum over all targets of the share of the source's shortest paths through it.
+        """``(id, dependency, stops)`` for each vertex and each other source that reaches it.
 
-        ``stops`` is the number of other vertices on the way from the batch's sources, added up over the lanes and,
-        where shortest paths differ in that number, over the numbers that occur.
+        ``dependency`` sums, over all targets, the share of the source's shortest paths that pass through the vertex.
+        ``stops`` is the number of other vertices on the way from the source; where shortest paths differ in that
+        number, it adds up the numbers that occur.
         """
         sources = in_session(sources, self.arcs.rows.sparkSession)
         shortest = tables.checkpoint(_shortest_arcs(self.arcs, _distances(self.arcs, sources, tables)))
 
-        def path_sums(own: DataFrame, start: str, end: str) -> DataFrame:
+        def along_paths(amounts: DataFrame, start: str, end: str) -> DataFrame:
             rows = shortest.select(*named(id=start, neighbour=end), "batch", "lanes")
-            return _path_sums(replace(self.arcs, keys=_KEYS).holding(rows).pinned(tables), own, tables)
+            return _along_paths(replace(self.arcs, keys=_KEYS).holding(rows).pinned(tables), amounts, tables)
 
-        origins = sources.select(*_KEYS, *named(live="shiftleft(1L, lane)", **_per_lane("if(lane = {lane}, 1D, 0D)")))
-        paths = path_sums(origins, "nearer", "farther").select(*_KEYS, "stops", *named(**_per_lane("x{lane}", "paths")))
+        outward = along_paths(assign(sources, amount="1D"), "nearer", "farther").groupBy(*_KEYS, "lane")
+        paths = tables.store(outward.agg(*named(paths="sum(amount)", stops="sum(hops - 1)")))
         # Each of a target's shortest paths carries an equal part of it back towards the source.
-        own_part = "pow(greatest(paths{lane}, 1), -1)"
-        parts = path_sums(paths.select(*_KEYS, *named(live="-1L", **_per_lane(own_part))), "farther", "nearer")
+        parts = along_paths(paths.select(*_KEYS, "lane", *named(amount="1 / paths")), "farther", "nearer")
 
-        both = parts.drop("stops").join(paths.hint("shuffle_hash"), list(_KEYS))
-        through = _per_lane("if(lane <=> {lane}, 0D, paths{lane} * (x{lane} - " + own_part + "))")
-        return both.join(sources.hint("shuffle_hash"), list(_KEYS), "left").select(*_KEYS, "stops", *named(**through))
+        through = named(dependency="zeroifnull(max(paths) * sum(amount))", stops="max(stops)")
+        reached = stacked([paths, parts]).groupBy(*_KEYS, "lane").agg(*through).where("stops IS NOT NULL")
+        return reached.select("id", "dependency", "stops")
 
 
 def in_batches(sources: DataFrame, first: int, stop: int) -> DataFrame:
@@ -102,7 +103,7 @@ def _distances(arcs: Arcs, sources: DataFrame, tables: TemporaryTables) -> DataF
 
 
 def _shortest_arcs(arcs: Arcs, distances: DataFrame) -> DataFrame:
-    """``(nearer, farther, batch, lanes)``: all loops, and the arcs on shortest paths with a bit for each such lane."""
+    """``(nearer, farther, batch, lanes)``: the arcs on shortest paths, with a bit for each such lane."""
 
     def on_path(nearer: str, near: str, farther: str, far: str) -> dict[str, str]:
         bits = _per_lane(f"if({near} + length = {far} AND {near} < {far}, {{bit}}, 0L)")
@@ -114,29 +115,17 @@ def _shortest_arcs(arcs: Arcs, distances: DataFrame) -> DataFrame:
         on_path("id", "x{lane}", "neighbour", "y{lane}"), on_path("neighbour", "y{lane}", "id", "x{lane}")
     )
     compared = replace(arcs, keys=_KEYS).holding(turned).send(distances).select("batch", directions)
-    loops = distances.select("batch", *named(nearer="id", farther="id", lanes="-1L"))
-    return stacked([compared.where("lanes <> 0"), loops])
+    return compared.where("lanes <> 0")
 
 
-def _path_sums(arcs: Arcs, own: DataFrame, tables: TemporaryTables) -> DataFrame:
-    """Per vertex and lane, the sum of ``own`` over the starts of all paths of that lane which end at the vertex.
+def _along_paths(arcs: Arcs, amounts: DataFrame, tables: TemporaryTables) -> DataFrame:
+    """Per vertex, lane and number of ``hops``, the sum of the ``amount`` at the starts of all such paths to it.
 
-    The values travel one arc per step until they run out of arcs; those of a lane form no cycle. ``live`` has a bit
-    for each lane in which a row has something to pass on, and only such lanes cause messages. The loop at a vertex
-    adds what passes through to a row that has ``arrived`` there and travels no further.
+    The amounts travel one arc of their lane per step until they run out of arcs; those of a lane form no cycle.
     """
-    arrived = named(arrived="id = neighbour")
-    received = named(
-        live="bit_or(live & lanes)",
-        hops="max(hops) + 1",
-        stops="sum(if(arrived, stops, greatest(hops - 1, 0) * bit_count(live)))",
-        **_per_lane("sum(if(lanes & {bit} = 0, 0D, x{lane}))"),
-    )
 
     def receive(messages: DataFrame) -> DataFrame:
-        moving = messages.where("if(arrived, id = neighbour, live & lanes <> 0)")
-        return arcs.by_receiver(moving, "batch", *arrived).agg(*received)
+        in_lane = messages.where("getbit(lanes, lane) = 1")
+        return arcs.by_receiver(in_lane, "batch", "lane").agg(*named(amount="sum(amount)", hops="max(hops) + 1"))
 
-    start = own.select("*", *named(arrived="false", hops="0", stops="0D"))
-    arrivals = arcs.drain(start, receive, "NOT arrived", STEPS_PER_JOB, tables)
-    return tables.checkpoint(arrivals.groupBy(*_KEYS).agg(*named(stops="sum(stops)", **_per_lane("sum(x{lane})"))))
+    return arcs.spread(assign(amounts, hops="0"), receive, STEPS_PER_JOB, tables)

@@ -11,6 +11,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,11 +68,14 @@ class TemporaryTables:
         self._spark = spark
         self._own_folder = new_folder(spark, "temporary")
         self._own_paths: dict[DataFrame, str] = {}
+        self._pinned: list[DataFrame] = []
 
     def __enter__(self) -> TemporaryTables:
         return self
 
     def __exit__(self, *error: object) -> None:
+        for table in self._pinned:
+            table.unpersist()
         for path in (*self._own_paths.values(), self._own_folder):
             self._remove(path)
 
@@ -88,6 +92,15 @@ class TemporaryTables:
         self._own_paths[table] = table._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
         return table
 
+    def pin(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store ``frame`` and cache it partitioned by ``keys``, for many joins on them, until the block ends.
+
+        Lost blocks are rebuilt from the stored table. A cached checkpoint would not do: Spark finds its cache only
+        for the first of several uses in one plan, and reads the files again for the others.
+        """
+        self._pinned.append(self.store(frame).repartition(*keys).persist())
+        return self._pinned[-1]
+
     def discard(self, table: DataFrame) -> None:
         """Remove, ahead of time, a table or checkpoint of this block that nothing needs any more."""
         self._remove(self._own_paths.pop(table))

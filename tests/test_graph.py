@@ -115,7 +115,7 @@ def test_iteration_keeps_one_checkpoint_and_survives_losing_its_cache_and_shuffl
     with Watched(spark) as tables:
         arcs = Arcs.of(chain, 9).pinned(tables)
         assert arcs.settle(chain.where("id = 0").select("id"), forward, "id < 9", 3, tables).collect() == [(9,)]
-        assert [files.exists(spark, path) for path in tables.paths] == [True, False, False, True]
+        assert [files.exists(spark, path) for path in tables.paths] == [False, False, True]
     assert not any(files.exists(spark, path) for path in tables.paths)
 
 

@@ -22,6 +22,16 @@ def columns_read(result):
     return [set(re.findall(r"(\w+):", scan)) for scan in scans]
 
 
+def operators(result):
+    """The names of the operators that a run executes, without those that once filled a cache."""
+
+    def names(node):
+        children = node.children()
+        return [node.nodeName(), *(name for place in range(children.size()) for name in names(children.apply(place)))]
+
+    return names(result._jdf.queryExecution().executedPlan())
+
+
 def test_all_features_take_one_wide_and_one_narrow_scan(spark, tiny_dir):
     wide, narrow = columns_read(features.claim_features(load(spark, tiny_dir, "claims")))
     assert wide == {"provider_id", *features.ALL_FEATURES.reads} - {"patient_id"}
@@ -72,14 +82,26 @@ def test_a_graph_step_shuffles_only_its_messages(spark, tiny_dir):
     with scratch.TemporaryTables(spark) as tables:
         arcs = Arcs.of(core.both_ways(edges), 1000).pinned(tables)
         state = tables.checkpoint(arcs.rows.groupBy("id").count())
-        assert physical_plan(arcs.send(state).groupBy("neighbour").sum()).count("Exchange") == 1
+        assert operators(arcs.send(state).groupBy("neighbour").sum()).count("Exchange") == 1
 
 
 def test_a_search_never_shuffles_its_arcs_again(spark, tiny_dir):
     edges = core.simple_edges(load(spark, tiny_dir, "network_edges"))
     with scratch.TemporaryTables(spark) as tables:
         arcs = paths.Search.over(edges, edges.selectExpr("src AS id"), 1, tables).arcs
-        assert "Exchange" not in physical_plan(arcs.rows.groupBy("id").count())
+        used = operators(arcs.rows.groupBy("id").count())
+        assert "InMemoryTableScan" in used and "Exchange" not in used
+
+
+def test_every_step_of_a_job_reads_cached_arcs_and_shuffles_once(spark, tiny_dir):
+    edges = in_session(core.simple_edges(load(spark, tiny_dir, "network_edges")), loop_session(spark, 1000))
+    with scratch.TemporaryTables(spark) as tables:
+        arcs = Arcs.of(core.both_ways(edges), 1000).pinned(tables)
+        states = [tables.store(arcs.rows.select("id").distinct())]
+        for _ in range(3):
+            states.append(arcs.send(states[-1]).selectExpr("neighbour AS id").distinct())
+        assert operators(states[-1]).count("InMemoryTableScan") == 3
+        assert operators(joins.stacked(states[1:])).count("Exchange") == 1 + 3
 
 
 def test_derived_sessions_inherit_settings_without_changing_the_parent(spark):
