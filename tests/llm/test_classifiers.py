@@ -40,6 +40,7 @@ def test_held_out_accuracy(spark, large_dir, query, label, threshold):
     unseen = scored[scored.held_out].merge(tables.read_table(spark, large_dir, "labels").toPandas())
     assert roc_area(unseen.score, unseen[label] == 1) > 0.95
     assert (unseen.predicted == unseen[label]).mean() > 0.97
+    assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().min() > 0.85
 
 
 def test_held_out_labels_are_never_offered_for_training(spark, sample_dir):
