@@ -5,12 +5,14 @@ A portion holds about ``PORTION_BYTES`` of input, and never part of a text or of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.llm.arrays import portions, run_bounds
@@ -34,15 +36,26 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("id"), F.hash(text).alias("version"), text.alias("text"))
 
 
-def for_stored_steps(frame: DataFrame) -> DataFrame:
+def for_stored_steps(frame: DataFrame, further_settings: Mapping[str, str] | None = None) -> DataFrame:
     """``frame`` in a session for steps that end in stored tables: each step's shuffle files go when it is done."""
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * PORTION_BYTES),
+        **(further_settings or {}),
     }
     return in_session(frame, derived_session(frame.sparkSession, settings))
 
 
+@contextmanager
+def shared[T](spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
+    """Broadcast a value of bounded size for one ``with`` block."""
+    broadcast = spark.sparkContext.broadcast(value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
+
+
 def per_text(docs: DataFrame, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``function`` makes from the whole texts of ``docs``, one value for each."""
     ship_library(docs.sparkSession)

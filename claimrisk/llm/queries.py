@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import named, quoted, rows_of
-from claimrisk.llm import quality, toxicity
+from claimrisk.llm import quality, toxicity, vectors
 from claimrisk.llm.chat import format_conversations
+from claimrisk.llm.collocations import mine_collocations
 from claimrisk.llm.decontamination import find_overlaps
+from claimrisk.llm.exact_dedup import duplicate_groups
+from claimrisk.llm.hard_negatives import mine_hard_negatives
 from claimrisk.llm.packing import Packing, pack
 from claimrisk.llm.repeated_passages import remove_repeated_passages
 from claimrisk.llm.secret_scan import BASE_RULES, secret_spans
@@ -17,6 +20,7 @@ from claimrisk.llm.tables import IS_HELD_OUT, read_table, training_labels
 from claimrisk.llm.tokens import token_pieces, tokenizer_file
 from claimrisk.llm.url_filter import judge_urls
 from claimrisk.llm.vector_search import quantized, top_inner_products
+from claimrisk.runtime.scratch import TemporaryTables, materialize
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
@@ -82,8 +86,8 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products, in steps of 1/64 per component, for the vectors whose id is divisible by 20."""
-    vectors = quantized(read_table(spark, data_dir, "embeddings"), scale=64)
-    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+    rows = quantized(read_table(spark, data_dir, "embeddings"), scale=64)
+    return top_inner_products(rows.where("vec_id % 20 = 0"), rows, k=20)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +116,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, spark.range(0, 1, 1, 1).select(rows_of(*listed))).drop("url")
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together most strongly."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Positives and hard negatives, in steps of 1/256 per component, for the vectors whose id is divisible by 50."""
+    rows = vectors.quantized(embeddings, scale=256)
+    return mine_hard_negatives(rows.where("vec_id % 50 = 0"), rows)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``training_triplets`` of all embeddings."""
+    return training_triplets(read_table(spark, data_dir, "embeddings"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: which of its exact copies stays, how many there are, and a digest of their shared text."""
+    with TemporaryTables(spark) as tables:
+        groups = duplicate_groups(read_table(spark, data_dir, "documents"), tables)
+        return materialize(groups.withColumn("text_sha256", F.sha2("text", 256)).drop("text"), spark)
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", *named(held_out=IS_HELD_OUT), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -27,3 +27,55 @@ SELECT page_id, a.host, a.path, r.host || r.path AS rule, coalesce(r.verdict, 'a
 FROM addresses a LEFT JOIN rules r ON ends_with('.' || a.host, '.' || r.host) AND starts_with(a.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), words AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces
+), counts AS (
+    SELECT lang, w, count(*) AS f
+    FROM (SELECT lang, unnest([w[i : i + k - 1] FOR i IN range(1, len(w) - k + 2)]) AS w FROM words, range(1, 5) t(k))
+    GROUP BY ALL HAVING f >= 30
+), scored AS (
+    SELECT c.lang, c.w, c.f AS a, x.f AS l, y.f AS r, (2000000 * c.f::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(w))) AS k FROM counts) c
+    JOIN counts x ON x.lang = c.lang AND x.w = c.w[1 : k] JOIN counts y ON y.lang = c.lang AND y.w = c.w[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.w ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, w[i : j] AS w, f FROM counts, range(1, 4) s(i), range(2, 5) t(j)
+    WHERE j <= len(w) AND j - i < len(w) - 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, array_to_string(w, ' ')) AS rank,
+    array_to_string(w, ' ') AS phrase, a, l, r, n, score
+FROM scored s JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM words GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (FROM inside i WHERE i.lang = s.lang AND i.w = s.w AND 100 * i.f >= 80 * s.a)
+QUALIFY rank <= 2000
+"""
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS is_same, list_dot_product(a.v, c.v)::BIGINT AS score
+    FROM vectors a JOIN vectors c ON a.vec_id != c.vec_id WHERE a.vec_id % 50 = 0
+), positives AS (
+    FROM scored WHERE is_same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+EXACT_DUPLICATES = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+    sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+WINDOW copies AS (PARTITION BY content)
+"""

@@ -54,6 +54,12 @@ class Texts:
         parts = filler.encode().join([*kept, self.raw[done:]]).split(bytes([SEPARATOR]))
         return pa.array(parts[1 : len(self) + 1], pa.binary()).cast(pa.string())
 
+    def slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """A string column of byte ranges that are in order, do not overlap and hold whole characters."""
+        edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel()]).astype(np.int32)
+        with_gaps = pa.Array.from_buffers(pa.binary(), 2 * len(starts), [None, *map(pa.py_buffer, (edges, self.raw))])
+        return with_gaps.take(np.arange(1, len(edges), 2)).view(pa.string())
+
     def hashes(self, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each byte range."""
         eights = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))
@@ -108,6 +114,10 @@ class Words:
         """A 64-bit hash of each word."""
         return self.texts.hashes(self.starts, self.ends - self.starts, seed)
 
+    def to_arrow(self) -> pa.Array:
+        """The words of all texts as one string column."""
+        return self.texts.slices(self.starts, self.ends)
+
     def windows(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))
