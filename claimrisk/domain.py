@@ -15,6 +15,15 @@ ANALYST_CODES = ("97151", "97155", "97156")
 SCHOOL_AGES = (5, 18)
 SCHOOL_HOURS = (8, 14)
 
+# Place-of-service codes: the provider's office, and the patient's home and school.
+PROVIDER_PLACES = ("11",)
+PATIENT_PLACES = ("12", "03")
+
+# US federal holidays. Those on a fixed date are (month, day), and are never moved off a weekend.
+FIXED_HOLIDAYS = ((1, 1), (6, 19), (7, 4), (11, 11), (12, 25))
+# The others are (month, weekday with Monday as 0, which such weekday of the month with -1 as the last).
+FLOATING_HOLIDAYS = ((1, 0, 3), (2, 0, 3), (5, 0, -1), (9, 0, 1), (10, 0, 2), (11, 3, 4))
+
 # Names under which known fraud is recorded on a provider.
 FRAUD_PATTERNS = (
     "upcoding",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from claimrisk.domain import HIGH_PAYING_CODES, SCHOOL_AGES, SCHOOL_HOURS
+from claimrisk.domain import FIXED_HOLIDAYS, FLOATING_HOLIDAYS, HIGH_PAYING_CODES, SCHOOL_AGES, SCHOOL_HOURS
 from claimrisk.functions.sql import one_of
 
 SATURDAY = 5
@@ -20,6 +20,20 @@ def is_school_hours(hour: str = "service_hour", weekday: str = "day_of_week") ->
     return f"({hour} >= {SCHOOL_HOURS[0]} AND {hour} <= {SCHOOL_HOURS[1]} AND {weekday} < {SATURDAY}) IS TRUE"
 
 
+def is_holiday(date: str = "service_date") -> str:
+    """The service falls on a federal holiday, in whatever year."""
+
+    def is_occurrence(which: int) -> str:
+        return f"datediff(last_day({date}), {date}) < 7" if which == -1 else f"(day({date}) + 6) div 7 = {which}"
+
+    fixed = (f"month({date}) = {month} AND day({date}) = {day}" for month, day in FIXED_HOLIDAYS)
+    floating = (
+        f"month({date}) = {month} AND weekday({date}) = {weekday} AND {is_occurrence(which)}"
+        for month, weekday, which in FLOATING_HOLIDAYS
+    )
+    return f"({' OR '.join([*fixed, *floating])}) IS TRUE"
+
+
 def is_high_paying(code: str = "hcpcs_code", codes: Iterable[str] = HIGH_PAYING_CODES) -> str:
     """The procedure code is one of those that upcoding aims for."""
     return f"({one_of(code, codes)}) IS TRUE"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from claimrisk.functions.sql import quoted
 
@@ -19,6 +20,11 @@ def non_blank(text: str) -> str:
     return f"nullif({trimmed(text)}, '')"
 
 
+def ascii_upper(text: str) -> str:
+    """``text`` with a to z raised and all other letters as they are."""
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
 def contains_any(text: str, keywords: Iterable[str]) -> str:
     """Whether a keyword occurs anywhere in ``text``, also inside a longer word."""
     return "(" + (" OR ".join(f"contains({text}, {quoted(keyword)})" for keyword in keywords) or "false") + ")"

@@ -12,11 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.functions.sql import assign, named
 from claimrisk.llm.arrays import portions, run_bounds
-from claimrisk.runtime.sessions import derived_session, in_session
+from claimrisk.operators.joins import join_groups
+from claimrisk.runtime.scratch import TemporaryTables
+from claimrisk.runtime.sessions import derived_session, in_session, shuffle_partitions
 from claimrisk.runtime.shipping import ship_library
 
 PORTION_BYTES = 1 << 20
@@ -97,6 +100,44 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
 
+def map_pieces(
+    rows: DataFrame,
+    common: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
+    schema: str,
+    *,
+    weight: str,
+    limit: int,
+    tables: TemporaryTables,
+) -> DataFrame:
+    """Call ``function`` with each piece of the ``rows`` of each ``key``, and with all ``common`` rows of that key.
+
+    A key may have any number of rows. They are cut, by their ``id``, into pieces in which the expression ``weight``
+    adds up to about ``limit`` at most. The caller must bound the common rows of a key, which are copied per piece.
+    """
+    ship_library(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
+    loads = tables.store(rows.groupBy(key).agg(*named(_rows="count(*)", _load=f"sum({weight})")))
+    (total,) = loads.selectExpr("zeroifnull(sum(_load))").first()
+    # Smaller pieces are cut where the limit would leave tasks idle.
+    last = f"_load div {min(limit, max(limit // 16, total // partitions, 1))}"
+
+    def pieces(side: DataFrame, weighed: DataFrame, piece: str) -> GroupedData:
+        numbered = assign(weighed, _part=piece).select(*side.columns, *named(_group=f"struct({key}, _part)"))
+        return numbered.repartition(partitions, "_group").groupBy("_group")
+
+    def apply(piece: pa.Table, shared_rows: pa.Table) -> pa.Table:
+        if not len(piece) or not len(shared_rows):
+            return pa.table({})
+        return pa.table(function(*(pa.concat_batches(side.to_batches()) for side in (piece, shared_rows))))
+
+    weighed_rows = join_groups(rows, loads, key, "inner", size="_rows", row_key="id")
+    cut = pieces(rows, weighed_rows, f"pmod(xxhash64(id), {last} + 1)")
+    copied = pieces(common, common.join(loads, key), f"explode(sequence(0L, {last}))")
+    return cut.cogroup(copied).applyInArrow(apply, schema)
+
+
 def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns, which hold no nulls, as NumPy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]

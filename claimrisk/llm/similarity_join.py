@@ -1,22 +1,15 @@
-"""A Jaccard self-join on word shingles by chosen paths (Christiani, Pagh and Sivertsen, 2018).
+"""A Jaccard self-join on word shingles.
 
 1. Documents with equal shingle sets are represented by one of them, so copies cost no comparisons.
-2. Each run sends every set down a path of tokens sampled from it. Sets that share a path share a bucket.
-3. A bucket that is still large is split again along several longer paths, unless that would not save work
-   because its sets are all alike.
-4. The sets of each final bucket are compared exactly, a large bucket in tiles. A link is counted only in the first
-   bucket that its two ends share, and leaves the task as a count and a spanning edge, never as a pair.
-
-There are as many runs as the target recall needs. They are independent, so they share their shuffles.
+2. ``chosen_paths`` brings similar sets together in buckets, in as many runs as the target recall needs.
+3. ``dense_groups`` takes each large group of near copies out of all its buckets, and finds its links in one go.
+4. The sets left in each bucket are compared exactly. A link is counted only in the first bucket that its two ends
+   share, and a bucket whose sets all meet in a larger one is skipped.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,64 +18,18 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import assign, named
 from claimrisk.llm.arrays import Lists, matrix_bytes
-from claimrisk.llm.batches import (
-    Columns,
-    for_stored_steps,
-    identified_texts,
-    map_groups,
-    map_texts,
-    numbers,
-    whole_text,
-)
-from claimrisk.llm.shingles import common_counts, fingerprints, sampled_tokens, shingle_sets
+from claimrisk.llm.batches import Columns, for_stored_steps, identified_texts, map_texts, whole_text
+from claimrisk.llm.chosen_paths import SAMPLED_TOKENS, ChosenPaths, final_buckets
+from claimrisk.llm.dense_groups import DenseGroups
+from claimrisk.llm.set_tiles import TileSets, links_in_tiles
+from claimrisk.llm.shingles import fingerprints, sampled_tokens, shingle_sets
 from claimrisk.operators.graph.components import components
 from claimrisk.operators.joins import join_groups, stacked
 from claimrisk.operators.ordering import latest
 from claimrisk.runtime.scratch import TemporaryTables, materialize
 
-SAMPLED_TOKENS = 128
-TOKENS_PER_SPLIT = 4
-MAX_RUNS = 2_000
-
-
-@dataclass(frozen=True)
-class ChosenPaths:
-    """Which documents are similar, and how surely they are found.
-
-    A link right at ``threshold`` is found with probability ``recall`` even if all its buckets are split ``resplits``
-    more times; any other link is found more surely. Buckets of up to ``small_bucket`` sets are not split. A task
-    compares two blocks, each of about ``block_sets`` sets and ``block_tokens`` shingles at most.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.9999
-    small_bucket: int = 512
-    block_sets: int = 1_024
-    block_tokens: int = 500_000
-    resplits: int = 3
-    seed: int = 42
-
-    @property
-    def branches(self) -> int:
-        """The paths along which a large bucket is split: enough for a link to survive in two of them on average."""
-        return math.ceil(2 / self.threshold**TOKENS_PER_SPLIT)
-
-    @property
-    def runs(self) -> int:
-        """The number of runs after which the target recall is reached."""
-        alike = np.arange(SAMPLED_TOKENS + 1)
-        ways = np.array([float(math.comb(SAMPLED_TOKENS, count)) for count in alike])
-        # By how many sampled tokens its two sets agree in: the chance of that, and of the link being still unfound.
-        missed = ways * self.threshold**alike * (1 - self.threshold) ** (SAMPLED_TOKENS - alike)
-        survives_split = found = (alike / SAMPLED_TOKENS) ** TOKENS_PER_SPLIT
-        for _ in range(self.resplits):
-            found = survives_split * (1 - (1 - found) ** self.branches)
-        for runs in range(1, MAX_RUNS + 1):
-            missed *= 1 - found
-            if missed.sum() <= 1 - self.recall:
-                return runs
-        raise ValueError(f"{MAX_RUNS} runs do not reach a recall of {self.recall} at a threshold of {self.threshold}")
+# Taking groups out can uncover further ones. Any that are left after so many passes are compared bucket by bucket.
+GROUP_PASSES = 4
 
 
 def similarity_classes(docs: DataFrame, method: ChosenPaths = ChosenPaths()) -> DataFrame:
@@ -113,10 +60,7 @@ def _classes(docs: DataFrame, method: ChosenPaths) -> DataFrame:
         sets = equal_sets.agg(*named(first="min(struct(id, version, size, sample))", copies="count(*)"))
         sets = tables.store(sets.select("fingerprint", "first.*", "copies"))
 
-        tiles = _tiles(texts, sets, stacked(list(_final_buckets(sets, method, tables))), method)
-        compare = partial(_compare_tiles, method)
-        found = tables.store(map_groups(tiles, ["bucket", "low", "high"], compare, "id long, root long, links long"))
-
+        found = _links(texts, sets, method, tables)
         linked = found.groupBy("id").agg(*named(links="sum(links)"))
         linked = linked.join(components(found.selectExpr("id AS src", "root AS dst")), "id")
         outcome = named(class_id="coalesce(component, id)", n_links="zeroifnull(links) + copies - 1")
@@ -140,84 +84,40 @@ def _describe(method: ChosenPaths, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _split(members: DataFrame, branches: int, tables: TemporaryTables) -> tuple[DataFrame, DataFrame]:
-    """Lengthen each member's path in several ways. Returns the members, and the buckets that hold two or more.
-
-    The path so far chooses which sampled token comes next, so all sets of a bucket are asked for the same one.
-    A bucket is named after its members, which makes one of all the buckets that hold the same sets.
-    """
-    children = members.select(
-        "id", "size", "sample", *named(parent="path", parent_sets="sets", branch=f"explode(sequence(1, {branches}))")
-    )
-    children = assign(children, path="xxhash64(parent, branch)")
-    next_token = f"substr(sample, 2 * int(pmod(path, {SAMPLED_TOKENS})) + 1, 2)"
-    for _ in range(TOKENS_PER_SPLIT):
-        children = assign(children, path=f"xxhash64(path, {next_token})")
-    totals = named(sets="count(*)", tokens="sum(size)", bucket="bit_xor(xxhash64(id))")
-    buckets = children.groupBy("path", "parent", "parent_sets").agg(*totals).where("sets > 1")
-    return children.select("id", "path"), tables.store(buckets)
-
-
-def _final_buckets(sets: DataFrame, method: ChosenPaths, tables: TemporaryTables) -> Iterator[DataFrame]:
-    """``(id, bucket, sets, tokens)`` for the members of the buckets that are not split further, level by level."""
-    samples = sets.select("id", "size", "sample")
-    members, buckets = _split(assign(samples, path=f"{method.seed}L", sets="0L"), method.runs, tables)
-    for splits_left in range(method.resplits, -1, -1):
-        level = tables.store(join_groups(members, buckets, "path", "inner", size="sets", row_key="id"))
-        large = level.where(f"sets > {method.small_bucket}")
-        if not splits_left or large.isEmpty():
-            yield level
-            return
-        yield level.where(f"sets <= {method.small_bucket}")
-        members, buckets = _split(large.join(samples, "id"), method.branches, tables)
-        work = buckets.groupBy("parent", "parent_sets").agg(*named(pairs="sum(pow(sets, 2))"))
-        dense = tables.store(work.where("pairs > pow(parent_sets, 2) / 2").selectExpr("parent AS path", "parent_sets"))
-        yield join_groups(large, dense, "path", "left_semi", size="parent_sets", row_key="id")
-        buckets = tables.store(buckets.join(dense.selectExpr("path AS parent"), "parent", "left_anti"))
-        if buckets.isEmpty():
-            return
-
-
-def _tiles(texts: DataFrame, sets: DataFrame, memberships: DataFrame, method: ChosenPaths) -> DataFrame:
-    """Each set's text, once for every tile ``(bucket, low, high)`` in which its block meets another or itself."""
-    blocks = f"int(ceil(greatest(sets / {method.block_sets}, tokens / {method.block_tokens})))"
-    places = memberships.groupBy("id").agg(*named(places=f"collect_set(struct(bucket, {blocks} AS blocks))"))
-    wanted = places.join(sets.select("id", "version", "copies"), "id")
-    fetched = texts.join(wanted, ["id", "version"]).dropDuplicates(["id", "version"])
-    placed = assign(
-        fetched.selectExpr("id", "copies", "text", "places.bucket AS buckets", "inline(places)"),
-        block="int(pmod(xxhash64(id, bucket), blocks))",
-        other="explode(sequence(0, blocks - 1))",
-    )
-    return placed.select(
-        *("bucket", "block", "id", "copies", "text"),
-        *named(low="least(block, other)", high="greatest(block, other)", earlier="filter(buckets, b -> b < bucket)"),
-    )
-
-
-def _compare_tiles(method: ChosenPaths, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-    """For each set with a link in its tile: the documents it is newly linked to, and the smallest id it reaches."""
-    ids, copies, block, low, high = numbers(batch, "id", "copies", "block", "low", "high")
-    sets, earlier = shingle_sets(batch["text"], method.shingle_words), Lists.from_arrow(batch["earlier"])
-    sizes, roots = sets.lengths, ids.copy()
-    links, is_linked = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
-    for start, stop in pairwise(bounds.tolist()):
-        left, right = (np.flatnonzero(block[start:stop] == side[start]) for side in (low, high))
-        common = common_counts(sets.rows(start, stop), left, right)
-        similar = common / (sizes[start + left, None] + sizes[start + right] - common) >= method.threshold
-        down, across = np.nonzero(np.triu(similar, 1) if low[start] == high[start] else similar)
-        if not len(down):
-            continue
-        is_new = common_counts(earlier.rows(start, stop), left, right)[down, across] == 0
-        ends, partners = np.concatenate([left[down], right[across]]), np.concatenate([right[across], left[down]])
-        np.add.at(links, start + ends, copies[start + partners] * np.tile(is_new, 2))
-        is_linked[start + ends] = True
-        roots[start:stop] = _smallest_reachable(ids[start:stop], ends, partners)
-    return {"id": ids[is_linked], "root": roots[is_linked], "links": links[is_linked]}
-
-
-def _smallest_reachable(ids: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    smallest = ids.copy()
-    while (smallest[ends] != smallest[partners]).any():
-        np.minimum.at(smallest, ends, smallest[partners])
-    return smallest
+def _links(texts: DataFrame, sets: DataFrame, method: ChosenPaths, tables: TemporaryTables) -> DataFrame:
+    """``(id, root, links)`` rows, whose edges span the classes and whose counts add up to each set's partners."""
+    memberships, found = final_buckets(sets, method, tables), []
+    wanted = tables.store(sets.join(memberships.select("id").distinct(), "id").select("id", "version", "copies"))
+    texts = tables.store(texts.join(wanted, ["id", "version"]).dropDuplicates(["id", "version"]).drop("version"))
+    for _ in range(GROUP_PASSES):
+        if not (taken := DenseGroups(texts, method, tables).take_out(memberships)):
+            break
+        members, their_links = taken
+        found.append(their_links)
+        memberships = tables.store(memberships.join(members, "id", "left_anti"))
+        crowded = memberships.where(f"sets > {method.small_bucket}")
+        if crowded.isEmpty():
+            break
+        # Without the groups that kept them from being split, these sets may well part.
+        anew = final_buckets(tables.store(sets.join(crowded, "id", "left_semi")), method, tables)
+        memberships = stacked([memberships.where(f"sets <= {method.small_bucket}"), anew])
+    return stacked([*found, tables.store(_bucket_links(texts, memberships, method, tables))])
+
+
+def _bucket_links(texts: DataFrame, memberships: DataFrame, method: ChosenPaths, tables: TemporaryTables) -> DataFrame:
+    per_set = memberships.groupBy("id").agg(*named(places="collect_set(struct(sets, bucket, tokens))"))
+    seats = tables.store(per_set).selectExpr("id", "array_max(places).bucket AS largest", "inline(places)")
+    blocks = f"int(ceil(count(*) * greatest(1 / {method.block_sets}, max(tokens / sets) / {method.block_tokens})))"
+    is_covered = "min(largest) = max(largest) AND max(largest) <> bucket"
+    buckets = seats.groupBy("bucket").agg(*named(size="count(*)", blocks=blocks, is_covered=is_covered))
+    buckets = tables.store(buckets.where("size > 1 AND NOT is_covered"))
+    needed = join_groups(seats, buckets, "bucket", "inner", size="size", row_key="id").groupBy("id")
+    places = tables.store(needed.agg(*named(places="collect_list(struct(bucket, blocks))")))
+    placed = texts.join(places, "id").selectExpr("id", "copies", "text", "places.bucket AS earlier", "inline(places)")
+    dealt = assign(placed, block="int(pmod(xxhash64(id, bucket), blocks))", earlier="filter(earlier, b -> b < bucket)")
+    return links_in_tiles(dealt, "0", "blocks", partial(_read_texts, method), method.threshold)
+
+
+def _read_texts(method: ChosenPaths, batch: pa.RecordBatch) -> TileSets:
+    sets = shingle_sets(batch["text"], method.shingle_words)
+    return TileSets(sets, sets.lengths, np.zeros(len(batch)), Lists.from_arrow(batch["earlier"]))

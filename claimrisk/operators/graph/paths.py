@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from claimrisk.functions.sql import assign, named, rows_of
 from claimrisk.operators.graph.core import both_ways
 from claimrisk.operators.graph.messages import Arcs, loop_session
-from claimrisk.operators.joins import stacked
+from claimrisk.operators.joins import lookup, stacked
 from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.runtime.sessions import in_session
 
@@ -26,8 +26,9 @@ LANE_COLUMNS = tuple(f"x{lane}" for lane in range(LANES))
 EDGE_LENGTH = "greatest(round(round(least(weight, 1e280D), 6) * 1e6D), 1D)"
 
 STEPS_PER_JOB = 5
-# Batches are searched in waves, which bounds the state: a wave has this many arcs times batches, or this few batches.
-WAVE_ARCS = 8_000_000
+# Batches are searched in waves, which bounds the state. This session setting gives a wave's arcs times batches.
+WAVE_ARCS = "spark.claimrisk.waveArcs"
+DEFAULT_WAVE_ARCS = "8000000"
 MIN_WAVE_BATCHES = 8
 # A message with all its lanes costs about as much as this many narrow rows.
 _MESSAGE_WIDTH = 4
@@ -46,16 +47,18 @@ class Search:
     def over(cls, edges: DataFrame, ends: DataFrame, batches: int, tables: TemporaryTables) -> Search:
         """Prepare for about so many ``batches`` over both directions of each edge and a loop at each of ``ends``."""
         count = 2 * edges.count() + ends.count()
-        wave_batches = max(MIN_WAVE_BATCHES, WAVE_ARCS // max(count, 1))
+        wave_arcs = int(edges.sparkSession.conf.get(WAVE_ARCS, DEFAULT_WAVE_ARCS))
+        wave_batches = max(MIN_WAVE_BATCHES, wave_arcs // max(count, 1))
         loop = loop_session(edges.sparkSession, count * min(batches, wave_batches) * _MESSAGE_WIDTH)
         real = both_ways(in_session(edges, loop), length=EDGE_LENGTH)
         rows = stacked([real, ends.selectExpr("id", "id AS neighbour", "0D AS length")])
         return cls(Arcs.of(rows, count).pinned(tables), wave_batches)
 
-    def dependencies(self, sources: DataFrame, tables: TemporaryTables) -> DataFrame:
+    def dependencies(self, sources: DataFrame, masses: DataFrame, tables: TemporaryTables) -> DataFrame:
         """``(id, dependency, stops)`` for each vertex and each other source that reaches it.
 
         ``dependency`` sums, over all targets, the share of the source's shortest paths that pass through the vertex.
+        A source counts ``weight`` times, and a target as often as the stored ``(id, mass)`` rows say, or else once.
         ``stops`` is the number of other vertices on the way from the source; where shortest paths differ in that
         number, it adds up the numbers that occur.
         """
@@ -67,19 +70,21 @@ class Search:
             return _along_paths(replace(self.arcs, keys=_KEYS).holding(rows).pinned(tables), amounts, tables)
 
         outward = along_paths(assign(sources, amount="1D"), "nearer", "farther").groupBy(*_KEYS, "lane")
-        paths = tables.store(outward.agg(*named(paths="sum(amount)", stops="sum(hops - 1)")))
+        paths = tables.store(outward.agg(*named(paths="sum(amount)", stops="sum(hops - 1)", weight="max(weight)")))
+        targets = lookup(paths, masses, "id", row_key="batch, lane")
         # Each of a target's shortest paths carries an equal part of it back towards the source.
-        parts = along_paths(paths.select(*_KEYS, "lane", *named(amount="1 / paths")), "farther", "nearer")
+        returning = targets.select(*_KEYS, "lane", *named(amount="coalesce(mass, 1) / paths"))
+        parts = along_paths(returning, "farther", "nearer")
 
-        through = named(dependency="zeroifnull(max(paths) * sum(amount))", stops="max(stops)")
+        through = named(dependency="zeroifnull(max(weight * paths) * sum(amount))", stops="max(stops)")
         reached = stacked([paths, parts]).groupBy(*_KEYS, "lane").agg(*through).where("stops IS NOT NULL")
         return reached.select("id", "dependency", "stops")
 
 
 def in_batches(sources: DataFrame, first: int, stop: int) -> DataFrame:
-    """``(id, batch, lane)`` for those of ``(id, position)`` in the batches from ``first`` up to ``stop``."""
+    """``(id, weight, batch, lane)`` for the sources whose ``position`` is in the batches from ``first`` to ``stop``."""
     chosen = sources.where(f"position >= {first * LANES} AND position < {stop * LANES}")
-    return chosen.selectExpr("id", f"int(position div {LANES}) AS batch", f"int(position % {LANES}) AS lane")
+    return chosen.select("id", "weight", *named(batch=f"int(position div {LANES})", lane=f"int(position % {LANES})"))
 
 
 def _per_lane(template: str, prefix: str = "x") -> dict[str, str]:
@@ -121,11 +126,14 @@ def _shortest_arcs(arcs: Arcs, distances: DataFrame) -> DataFrame:
 def _along_paths(arcs: Arcs, amounts: DataFrame, tables: TemporaryTables) -> DataFrame:
     """Per vertex, lane and number of ``hops``, the sum of the ``amount`` at the starts of all such paths to it.
 
-    The amounts travel one arc of their lane per step until they run out of arcs; those of a lane form no cycle.
+    The amounts travel one arc of their lane per step until they run out of arcs; those of a lane form no cycle. A
+    lane's ``weight``, if it has one, travels with them.
     """
+    carried = named(weight="max(weight)") if "weight" in amounts.columns else []
+    received = [*named(amount="sum(amount)", hops="max(hops) + 1"), *carried]
 
     def receive(messages: DataFrame) -> DataFrame:
         in_lane = messages.where("getbit(lanes, lane) = 1")
-        return arcs.by_receiver(in_lane, "batch", "lane").agg(*named(amount="sum(amount)", hops="max(hops) + 1"))
+        return arcs.by_receiver(in_lane, "batch", "lane").agg(*received)
 
     return arcs.spread(assign(amounts, hops="0"), receive, STEPS_PER_JOB, tables)

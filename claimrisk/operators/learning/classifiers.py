@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -143,10 +143,15 @@ def fit(learner: Learner, rows: DataFrame, inputs: Sequence[str], label: str, ke
         return _fit(learner, tables.checkpoint(_training_rows(learner, rows, inputs, label, key)), inputs)
 
 
-def held_out_scores(
-    learners: Sequence[Learner], folded: DataFrame, inputs: Sequence[str], label: str, key: str = "provider_id"
+def across_folds(
+    learners: Sequence[Learner],
+    folded: DataFrame,
+    inputs: Sequence[str],
+    label: str,
+    evaluate: Callable[[Classifier, int], DataFrame],
+    key: str = "provider_id",
 ) -> DataFrame:
-    """``(model, key, label, fold, score)``: every row scored by each learner as fitted on the other folds.
+    """The rows that ``evaluate`` makes of each fold and each learner as fitted on the other folds, after a ``model``.
 
     ``folded`` is a stored table with a ``fold`` column. A learner's folds share one training table, and all fits run
     at the same time.
@@ -155,8 +160,8 @@ def held_out_scores(
     (last,) = folded.selectExpr("coalesce(max(fold), 0)").first()
 
     def one_fold(learner: Learner, training: DataFrame, fold: int) -> DataFrame:
-        scored = _fit(learner, training.where(f"fold <> {fold}"), inputs).score(folded.where(f"fold = {fold}"))
-        return materialize(scored.select(*named(model=quoted(learner.name)), key, label, "fold", "score"))
+        evaluated = evaluate(_fit(learner, training.where(f"fold <> {fold}"), inputs), fold)
+        return materialize(evaluated.select(*named(model=quoted(learner.name)), "*"))
 
     def all_folds(learner: Learner) -> DataFrame:
         with TemporaryTables(spark) as tables:
@@ -166,6 +171,17 @@ def held_out_scores(
     return stacked(together(spark, *(partial(all_folds, learner) for learner in learners)))
 
 
+def held_out_scores(
+    learners: Sequence[Learner], folded: DataFrame, inputs: Sequence[str], label: str, key: str = "provider_id"
+) -> DataFrame:
+    """``(model, key, label, fold, score)``: every row of ``folded`` scored by each learner as in ``across_folds``."""
+
+    def scores(model: Classifier, fold: int) -> DataFrame:
+        return model.score(folded.where(f"fold = {fold}")).select(key, label, "fold", "score")
+
+    return across_folds(learners, folded, inputs, label, scores, key)
+
+
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Add ``predicted``: whether ``score`` says that the positive class is the likelier one."""
     return assign(scored, predicted=f"score > {double(DECISION_THRESHOLD)}")

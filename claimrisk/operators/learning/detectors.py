@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.domain import SEED
 from claimrisk.functions.numbers import rounded
-from claimrisk.functions.sql import assign, double, named, rows_of
+from claimrisk.functions.sql import assign, double, named, quoted, rows_of
 from claimrisk.operators import risk
 from claimrisk.operators.features import MODEL_INPUTS
 from claimrisk.operators.joins import stacked
@@ -156,6 +156,23 @@ def blend_held_out(unusual: DataFrame, held_out: DataFrame, anomaly: AnomalyDete
     return risk.blend(unusual.drop(*columns).join(unseen, "provider_id"), anomaly.score_range)
 
 
+def unseen_scores(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """``(model, provider_id, is_fraud, fold, score)`` for the three detectors and their blend, ``ensemble``.
+
+    No score comes from a model that saw the provider's label: the classifiers' are held out.
+    """
+    held_out, anomaly = together(
+        features.sparkSession,
+        lambda: cross_validate(features, settings),
+        lambda: AnomalyDetector.fit(features, settings),
+    )
+    folds = held_out.where(f"model = '{Forest.name}'").select("provider_id", "fold")
+    blended = blend_held_out(anomaly.score(features), held_out, anomaly).join(folds, "provider_id")
+    models = (Boosted.name, Forest.name, "isolation", "ensemble")
+    scores = rows_of(*({"model": quoted(model), "score": f"{model}_score"} for model in models))
+    return blended.select("provider_id", LABEL, "fold", scores).select(*held_out.columns)
+
+
 def published_performance(performance: DataFrame) -> dict[str, DataFrame]:
     """The comparison of the detectors as it is written, with a full classification report for each."""
     return {

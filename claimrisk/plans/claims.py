@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import named
-from claimrisk.operators import claims, profiles, sketches
+from claimrisk.operators import claims, profiles, schedules, sketches
 from claimrisk.runtime.scratch import checkpoint, output_folder
 from claimrisk.sources.reports import publish
 from claimrisk.sources.tables import SOURCE_TABLES, load, load_all
@@ -57,6 +57,16 @@ def unsupervised_credential_billing(spark: SparkSession, data_dir: str) -> DataF
     return claims.unsupervised_billing(*load_all(spark, data_dir, "claims", "providers"))
 
 
+def holiday_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's claims on public holidays, when most practices are closed, against the overall rate."""
+    return schedules.holiday_totals(load(spark, data_dir, "claims"))
+
+
+def geographic_impossibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims whose provider billed a session in another state at the same time."""
+    return schedules.impossible_sessions(*load_all(spark, data_dir, "claims", "providers", "fee_schedule"))
+
+
 def claims_distribution_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish how claims spread over procedure codes, fraud labels and months, in ``claims_distribution``."""
     distribution = checkpoint(profiles.claims_distribution(load(spark, data_dir, "claims")))

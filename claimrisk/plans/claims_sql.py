@@ -119,3 +119,41 @@ SELECT provider_id, count(*) AS claim_count, count(*) FILTER (is_analyst_level)
        coalesce(sum(billed_amount) FILTER (is_unsupervised), 0)::DECIMAL(28, 2) AS unsupervised_billed,
        coalesce(sum(payment_amount) FILTER (is_unsupervised), 0)::DECIMAL(28, 2) AS unsupervised_paid
 FROM judged GROUP BY provider_id HAVING unsupervised_claims > 0"""
+
+HOLIDAY_BILLING = f"""
+WITH dated AS (
+    SELECT *, strftime(service_date, '%m-%d') AS on_day,
+           on_day IN ('01-01', '06-19', '07-04', '11-11', '12-25')
+           OR isodow(service_date) = 4 AND on_day BETWEEN '11-22' AND '11-28'
+           OR isodow(service_date) = 1 AND (
+               on_day BETWEEN '01-15' AND '01-21' OR on_day BETWEEN '02-15' AND '02-21'
+               OR on_day BETWEEN '05-25' AND '05-31' OR on_day BETWEEN '09-01' AND '09-07'
+               OR on_day BETWEEN '10-08' AND '10-14') AS is_holiday
+    FROM ({LATEST_CLAIMS}) WHERE provider_id IS NOT NULL AND service_date IS NOT NULL
+), totals AS (
+    SELECT provider_id, count(*) AS claim_count, count(*) FILTER (is_holiday) AS holiday_claims,
+           count(DISTINCT service_date) FILTER (is_holiday) AS holiday_days,
+           coalesce(sum(billed_amount) FILTER (is_holiday), 0)::DECIMAL(28, 2) AS holiday_billed
+    FROM dated GROUP BY provider_id
+)
+SELECT *, holiday_claims / claim_count AS holiday_ratio,
+       sum(holiday_claims) OVER () / sum(claim_count) OVER () AS overall_ratio,
+       if(overall_ratio IN (0, 1), 0, (holiday_claims - claim_count * overall_ratio)
+           / sqrt(claim_count * overall_ratio * (1 - overall_ratio))) AS excess_score
+FROM totals"""
+
+GEOGRAPHIC_IMPOSSIBILITY = f"""
+WITH sessions AS (
+    SELECT claim_id, provider_id, service_date, service_hour, billed_amount,
+           translate(trim(if(place_of_service = '11', provider_state, patient_state), ' \t\n\v\f\r'),
+                     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS service_state,
+           (service_date - DATE '1970-01-01') * 1440 + service_hour * 60 AS starts,
+           starts + units::BIGINT * unit_minutes AS ends
+    FROM ({LATEST_CLAIMS}) JOIN fee_schedule USING (hcpcs_code)
+    WHERE place_of_service IN ('11', '12', '03') AND service_state <> '' AND service_hour BETWEEN 0 AND 23 AND units > 0
+)
+SELECT a.claim_id, provider_id, entity_type, a.service_date, a.service_hour, a.service_state, a.billed_amount,
+       count(*) AS conflicting_claims, count(DISTINCT b.service_state) AS conflicting_states
+FROM sessions a JOIN sessions b USING (provider_id) LEFT JOIN providers USING (provider_id)
+WHERE a.service_state <> b.service_state AND a.starts < b.ends AND b.starts < a.ends
+GROUP BY ALL"""

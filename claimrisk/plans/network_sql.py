@@ -1,4 +1,4 @@
-"""What the non-iterative jobs in ``network`` return, stated in DuckDB SQL over the input tables."""
+"""What the jobs in ``network`` return, where DuckDB SQL over the input tables can state it."""
 
 PROVIDER_GRAPH = """
 SELECT least(source_id, target_id) AS src, greatest(source_id, target_id) AS dst,
@@ -44,3 +44,22 @@ SELECT src, dst, shared_patients,
        EXISTS (FROM network_edges WHERE source_id = src AND target_id = dst)
            OR EXISTS (FROM network_edges WHERE source_id = dst AND target_id = src) AS is_reported
 FROM shared"""
+
+EXCLUSION_NETWORK_EXPOSURE = f"""
+WITH RECURSIVE arcs AS (
+    SELECT unnest([src, dst]) AS id, unnest([dst, src]) AS neighbour, weight FROM ({PROVIDER_GRAPH}) WHERE src <> dst
+), excluded AS (
+    SELECT provider_id AS id FROM ({VERTICES})
+    WHERE nullif(trim(provider_id, ' \t\n\v\f\r'), '') IN (SELECT trim(npi, ' \t\n\v\f\r') FROM exclusions)
+), reached(id, hops, source) USING KEY (id) AS (
+    SELECT id, 0, id FROM excluded
+    UNION
+    SELECT neighbour, min(hops) + 1, min(source) FROM reached JOIN arcs USING (id)
+    WHERE neighbour NOT IN (SELECT id FROM recurring.reached) GROUP BY neighbour
+), ties AS (
+    SELECT a.id, count(e.id) AS found, sum(if(e.id IS NULL, 0, weight)) / sum(weight) AS share
+    FROM arcs a LEFT JOIN excluded e ON e.id = a.neighbour GROUP BY a.id
+)
+SELECT provider_id, hops IS NOT DISTINCT FROM 0 AS is_excluded, hops, source AS nearest_excluded_id,
+       coalesce(found, 0) AS excluded_neighbours, coalesce(share, 0) AS excluded_weight_share
+FROM ({VERTICES}) LEFT JOIN reached ON reached.id = provider_id LEFT JOIN ties ON ties.id = provider_id"""

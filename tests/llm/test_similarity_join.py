@@ -4,8 +4,10 @@ import random
 
 import pytest
 
-from claimrisk.llm import queries, tables
-from claimrisk.llm.similarity_join import ChosenPaths, drop_near_duplicates, similarity_classes
+from claimrisk.llm import dense_groups, queries, similarity_join, tables
+from claimrisk.llm.chosen_paths import ChosenPaths
+from claimrisk.llm.set_tiles import links_in_tiles
+from claimrisk.llm.similarity_join import drop_near_duplicates, similarity_classes
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, text
 
 
@@ -60,6 +62,42 @@ def test_hot_groups_are_split_and_tiled_without_losing_or_doubling_a_link(crowde
     assert as_tuples(similarity_classes(documents(crowded, texts), method)) == brute_force(texts)
 
 
+def near_copies(words, edits, seed):
+    """One text per number in ``edits``, with so many words changed. Different texts often make the same change."""
+    draw = random.Random(seed)
+    return [" ".join(edited(words, *draw.sample(range(len(words)), count))) for count in edits]
+
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("method", [ChosenPaths(), ChosenPaths(small_bucket=40, block_sets=30)], ids=["usual", "small"])
+def test_core_fringe_and_guests_of_neighbouring_groups(spark, method):
+    template = prose(1, 200)
+    texts = [
+        *near_copies(template, [1] * 80 + [2, 3, 4, 5] * 25 + [7, 9, 12] * 10, 1),
+        *near_copies(template[:180] + prose(2, 20), [0, 0, 1, 1, 2] * 12, 2),
+        *near_copies(template[:150] + prose(2, 50), [0, 1, 2] * 15, 3),
+        *(" ".join(template + prose(3, extra)) for extra in range(10, 200, 6)),
+        *(" ".join(template[:130] + prose(100 + n, 60)) for n in range(90)),
+        *near_copies(prose(4, 90), [1] * 9, 4),
+    ]
+    texts = dict(zip(random.Random(5).sample(range(1000), len(texts)), texts))
+    assert as_tuples(similarity_classes(documents(spark, texts), method)) == brute_force(texts)
+
+
+def test_thousands_of_near_copies_reach_no_tile(spark, monkeypatch):
+    words, count, tiled = prose(1, 400), 3_000, []
+    texts = {10**9 + n: " ".join([*words[: n % 400], f"own{n}", *words[n % 400 + 1 :]]) for n in range(count)}
+
+    def watched(rows, first, stop, *further):
+        tiled.append(rows.where(f"id >= {10**9} AND {first} < {stop}").count())
+        return links_in_tiles(rows, first, stop, *further)
+
+    for module in (similarity_join, dense_groups):
+        monkeypatch.setattr(module, "links_in_tiles", watched)
+    assert as_tuples(similarity_classes(documents(spark, texts))) == [(doc_id, 10**9, count - 1) for doc_id in texts]
+    assert set(tiled) == {0}
+
+
 @pytest.mark.overlapped
 def test_threshold_is_inclusive_and_odd_texts_are_defined(spark):
     long = prose(5, 150_000)

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from claimrisk.operators.graph import betweenness, communities, core
+from claimrisk.operators.graph import betweenness, communities, core, paths, trees
 from claimrisk.operators.graph.brokers import community_betweenness
 from claimrisk.operators.graph.components import components
 from claimrisk.operators.graph.louvain import louvain
@@ -17,7 +17,7 @@ from claimrisk.plans import network
 from claimrisk.plans.communities import community_brokers
 from claimrisk.runtime import files
 from claimrisk.runtime.scratch import TemporaryTables
-from claimrisk.runtime.sessions import in_session, together
+from claimrisk.runtime.sessions import derived_session, in_session, together
 from claimrisk.sources.tables import load
 from tests import plain_graphs
 from tests.support import data_folder, frame, keyed, published, table, values
@@ -190,6 +190,52 @@ def test_a_sample_that_misses_the_only_unusual_sources_is_not_trusted(spark, fla
     assert values(estimate, "betweenness") == pytest.approx(plain_graphs.betweenness(ends_of(edges), edges))
 
 
+@pytest.mark.overlapped
+def test_exact_values_when_the_last_wave_has_one_source(spark):
+    edges = {(f"a{i}", f"b{j:03d}"): 1.0 for i in range(3) for j in range(paths.MIN_WAVE_BATCHES * paths.LANES - 2)}
+    short_waves = derived_session(spark, {paths.WAVE_ARCS: "1"})
+    graph, vertices = graph_of(short_waves, edges), ends_of(edges)
+    members = frame(short_waves, provider_id=vertices, community_id="A" * len(vertices))
+    found = together(
+        spark,
+        lambda: values(betweenness.weighted_betweenness(graph, exact=True), "betweenness"),
+        lambda: values(community_betweenness(graph.edges, members, small=10), "betweenness"),
+    )
+    assert found == [pytest.approx(plain_graphs.betweenness(vertices, edges), rel=1e-9, abs=0)] * 2
+
+
+def with_trees(edges, count):
+    """The edges with ``count`` more vertices in hanging trees, half of them on one vertex."""
+    chance, vertices, grown = random.Random(5), ends_of(edges), dict(edges)
+    for number in range(count):
+        vertices.append(f"z{number:04d}")
+        grown["v001" if number % 2 else chance.choice(vertices[:-1]), vertices[-1]] = chance.choice([0.1, 5.0])
+    return grown
+
+
+@pytest.mark.overlapped
+def test_peeling_folds_trees_into_the_core(spark):
+    src, dst = zip((0, 1), (1, 2), (0, 2), (2, 3), (3, 4), (3, 5), (2, 6), (7, 8), (8, 9), (9, 10))
+    with TemporaryTables(spark) as tables:
+        edges, vertices = trees.peel(frame(spark, src=src, dst=dst), frame(spark, id=range(11)), tables)
+        assert sorted(edges.collect()) == [(0, 1), (0, 2), (1, 2)]
+        found = keyed(vertices, "id")
+    assert [found[vertex].anchor for vertex in range(11)] == [0, 1, 2, 2, 2, 2, 2, 8, 8, 8, 8]
+    assert [(found[vertex].mass, found[vertex].branch_squares) for vertex in (2, 3, 8)] == [(5, 10), (3, 2), (4, 5)]
+
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("exact", [True, False])
+def test_hanging_trees_count_as_sources_targets_and_go_betweens(spark, crowded, exact):
+    edges = with_trees(knotty_edges(120), 300)
+    expected = plain_graphs.betweenness(ends_of(edges), edges)
+    graph, sampling = graph_of(crowded if exact else spark, edges), betweenness.Sampling(first_sample=32)
+    found = values(betweenness.weighted_betweenness(graph, exact, sampling), "betweenness")
+    assert (found == pytest.approx(expected, rel=1e-9, abs=0)) == exact
+    assert all(abs(found[vertex] - value) <= (0.02 + 0.1 * value if value else 0) for vertex, value in expected.items())
+    assert sum(found.values()) == pytest.approx(sum(expected.values()), rel=0.1)
+
+
 @pytest.mark.overlapped
 def test_pagerank_and_brokers_on_odd_rows(spark, odd_dir):
     vertices, edges = plain_graphs.read_graph(odd_dir)

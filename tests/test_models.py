@@ -15,7 +15,7 @@ import pytest
 from claimrisk.operators.features import MODEL_INPUTS
 from claimrisk.operators.learning import classifiers, evaluation, isolation
 from claimrisk.operators.learning.classifiers import Boosted, Forest
-from claimrisk.plans import features, models, scoring, utilization
+from claimrisk.plans import drilldowns, features, models, scoring, utilization
 from claimrisk.plans.saved import SavedRun
 from claimrisk.runtime.sessions import together
 from claimrisk.schemas import SchemaError
@@ -260,6 +260,15 @@ def test_scoring_run_on_odd_rows_as_tables_and_as_csv(spark, odd_dir, settings,
     assert saved.community_members(worst.community_id).count() == worst.community_size
     assert not saved.community_relationships(saved.worst_communities(1).first().community_id).isEmpty()
 
+    ranked = drilldowns.provider_drilldown(spark, odd_dir, run_dir=str(tmp_path)).toPandas().set_index("provider_id")
+    members = drilldowns.community_drilldown(spark, odd_dir, run_dir=str(tmp_path)).toPandas()
+    by_provider = report.set_index("provider_id")
+    assert ranked.risk_level.to_dict() == by_provider.risk_level.to_dict()
+    assert ranked.ensemble_score.to_dict() == pytest.approx(by_provider.ensemble_score.to_dict(), abs=1e-4)
+    listed = members[members.provider_id.isin(report.provider_id)]
+    in_company = by_provider[by_provider.community_size > 1]
+    assert dict(zip(listed.provider_id, listed.community_id)) == in_company.community_id.to_dict()
+
 
 def test_scoring_run_fails_before_writing_if_a_column_is_missing(spark, tmp_path):
     data_dir = data_folder(tmp_path / "data", providers=[], claims=[])

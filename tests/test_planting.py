@@ -10,6 +10,7 @@ import pytest
 
 from claimrisk.domain import FRAUD_PATTERNS
 from claimrisk.operators import planting
+from claimrisk.operators.graph.louvain import RESOLUTION
 from claimrisk.operators.learning.classifiers import Forest
 from claimrisk.plans import planting as jobs
 from claimrisk.sources.tables import load
@@ -139,15 +140,14 @@ def test_links_need_candidates(spark, rings, kinds):
 
 
 @pytest.mark.overlapped
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_planted_patterns_that_alter_claims_are_recovered(spark, large_dir, settings, partitions):
+@pytest.mark.parametrize(("partitions", "resolution"), [(1, RESOLUTION), (7, 12)])
+def test_planted_patterns_that_alter_claims_are_recovered(spark, large_dir, settings, partitions, resolution):
     class LaidOutForest(Forest):
         def partitions(self, rows):
             return partitions
 
     settings = replace(settings, forest=LaidOutForest(settings.forest.trees))
-    # Rings of ten stand out among 6,000 providers at this resolution.
-    recovered = jobs.planted_pattern_recovery(spark, large_dir, resolution=12, settings=settings)
+    recovered = jobs.planted_pattern_recovery(spark, large_dir, resolution=resolution, settings=settings)
     report = keyed(recovered, "detector", "fraud_pattern")
     detectors = ("boosted", "forest", "isolation", "ensemble", "community")
     assert report.keys() == {(detector, pattern) for detector in detectors for pattern in (*FRAUD_PATTERNS, "any")}
@@ -156,5 +156,7 @@ def test_planted_patterns_that_alter_claims_are_recovered(spark, large_dir, sett
         assert all(report[detector, pattern].auc > 0.9 for detector in ("boosted", "forest", "ensemble"))
         assert all(report[detector, pattern].recall > 0.7 for detector in ("boosted", "forest"))
     assert report["isolation", "excessive_hours"].auc > 0.8
-    assert report["community", "network_fraud"].recall > report["forest", "network_fraud"].recall
+    # Among 6,000 providers, rings of ten drown in the communities of the default resolution and stand out at 12.
+    by_community, by_forest = (report[detector, "network_fraud"].recall for detector in ("community", "forest"))
+    assert by_community > 0 and (by_community > by_forest) == (resolution > RESOLUTION)
     assert all(row.false_alarm_rate < 0.1 for row in report.values())
