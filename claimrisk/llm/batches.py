@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimrisk.functions.sql import assign, named
 from claimrisk.llm.arrays import portions, run_bounds
-from claimrisk.operators.joins import join_groups
+from claimrisk.operators.joins import fits_broadcast, join_groups
 from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.runtime.sessions import derived_session, in_session, shuffle_partitions
 from claimrisk.runtime.shipping import ship_library
@@ -84,7 +85,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch, np.ndarray], Columns], schema: str
 ) -> DataFrame:
-    """Shuffle ``rows`` into groups by numeric ``keys``, and call ``function`` with many groups and their offsets.
+    """Shuffle ``rows`` into groups by non-null ``keys``, and call ``function`` with many groups and their offsets.
 
     The caller must bound the size of a group. Unlike ``applyInArrow``, this costs nothing per group.
     """
@@ -105,7 +106,7 @@ def map_pieces(
     common: DataFrame,
     key: str,
     function: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
-    schema: str,
+    schema: str | StructType,
     *,
     weight: str,
     limit: int,
@@ -130,7 +131,7 @@ def map_pieces(
     def apply(piece: pa.Table, shared_rows: pa.Table) -> pa.Table:
         if not len(piece) or not len(shared_rows):
             return pa.table({})
-        return pa.table(function(*(pa.concat_batches(side.to_batches()) for side in (piece, shared_rows))))
+        return pa.table(function(*(_one_batch(side.drop_columns("_group")) for side in (piece, shared_rows))))
 
     weighed_rows = join_groups(rows, loads, key, "inner", size="_rows", row_key="id")
     cut = pieces(rows, weighed_rows, f"pmod(xxhash64(id), {last} + 1)")
@@ -138,11 +139,56 @@ def map_pieces(
     return cut.cogroup(copied).applyInArrow(apply, schema)
 
 
+def map_with_key(
+    rows: DataFrame,
+    common: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
+    schema: str | StructType,
+    *,
+    limit: int,
+    tables: TemporaryTables,
+) -> DataFrame:
+    """The stored result of ``map_pieces``, on about ``limit`` rows at a time.
+
+    If the stored ``common`` rows are within the broadcast threshold, ``rows`` are not shuffled.
+    """
+    if not fits_broadcast(common):
+        return tables.store(map_pieces(rows, common, key, function, schema, weight="1", limit=limit, tables=tables))
+    ship_library(rows.sparkSession)
+    with shared(rows.sparkSession, dict(_by_key(collected(common), key))) as by_key:
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (batch[start : start + limit] for batch in batches for start in range(0, len(batch), limit))
+            for piece in pieces:
+                for value, own in _by_key(piece, key):
+                    if value in by_key.value:
+                        yield pa.record_batch(function(own, by_key.value[value]))
+
+        return tables.store(rows.mapInArrow(apply, schema))
+
+
+def collected(rows: DataFrame) -> pa.RecordBatch:
+    """All ``rows``, which the caller must bound, on the driver."""
+    return _one_batch(rows.toArrow())
+
+
 def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns, which hold no nulls, as NumPy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def _one_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table.columns], schema=table.schema)
+
+
+def _by_key(batch: pa.RecordBatch, key: str) -> Iterator[tuple[object, pa.RecordBatch]]:
+    keys = batch[key].dictionary_encode()
+    order = np.argsort(keys.indices.to_numpy(), kind="stable")
+    for value, rows in zip(keys.dictionary.to_pylist(), np.split(order, np.cumsum(np.bincount(keys.indices)))):
+        yield value, batch.take(rows)
+
+
 def _text_portions(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES, PORTION_BYTES)
 

@@ -1,128 +1,150 @@
 """An M-tree (Ciaccia, Patella and Zezula, 1997) over one shard of vectors, searched best first.
 
-Inner products are not distances, so every vector gets one more component that brings it to the length of the
-longest. Queries get 0 there. The largest inner product is then the smallest Euclidean distance, and the triangle
-inequality applies. Distances only decide what to skip; the results come from the inner products themselves.
+Inner products are not distances, so the vectors are scaled until the longest has length 1, and each gets one more
+component that brings it to that length. A query is scaled to length 1 and gets 0 there. The largest inner product is
+then the smallest Euclidean distance, and the triangle inequality applies. Distances only decide what to skip; the
+results come from the inner products themselves.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 
-# Bounds are widened by this share of the vectors' length, which far exceeds the rounding error of a distance.
-_TOLERANCE = 1e-6
+from claimrisk.llm.arrays import run_bounds
+from claimrisk.llm.residues import SCORE_LIMIT, exact_products
+from claimrisk.llm.vectors import TOLERANCE, norms
 
-
-@dataclass(frozen=True)
-class Page:
-    """A node: its vectors by row, and their distances to the vector that routes to it.
-
-    In an inner page each vector routes to one of ``children`` and covers all of it within its ``radii`` entry.
-    """
-
-    rows: np.ndarray
-    parent_distances: np.ndarray
-    radii: np.ndarray
-    children: list[Page] = field(default_factory=list)
+NO_CHILD = -1
+FANOUT = 16
 
 
 class Leaders:
-    """The ``k`` best rows so far for each query, best first; ties go to the smaller row and -1 is a free place."""
+    """The ``k`` best entries so far for each query, best first; ties go to the earlier entry.
+
+    A place that is still ``free`` holds the query's floor, which an entry must reach to take it.
+    """
 
-    def __init__(self, queries: int, k: int, kind: np.dtype) -> None:
-        self.rows = np.full((queries, k), -1)
-        self.scores = np.full((queries, k), -np.inf if kind.kind == "f" else -np.iinfo(kind).max, kind)
+    def __init__(self, floors: np.ndarray, k: int, free: int) -> None:
+        self.free = free
+        self.entries = np.full((len(floors), k), free)
+        self.scores = np.repeat(floors[:, None], k, axis=1)
+        self.computed = 0
 
-    def offer(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
-        """Take in the ``allowed`` entries of a matrix of scores."""
-        last_score, last_row = self.scores[queries, -1:], self.rows[queries, -1:]
-        query, column = np.nonzero(allowed & ((scores > last_score) | (scores == last_score) & (rows < last_row)))
-        changed, k = np.unique(queries[query]), self.rows.shape[1]
+    def offer(self, queries: np.ndarray, entries: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
+        """Take in the ``allowed`` cells of a matrix of scores."""
+        last_score, last_entry = self.scores[queries, -1:], self.entries[queries, -1:]
+        query, column = np.nonzero(allowed & ((scores > last_score) | (scores == last_score) & (entries < last_entry)))
+        changed, k = np.unique(queries[query]), self.entries.shape[1]
         owners = np.concatenate([np.repeat(changed, k), queries[query]])
-        all_rows = np.concatenate([self.rows[changed].ravel(), rows[column]])
+        all_entries = np.concatenate([self.entries[changed].ravel(), entries[column]])
         all_scores = np.concatenate([self.scores[changed].ravel(), scores[query, column]])
-        order = np.lexsort((all_rows, -all_scores, owners))
+        order = np.lexsort((all_entries, -all_scores, owners))
         best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
-        self.rows[changed], self.scores[changed] = all_rows[best], all_scores[best]
+        self.entries[changed], self.scores[changed] = all_entries[best], all_scores[best]
 
 
+@dataclass(frozen=True)
 class MTree:
-    """A bulk-loaded tree with up to ``page_rows`` vectors in a leaf and ``fanout`` in an inner page."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_rows: int = 256, fanout: int = 16) -> None:
-        order = np.argsort(ids, kind="stable")
-        self.ids, self._vectors = ids[order], vectors[order]
-        self._page_rows, self._fanout = page_rows, fanout
-        squares = (self._vectors.astype(float) ** 2).sum(axis=1)
-        self._square = squares.max()
-        self._points = np.column_stack([self._vectors, np.sqrt(self._square - squares)])
-        self.computed = 0
-        everything = np.arange(len(ids))
-        self.root = self._load(everything, self._distances_from(0, everything))
+    """The entries of all pages, in order of ``vec_id``. They are plain columns, so a tree can be stored as a table.
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Leaders:
-        """The ``k`` largest inner products of each query with the vectors of other ids.
+    An entry knows its distance to the vector that routes to its page. In an inner page it also routes to the page
+    ``child``, and covers all below it within ``radius``. Page 0 has one entry, which covers the whole shard.
+    """
 
-        The queries share one priority queue. An entry is a page with the queries that may still need it, so each
-        page is scored for many queries in one matrix product.
+    vec_id: np.ndarray
+    vector: np.ndarray
+    page: np.ndarray
+    child: np.ndarray
+    radius: np.ndarray
+    parent_distance: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, page_rows: int, fanout: int = FANOUT) -> MTree:
+        """Bulk-load a tree with up to ``page_rows`` entries in a leaf and ``fanout`` in an inner page."""
+        points, _ = _on_sphere(vectors)
+        pages = [(np.arange(len(ids)), np.linalg.norm(points - points[0], axis=1))]
+        entries = [([0], 0, 1, pages[0][1].max(), 0.0)]
+        for number, (rows, to_parent) in enumerate(pages, 1):
+            if len(rows) <= page_rows:
+                entries.append((rows, number, NO_CHILD, 0.0, to_parent))
+                continue
+            for router, members, distances in _split(points[rows], min(fanout, -(-len(rows) // page_rows) + 1)):
+                pages.append((rows[members], distances))
+                entries.append(([rows[router]], number, len(pages), distances.max(), to_parent[router]))
+        rows, *columns = map(np.concatenate, zip(*(np.broadcast_arrays(*entry) for entry in entries)))
+        order = np.argsort(ids[rows], kind="stable")
+        return cls(ids[rows[order]], vectors[rows[order]], *(column[order] for column in columns))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> Leaders:
+        """The ``k`` largest inner products of each query with vectors of other ids, among those that reach its floor.
+
+        Scores have the type of the ``floors``; as longs they are exact. The queries share one priority queue. It
+        holds pages with the queries that may still need them, so a page is scored for many in one matrix product.
         """
-        leaders = Leaders(len(queries), k, self._vectors.dtype)
-        points = np.column_stack([queries, np.zeros(len(queries))])
-        squares = (points**2).sum(axis=1) + self._square
-        # Floating-point products are much faster than integer ones, and exact while they stay below this size.
-        kind = float if squares.max() < 2**53 else self._vectors.dtype
+        leaders, is_exact = Leaders(floors, k, len(self.page)), floors.dtype.kind == "i"
+        by_page = np.argsort(self.page, kind="stable")
+        pages = np.split(by_page, run_bounds(self.page[by_page])[1:-1])
+        (points, scale), lengths = _on_sphere(self.vector), norms(queries)
+        divisors = np.where(lengths > 0, lengths, 1)
+        directions, squares = queries / divisors[:, None], 1.0 + (lengths > 0)
 
-        def distances(asking: np.ndarray, products: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(squares[asking, None] - 2.0 * products, 0))
+        def distances(asking: np.ndarray, entries: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.maximum(squares[asking, None] - 2 * directions[asking] @ points[entries, :-1].T, 0))
 
         def search_radius(asking: np.ndarray) -> np.ndarray:
-            return distances(asking, leaders.scores[asking, -1:])[:, 0] + _TOLERANCE * np.sqrt(squares[asking])
-
-        everyone, turns = np.arange(len(queries)), count()
-        to_root = distances(everyone, points @ self._points[:1].T)[:, 0]
-        queue = [(0.0, next(turns), self.root, np.inf, everyone, to_root)]
+            last = leaders.scores[asking, -1]
+            cosines = np.where(last > -SCORE_LIMIT, last / scale / divisors[asking], -np.inf)
+            return np.sqrt(np.maximum(squares[asking] - 2 * cosines, 0)) + TOLERANCE
+
+        def scores(asking: np.ndarray, entries: np.ndarray) -> np.ndarray:
+            # Doubles hold whole numbers exactly up to this size.
+            if is_exact and lengths[asking].max(initial=0) * scale >= 2**52:
+                return exact_products(queries[asking], self.vector[entries])
+            return (queries[asking] @ self.vector[entries].T).astype(floors.dtype)
+
+        everyone, turns, (root,) = np.arange(len(queries)), count(), pages[0]
+        queue = [(0.0, next(turns), root, everyone, distances(everyone, pages[0])[:, 0])]
         while queue:
-            *_, page, radius, asking, to_parent = heapq.heappop(queue)
-            within = search_radius(asking)
+            *_, router, asking, to_router = heapq.heappop(queue)
+            entries, within = pages[self.child[router]], search_radius(asking)
             # The stored distances bound those of the page's entries before any of them is computed.
-            needed = np.abs(to_parent[:, None] - page.parent_distances) - page.radii <= within[:, None]
-            needed[to_parent - radius > within] = False
-            askers, entries = needed.any(axis=1), np.flatnonzero(needed.any(axis=0))
-            asking, within, rows = asking[askers], within[askers], page.rows[entries]
-            self.computed += len(asking) * len(rows)
-            if not page.children:
-                scores = (queries[asking].astype(kind) @ self._vectors[rows].astype(kind).T).astype(queries.dtype)
-                leaders.offer(asking, rows, scores, query_ids[asking, None] != self.ids[rows])
-            elif len(rows):
-                to_entries = distances(asking, points[asking] @ self._points[rows].T)
-                nearest = to_entries.argmin(axis=1)
-                for column, (entry, to_entry) in enumerate(zip(entries, to_entries.T)):
-                    bound = to_entry - page.radii[entry]
-                    # Queries meet their nearest child apart from the others, and so sooner, which narrows them early.
-                    for part in (bound <= within) & [nearest == column, nearest != column]:
-                        if part.any():
-                            visit = (page.children[entry], page.radii[entry], asking[part], to_entry[part])
-                            heapq.heappush(queue, (bound[part].mean(), next(turns), *visit))
+            at_least = np.abs(to_router[:, None] - self.parent_distance[entries]) - self.radius[entries]
+            needed = (at_least <= within[:, None]) & (to_router - self.radius[router] <= within)[:, None]
+            askers, entries = needed.any(axis=1), entries[needed.any(axis=0)]
+            asking, within = asking[askers], within[askers]
+            leaders.computed += len(asking) * len(entries)
+            if (self.child[entries] == NO_CHILD).all():
+                leaders.offer(asking, entries, scores(asking, entries), query_ids[asking, None] != self.vec_id[entries])
+                continue
+            to_entries = distances(asking, entries)
+            nearest = to_entries.argmin(axis=1)
+            for column, (entry, to_entry) in enumerate(zip(entries, to_entries.T)):
+                bound = to_entry - self.radius[entry]
+                # Queries meet their nearest child apart from the others, and so sooner, which narrows them early.
+                for part in (bound <= within) & [nearest == column, nearest != column]:
+                    if part.any():
+                        heapq.heappush(queue, (bound[part].mean(), next(turns), entry, asking[part], to_entry[part]))
         return leaders
 
-    def _distances_from(self, row: int, rows: np.ndarray) -> np.ndarray:
-        return np.linalg.norm(self._points[rows] - self._points[row], axis=1)
-
-    def _load(self, rows: np.ndarray, parent_distances: np.ndarray) -> Page:
-        if len(rows) <= self._page_rows:
-            return Page(rows, parent_distances, np.zeros(len(rows)))
-        fanout = min(self._fanout, -(-len(rows) // self._page_rows) + 1)
-        routers = np.arange(fanout) * len(rows) // fanout
-        distances = np.array([self._distances_from(row, rows) for row in rows[routers]])
-        child = distances.argmin(axis=0)
-        if np.bincount(child).max() > 0.9 * len(rows):
-            # Copies all go to the same router. Dealing the rows out evenly keeps the tree shallow.
-            child[np.argsort(distances[0], kind="stable")] = np.arange(len(rows)) * fanout // len(rows)
-        used = np.unique(child)
-        members = [(rows[child == entry], distances[entry, child == entry]) for entry in used]
-        radii = np.array([own.max() for _, own in members])
-        return Page(rows[routers[used]], parent_distances[routers[used]], radii, [self._load(*own) for own in members])
+
+def _on_sphere(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    """The vectors as points of length 1 with one more component, and the length by which they were divided."""
+    lengths = norms(vectors)
+    scale = float(lengths.max()) or 1.0
+    return np.column_stack([vectors / scale, np.sqrt(1 - (lengths / scale) ** 2)]), scale
+
+
+def _split(points: np.ndarray, fanout: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Up to ``fanout`` parts, each as the point that routes to it, its members and their distances to that point."""
+    routers = np.arange(fanout) * len(points) // fanout
+    closeness = points @ points[routers].T
+    part = closeness.argmax(axis=1)
+    if np.bincount(part).max() > 0.9 * len(points):
+        # Copies all go to the same router. Dealing the rows out evenly keeps the tree shallow.
+        part[np.argsort(-closeness[:, 0], kind="stable")] = np.arange(len(points)) * fanout // len(points)
+    distances = np.linalg.norm(points - points[routers[part]], axis=1)
+    return [(routers[own], part == own, distances[part == own]) for own in np.unique(part)]

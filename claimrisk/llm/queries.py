@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import named, quoted, rows_of
-from claimrisk.llm import quality, toxicity, vectors
-from claimrisk.llm.chat import format_conversations
+from claimrisk.llm import quality, toxicity
+from claimrisk.llm.chat import audit, format_conversations
 from claimrisk.llm.collocations import mine_collocations
 from claimrisk.llm.decontamination import find_overlaps
 from claimrisk.llm.exact_dedup import duplicate_groups
@@ -19,7 +19,8 @@ from claimrisk.llm.similarity_join import similarity_classes
 from claimrisk.llm.tables import IS_HELD_OUT, read_table, training_labels
 from claimrisk.llm.tokens import token_pieces, tokenizer_file
 from claimrisk.llm.url_filter import judge_urls
-from claimrisk.llm.vector_search import quantized, top_inner_products
+from claimrisk.llm.vector_search import top_inner_products
+from claimrisk.llm.vectors import quantized
 from claimrisk.runtime.scratch import TemporaryTables, materialize
 
 TOKENIZER = "word_bpe_49k.json"
@@ -59,7 +60,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: whether it holds a benchmark passage, of how many items, and its longest one in words."""
+    """For every document: whether it holds a benchmark passage, of how many items, and its longest one in words.
+
+    Rows that share an id, a null one too, each get the figures of them all. Items count by their id.
+    """
     docs = read_table(spark, data_dir, "documents")
     found = find_overlaps(docs, read_table(spark, data_dir, "benchmark")).groupBy(*named(id="doc_id"))
     totals = found.agg(*named(items="size(collect_set(struct(item_id)))", longest="max(words)"))
@@ -84,14 +88,27 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_table(spark, data_dir, "conversations"))
 
 
+def transcript_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations, and count and digest the turns and the trained text that are read back from them."""
+    return audit(format_conversations(turns))
+
+
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``transcript_digests`` of all conversations."""
+    return transcript_digests(read_table(spark, data_dir, "conversations"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products, in steps of 1/64 per component, for the vectors whose id is divisible by 20."""
     rows = quantized(read_table(spark, data_dir, "embeddings"), scale=64)
-    return top_inner_products(rows.where("vec_id % 20 = 0"), rows, k=20)
+    return top_inner_products(rows.where("vec_id % 20 = 0"), rows, k=20, whole_numbers=True)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: the count of each base kind of secret, a digest of their spans, and all spans."""
+    """For every document: the count of each base kind of secret, a digest of their spans, and all spans.
+
+    Every row gets its own, repeated ones too. Null and empty texts have no spans, and further columns are ignored.
+    """
     docs = read_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
@@ -123,7 +140,7 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_triplets(embeddings: DataFrame) -> DataFrame:
     """Positives and hard negatives, in steps of 1/256 per component, for the vectors whose id is divisible by 50."""
-    rows = vectors.quantized(embeddings, scale=256)
+    rows = quantized(embeddings, scale=256)
     return mine_hard_negatives(rows.where("vec_id % 50 = 0"), rows)
 
 

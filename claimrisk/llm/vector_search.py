@@ -1,107 +1,130 @@
-"""Exact top-k search by inner product.
+"""Exact top-k search by inner product, in an M-tree that spans the cluster.
 
-The candidates are dealt into shards and the queries into blocks, both of bounded size. Every block meets every shard
-in a task of its own, which searches the shard's M-tree. Only each query's best of each shard is shuffled onwards.
+The upper levels (``metric_shards``) deal the candidates into shards of vectors that lie close together. Each shard's
+own tree (``mtree``) is built once and stored. A query first searches its most promising shard. Its k-th score there
+is a floor, and it then visits only the shards whose covering radius allows a score that high.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from claimrisk.functions.sql import assign, double, named
-from claimrisk.llm.arrays import Lists, ranges
+from claimrisk.functions.sql import assign, named
+from claimrisk.llm.batches import Columns, map_pieces, numbers
+from claimrisk.llm.metric_shards import Layout, MetricShards
 from claimrisk.llm.mtree import MTree
+from claimrisk.llm.residues import SCORE_LIMIT
+from claimrisk.llm.vectors import checked_score, matrices, usable_vectors, vector_column
+from claimrisk.operators.joins import stacked
 from claimrisk.operators.ordering import top_per_group
+from claimrisk.runtime.scratch import TemporaryTables, materialize
 from claimrisk.runtime.sessions import shuffle_partitions
 from claimrisk.runtime.shipping import ship_library
 
-# The squared length below which no inner product of two vectors overflows its type.
-_LARGEST_SQUARE = {"bigint": 2.0**62, "double": 1e300}
+_ENTRIES = (
+    "shard string, vec_id long, vector array<double>, page long, child long, radius double, parent_distance double"
+)
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """About how many candidates and queries one task holds, and how many vectors one leaf of its tree."""
-
-    shard_rows: int = 8_192
-    block_rows: int = 8_192
-    page_rows: int = 256
+def top_inner_products(
+    queries: DataFrame, candidates: DataFrame, k: int, whole_numbers: bool = False, layout: Layout = Layout()
+) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates of another id, or all if there are fewer.
 
+    Both inputs have ``(vec_id, embedding)``; further columns are ignored. Ties go to the smaller ``vec_id``. Scores
+    are doubles, or exact longs for components that are ``whole_numbers`` (see ``vectors.quantized``). Components may
+    be of any size, but it is an error if a score that is returned is too large for a long.
 
-def quantized(vectors: DataFrame, scale: int) -> DataFrame:
-    """``(vec_id, embedding)`` with each component ``x`` as ``floor(scale * x)``; null where no long holds that."""
-    scaled = f"{scale} * double(x)"
-    component = f"if(abs({scaled}) < {double(2**63)}, floor({scaled}), NULL)"
-    return vectors.select("vec_id", *named(embedding=f"transform(embedding, x -> {component})"))
+    Rows take no part if their id or vector is null, or a component is null or not finite. Shorter vectors, empty ones
+    too, are padded with zeros. Repeated candidates are each ranked, and repeated queries share one ranking. If either
+    side is empty, so is the result.
+    """
+    with TemporaryTables(candidates.sparkSession) as tables:
+        return VectorIndex.build(candidates, tables, layout).search(queries, k, whole_numbers)
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates of another id, or all if there are fewer.
+@dataclass(frozen=True)
+class VectorIndex:
+    """The ``shards`` and the stored ``entries`` of their trees, for any number of searches.
 
-    Both inputs have ``(vec_id, embedding)``; further columns are ignored. Scores are exact longs if both hold
-    integers, and doubles otherwise. Ties go to the smaller ``vec_id``. A shorter vector is padded with zeros. Rows
-    take no part if their id or vector is null, a component is null or not finite, or a score could overflow.
-    Repeated candidates are each ranked, and repeated queries share one ranking. If either side is empty, so is the
-    result.
+    The two counters tell how often a query has visited a shard, and how many inner products were computed in shards.
     """
-    ship_library(queries.sparkSession)
-    elements = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
-    kind = "bigint" if all(isinstance(element, IntegralType) for element in elements) else "double"
-    queries, candidates = _usable(queries, kind).distinct(), _usable(candidates, kind)
-    blocks = max(1, math.ceil(queries.count() / tiling.block_rows))
-    shards = max(1, math.ceil(candidates.count() / tiling.shard_rows))
-
-    def tiled(rows: DataFrame, **numbers: str):
+
+    shards: MetricShards
+    entries: DataFrame
+    visits: Accumulator[int]
+    products: Accumulator[int]
+
+    @classmethod
+    def build(cls, candidates: DataFrame, tables: TemporaryTables, layout: Layout = Layout()) -> VectorIndex:
+        """Index every usable ``(vec_id, embedding)`` row. The index lasts as long as ``tables``."""
+        spark = candidates.sparkSession
+        ship_library(spark)
+        shards, dealt = MetricShards.deal(tables.store(_numbered(usable_vectors(candidates))), layout, tables)
         # A fixed partition count stops Spark from merging tasks whose input is small but whose work is not.
-        partitions = shuffle_partitions(rows.sparkSession)
-        return assign(rows, **numbers).repartition(partitions, "block", "shard").groupBy("block", "shard")
-
-    own, every = "int(pmod(xxhash64(id), {}))".format, "explode(sequence(0, {} - 1))".format
-    asked = tiled(queries, block=own(blocks), shard=every(shards))
-    offered = tiled(candidates, block=every(blocks), shard=own(shards))
-    search = partial(_search_tile, k=k, page_rows=tiling.page_rows)
-    found = asked.cogroup(offered).applyInArrow(
-        lambda block, shard: search(block, shard), f"query_id long, vec_id long, score {kind}"
-    )
-    ranked = top_per_group(found, ["query_id"], k, [F.desc("score"), "vec_id"])
-    return ranked.selectExpr("query_id", "item_no AS rank", "vec_id", "score")
-
-
-def _usable(vectors: DataFrame, kind: str) -> DataFrame:
-    typed = vectors.select(*named(id="bigint(vec_id)", vector=f"cast(embedding AS array<{kind}>)"))
-    # A null component makes the sum null, and NaN counts as larger than any number.
-    square = "aggregate(vector, 0D, (total, x) -> total + double(x) * double(x))"
-    return typed.where(f"id IS NOT NULL AND {square} < {double(_LARGEST_SQUARE[kind])}")
-
-
-def _search_tile(block: pa.Table, shard: pa.Table, k: int, page_rows: int) -> pa.Table:
-    if not len(block) or not len(shard):
-        kind = block.schema.field("vector").type.value_type
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": kind}).empty_table()
-    queries, candidates = (Lists.from_arrow(side["vector"].combine_chunks()) for side in (block, shard))
-    width = max(queries.lengths.max(), candidates.lengths.max())
-    query_ids = block["id"].to_numpy()
-    tree = MTree(shard["id"].to_numpy(), _padded(candidates, width), page_rows)
-    leaders = tree.search(query_ids, _padded(queries, width), k)
-    query, place = np.nonzero(leaders.rows >= 0)
-    return pa.table(
-        {
-            "query_id": query_ids[query],
-            "vec_id": tree.ids[leaders.rows[query, place]],
-            "score": leaders.scores[query, place],
-        }
-    )
-
-
-def _padded(vectors: Lists, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors.lengths), width), vectors.values.dtype)
-    matrix[vectors.owners, ranges(0, vectors.lengths)] = vectors.values
-    return matrix
+        by_shard = dealt.repartition(shuffle_partitions(spark), "shard").groupBy("shard")
+        trees = by_shard.applyInArrow(lambda shard: _build_tree(shard, layout.page_rows), _ENTRIES)
+        return cls(shards, tables.store(trees), *(spark.sparkContext.accumulator(0) for _ in range(2)))
+
+    def search(self, queries: DataFrame, k: int, whole_numbers: bool = False) -> DataFrame:
+        """The ``top_inner_products`` of ``queries`` with the indexed rows."""
+        kind, lowest = ("long", f"-{SCORE_LIMIT}L") if whole_numbers else ("double", "double('-inf')")
+        with TemporaryTables(queries.sparkSession) as tables:
+
+            def found_on(visits: DataFrame) -> DataFrame:
+                search = partial(_search_shard, k, self.visits, self.products)
+                schema, limit = f"query_id long, vec_id long, score {kind}", self.shards.layout.block_rows
+                return map_pieces(visits, self.entries, "shard", search, schema, weight="1", limit=limit, tables=tables)
+
+            def best(*found: DataFrame) -> DataFrame:
+                return top_per_group(stacked(found), ["query_id"], k, [F.desc("score"), "vec_id"])
+
+            asked = tables.store(assign(_numbered(usable_vectors(queries).distinct()), floor=lowest))
+            first = self.shards.most_promising(asked, tables)
+            leaders = best(found_on(first))
+            if self.shards.levels:
+                leaders = tables.store(leaders)
+                last_places = leaders.where(f"item_no = {k}").selectExpr("query_id AS vec_id", "score")
+                narrowed = first.join(last_places, "vec_id", "left").select(
+                    "id", "vec_id", "vector", *named(floor="coalesce(score, floor)", searched="shard")
+                )
+                others = self.shards.within_reach(tables.store(narrowed), tables).where("shard <> searched")
+                leaders = best(leaders, found_on(others))
+            score = checked_score("score") if whole_numbers else "score"
+            return materialize(leaders.select("query_id", *named(rank="item_no"), "vec_id", *named(score=score)))
+
+
+def _numbered(vectors: DataFrame) -> DataFrame:
+    """Rows are dealt by a number of their own, so that a repeated id cannot crowd one task."""
+    return vectors.select(*named(vec_id="id", id="monotonically_increasing_id()"), "vector")
+
+
+def _build_tree(shard: pa.Table, page_rows: int) -> pa.Table:
+    tree = MTree.build(*numbers(shard, "vec_id"), *matrices(shard["vector"]), page_rows)
+    columns = vars(tree) | {"vector": vector_column(tree.vector)}
+    return pa.table({"shard": pa.repeat(shard["shard"][0], len(tree.page)), **columns})
+
+
+def _search_shard(
+    k: int, visits: Accumulator[int], products: Accumulator[int], block: pa.RecordBatch, entries: pa.RecordBatch
+) -> Columns:
+    entries, (query_ids, floors) = entries.sort_by("vec_id"), numbers(block, "vec_id", "floor")
+    queries, vectors = matrices(block["vector"], entries["vector"])
+    names = [column.name for column in fields(MTree) if column.name != "vector"]
+    tree = MTree(vector=vectors, **dict(zip(names, numbers(entries, *names))))
+    leaders = tree.search(query_ids, queries, floors, k)
+    visits.add(len(block))
+    products.add(leaders.computed)
+    taken = leaders.entries != leaders.free
+    return {
+        "query_id": query_ids[np.nonzero(taken)[0]],
+        "vec_id": tree.vec_id[leaders.entries[taken]],
+        "score": leaders.scores[taken],
+    }

@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import assign, double, named
-from claimrisk.llm.arrays import Lists, ranges
+from claimrisk.llm.arrays import Lists
 from claimrisk.llm.residues import SCORE_LIMIT
 
+# Bounds are widened by this share of the vectors' length, which far exceeds the rounding error of a distance.
+TOLERANCE = 1e-6
+
 
 def quantized(vectors: DataFrame, scale: int) -> DataFrame:
     """The rows with each component ``x`` of their ``embedding`` as ``floor(scale * x)``.
@@ -27,16 +30,27 @@ def usable_vectors(vectors: DataFrame, *carried: str) -> DataFrame:
     return typed.dropna().where("forall(vector, x -> abs(x) < double('inf'))")
 
 
-def matrices(*columns: pa.Array | pa.ChunkedArray, width: int = 0) -> list[np.ndarray]:
-    """Each column of vectors as a matrix, all padded with zeros to the same number of components, ``width`` or more."""
+def matrices(*columns: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Each column of vectors as a matrix, all padded with zeros to the same number of components."""
     sides = [Lists.from_arrow(pa.chunked_array(column).combine_chunks()) for column in columns]
-    width = max(width, *(side.lengths.max(initial=0) for side in sides))
+    width = max(side.lengths.max(initial=0) for side in sides)
     padded = [np.zeros((len(side.lengths), width)) for side in sides]
     for matrix, side in zip(padded, sides):
-        matrix[side.owners, ranges(0, side.lengths)] = side.values
+        matrix[np.arange(width) < side.lengths[:, None]] = side.values
     return padded
 
 
+def vector_column(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column."""
+    return Lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_arrow()
+
+
+def norms(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, also where its square is too large or too small for a double."""
+    largest = np.abs(matrix).max(axis=1, initial=np.finfo(float).tiny)
+    return np.linalg.norm(matrix / largest[:, None], axis=1) * largest
+
+
 def checked_score(score: str) -> str:
     """An exact score that is about to be returned, or an error if it is too large for a long."""
     return f"if(abs({score}) < {SCORE_LIMIT}L, {score}, raise_error('a returned score is too large for a long'))"

@@ -3,68 +3,131 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from claimrisk.llm import queries, queries_sql
+from claimrisk.llm.metric_shards import Layout
 from claimrisk.llm.mtree import MTree
-from claimrisk.llm.vector_search import Tiling, quantized, top_inner_products
+from claimrisk.llm.residues import SCORE_LIMIT
+from claimrisk.llm.vector_search import VectorIndex, top_inner_products
+from claimrisk.llm.vectors import quantized
+from claimrisk.runtime.scratch import TemporaryTables
 from tests.llm.corpora import sql_result
 from tests.support import assert_same_rows, frame
 
+SMALL = Layout(shard_rows=20, block_rows=10, page_rows=4, fanout=4)
+
 
 def brute_force(vectors, asked, k):
-    scores = vectors @ vectors.T
-    return [
-        (query, rank, other, scores[query, other])
-        for query in asked
-        for rank, other in enumerate([n for n in np.argsort(-scores[query], kind="stable") if n != query][:k], 1)
+    ranked = []
+    for query in asked:
+        scores = vectors @ vectors[query]
+        best = [other for other in np.argsort(-scores, kind="stable")[: k + 1] if other != query][:k]
+        ranked += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    return ranked
+
+
+def searched(vectors, asked, k, **shape):
+    tree = MTree.build(np.arange(len(vectors)), vectors.astype(float), **shape)
+    leaders = tree.search(asked, vectors[asked].astype(float), np.full(len(asked), -SCORE_LIMIT), k)
+    return leaders.computed, [
+        (query, rank, other, score)
+        for query, entries, scores in zip(asked, leaders.entries, leaders.scores)
+        for rank, (other, score) in enumerate(zip(tree.vec_id[entries], scores), 1)
     ]
 
 
-def searched(tree, vectors, asked, k):
-    leaders = tree.search(asked, vectors[asked], k)
-    return [
-        (query, rank, other, score)
-        for query, rows, scores in zip(asked, leaders.rows, leaders.scores)
-        for rank, (other, score) in enumerate(zip(rows, scores), 1)
-    ]
+def clustered(clusters, count):
+    random = np.random.default_rng(7)
+    centres = random.integers(-1000, 1000, (clusters, 8))
+    return centres[random.integers(0, clusters, count)] + random.integers(-9, 9, (count, 8))
+
+
+def embeddings(spark, vectors):
+    return frame(spark, vec_id=range(len(vectors)), embedding=vectors.astype(float).tolist())
+
 
+def in_order(found):
+    return sorted(map(tuple, found.collect()))
 
-@pytest.mark.parametrize(("dimensions", "spread"), [(1, 3), (2, 1), (3, 50), (32, 9), (3, 10**9)])
+
+@pytest.mark.parametrize(("dimensions", "spread"), [(1, 3), (2, 1), (3, 50), (32, 9), (3, 10**9), (2, 0), (0, 1)])
 def test_tree_is_exact_with_ties_copies_and_huge_scores(dimensions, spread):
     vectors = np.random.default_rng(6).integers(-spread, spread + 1, (600, dimensions))
     vectors[::3] = vectors[0]
-    tree, asked = MTree(np.arange(600), vectors, page_rows=8, fanout=4), np.arange(0, 600, 7)
-    assert searched(tree, vectors, asked, 5) == brute_force(vectors, asked, 5)
+    asked = np.arange(0, 600, 7)
+    assert searched(vectors, asked, 5, page_rows=8, fanout=4)[1] == brute_force(vectors, asked, 5)
 
 
 def test_bounds_spare_most_computations_on_clustered_vectors():
-    random = np.random.default_rng(7)
-    vectors = random.integers(-1000, 1000, (40, 8))[random.integers(0, 40, 3_000)] + random.integers(-9, 9, (3_000, 8))
-    tree, asked = MTree(np.arange(3_000), vectors, page_rows=16), np.arange(50)
-    assert searched(tree, vectors, asked, 3) == brute_force(vectors, asked, 3)
-    assert tree.computed < 0.2 * 50 * 3_000
+    vectors, asked = clustered(40, 3_000), np.arange(50)
+    computed, found = searched(vectors, asked, 3, page_rows=16)
+    assert found == brute_force(vectors, asked, 3)
+    assert computed < 0.2 * 50 * 3_000
 
 
+@pytest.mark.overlapped
 def test_sample_embeddings(spark, sample_dir):
     expected = sql_result(queries_sql.NEAREST_EMBEDDINGS, embeddings=pq.read_table(f"{sample_dir}/embeddings.parquet"))
     assert_same_rows(queries.nearest_embeddings(spark, sample_dir).toArrow(), expected)
 
 
-def test_many_shards_and_blocks(crowded):
+@pytest.mark.overlapped
+def test_whole_shards_are_skipped_under_the_default_layout(spark):
+    vectors = clustered(12, 100_000)
+    rows = embeddings(spark, vectors)
+    with TemporaryTables(spark) as tables:
+        index = VectorIndex.build(rows, tables)
+        found = index.search(rows.where("vec_id < 200"), 20, whole_numbers=True)
+        shards = index.entries.select("shard").distinct().count()
+    assert in_order(found) == brute_force(vectors, range(200), 20)
+    assert shards >= 7 and index.visits.value < 0.25 * 200 * shards
+    assert index.products.value < 0.2 * 200 * 100_000
+
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_nested_cells_with_a_third_of_the_rows_as_copies(spark, crowded, broadcasts):
     vectors = np.random.default_rng(8).integers(-2, 3, (150, 3)) / 4
-    rows = frame(crowded, vec_id=range(150), embedding=vectors.tolist())
-    found = top_inner_products(rows.where("vec_id < 30"), rows, 4, Tiling(shard_rows=40, block_rows=10, page_rows=4))
-    assert sorted(map(tuple, found.collect())) == brute_force(vectors, range(30), 4)
+    vectors[::3] = vectors[1]
+    rows = embeddings(spark if broadcasts else crowded, vectors)
+    with TemporaryTables(spark) as tables:
+        index = VectorIndex.build(rows, tables, SMALL)
+        assert in_order(index.search(rows.where("vec_id < 60"), 4)) == brute_force(vectors, range(60), 4)
+        sizes = [row[1] for row in index.entries.where("child < 0").groupBy("shard").count().collect()]
+    assert len(index.shards.levels) > 1 and sum(sizes) == 150 and max(sizes) < 1.5 * SMALL.shard_rows
+
+
+@pytest.mark.overlapped
+def test_large_finite_vectors_take_part(spark, tmp_path):
+    embedding = pa.array([[1, 0], [4e7, 0], [0.5, 0], [0, 4e7]], pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": [0, 1, 2, 20], "embedding": embedding}), tmp_path / "embeddings.parquet")
+    assert in_order(queries.nearest_embeddings(spark, str(tmp_path))) == [
+        *[(0, 1, 1, 163_840_000_000), (0, 2, 2, 2_048), (0, 3, 20, 0)],
+        *[(20, 1, 0, 0), (20, 2, 1, 0), (20, 3, 2, 0)],
+    ]
+
+
+@pytest.mark.overlapped
+def test_scores_stay_exact_where_huge_components_cancel(spark):
+    vectors = np.array([[2**70, 2**70, 3], *([2**70 * n, -(2**70) * n, n % 7] for n in range(1, 50))], object)
+    rows = embeddings(spark, np.vstack([vectors, [-(2**70), 0, 0]]))
+    asked = rows.where("vec_id = 0")
+    assert in_order(top_inner_products(asked, rows, 30, True, SMALL)) == brute_force(vectors, [0], 30)
+    with pytest.raises(SparkRuntimeException, match="too large for a long"):
+        top_inner_products(asked, rows, 50, True)
 
 
+@pytest.mark.overlapped
 def test_odd_rows(spark):
-    usable = [(0, [1.0, -0.01]), (0, [1.0, -0.01]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [math.inf, 1.0]), (8, [1e30]), (None, [1.0])]
-    ids, embeddings = zip(*usable, *unusable)
-    vectors = quantized(frame(spark, vec_id=ids, embedding=embeddings, id=ids, x=ids), 64)
-    found = top_inner_products(vectors.where("vec_id % 4 = 0"), vectors, 20)
-    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2048), (0, 2, 1, 2048), (0, 3, 2, 0), (0, 4, 3, -64)]
+    usable = [(0, [1.0, -0.01]), (0, [1.0, -0.01]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0]), (9, [0, 0, 1e30])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [math.inf, 1.0]), (None, [1.0])]
+    ids, embedding = zip(*usable, *unusable)
+    vectors = quantized(frame(spark, vec_id=ids, embedding=embedding, id=ids, x=ids, shard=ids, floor=ids), 64)
+    found = top_inner_products(vectors.where("vec_id % 4 = 0"), vectors, 20, whole_numbers=True)
+    assert in_order(found) == [(0, 1, 1, 2048), (0, 2, 1, 2048), (0, 3, 2, 0), (0, 4, 9, 0), (0, 5, 3, -64)]
     assert top_inner_products(vectors, vectors.limit(0), 20).count() == 0
     assert top_inner_products(vectors.limit(0), vectors, 20).count() == 0
