@@ -1,19 +1,19 @@
-"""Finding benchmark passages in training text with spaced seeds, even where words were substituted.
+"""Finding benchmark passages in training text, even where words were substituted.
 
-A document overlaps a benchmark item where 13 consecutive words agree in all but at most 2 places. Case and
-punctuation do not count. Fixed masks hash some of the words at each position and ignore the others. They are chosen
-so that wherever the substitutions fall, one mask avoids them: no overlap is missed. The hashes of each document are
-joined to those of the benchmark, and the words around every hit are compared.
+A document overlaps a benchmark item where 13 consecutive words agree in all but at most 2 places. A shorter item must
+be there whole: with one substitution at most if it has 7 words or more, and else verbatim. Case and punctuation do
+not count. The ``spaced_seeds`` of the documents are joined to those of the benchmark, and every hit is verified.
 
-The join runs where the documents are read, so the corpus is never shuffled. The benchmark is broadcast in blocks of
-bounded size, and each block takes one pass.
+The corpus is hashed in one pass, whatever the size of the benchmark. A small benchmark is broadcast, and the join runs
+where the documents are read. For a larger one only a bit set of its seeds is broadcast. The short excerpts that get
+through it are joined, by their seeds, to the blocks of the benchmark that hold those, and are verified there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,143 +21,169 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.llm.arrays import GOLDEN, HashIndex, bounds_at, portions, ranges, record_lists, run_bounds
-from claimrisk.llm.batches import per_text, whole_text
-from claimrisk.llm.words import Words, plain_words
-from claimrisk.operators.joins import stacked
-from claimrisk.runtime.scratch import materialize
+from claimrisk.functions.sql import assign, named
+from claimrisk.llm.arrays import Lists, bounds_at, mix, record_lists
+from claimrisk.llm.batches import Columns, collected, map_pieces, map_texts, per_text, shared, whole_text
+from claimrisk.llm.spaced_seeds import Mask, SeedIndex, Seeds
+from claimrisk.llm.words import plain_words
+from claimrisk.operators.joins import lookup
+from claimrisk.runtime.scratch import TemporaryTables, materialize
 
-BLOCK_BYTES = 4 << 20
-_HITS_AT_ONCE = 20_000
-_OVERLAPS = "array<struct<item_id: long, start: long, end: long, words: long, substitutions: long>>"
+_OVERLAP = "item_id long, start long, end long, words long, substitutions long"
+_FILTER_BITS_PER_SEED = 64
+_FILTER_PROBES = 5
 
 
 @dataclass(frozen=True)
-class Seeds:
-    """What counts as an overlap, and masks that find all such overlaps; a 0 ignores its word.
+class Limits:
+    """The most benchmark text that is broadcast, the text in one block of a larger benchmark, and its bit set's size.
 
-    An item shorter than ``window`` must agree over its whole length, with one substitution fewer allowed for each
-    word that it lacks. One shorter than every mask is too short to be evidence and overlaps nothing.
+    None of them changes a result. The bit set should have a few bytes for each word of the benchmark, or it lets more
+    excerpts into the join.
     """
 
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("11111101", "11110111", "11001001111")
+    broadcast_bytes: int = 4 << 20
+    block_bytes: int = 1 << 20
+    filter_bytes: int = 128 << 20
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), limits: Limits = Limits()
 ) -> DataFrame:
-    """``(doc_id, item_id, start, end, words, substitutions)`` for each longest overlap with ``(item_id, text)`` items.
+    """``(doc_id, item_id, start, end, words, substitutions)`` for the overlaps with ``(item_id, text)`` items.
 
-    ``start`` and ``end`` are code points of the document, the end exclusive. Null and empty texts overlap nothing,
-    and neither does an empty benchmark. Ids may be null. Repeated documents each get their rows, and repeated items
-    count once. Texts of any length are read whole, further columns are ignored, and no documents give no rows.
+    A row is a longest stretch of a document that overlaps with one item cover, with the fewest substitutions that any
+    of those has. ``start`` and ``end`` are code points, the end exclusive. Every item with a word is looked for, so
+    one that is just a common word is found in most documents.
+
+    Null and empty texts overlap nothing, and neither does an empty benchmark. Ids may be null. Repeated documents each
+    get their rows, and repeated items count once. Texts of any length are read whole, further columns are ignored,
+    and no documents give no rows.
     """
-    blocks = _benchmark_blocks(benchmark, seeds, block_bytes)
-    return stacked([materialize(docs.select("doc_id", F.inline(_overlaps(docs, block)))) for block in blocks])
+    texts = docs.select(docs["doc_id"].cast("long").alias("owner"), whole_text(docs).alias("text"))
+    items, size = _items(benchmark, benchmark["item_id"].cast("long"), "xxhash64(item_id, text)")
+    if size > limits.broadcast_bytes:
+        with TemporaryTables(docs.sparkSession) as tables:
+            found = _joined(texts, items, size, seeds, limits, tables)
+            return materialize(found.withColumnRenamed("owner", "doc_id"))
+    with shared(docs.sparkSession, SeedIndex(collected(items), seeds)) as index:
+        return materialize(texts.select(*named(doc_id="owner"), F.inline(_overlaps(texts, index))))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), limits: Limits = Limits()
+) -> DataFrame:
+    """The rows in whose ``text`` ``find_overlaps`` finds nothing, with all their columns unchanged.
+
+    Items are not told apart here, so a passage that many of them share is verified once.
+    """
+    items, size = _items(benchmark, F.lit(None).cast("long"), "0L")
+    if size <= limits.broadcast_bytes:
+        # Spark releases this broadcast together with the last plan that uses it.
+        index = docs.sparkSession.sparkContext.broadcast(SeedIndex(collected(items), seeds))
+        return docs.where(F.size(_overlaps(docs, index)) == 0)
+    # With the id in the key, the copies of one text spread over the tasks of the last join.
+    key = F.struct(F.xxhash64(docs["doc_id"]).alias("id"), F.xxhash64(whole_text(docs)).alias("version"))
+    texts = docs.select(key.alias("owner"), whole_text(docs).alias("text"))
+    with TemporaryTables(docs.sparkSession) as tables:
+        leaks = materialize(_joined(texts, items, size, seeds, limits, tables).select("owner").distinct())
+    return docs.join(leaks, key == leaks["owner"], "left_anti")
+
+
+@dataclass(frozen=True)
+class SeedFilter:
+    """A Bloom filter in which all bits of a seed lie in one of the 64-bit ``words``, so a test reads memory once."""
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, seeds: DataFrame, most_bytes: int) -> SeedFilter:
+        """The filter of the stored, well mixed hashes in the column ``seed``."""
+        size = max(1, min(seeds.count() * _FILTER_BITS_PER_SEED // 64, most_bytes // 8))
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * probe}) & 63))" for probe in range(_FILTER_PROBES))
+        by_word = seeds.groupBy(*named(place=f"int(shiftright(shiftrightunsigned(seed, 32) * {size}, 32))"))
+        filled, words = by_word.agg(*named(bits=f"bit_or({bits})")).toArrow(), np.zeros(size, np.int64)
+        words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(words.view(np.uint64))
+
+    def passing(self, seeds: np.ndarray) -> np.ndarray:
+        """The places in ``seeds`` of all that the filter holds, and of a few others."""
+        words = self.words[((seeds >> 32) * len(self.words) >> 32).view(np.int64)]
+        places = np.flatnonzero(words >> (seeds & 63) & 1)
+        for probe in range(1, _FILTER_PROBES):
+            places = places[words[places] >> (seeds[places] >> 6 * probe & 63) & 1 == 1]
+        return places
+
+
+def _items(benchmark: DataFrame, item_id: Column, item: str) -> tuple[DataFrame, int]:
+    """The ``(item, item_id, text)`` rows for a ``SeedIndex``, and their size in bytes."""
+    items = assign(benchmark.select(item_id.alias("item_id"), whole_text(benchmark).alias("text")), item=item)
+    return items, items.selectExpr("zeroifnull(sum(octet_length(text) + 16))").first()[0]
+
+
+def _overlaps(docs: DataFrame, index: Broadcast[SeedIndex]) -> Column:
+    def overlaps(texts: pa.Array) -> pa.Array:
+        rows, columns = index.value.overlaps(texts)
+        return record_lists(rows, len(texts), **columns)
+
+    return per_text(docs, overlaps, f"array<struct<{_OVERLAP}>>")
+
+
+def _joined(
+    texts: DataFrame, items: DataFrame, size: int, seeds: Seeds, limits: Limits, tables: TemporaryTables
 ) -> DataFrame:
-    """The rows in whose ``text`` ``find_overlaps`` finds nothing, with all their columns unchanged."""
-    for number, block in enumerate(_benchmark_blocks(benchmark, seeds, block_bytes)):
-        # Storing what earlier blocks left lets a worker hold one block at a time.
-        docs = materialize(docs) if number else docs
-        docs = docs.where(F.size(_overlaps(docs, block)) == 0)
-    return docs
-
-
-class SeedIndex:
-    """The words of some benchmark items, and where each masked hash occurs in them."""
-
-    def __init__(self, items: pa.Table, seeds: Seeds) -> None:
-        words = plain_words(items["text"].combine_chunks())
-        self._seeds = seeds
-        self._item_ids = items["item_id"].combine_chunks()
-        self._offsets = words.offsets
-        self._hashes = words.hashes()
-        self._places = {mask: words.windows(len(mask)).astype(np.int32) for mask in seeds.masks}
-        self._indexes = {mask: HashIndex(_masked(self._hashes, mask)[at]) for mask, at in self._places.items()}
-
-    def overlaps(self, texts: pa.Array) -> pa.ListArray:
-        """The longest overlaps of each text with the items."""
-        words = plain_words(texts)
-        hashes = words.hashes()
-        verified = [_merged(self._agreeing_windows(words, hashes, *hits)) for hits in self._hits(hashes)]
-        row, item, shift, start, end = _merged(np.concatenate([np.zeros((0, 5), np.int64), *verified])).T
-        differing = [(hashes[a:b] != self._hashes[a + by : b + by]).sum() for a, b, by in zip(start, end, shift)]
-        return record_lists(
-            row,
-            len(texts),
-            item_id=self._item_ids.take(item),
-            start=words.texts.characters_before(words.starts[start]),
-            end=words.texts.characters_before(words.ends[end - 1]),
-            words=end - start,
-            substitutions=np.array(differing, np.int64),
-        )
-
-    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a word of the texts and a word of the items at which a mask gives the same hash."""
-        for mask, index in self._indexes.items():
-            here, first, count = index.find(_masked(hashes, mask))
-            for part in portions(count, _HITS_AT_ONCE):
-                entries = index.order[ranges(first[part], count[part])]
-                yield np.repeat(here[part], count[part]), self._places[mask][entries]
-
-    def _agreeing_windows(self, words: Words, hashes: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
-        """``(text, item, shift, start, end)`` for each window around a hit that has few enough substitutions."""
-        window = self._seeds.window
-        row, item = words.row_at(here), np.searchsorted(self._offsets, there, "right") - 1
-        width = np.minimum(self._offsets[item + 1] - self._offsets[item], window)
-        allowed = np.maximum(self._seeds.substitutions - (window - width), 0)
-        before = np.minimum(here - words.offsets[row], there - self._offsets[item])
-        after = np.minimum(words.offsets[row + 1] - here, self._offsets[item + 1] - there)
-        around = np.arange(-window, window)
-        in_text = hashes.take(here[:, None] + around, mode="clip")
-        in_item = self._hashes.take(there[:, None] + around, mode="clip")
-        so_far = np.cumsum(in_text != in_item, axis=1)
-        # Column c stands for the window that begins just after around[c].
-        columns, back = np.arange(window), -around[1 : window + 1]
-        substituted = np.take_along_axis(so_far, columns + width[:, None], axis=1) - so_far[:, :window]
-        fits = (back <= before[:, None]) & (width[:, None] - back <= after[:, None])
-        hit, column = np.nonzero(fits & (substituted <= allowed[:, None]))
-        start = here[hit] - back[column]
-        found = np.column_stack([row[hit], item[hit], (there - here)[hit], start, start + width[hit]])
-        return found[np.unique(start << 32 | start + found[:, 2], return_index=True)[1]]
-
-
-def _merged(spans: np.ndarray) -> np.ndarray:
-    """Rows of ``(text, item, shift, start, end)`` in order, as one where they touch and agree in the first three."""
-    spans = spans[np.lexsort(spans.T[::-1])]
-    alignments = np.diff(run_bounds(*spans.T[:3]))
-    # Lifting each alignment's places above those of the one before lets one running maximum serve them all.
-    lift = np.repeat(np.arange(len(alignments)), alignments) << 32
-    reach = np.maximum.accumulate(spans[:, 4] + lift)
-    bounds = bounds_at((spans[:, 3] + lift)[1:] > reach[:-1], len(spans))
-    return np.column_stack([spans[bounds[:-1], :4], (reach - lift)[bounds[1:] - 1]])
-
-
-def _masked(hashes: np.ndarray, mask: str) -> np.ndarray:
-    """At each position, a hash of the words that ``mask`` keeps."""
-    masked = np.zeros(max(len(hashes) - len(mask) + 1, 0), np.uint64)
-    for place, kept in enumerate(mask):
-        if kept == "1":
-            masked ^= hashes[place : place + len(masked)]
-            masked *= GOLDEN
-    return masked
-
-
-def _benchmark_blocks(benchmark: DataFrame, seeds: Seeds, block_bytes: int) -> Iterator[Broadcast[SeedIndex]]:
-    """Indexes that together hold all items, each with about ``block_bytes`` of text at most."""
-    items = benchmark.select(benchmark["item_id"].cast("long").alias("item_id"), whole_text(benchmark).alias("text"))
-    items = items.distinct()
-    blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / block_bytes))
-    for block in range(blocks):
-        own = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        yield benchmark.sparkSession.sparkContext.broadcast(SeedIndex(own, seeds))
-
-
-def _overlaps(docs: DataFrame, block: Broadcast[SeedIndex]) -> Column:
-    return per_text(docs, lambda texts: block.value.overlaps(texts), _OVERLAPS)
+    """The overlaps of ``(owner, text)`` rows, each with its owner, by a distributed join on the seeds."""
+    blocks = math.ceil(size / limits.block_bytes)
+    items = tables.store(assign(items.distinct(), block=f"pmod(xxhash64(item, text), {blocks})"))
+    offered = tables.store(map_texts(items, partial(_item_seeds, seeds), "seed long, block long, window long"))
+    masks = seeds.masks(row.window for row in offered.select("window").distinct().collect())
+    holders = tables.store(offered.groupBy("seed").agg(*named(blocks="collect_set(block)")))
+    owner = f"owner {texts.schema['owner'].dataType.simpleString()}"
+    with shared(texts.sparkSession, SeedFilter.of(holders, limits.filter_bytes)) as known:
+        cut, schema = partial(_excerpts, masks, known), f"{owner}, skipped long, text string, seeds array<long>"
+        excerpts = tables.store(assign(map_texts(texts, cut, schema), id="monotonically_increasing_id()"))
+
+    hits = lookup(excerpts.selectExpr("id", "explode(seeds) AS seed"), holders, "seed", "inner", row_key="id")
+    wanted = hits.selectExpr("id", "explode(blocks) AS block").groupBy("id").agg(*named(blocks="collect_set(block)"))
+    visits = assign(excerpts.join(tables.store(wanted), "id"), block="explode(blocks)").drop("seeds", "blocks")
+    verify, schema = partial(_verify, seeds), f"{owner}, {_OVERLAP}"
+    weight, limit = "octet_length(text) + 64", 4 * limits.block_bytes
+    return map_pieces(visits, items, "block", verify, schema, weight=weight, limit=limit, tables=tables)
+
+
+def _item_seeds(seeds: Seeds, items: pa.RecordBatch) -> Columns:
+    words, blocks = plain_words(items["text"]), items["block"].to_numpy()
+    hashes, found = words.hashes(), [np.zeros((3, 0), np.int64)]
+    for mask, places in seeds.places(words):
+        own = mix(mask.seeds(hashes)[places]).view(np.int64)
+        found.append(np.broadcast_arrays(own, blocks[words.row_at(places)], mask.window))
+    return dict(zip(("seed", "block", "window"), np.concatenate(found, axis=1)))
+
+
+def _excerpts(masks: list[Mask], known: Broadcast[SeedFilter], batch: pa.RecordBatch) -> Columns:
+    """The stretches of the texts that hold the contexts of all seeds that pass the filter, with those seeds."""
+    words = plain_words(batch["text"])
+    hashes, found = words.hashes(), [np.zeros((3, 0), np.int64)]
+    for mask in masks:
+        seeds = mix(mask.seeds(hashes))
+        places = known.value.passing(seeds)
+        rows = words.row_at(places)
+        first = np.maximum(places - mask.margin, words.offsets[rows])
+        found.append([first, np.minimum(places + mask.window, words.offsets[rows + 1]), seeds[places].view(np.int64)])
+    found = np.concatenate(found, axis=1)
+    first, stop, seeds = found[:, np.argsort(found[0])]
+    reach = np.maximum.accumulate(stop)
+    bounds = bounds_at(first[1:] >= reach[:-1], len(first))
+    starts, ends = words.starts[first[bounds[:-1]]], words.ends[reach[bounds[1:] - 1] - 1]
+    return {
+        "owner": batch["owner"].take(words.texts.row_at(starts)),
+        "skipped": words.texts.characters_before(starts),
+        "text": words.texts.slices(starts, ends),
+        "seeds": Lists(seeds, bounds).distinct().to_arrow(),
+    }
+
+
+def _verify(seeds: Seeds, excerpts: pa.RecordBatch, items: pa.RecordBatch) -> Columns:
+    rows, columns = SeedIndex(items, seeds).overlaps(excerpts["text"])
+    places = {name: columns[name] + excerpts["skipped"].to_numpy()[rows] for name in ("start", "end")}
+    return {"owner": excerpts["owner"].take(rows), **columns, **places}

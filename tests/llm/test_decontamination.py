@@ -1,72 +1,163 @@
 """Spaced-seed decontamination, against comparing every window with every other."""
 
 import random
+import re
+import time
+from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from claimrisk.llm.decontamination import SeedIndex, Seeds, drop_contaminated, find_overlaps
+from claimrisk.llm import queries
+from claimrisk.llm.arrays import mix
+from claimrisk.llm.decontamination import Limits, SeedFilter, drop_contaminated, find_overlaps
+from claimrisk.llm.spaced_seeds import SeedIndex, Seeds
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, text
+from tests.support import frame
+
+JOINED = Limits(broadcast_bytes=0, block_bytes=200)
+# A bit set of one word lets nearly everything into the join.
+ALL_WAYS = [Limits(), JOINED, Limits(broadcast_bytes=0, block_bytes=2_000, filter_bytes=8)]
 
 
 def index_of(*items):
-    return SeedIndex(pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]}), Seeds())
+    numbers = range(len(items))
+    return SeedIndex(pa.record_batch({"item": numbers, "item_id": numbers, "text": [*map(" ".join, items)]}), Seeds())
 
 
 def benchmark(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize(("length", "allowed"), [(13, 2), (12, 1), (11, 0), (8, 0)])
+def stretches(windows):
+    """``(start, end, substitutions)`` windows, joined where they share a word."""
+    joined = []
+    for start, end, substitutions in sorted(windows):
+        if joined and start < joined[-1][1]:
+            start, _, fewest = joined.pop()
+            substitutions = min(substitutions, fewest)
+        joined.append((start, end, substitutions))
+    return joined
+
+
+def brute_force(doc, item):
+    width = min(len(item), 13)
+    windows = (
+        (here, here + width, sum(a != b for a, b in zip(doc[here : here + width], item[there:])))
+        for here in range(len(doc) - width + 1)
+        for there in range(len(item) - width + 1)
+    )
+    return stretches(window for window in windows if window[2] <= {13: 2}.get(width, width // 7))
+
+
+@pytest.mark.parametrize(("length", "allowed"), [(13, 2), (12, 1), (11, 1), (8, 1), (7, 1), (6, 0), (2, 0), (1, 0)])
 def test_no_placement_of_the_allowed_substitutions_escapes_the_masks(length, allowed):
     item = prose(1, length)
-    for count, expected in ((allowed, 1), (allowed + 1, 0)):
+    for count, is_found in ((allowed, True), (allowed + 1, False)):
         texts = [" ".join(edited(item, *places)) for places in combinations(range(length), count)]
-        assert set(index_of(item).overlaps(pa.array(texts)).value_lengths().to_pylist()) == {expected}
+        assert index_of(item).overlaps(pa.array(texts))[0].tolist() == [*range(len(texts))] * is_found
+
 
+def test_repetitive_text_is_verified_once_per_context():
+    started = time.thread_time()
+    rows, found = index_of(["0"] * 100, ["0", "1"] * 5_000).overlaps(pa.array(["0 " * 10_000, "1 0 " * 100_000]))
+    assert time.thread_time() - started < 1
+    assert (rows.tolist(), found["item_id"].tolist(), found["words"].tolist()) == ([0, 1], [0, 1], [10_000, 200_000])
 
-def test_overlaps_cover_what_brute_force_finds():
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("limits", ALL_WAYS)
+def test_overlaps_equal_brute_force(spark, crowded, limits):
     draw = random.Random(2)
-    items, docs = ([draw.choices("ab", k=draw.randint(least, 40)) for _ in range(12)] for least in (13, 0))
-    found = index_of(*items).overlaps(pa.array([" ".join(doc) for doc in docs])).to_pylist()
-    covered = {
-        (row, overlap["item_id"], word)
-        for row, overlaps in enumerate(found)
-        for overlap in overlaps
-        for word in range(overlap["start"] // 2, overlap["end"] // 2 + 1)
-    }
-    assert covered and covered == {
-        (row, number, word)
+    items = [draw.choices("ab", k=length) for length in (5, 6, 7, 9, 12, 13, 14, 20, 30, 40)]
+    docs = [draw.choices("abc", [9, 9, 1], k=draw.randint(0, 90)) for _ in range(25)]
+    session = crowded if limits == JOINED else spark
+    tables = (make(session, enumerate(map(" ".join, side))) for make, side in ((documents, docs), (benchmark, items)))
+    assert sorted(find_overlaps(*tables, limits=limits).collect()) == [
+        (row, number, 2 * start, 2 * end - 1, end - start, substitutions)
         for row, doc in enumerate(docs)
         for number, item in enumerate(items)
-        for here in range(len(doc) - 12)
-        for there in range(len(item) - 12)
-        if sum(a != b for a, b in zip(doc[here : here + 13], item[there:])) <= 2
-        for word in range(here, here + 13)
-    }
+        for start, end, substitutions in brute_force(doc, item)
+    ]
 
 
 @pytest.mark.overlapped
-@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
-def test_planted_passages_among_odd_rows(spark, block_bytes):
-    first, second = prose(1, 30), prose(2, 20)
-    items = benchmark(spark, [*[(1, " ".join(first))] * 2, (None, " ".join(second)), (3, None), (4, "x")])
+def test_sample_corpus_equals_an_exact_search(spark, sample_dir):
+    def words_by_id(name, key):
+        rows = pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
+        return {row[key]: re.findall(r"[^\W_]+", row["text"].lower()) for row in rows}
+
+    def runs_of_four(words):
+        return zip(words, words[1:], words[2:], words[3:])
+
+    # Two substitutions leave four consecutive words of thirteen, so only items with such a run need be compared.
+    items, holders, expected = words_by_id("benchmark", "item_id"), defaultdict(set), []
+    for item_id, item in items.items():
+        for run in runs_of_four(item):
+            holders[run].add(item_id)
+    for doc_id, doc in words_by_id("documents", "doc_id").items():
+        suspects = set().union(*(holders.get(run, ()) for run in runs_of_four(doc)))
+        found = [own for item_id in suspects if (own := brute_force(doc, items[item_id]))]
+        longest = max((end - start for own in found for start, end, _ in own), default=0)
+        expected.append((doc_id, bool(found), len(found), longest))
+    assert any(row[1] for row in expected)
+    assert sorted(queries.benchmark_overlaps(spark, sample_dir).collect()) == sorted(expected)
+
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("limits", ALL_WAYS)
+def test_planted_passages_among_odd_rows(spark, limits):
+    first, second, question = prose(1, 30), prose(2, 20), "What is the capital of Burkina Faso?"
+    wordless = [(3, None), (5, "?")]
+    items = benchmark(spark, [*[(1, " ".join(first))] * 2, (None, " ".join(second)), (4, question), *wordless])
     disguised, long_start = ", ".join(edited(first, 7, 19)).upper(), text(3, 100_000)
     leaks = [(1, f"é! {disguised}."), (2, f"{long_start} {' '.join(second)}"), (None, " ".join(first[5:18]))]
-    clean = [(3, text(4, 500)), (4, " ".join(first[:9])), (5, " ".join(first[9:18])), *enumerate(ODD_TEXTS, 6), (6, "")]
-    docs = documents(spark, [*leaks, *clean], clashing=True)
-    assert set(map(tuple, find_overlaps(docs, items, block_bytes=block_bytes).collect())) == {
-        (1, 1, 3, 3 + len(disguised), 30, 2),
+    leaks += [(3, f"Quiz: {question} Nobody knew.")] * 2
+    clean = [(3, text(4, 500)), (4, " ".join(first[:9])), (5, " ".join(first[9:18])), *enumerate(ODD_TEXTS, 6)]
+    clean += [(6, ""), (None, "")]
+    docs = documents(spark, [*leaks, *clean], clashing=True).withColumn("owner", F.lit(1))
+    assert sorted(map(tuple, find_overlaps(docs, items, limits=limits).collect()), key=str) == [
+        (1, 1, 3, 3 + len(disguised), 30, 1),
         (2, None, len(long_start) + 1, len(leaks[1][1]), 20, 0),
+        *[(3, 4, 6, 5 + len(question), 7, 0)] * 2,
         (None, 1, 0, len(leaks[2][1]), 13, 0),
-    }
-    kept = drop_contaminated(docs, items, block_bytes=block_bytes)
+    ]
+    kept = drop_contaminated(docs, items, limits=limits)
     assert kept.columns == docs.columns
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(clean, key=str)
 
 
 @pytest.mark.overlapped
-def test_empty_tables(spark):
-    assert drop_contaminated(documents(spark, {1: text(1, 50)}), benchmark(spark, [])).count() == 1
-    assert find_overlaps(documents(spark, []), benchmark(spark, {1: text(1, 50)})).count() == 0
+def test_a_benchmark_of_many_blocks_reads_each_document_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, {n: f"{text(1_000 + n, 200)} {text(n, 20)}" for n in range(0, 600, 6)})
+    items = benchmark(spark, {n: text(n, 20) for n in range(300)})
+    found = find_overlaps(docs.mapInArrow(counted, docs.schema), items, limits=JOINED)
+    assert sorted(row[:2] for row in found.collect()) == [(n, n) for n in range(0, 300, 6)]
+    assert rows_read.value == 100
+
+
+@pytest.mark.overlapped
+def test_the_bit_set_holds_every_seed_and_few_others(spark):
+    hashes = mix(np.arange(200_000))
+    known = SeedFilter.of(frame(spark, seed=hashes[:5_000].view(np.int64)), most_bytes=16_000)
+    passing = known.passing(hashes)
+    assert known.words.nbytes == 16_000 and passing[:5_000].tolist() == [*range(5_000)] and len(passing) < 5_500
+
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("limits", ALL_WAYS[:2])
+def test_empty_tables(spark, limits):
+    for items in (benchmark(spark, []), benchmark(spark, {1: None})):
+        assert drop_contaminated(documents(spark, {1: text(1, 50)}), items, limits=limits).count() == 1
+    assert find_overlaps(documents(spark, []), benchmark(spark, {1: text(1, 50)}), limits=limits).count() == 0
