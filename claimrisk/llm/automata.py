@@ -1,24 +1,29 @@
 """Regular expressions compiled into one minimal deterministic automaton over bytes.
 
-Patterns may use literals, character classes, groups, alternatives and repeats. They become a nondeterministic
-automaton, which the subset construction makes deterministic and partition refinement makes minimal.
+The ``patterns`` become a nondeterministic automaton, which the subset construction makes deterministic and partition
+refinement makes minimal.
+
+A long text is cut into lanes that advance together. Each lane maps the state before it to the state after it, and
+composing these maps gives every lane's true state (Mytkowicz, Musuvathi and Schulte, 2014). A map is only worked out
+for the states that turn up, and two readings of a lane are one as soon as they agree, usually after a few bytes.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from re import _compiler, _constants, _parser
+from functools import cached_property, reduce
+from itertools import accumulate
 
 import numpy as np
 
+from claimrisk.llm.patterns import Choice, Pattern, Repeat, parse, shortest_endings
 from claimrisk.llm.words import SEPARATOR
 
 _LANE_BYTES = 256
-_ONE_BYTE = (_constants.LITERAL, _constants.NOT_LITERAL, _constants.IN, _constants.ANY)
+# Up to this length, a match is quicker to follow byte by byte than in lanes.
+_SHORT_MATCH_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -33,12 +38,13 @@ class Automaton:
     @classmethod
     def matching(cls, pattern: str) -> Automaton:
         """The automaton that accepts exactly the matches of ``pattern``."""
-        return _Choices([pattern], backwards=False).determinized(restarting=False).minimized()
+        return _Choices([parse(pattern)], backwards=False).determinized(restarting=False).minimized()
 
     @classmethod
     def finding_starts(cls, patterns: Sequence[str]) -> Automaton:
         """The automaton that reads a text from its end and accepts wherever a match of a pattern begins."""
-        return _Choices(patterns, backwards=True).determinized(restarting=True).minimized()
+        beginnings = [shortest_endings(parse(pattern)) for pattern in patterns]
+        return _Choices(beginnings, backwards=True).determinized(restarting=True).minimized()
 
     def minimized(self) -> Automaton:
         """The same language with the fewest states, by Moore's refinement."""
@@ -46,43 +52,75 @@ class Automaton:
         while count <= blocks.max():
             count = blocks.max() + 1
             signatures = np.column_stack([blocks, blocks[self.transitions]])
-            _, examples, blocks = np.unique(signatures, axis=0, return_index=True, return_inverse=True)
+            as_bytes = signatures.view(f"V{signatures[0].nbytes}").ravel()
+            _, examples, blocks = np.unique(as_bytes, return_index=True, return_inverse=True)
         transitions = blocks[self.transitions[examples]].astype(np.int32)
         return Automaton(self.classes, transitions, self.accepts[examples], int(blocks[self.start]))
 
-    def states_after(self, data: bytes) -> np.ndarray:
-        """The state after each byte.
-
-        The data is cut into lanes that advance together, each from the start state. Each lane is then entered again
-        from the true state before it, until the two readings agree, which usually takes a few bytes.
-        """
+    def states_after(self, data: bytes, start: int | None = None) -> np.ndarray:
+        """The state after each byte, from ``start`` or else from the start state."""
+        start = self.start if start is None else start
         padding = bytes([SEPARATOR]) * (_LANE_BYTES - len(data) % _LANE_BYTES)
-        classes = np.frombuffer((data + padding).translate(self.classes), np.uint8)
-        steps = classes.reshape(-1, _LANE_BYTES).T.copy()
-        table, width = self.transitions.ravel(), self.transitions.shape[1]
-        states, current = np.empty(steps.shape, np.int32), np.full(steps.shape[1], self.start, np.int32)
+        steps = np.frombuffer((data + padding).translate(self.classes), np.uint8).reshape(-1, _LANE_BYTES).T.copy()
+        states, current = np.empty(steps.shape, np.int32), np.full(steps.shape[1], start, np.int32)
         for step, read in enumerate(steps):
-            current = states[step] = table.take(current * width + read)
-        states = states.T.flatten()
-        places = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-        while len(places):
-            true = self.transitions[states[places - 1], classes[places]]
-            was_wrong = states[places] != true
-            states[places] = true
-            places = places[was_wrong & (places + 1 < len(data))] + 1
-        return states[: len(data)]
+            current = states[step] = self._advanced(current, read)
+        entries = self._true_entries(steps, states, start)
+        for step, lanes, true in self._departures(steps, states, np.arange(len(entries)), entries):
+            states[step, lanes] = true
+        return states.T.ravel()[: len(data)]
 
     def match_ends(self, data: bytes, start: int) -> list[int]:
         """The ends, ascending, of all matches that begin at ``start``."""
         transitions, is_accepting, is_alive = self._as_lists
-        state, ends = self.start, []
-        for place in range(start, len(data)):
-            if not is_alive[state]:
-                break
+        state, place, ends = self.start, start, [start] * is_accepting[self.start]
+        for place in range(start + 1, min(start + _SHORT_MATCH_BYTES, len(data)) + 1):
+            state = transitions[state][self.classes[data[place - 1]]]
             if is_accepting[state]:
                 ends.append(place)
-            state = transitions[state][self.classes[data[place]]]
-        return ends + [len(data)] * is_accepting[state]
+            elif not is_alive[state]:
+                break
+        while is_alive[state] and place < len(data):
+            states = self.states_after(data[place : place + 8 * (place - start)], state)
+            ends += (place + 1 + np.flatnonzero(self.accepts[states])).tolist()
+            state, place = int(states[-1]), place + len(states)
+        return ends
+
+    def _advanced(self, states: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        return self.transitions.take(states * self.transitions.shape[1] + classes)
+
+    def _departures(
+        self, steps: np.ndarray, guessed: np.ndarray, lanes: np.ndarray, states: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Read ``lanes`` again from ``states``: each step, the readings that still differ there, and their states."""
+        readings = np.arange(len(lanes))
+        for step in range(_LANE_BYTES):
+            states = self._advanced(states, steps[step].take(lanes))
+            differs = states != guessed[step].take(lanes)
+            if not differs.all():
+                readings, lanes, states = readings[differs], lanes[differs], states[differs]
+            if not len(readings):
+                return
+            yield step, readings, states
+
+    def _true_entries(self, steps: np.ndarray, guessed: np.ndarray, start: int) -> np.ndarray:
+        """The state before each lane, given the ``guessed`` states of reading every lane from ``start``."""
+        # A visit is a lane with a state before it, as ``lane * size + state``. Each leads to a visit of the next lane.
+        size, count = len(self.accepts), steps.shape[1]
+        visits = np.arange(count) * size + start
+        leads_to = visits - start + size + guessed[-1]
+        while len(fresh := np.setdiff1d(leads_to[leads_to < count * size], visits)):
+            if len(visits) > count:
+                # A state has outlasted a lane and may outlast many more, so all later lanes are read from it at once.
+                fresh = np.setdiff1d(np.append(fresh, np.arange(fresh[0], count * size, size)), visits)
+            lanes, states = np.divmod(fresh, size)
+            exits = guessed[-1, lanes]
+            for step, readings, reached in self._departures(steps, guessed, lanes, states):
+                if step == _LANE_BYTES - 1:
+                    exits[readings] = reached
+            visits, leads_to = np.append(visits, fresh), np.append(leads_to, (lanes + 1) * size + exits)
+        following = dict(zip(visits.tolist(), leads_to.tolist()))
+        return np.fromiter(accumulate(range(count - 1), lambda visit, _: following[visit], initial=start), int) % size
 
     @cached_property
     def _as_lists(self) -> tuple[list[list[int]], list[bool], list[bool]]:
@@ -93,30 +131,29 @@ class Automaton:
 class _Choices:
     """A nondeterministic automaton with state 0 as its start."""
 
-    def __init__(self, patterns: Sequence[str], backwards: bool) -> None:
+    def __init__(self, patterns: Sequence[Pattern], backwards: bool) -> None:
         self._backwards = backwards
         self._free_moves: list[list[int]] = [[]]
         self._byte_moves: dict[int, list[tuple[frozenset[int], int]]] = defaultdict(list)
         self._accepts = {}
         for number, pattern in enumerate(patterns):
-            parsed = _parser.parse(pattern.encode())
-            self._accepts[self._state(self._sequence(parsed, self._state(0), parsed.state.flags))] = 1 << number
+            self._accepts[self._state(self._read(self._state(0), pattern))] = 1 << number
 
     def determinized(self, restarting: bool) -> Automaton:
         """The subset construction. With ``restarting``, a match may begin after any byte."""
         tests = list({test for moves in self._byte_moves.values() for test, _ in moves})
         passes = np.array([[True, *(byte in test for test in tests)] for byte in range(256)])
         _, examples, classes = np.unique(passes, axis=0, return_index=True, return_inverse=True)
-        subsets = [self._closure([0])]
-        always = subsets[0] if restarting else frozenset()
-        numbers, transitions = {subsets[0]: 0}, []
+        subsets, always = [self._closure([0])], [0] * restarting
+        # A subset is known by the states that the last byte led to, so each closure is worked out once.
+        numbers, transitions = {frozenset([0]): 0}, []
         for subset in subsets:
             moves = [move for state in subset for move in self._byte_moves.get(state, ())]
             for byte in examples.tolist():
-                reached = always | self._closure(target for test, target in moves if byte in test)
+                reached = frozenset([target for test, target in moves if byte in test] + always)
                 if reached not in numbers:
                     numbers[reached] = len(subsets)
-                    subsets.append(reached)
+                    subsets.append(self._closure(reached))
                 transitions.append(numbers[reached])
         accepts = np.array([sum(self._accepts.get(state, 0) for state in subset) for subset in subsets], np.int64)
         return Automaton(bytes(classes.tolist()), np.reshape(transitions, (len(subsets), -1)), accepts, 0)
@@ -137,33 +174,17 @@ class _Choices:
             self._free_moves[source].append(len(self._free_moves) - 1)
         return len(self._free_moves) - 1
 
-    def _sequence(self, items: _parser.SubPattern, state: int, flags: int) -> int:
-        """Add the states that read ``items`` from ``state`` on, and return the last."""
-        for kind, value in reversed(items.data) if self._backwards else items.data:
-            if kind in _ONE_BYTE:
-                test = _compiler.compile(_parser.SubPattern(_parser.State(), [(kind, value)]), flags).match
-                accepted = frozenset(byte for byte in range(256) if byte != SEPARATOR and test(bytes([byte])))
-                self._byte_moves[state].append((accepted, following := self._state()))
-                state = following
-            elif kind is _constants.SUBPATTERN:
-                _, added, removed, inner = value
-                state = self._sequence(inner, state, (flags | added) & ~removed)
-            elif kind is _constants.BRANCH:
-                state = self._state(*[self._sequence(option, self._state(state), flags) for option in value[1]])
-            elif kind is _constants.MAX_REPEAT:
-                state = self._repeat(*value, state, flags)
-            else:
-                raise re.error(f"a finite automaton cannot express {kind}")
-        return state
-
-    def _repeat(self, least: int, most: int, inner: _parser.SubPattern, state: int, flags: int) -> int:
-        for _ in range(least):
-            state = self._sequence(inner, state, flags)
-        if most is _constants.MAXREPEAT:
-            loop = self._state(state)
-            self._free_moves[self._sequence(inner, loop, flags)].append(loop)
-            return self._state(loop)
-        exits = [state]
-        for _ in range(most - least):
-            exits.append(self._sequence(inner, exits[-1], flags))
-        return self._state(*exits)
+    def _read(self, state: int, pattern: Pattern) -> int:
+        """Add the states that read ``pattern`` from ``state`` on, and return the last."""
+        match pattern:
+            case Choice(options):
+                in_order = (reversed(option) if self._backwards else option for option in options)
+                return self._state(*[reduce(self._read, option, self._state(state)) for option in in_order])
+            case Repeat(inner, least, None):
+                loop = self._state(reduce(self._read, [inner] * least, state))
+                self._free_moves[self._read(loop, inner)].append(loop)
+                return self._state(loop)
+            case Repeat(inner, least, most):
+                return self._state(*list(accumulate([inner] * most, self._read, initial=state))[least:])
+        self._byte_moves[state].append((pattern - {SEPARATOR}, following := self._state()))
+        return following

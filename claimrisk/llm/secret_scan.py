@@ -46,9 +46,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A private key runs to its END line, whatever is in between. A key that lacks one runs over the header and base64
+# lines that follow, also where these are indented, quoted, joined by spaces or parted by escaped line breaks.
+_KEY_LINE = r"-----{} [A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----".format
+_UP_TO_END_LINE = rf"(-{{0,4}}[^-])*{_KEY_LINE('END')}"
+_BASE64 = r"([A-Za-z0-9+/=]|\\/)"
+_KEY_HEADER = r"(Proc-Type|DEK-Info): [A-Za-z0-9,-]*|(Version|Comment): [^\r\n\\]*"
+_LINE_BREAKS = r"""([ \t"',+>#]*([\r\n]|\\+[rn]))+[ \t"'+>#]*"""
+_KEY_BODY = rf"{_BASE64}*({_LINE_BREAKS}({_KEY_HEADER}|{_BASE64}+)| +({_KEY_HEADER}|{_BASE64}{{16,}}|{_BASE64}+=))*"
 # The published shapes of other common credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", f"{_KEY_LINE('BEGIN')}({_UP_TO_END_LINE}|{_KEY_BODY})?"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
@@ -128,15 +136,13 @@ class Scanner:
 
     def _matches(self, number: int, data: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The leftmost longest matches of one rule, given every place at which one could start."""
-        done = 0
-        for start in starts.tolist():
-            if start < done:
-                continue
+        while len(starts):
+            start = end = int(starts[0])
             for secret_start in reversed(self._contexts[number].match_ends(data, start)):
                 if ends := self._secrets[number].match_ends(data, secret_start):
-                    done = ends[-1]
-                    yield start, secret_start, done
+                    yield start, secret_start, (end := ends[-1])
                     break
+            starts = starts[max(starts.searchsorted(end), 1) :]
 
 
 @cache
