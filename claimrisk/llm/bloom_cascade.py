@@ -8,7 +8,6 @@ expression: it needs no join, no shuffle and no Python.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -19,44 +18,46 @@ from claimrisk.runtime.scratch import TemporaryTables
 
 # Each level lets through at most this share of the keys that it does not hold.
 LEVEL_ERROR = 1 / 16
+# A level that must be more selective than so many probes make it gets more bits instead.
+MAX_PROBES = 8
+# The size of the bitmaps that Spark aggregates.
+_BITMAP_BYTES = 4096
 
 
 @dataclass(frozen=True)
 class Level:
-    """One Bloom filter, as 64-bit ``words``. Its ``depth`` seeds its ``probes`` hash functions."""
+    """One Bloom filter. Its ``depth`` seeds its ``probes`` hash functions."""
 
     depth: int
     probes: int
-    words: list[int]
+    bits: bytearray
 
     @classmethod
     def of(cls, keys: DataFrame, count: int, error: float, depth: int) -> Level:
         """The filter of the ``count`` values in the column ``key``, which lets ``error`` of all others through."""
-        probes = math.ceil(-math.log2(error))
-        level = cls(depth, probes, [0] * math.ceil(count * probes / math.log(2) / 64))
+        probes = min(MAX_PROBES, math.ceil(-math.log2(error)))
+        level = cls(depth, probes, bytearray(math.ceil(count * probes / -math.log1p(-(error ** (1 / probes))) / 8)))
         bits = keys.select(F.explode(F.transform(level._probes, lambda probe: level._bit(F.col("key"), probe))))
-        words = bits.toDF("bit").groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-        for place, word in words.collect():
-            level.words[place] = word
+        bitmaps = bits.toDF("bit").groupBy(F.expr(f"bit div {8 * _BITMAP_BYTES} * {_BITMAP_BYTES}"))
+        for start, bitmap in bitmaps.agg(F.bitmap_construct_agg(F.col("bit") % (8 * _BITMAP_BYTES))).collect():
+            level.bits[start : start + _BITMAP_BYTES] = bitmap[: len(level.bits) - start]
         return level
 
     def passes(self, key: Column) -> Column:
         """Whether all of the key's bits are set."""
-        # Spark folds this into one constant; a literal list would be sent to it element by element.
-        words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
 
-        def is_set(probe: Column) -> Column:
-            bit = self._bit(key, probe)
-            return F.getbit(words[F.shiftright(bit, 6).cast("int")], (bit % 64).cast("int")) == 1
+        def is_set(bit: Column) -> Column:
+            byte = F.substr(F.lit(self.bits), F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
 
-        return F.forall(self._probes, is_set)
+        return F.forall(self._probes, lambda probe: is_set(self._bit(key, probe)))
 
     @property
     def _probes(self) -> Column:
         return F.sequence(F.lit(1), F.lit(self.probes))
 
     def _bit(self, key: Column, probe: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(self.depth), probe, key), F.lit(64 * len(self.words)))
+        return F.pmod(F.xxhash64(F.lit(self.depth), probe, key), F.lit(8 * len(self.bits)))
 
 
 @dataclass(frozen=True)
@@ -66,20 +67,19 @@ class Cascade:
     levels: list[Level]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame) -> Cascade:
+    def build(cls, listed: DataFrame, universe: DataFrame, universe_size: int) -> Cascade:
         """The cascade that tells the ``listed`` keys from all others in ``universe``; both have one column, ``key``.
 
-        Its size is about ``1.44 * log2(universe / listed) + 12`` bits per listed key. The caller must bound the
-        listed keys. The universe may be of any size and repeat its keys: it is scanned twice, and only the keys
-        that pass the first level are shuffled.
+        It takes a few bytes per listed key, and the caller must bound those. The universe may be of any size and
+        repeat its keys: it is scanned once, and only the keys that pass the first level are shuffled.
+        ``universe_size`` need only be a rough upper bound. It affects the size of the cascade, never its answers.
         """
         with TemporaryTables(listed.sparkSession) as tables:
             held = tables.store(listed.distinct())
             if not (count := held.count()):
                 return cls([])
-            # The first level is sized to leave about as many false positives as there are listed keys.
-            others = universe.agg(F.approx_count_distinct("key")).first()[0]
-            levels = [Level.of(held, count, min(LEVEL_ERROR, count / max(others, 1)), 0)]
+            # The first level is sized to leave no more false positives than there are listed keys.
+            levels = [Level.of(held, count, min(LEVEL_ERROR, count / max(universe_size, 1)), 0)]
             mistaken = tables.store(universe.where(levels[0].passes(F.col("key"))).distinct().subtract(held))
             while count := mistaken.count():
                 levels.append(Level.of(mistaken, count, LEVEL_ERROR, len(levels)))

@@ -1,30 +1,37 @@
 """Allowing and blocking URLs by host and path rules, without joining the pages to the rules.
 
-A URL can only fit the rules that are made of an ending of its host and a beginning of its path. These candidates of
-all pages are the universe of a Bloom filter cascade over the rules, which then tells exactly, within the scan of the
-pages, which candidates are rules. Everything here is a built-in Spark expression.
+A URL can only fit the rules that are made of an ending of its host and a beginning of its path. Three Bloom filter
+cascades tell exactly, within the scan of the pages, which of those are rules:
+
+1. The first knows the listed hosts among the host endings of all pages. For most URLs that is the only test.
+2. The second knows the rules among the path beginnings that all pages have under a listed host.
+3. The third knows the blocking rules among all rules.
+
+A URL's candidates thus come from the URL itself, however many rules there are and however they differ in shape.
+Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
 
-import json
 import math
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from claimrisk.llm.bloom_cascade import Cascade
-from claimrisk.runtime.scratch import materialize
+from claimrisk.runtime.scratch import TemporaryTables, materialize
+from claimrisk.runtime.sessions import together
 
+ALLOW, BLOCK = "allow", "block"
 RULES_PER_CASCADE = 2_000_000
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _ADDED = ("host", "path", "rule", "verdict")
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", rules_per_cascade: int = RULES_PER_CASCADE
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_cascade: int = RULES_PER_CASCADE
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``url``, replacing columns of those names.
 
@@ -34,54 +41,94 @@ def judge_urls(
     ``rules`` has ``(host, path, verdict)``. A rule fits its host and all subdomains if the path starts with its own.
     The longest rule wins; among equally long ones the longer host, and then ``block``. If none fits, ``rule`` is
     null and the verdict is ``default``. A null path in a rule is empty, and a rule without host or verdict is ignored.
-    Every row is kept with its other columns, repeated rows and very long URLs too, and no pages give no rows.
+    A verdict other than ``allow`` or ``block`` is an error. Every row is kept with its other columns, repeated rows
+    and very long URLs too, and no pages give no rows. The URLs are read three times, so pass a stored table.
 
-    A cascade is part of the query plan, so it holds at most about ``rules_per_cascade`` rules, a few bytes each.
-    A longer list takes several cascades, with a pass over the pages for each.
+    Cascades are sent to every task, so they hold at most about ``rules_per_cascade`` rules, a few bytes each. A longer
+    list is applied in several such parts, one after the other.
     """
-    rules = rules.where("host != '' AND verdict IS NOT NULL").select(
-        _key(_lowered(F.col("host")), F.coalesce("path", F.lit("")), F.col("verdict")).alias("key")
-    )
+    usable = rules.where("host != '' AND verdict IS NOT NULL")
+    key = _key(_lowered(F.col("host")), F.coalesce(F.col("path").cast("string"), F.lit("")))
+    rules = usable.select(key.alias("key"), "verdict")
+    count, unknown = rules.selectExpr("count(*)", f"max(nullif(nullif(verdict, '{ALLOW}'), '{BLOCK}'))").first()
+    if unknown is not None:
+        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}, not {unknown!r}")
+
     url = F.coalesce(pages["url"].cast("string"), F.lit(""))
     judged = pages.drop(*_ADDED).select(
         F.struct("*").alias("page"),
         _lowered(F.regexp_extract(url, _ADDRESS, 1)).alias("host"),
         F.regexp_extract(url, _ADDRESS, 2).alias("path"),
-        F.array().cast(ArrayType(rules.schema["key"].dataType)).alias("fitting"),
+        F.lit(None).alias("best"),
     )
-    cascades = max(1, math.ceil(rules.count() / rules_per_cascade))
-    for number in range(cascades):
-        judged = materialize(judged) if number else judged
-        listed = rules.where(F.pmod(F.xxhash64("key"), F.lit(cascades)) == number)
-        candidates = _candidates(listed)
-        cascade = Cascade.build(listed, judged.select(F.explode(candidates).alias("key")))
-        judged = judged.withColumn("fitting", F.concat("fitting", F.filter(candidates, cascade.contains)))
-    chosen = judged.withColumn("best", F.array_max(F.transform("fitting", _by_precedence)))
+    parts = max(1, math.ceil(count / rules_per_cascade))
+
+    def with_part(rows: DataFrame, part: int) -> DataFrame:
+        cascades = RuleCascades.build(rules.where(f"pmod(xxhash64(key), {parts}) = {part}"), rows)
+        return rows.withColumn("best", F.greatest("best", cascades.best_rule))
+
+    judged = with_part(judged, 0)
+    if parts > 1:
+        with TemporaryTables(pages.sparkSession) as tables:
+            judged = tables.store(judged)
+            for part in range(1, parts - 1):
+                judged = tables.replace(judged, with_part(judged, part))
+            judged = materialize(with_part(judged, parts - 1))
     verdict = F.coalesce("best.verdict", F.lit(default))
-    return chosen.select("page.*", "host", "path", "best.rule", verdict.alias("verdict"))
+    return judged.select("page.*", "host", "path", "best.rule", verdict.alias("verdict"))
+
+
+@dataclass(frozen=True)
+class RuleCascades:
+    """Expressions over the ``host`` and ``path`` of the pages that the cascades were built for."""
 
+    candidates: Column
+    best_rule: Column
 
-def _by_precedence(key: Column) -> Column:
-    rule = F.concat(key["host"], key["path"])
-    return F.struct(F.length(rule), F.length(key["host"]), key["verdict"].alias("verdict"), rule.alias("rule"))
+    @classmethod
+    def build(cls, rules: DataFrame, pages: DataFrame) -> RuleCascades:
+        """For ``(key, verdict)`` rules, whose key is a ``(host, path)`` and whose number the caller must bound."""
+        extents = rules.agg(F.count("*"), F.max(F.size(F.split("key.host", r"\."))), F.max(F.length("key.path")))
+        (count, labels, longest), page_count = together(pages.sparkSession, extents.fillna(0).first, pages.count)
 
+        def cascade_over(keys: Column, per_page: int, listed: str) -> Cascade:
+            universe = pages.select(F.explode(keys).alias("key"))
+            return Cascade.build(rules.select(F.col(listed).alias("key")), universe, page_count * per_page)
 
-def _candidates(listed: DataFrame) -> Column:
-    """For each shape that a rule has, the one key of that shape which a row's ``host`` and ``path`` would fit."""
-    shapes = listed.select(
-        F.size(F.split("key.host", r"\.")).alias("labels"), F.length("key.path").alias("length"), "key.verdict"
-    ).distinct()
-    known = F.from_json(F.lit(json.dumps([shape.asDict() for shape in shapes.collect()])), ArrayType(shapes.schema))
+        def candidates_and_fitting() -> tuple[Column, Column]:
+            endings = _host_endings(labels)
+            candidates = _with_paths(F.filter(endings, cascade_over(endings, labels, "key.host").contains), longest)
+            return candidates, F.filter(candidates, cascade_over(candidates, longest + 1, "key").contains)
+
+        (candidates, fitting), blocking = together(
+            pages.sparkSession,
+            candidates_and_fitting,
+            lambda: Cascade.build(rules.where(rules["verdict"] == BLOCK).select("key"), rules.select("key"), count),
+        )
+
+        def by_precedence(key: Column) -> Column:
+            rule, verdict = F.concat(key["host"], key["path"]), F.when(blocking.contains(key), BLOCK).otherwise(ALLOW)
+            return F.struct(F.length(rule), F.length(key["host"]), verdict.alias("verdict"), rule.alias("rule"))
+
+        return cls(candidates, F.array_max(F.transform(fitting, by_precedence)))
+
+
+def _host_endings(most_labels: int) -> Column:
+    """The last label of ``host``, its last two labels and so on."""
+    labels = F.least(F.regexp_count("host", F.lit(r"\.")) + 1, F.lit(max(most_labels, 1)))
+    return F.transform(
+        F.sequence(F.lit(1), labels), lambda kept: F.call_function("substring_index", F.col("host"), F.lit("."), -kept)
+    )
 
-    def candidate(shape: Column) -> Column:
-        ending = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-        return _key(ending, F.left("path", shape["length"]), shape["verdict"])
 
-    return F.transform(known, candidate)
+def _with_paths(hosts: Column, longest: int) -> Column:
+    """The key of each of ``hosts`` with each beginning of ``path``."""
+    lengths = F.sequence(F.lit(0), F.least(F.length("path"), F.lit(longest)))
+    return F.flatten(F.transform(hosts, lambda host: F.transform(lengths, lambda n: _key(host, F.left("path", n)))))
 
 
-def _key(host: Column, path: Column, verdict: Column) -> Column:
-    return F.struct(host.alias("host"), path.alias("path"), verdict.alias("verdict"))
+def _key(host: Column, path: Column) -> Column:
+    return F.struct(host.alias("host"), path.alias("path"))
 
 
 def _lowered(host: Column) -> Column:

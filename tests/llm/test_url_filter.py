@@ -1,5 +1,7 @@
 """The Bloom filter cascade and the URL rules, against plain joins. The addresses are made up."""
 
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.llm import queries, queries_sql
 from claimrisk.llm.bloom_cascade import Cascade
-from claimrisk.llm.url_filter import judge_urls
+from claimrisk.llm.url_filter import RuleCascades, judge_urls
 from tests.llm.corpora import sql_result
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -32,7 +34,7 @@ WORKED = {
 
 def test_cascade_is_exact_where_its_first_level_is_not(spark):
     universe = spark.range(0, 40_000, 1, 2).selectExpr("id % 20000 AS key")
-    cascade = Cascade.build(universe.where("key % 20 = 0"), universe)
+    cascade = Cascade.build(universe.where("key % 20 = 0"), universe, 20_000)
     assert len(cascade.levels) >= 3
     assert universe.where(cascade.levels[0].passes(F.col("key"))).count() > 2_000
     assert universe.where(cascade.contains(F.col("key")) != F.expr("key % 20 = 0")).isEmpty()
@@ -64,12 +66,53 @@ def test_odd_rules_in_several_cascades(spark):
         ("c.test", "/", None),
     )
     urls = ["s://a.test", "s://w.a.test/xy", "s://b.test/yy", "s://c.test/"]
-    pages = frame(spark, url=urls, page=range(4), fitting=range(4), verdict=range(4))
-    judged = judge_urls(pages, frame(spark, host=hosts, path=paths, verdict=verdicts), "review", rules_per_cascade=3)
-    assert judged.columns == ["url", "page", "fitting", "host", "path", "rule", "verdict"]
+    pages = frame(spark, url=urls, page=range(4), best=range(4), verdict=range(4))
+    judged = judge_urls(pages, frame(spark, host=hosts, path=paths, verdict=verdicts), "review", rules_per_cascade=2)
+    assert judged.columns == ["url", "page", "best", "host", "path", "rule", "verdict"]
     assert [row[-2:] for row in judged.orderBy("page").collect()] == [
         ("a.test", "allow"),
         ("a.test/x", "block"),
         ("b.test/", "allow"),
         (None, "review"),
     ]
+
+
+def test_an_unknown_verdict_is_refused_and_no_rules_decide_nothing(spark):
+    pages, rules = frame(spark, url=["s://a.test/"]), frame(spark, host=["a.test"], path=["/"], verdict=["deny"])
+    with pytest.raises(ValueError, match="deny"):
+        judge_urls(pages, rules)
+    assert judge_urls(pages, rules.limit(0)).first()[-2:] == (None, "allow")
+
+
+def test_a_long_list_of_mixed_shapes_equals_a_plain_join(spark):
+    draw = random.Random(3)
+
+    def labels(most):
+        return [f"n{draw.randrange(400)}" for _ in range(draw.randint(0, most))]
+
+    def steps(most):
+        return "".join(draw.choices("/ab", k=draw.randint(0, most)))
+
+    hosts = [".".join([*labels(5), f"site{draw.randrange(8_000)}", "test"]) for _ in range(100_000)]
+    paths, verdicts = [steps(draw.choice([3, 60])) for _ in hosts], draw.choices(["allow", "block"], k=len(hosts))
+    addresses = [(".".join([*labels(2), hosts[n]]), paths[n][: draw.randint(0, 90)]) for n in range(2_000)]
+    addresses += [(".".join([*labels(6), "unlisted", "test"]), "/") for _ in range(500)]
+    urls = [f"s://{host}/{path[1:]}{steps(3)}" for host, path in addresses]
+    listed = {"host": hosts, "path": paths, "verdict": verdicts}
+    judged = judge_urls(frame(spark, number=range(len(urls)), url=urls), frame(spark, **listed)).drop("url").toArrow()
+    joined = """
+        SELECT number, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+        FROM pages p LEFT JOIN rules r ON split(p.host, '.')[-2] = split(r.host, '.')[-2]
+            AND ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+        QUALIFY row_number() OVER (PARTITION BY number ORDER BY (length(rule), length(r.host), r.verdict) DESC) = 1
+    """
+    assert_same_rows(judged, sql_result(joined, pages=judged.select(range(3)), rules=pa.table(listed)))
+    assert 500 < judged["rule"].null_count < 2_000
+
+
+def test_candidates_come_from_the_url_and_only_for_listed_hosts(spark):
+    hosts, paths = zip(*(("x." * depth + "listed.test", "/" * length) for depth in range(20) for length in range(30)))
+    rules = frame(spark, host=hosts, path=paths).selectExpr("struct(*) AS key", "'block' AS verdict")
+    pages = frame(spark, host=["www.other.test", "www.listed.test"], path=["/a/long/path", "/ab"])
+    unlisted, listed = pages.select(RuleCascades.build(rules, pages).candidates).collect()
+    assert unlisted[0] == [] and listed[0] == [("listed.test", path) for path in ("", "/", "/a", "/ab")]
