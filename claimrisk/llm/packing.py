@@ -1,8 +1,9 @@
 """Packing pieces of text into training sequences by hierarchical residual best fit.
 
 The pieces are dealt into groups of bounded size, and each group is packed by best fit in decreasing order. Nearly
-full bins are final. The emptiest of the others move up a tree in which several groups meet at each node, and are
-packed again there as items of their own, until one group is left. No task ever holds more than one group's rows.
+full bins are final. All others move up a tree, each as a single item of its load, and are packed again at every node,
+where several groups meet. Pieces stay where they are stored: the few bins that were put into others are joined back
+to them at the end.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import assign, named
+from claimrisk.functions.sql import assign, double, named
 from claimrisk.llm.batches import numbers
 from claimrisk.operators.joins import stacked
+from claimrisk.operators.ordering import top_per_group
 from claimrisk.runtime.scratch import TemporaryTables, materialize
 from claimrisk.runtime.shipping import ship_library
 
@@ -43,26 +45,43 @@ class Packing:
 def pack(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing any columns of those names.
 
-    Every row is placed once, repeated rows included. Offsets in a sequence run from 0 without gaps. A null length
-    counts as 0, and one outside the capacity is an error. No rows give no sequences.
+    Every row is placed once, repeated rows included. Offsets in a sequence run from 0 without gaps. Equally long
+    pieces are placed in the order in which they were read. A null length counts as 0, and one outside the capacity is
+    an error. Other columns are carried along, and no rows give no sequences.
     """
-    ship_library(pieces.sparkSession)
-    given = pieces.drop("sequence_id", "offset")
-    singles = given.select(
-        F.struct("*").alias("piece"),
-        *named(length="coalesce(bigint(length), 0)", sequence_id="monotonically_increasing_id()"),
-        *named(offset="0L", is_open="true"),
+    singles = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"), *named(length="coalesce(bigint(length), 0)", item="monotonically_increasing_id()")
     )
     with TemporaryTables(pieces.sparkSession) as tables:
         # Storing the numbered pieces fixes their numbers, and with them every later step, should a task be retried.
         singles = tables.store(singles)
         groups = max(1, math.ceil(singles.count() / settings.group_rows))
-        levels = [_pack_level(assign(singles, node=f"pmod(xxhash64(sequence_id), {groups})"), settings)]
-    while groups > 1:
-        groups = math.ceil(groups / settings.fan_in)
-        levels.append(_pack_level(assign(levels[-1].where("is_open"), node=f"node % {groups}"), settings))
-    placed = stacked([*(level.where("NOT is_open") for level in levels[:-1]), levels[-1]])
-    return placed.select("piece.*", "sequence_id", "offset")
+        placed = materialize(_pack_nodes(assign(singles, node=f"pmod(xxhash64(item), {groups})"), settings))
+    if groups > 1:
+        placed = _relocated(placed, merge_bins(_underfull(placed, settings), groups, settings))
+    return placed.select("piece.*", *named(sequence_id="host"), "offset")
+
+
+def merge_bins(bins: DataFrame, nodes: int, settings: Packing) -> DataFrame:
+    """``(item, host, offset)`` for those of the underfull ``(node, item, length)`` bins that end up inside another.
+
+    The bins of each of the ``nodes``, numbered from 0, must come from best fit, so that at most one is half empty.
+    Where ``fan_in`` nodes meet, only that many bins can move, and bins of equal load serve them equally well. So a
+    task needs just ``fan_in`` bins of each load to do what best fit would do with all, and the others pass it by.
+    """
+    with TemporaryTables(bins.sparkSession) as tables:
+        bins, moves = tables.store(bins), bins.selectExpr("item", "item AS host", "0L AS offset").limit(0)
+        while nodes > 1:
+            nodes = math.ceil(nodes / settings.fan_in)
+            met = assign(bins, node=f"node div {settings.fan_in}")
+            enough = top_per_group(met, ["node", "length"], settings.fan_in, ["item"])
+            packed = tables.store(_pack_nodes(enough, settings))
+            new_moves = packed.where("item <> host").select(*moves.columns)
+            moves = stacked([_relocated(moves, new_moves), new_moves])
+            if nodes > 1:
+                passing = met.join(packed, "item", "left_anti")
+                bins = tables.replace(bins, stacked([passing, _underfull(packed, settings)]))
+        return materialize(moves)
 
 
 def sequences(placed: DataFrame) -> DataFrame:
@@ -80,7 +99,7 @@ def sequences(placed: DataFrame) -> DataFrame:
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Put the items, largest first, each into the fullest bin with room.
+    """Put the items, largest first, each into the fullest bin with room; of several, the one that was filled last.
 
     Returns, for each item, the item that opened its bin and its offset in that bin.
     """
@@ -102,23 +121,29 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return hosts, offsets
 
 
-def _pack_level(rows: DataFrame, settings: Packing) -> DataFrame:
-    packed = rows.groupBy("node").applyInArrow(lambda node: _pack_node(node, settings), rows.schema.toNullable())
-    return materialize(packed)
-
-
-def _pack_node(rows: pa.Table, settings: Packing) -> pa.Table:
-    """Merge the bins that met at one node, and mark those that move on."""
-    lengths, bin_ids, offsets = numbers(rows, "length", "sequence_id", "offset")
-    if lengths.min() < 0 or lengths.max() > settings.capacity:
-        raise ValueError(f"every length must lie between 0 and the capacity of {settings.capacity}")
-    names, item = np.unique(bin_ids, return_inverse=True)
-    hosts, shifts = best_fit(np.bincount(item, lengths).astype(np.int64), settings.capacity)
-    host = hosts[item]
-    loads, row_counts = np.bincount(host, lengths), np.bincount(host)
-    # A node sends up only its share of a group. The bins that stay are the fullest, which gain least from merging.
-    emptiest = np.argsort(loads, kind="stable")
-    is_open = loads < settings.capacity * (1 - settings.slack)
-    is_open[emptiest] &= np.cumsum(row_counts[emptiest]) - row_counts[emptiest] < settings.group_rows / settings.fan_in
-    changed = {"sequence_id": names[host], "offset": offsets + shifts[item], "is_open": is_open[host]}
-    return pa.table({name: changed.get(name, rows[name]) for name in rows.column_names})
+def _pack_nodes(items: DataFrame, settings: Packing) -> DataFrame:
+    """Add to ``(node, item, length, ...)`` rows their ``host`` and ``offset``, and the ``load`` of their own bin."""
+
+    def pack_node(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("item")
+        names, lengths = numbers(rows, "item", "length")
+        if lengths.min() < 0 or lengths.max() > settings.capacity:
+            raise ValueError(f"every length must lie between 0 and the capacity of {settings.capacity}")
+        hosts, offsets = best_fit(lengths, settings.capacity)
+        added = {"host": names[hosts], "offset": offsets, "load": np.bincount(hosts, lengths).astype(np.int64)[hosts]}
+        return pa.table(dict(zip(rows.column_names, rows.columns)) | added)
+
+    ship_library(items.sparkSession)
+    schema = assign(items, host="0L", offset="0L", load="0L").schema.toNullable()
+    return items.groupBy("node").applyInArrow(pack_node, schema)
+
+
+def _underfull(packed: DataFrame, settings: Packing) -> DataFrame:
+    bins = packed.where(f"item = host AND load < {double(settings.capacity * (1 - settings.slack))}")
+    return bins.selectExpr("node", "item", "load AS length")
+
+
+def _relocated(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Rows with a ``host`` and an ``offset``, after some hosts have themselves been put into other bins."""
+    moved = rows.join(moves.selectExpr("item AS host", "host AS new_host", "offset AS shift"), "host", "left")
+    return assign(moved, host="coalesce(new_host, host)", offset="offset + zeroifnull(shift)").select(*rows.columns)

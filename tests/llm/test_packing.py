@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import defaultdict
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from claimrisk.llm import queries, tables
-from claimrisk.llm.packing import Packing, best_fit, pack, sequences
+from claimrisk.llm.packing import Packing, best_fit, merge_bins, pack, sequences
 from claimrisk.llm.tokens import Encoder, token_pieces, tokenizer_file
 from tests.llm.corpora import documents, text
 from tests.support import frame
@@ -30,6 +31,16 @@ def assert_gapless(rows, capacity):
     return len(filled)
 
 
+def plain_best_fit(sizes, capacity):
+    loads = []
+    for size in sorted(sizes, reverse=True):
+        fullest = max((load for load in loads if load + size <= capacity), default=None)
+        if fullest is not None:
+            loads.remove(fullest)
+        loads.append((fullest or 0) + size)
+    return sorted(loads)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
@@ -44,6 +55,44 @@ def test_best_fit_takes_the_fullest_bin_with_room():
     assert (hosts.tolist(), offsets.tolist()) == ([2, 2, 2, 3], [9, 5, 0, 0])
 
 
+@pytest.mark.overlapped
+def test_one_group_gets_the_loads_of_plain_best_fit(spark):
+    lengths = random.Random(2).choices(range(1, 80), k=600)
+    loads = pack(frame(spark, length=lengths), Packing(capacity=100)).groupBy("sequence_id").sum("length")
+    assert sorted(row[1] for row in loads.collect()) == plain_best_fit(lengths, 100)
+
+
+@pytest.mark.overlapped
+def test_every_underfull_bin_takes_part_at_every_level(crowded):
+    draw, settings = random.Random(4), Packing(capacity=100, fan_in=3, slack=0.02)
+    # Only every fifth node has bins with room for the half-empty ones, so most of those must climb to find a place.
+    large = [draw.choices([57, 58, 62] if node % 5 == 0 else [80, 95], k=60) for node in range(20)]
+    nodes = [[*loads, draw.randint(101 - min(loads), 50)] for loads in large]
+    numbers, lengths = zip(*((node, load) for node, loads in enumerate(nodes) for load in loads))
+    moves = merge_bins(frame(crowded, node=numbers, item=range(len(lengths)), length=lengths), len(nodes), settings)
+    loads = dict(enumerate(lengths))
+    for item, host, offset in sorted(moves.collect(), key=lambda move: move.offset):
+        assert offset == loads[host]
+        loads[host] += loads.pop(item)
+
+    full = []
+    while len(nodes) > 1:
+        met = [plain_best_fit(chain(*nodes[first : first + 3]), 100) for first in range(0, len(nodes), 3)]
+        full += [load for own in met for load in own if load >= 98]
+        nodes = [[load for load in own if load < 98] for own in met]
+    assert sorted(loads.values()) == sorted(full + nodes[0]) and len(loads) < len(lengths) - 10
+
+
+@pytest.mark.overlapped
+def test_a_very_long_text_is_cut_into_whole_sequences(spark):
+    long = text(5, 250_000)
+    ids = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)).encode(long, add_special_tokens=False).ids
+    pieces = np.split(np.array([*ids, 0], "<u4"), range(2048, len(ids) + 1, 2048))
+    rows = sorted(queries.packing_manifest(documents(spark, {1: long}), settings=Packing(group_rows=100)).collect())
+    assert [row[1:5] for row in rows] == [(n, 2048 * n, len(own), zlib.crc32(own)) for n, own in enumerate(pieces)]
+    assert assert_gapless(rows, 2048) == len(pieces)
+
+
 @pytest.mark.overlapped
 def test_manifest_matches_the_tokenizer_and_is_nearly_optimal(spark, sample_dir):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)), []
