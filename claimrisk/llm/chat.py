@@ -6,7 +6,9 @@
 
 Each turn is rendered, parsed again and compared with its source. If they differ, its content conflicts with the
 template and is escaped more strongly, until they are identical. Ordinary text is thus left exactly as written.
-Everything here is a built-in Spark expression.
+
+That work is done where the turns are read, so a very long conversation spreads over many tasks. Only the joining of
+its finished turns needs a single one. Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
@@ -50,11 +52,14 @@ class ChatTemplate:
         return F.zip_with(roles, texts, lambda role, text: _turn(unescape(role), unescape(text)))
 
     def escaped(self, turn: Column) -> Column:
-        """The mildest escaping of a ``(role, text)`` struct that parses back to it."""
-        survivors = (
-            F.when(self.parse(self.render(attempt)) == F.array(turn), attempt) for attempt in self._attempts(turn)
-        )
-        return F.coalesce(*survivors, F.raise_error("a turn does not survive the round trip under this template"))
+        """The mildest escaping of a ``(role, text)`` struct that parses back to it; null if it needs none."""
+
+        def survives(attempt: Column) -> Column:
+            return self.parse(self.render(attempt)) == F.array(turn)
+
+        survivors = (F.when(survives(attempt), attempt) for attempt in self._attempts(turn))
+        failure = F.raise_error("a turn does not survive the round trip under this template")
+        return F.when(~survives(turn), F.coalesce(*survivors, failure))
 
     @property
     def _conflicts(self) -> tuple[tuple[str, ...], tuple[str, ...]]:
@@ -62,7 +67,6 @@ class ChatTemplate:
         return (self.opening, self.closing, self.separator), (self.opening, self.closing)
 
     def _attempts(self, turn: Column) -> Iterator[Column]:
-        yield turn
         # A backslash inside a marker hides it from a tokenizer as well as from the parser.
         inside_markers = (
             "|".join([r"\\", *(rf"(?<={_literal(marker[:-1])}){_literal(marker[-1])}" for marker in markers)])
@@ -84,25 +88,24 @@ def format_conversations(
     ``turns_per_part``: each stretch of so many turn numbers then becomes a row with its ``part``, in any task.
 
     Null roles and texts count as empty. Rows go by turn, null turns last, and ties by role and text. Repeated rows
-    are all kept. Rows with a null ``conv_id`` are one conversation. Further columns are ignored.
+    are all kept, and very long texts are kept whole. Rows with a null ``conv_id`` are one conversation. Further
+    columns are ignored, and no turns give no rows.
     """
     source = _turn(*(F.coalesce(F.make_valid_utf8(turns[name].cast("string")), F.lit("")) for name in ("role", "text")))
     part = {"part": F.floor(F.col("turn") / turns_per_part)} if turns_per_part else {}
     group, order = ["conv_id", *part], [F.asc_nulls_last("turn"), "source"]
     rows = turns.select("conv_id", "turn", source.alias("source")).withColumns(part)
-    # Rendering after the shuffle and the sort keeps each text from going through them in several forms.
-    rows = rows.repartition(*group).sortWithinPartitions(*group, *order)
-    rows = rows.withColumn("safe", template.escaped(F.col("source")))
-    rows = rows.withColumn("line", template.render(F.col("safe")))
-
-    so_far = Window.partitionBy(*group).orderBy(*order)
-    line_end = F.sum(F.length("line")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    placed = rows.withColumn("end", line_end - len(template.closing) - 1).select(
+    # A turn that needs no escaping goes through the shuffle once, as its source, which also breaks the ties.
+    rows, safe = rows.withColumn("escaped", template.escaped(F.col("source"))), F.coalesce("escaped", "source")
+    rows = rows.withColumns({"line_length": F.length(template.render(safe)), "text_length": F.length(safe["text"])})
+
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumn("end", F.sum("line_length").over(so_far) - len(template.closing) - 1).select(
         *group,
         F.struct(
-            F.struct((F.col("end") - F.length("safe.text")).alias("start"), "end").alias("span"),
+            F.struct((F.col("end") - F.col("text_length")).alias("start"), "end").alias("span"),
             F.col("source.role").isin(*template.trained_roles).alias("is_trained"),
-            "line",
+            template.render(safe).alias("line"),
         ).alias("turn"),
     )
     gathered = placed.groupBy(*group).agg(F.sort_array(F.collect_list("turn")).alias("turns"))

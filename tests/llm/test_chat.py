@@ -3,12 +3,15 @@
 import hashlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from claimrisk.llm.chat import ChatTemplate, audit, format_conversations, loss_text
-from claimrisk.llm.queries import chat_transcripts
-from tests.support import keyed, physical_plan
+from claimrisk.llm.queries import conversation_digests
+from claimrisk.llm.queries_sql import CONVERSATION_DIGESTS
+from tests.llm.corpora import sql_result
+from tests.support import assert_same_rows, keyed, physical_plan
 
 
 def turns(spark, rows):
@@ -66,6 +69,13 @@ def test_an_endless_conversation_is_split_into_parts(spark):
     assert "".join(row.formatted for row in parts) == format_conversations(endless).first().formatted
 
 
-def test_one_shuffle_and_no_python(spark, sample_dir):
-    plan = physical_plan(audit(chat_transcripts(spark, sample_dir)))
+def test_sample_conversations_with_one_shuffle_and_no_python(spark, sample_dir):
+    digests, source = conversation_digests(spark, sample_dir), pq.read_table(f"{sample_dir}/conversations.parquet")
+    plan = physical_plan(digests)
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+    assert_same_rows(digests.toArrow(), sql_result(CONVERSATION_DIGESTS, conversations=source))
+
+
+def test_turns_are_parsed_and_escaped_before_they_are_gathered(spark):
+    after, before = physical_plan(format_conversations(turns(spark, [(1, 0, "user", "a")]))).split("Exchange")
+    assert "regexp_extract_all" in before and "regexp_replace" in before and "regexp" not in after
