@@ -11,28 +11,25 @@ Texts are compressed whole, block by block: a long text would otherwise soon be
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import assign
+from claimrisk.functions.sql import assign, named
 from claimrisk.llm.batches import per_text
+from claimrisk.llm.dictionaries import Samples, blocks_of, compressor
 from claimrisk.llm.training import Examples, probability
 from claimrisk.operators.joins import stacked
 from claimrisk.runtime.scratch import TemporaryTables
 
 THRESHOLD = 0.3
-BLOCK_BYTES = 1024
-COMPRESSION_LEVEL = 3
 # Every text is read as if this much average text were added, so that a few words do not count as strong evidence.
 PRIOR_BYTES = 256
-# A dictionary is distilled from at most this many times its size of text.
-SAMPLE_RATIO = 64
 _NEWTON_STEPS = 50
+# The number that stands for both halves of the examples, beside 0 and 1.
+_BOTH = 2
 
 
 @dataclass(frozen=True)
@@ -42,15 +39,9 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
-    @classmethod
-    def distilled(cls, bad: list[bytes], good: list[bytes], max_bytes: int) -> Dictionaries:
-        """From sampled blocks of each class. Both get the same size, so that the commoner class has no advantage."""
-        size = min(max_bytes, *(sum(map(len, blocks)) // 2 for blocks in (bad, good)))
-        return cls(_dictionary(bad, size), _dictionary(good, size))
-
     def sizes(self, texts: pa.Array) -> np.ndarray:
         """For each text: its bytes under the bad dictionary, under the good one, and uncompressed."""
-        bad, good = (_compressor(content).compress for content in (self.bad, self.good))
+        bad, good = (compressor(content).compress for content in (self.bad, self.good))
         rows = [
             [sum(len(coded(block)) for block in blocks) for coded in (bad, good, bytes)] for blocks in _blocks(texts)
         ]
@@ -112,27 +103,36 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``labels`` ``(doc_id, label)``, in which 1 marks a good document and 0 a bad one.
 
-    At most ``examples_per_class`` documents of each class are used; see ``Examples.draw``. They all go into the
-    dictionaries. The calibration needs texts that its dictionaries have not seen, so each half of the examples is
-    measured with dictionaries of the other. If a half lacks a class, every text gets the share of good labels, or 1
-    if there are no labels.
+    At most ``examples_per_class`` documents of each class are used; see ``Examples.draw``. That is the only bound:
+    every different block of their whole texts goes into the dictionaries. The calibration needs texts that its
+    dictionaries have not seen, so each half of the examples is measured with dictionaries of the other. If a half
+    lacks a class, every text gets the share of good labels, or 1 if there are no labels.
     """
     with TemporaryTables(docs.sparkSession) as tables:
         examples = Examples.draw(docs, labels, examples_per_class, tables)
         base_rate = examples.share_of_ones(default=1.0)
         # Halving by text keeps the copies of a text on one side.
-        halved = assign(examples.rows, half="pmod(xxhash64(text), 2)")
-        samples = [_sampled_blocks(halved, label, SAMPLE_RATIO * dictionary_bytes // BLOCK_BYTES) for label in (0, 1)]
-        if any({row.half for row in sample} != {0, 1} for sample in samples):
+        halved = assign(examples.rows, half="int(pmod(xxhash64(text), 2))")
+        if not (dictionaries := _dictionaries_by_half(halved, dictionary_bytes, tables)):
             return QualityModel(base_rate)
+        unseen = [_measured(halved.where(f"half = {half}"), dictionaries[1 - half]) for half in (0, 1)]
+        classes, sizes = map(np.array, zip(*sorted(stacked(unseen).collect())))
+    return QualityModel(base_rate, dictionaries[_BOTH], Calibration.fit(sizes, classes, examples.weights(classes)))
 
-        def dictionaries(*halves: int) -> Dictionaries:
-            bad, good = ([bytes(row.block) for row in sample if row.half in halves] for sample in samples)
-            return Dictionaries.distilled(bad, good, dictionary_bytes)
 
-        unseen = [_measured(halved.where(f"half = {half}"), dictionaries(1 - half)) for half in (0, 1)]
-        classes, sizes = map(np.array, zip(*sorted(stacked(unseen).collect())))
-    return QualityModel(base_rate, dictionaries(0, 1), Calibration.fit(sizes, classes, examples.weights(classes)))
+def _dictionaries_by_half(examples: DataFrame, most_bytes: int, tables: TemporaryTables) -> list[Dictionaries]:
+    """The dictionaries of half 0, of half 1 and of both; none if a half has no text of some class."""
+    cut = per_text(examples, lambda texts: pa.array(_blocks(texts), pa.list_(pa.binary())), "array<binary>")
+    blocks = examples.select("label", "half", F.explode(cut).alias("block"))
+    numbered = blocks.select("block", *named(dictionary=f"explode(array(2 * half + label, 2 * {_BOTH} + label))"))
+    samples = Samples.of(numbered, tables)
+    pairs = [(2 * half, 2 * half + 1) for half in (0, 1, _BOTH)]
+    if len(samples.sizes) < 2 * len(pairs):
+        return []
+    # Both of a pair get the same size, so that the commoner class has no advantage.
+    shared_sizes = (min(most_bytes, *(samples.sizes[number] // 2 for number in pair)) for pair in pairs)
+    trained = samples.train({number: size for pair, size in zip(pairs, shared_sizes) for number in pair})
+    return [Dictionaries(trained[bad], trained[good]) for bad, good in pairs]
 
 
 def _measured(examples: DataFrame, dictionaries: Dictionaries) -> DataFrame:
@@ -146,32 +146,4 @@ def _evidence(sizes: np.ndarray, typical_ratios: np.ndarray) -> np.ndarray:
 
 
 def _blocks(texts: pa.Array) -> list[list[bytes]]:
-    """Each text cut into equal blocks of at most ``BLOCK_BYTES``."""
-
-    def cut(text: bytes) -> list[bytes]:
-        count = -(-len(text) // BLOCK_BYTES)
-        return [text[len(text) * a // count : len(text) * b // count] for a, b in pairwise(range(count + 1))]
-
-    return [cut(text) for text in texts.cast(pa.large_binary()).to_pylist()]
-
-
-def _sampled_blocks(examples: DataFrame, label: int, limit: int) -> list[Row]:
-    """At most ``limit`` rows ``(half, block)`` from anywhere in the texts of one class."""
-    of_class = examples.where(f"label = {label}")
-    blocks = per_text(of_class, lambda texts: pa.array(_blocks(texts), pa.list_(pa.binary())), "array<binary>")
-    distinct = of_class.select("half", F.explode(blocks).alias("block")).distinct()
-    return distinct.orderBy(F.xxhash64("half", "block")).take(limit)
-
-
-def _dictionary(blocks: list[bytes], size: int) -> bytes:
-    try:
-        return zstandard.train_dictionary(size, blocks, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        # The trainer refuses a handful of blocks. Plain text serves as a dictionary too.
-        return b"".join(blocks)[:size]
-
-
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(
-        COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
-    )
+    return [blocks_of(text) for text in texts.cast(pa.large_binary()).to_pylist()]

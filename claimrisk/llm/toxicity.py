@@ -1,12 +1,12 @@
-"""A toxicity classifier: a factorization machine (Rendle, 2010) over hashed terms.
+"""A toxicity classifier: a factorization machine over hashed terms.
 
-Every term has a weight and a short vector of factors. A text's log odds add up the weights of its terms and the
-inner products of the factors of every two of them. An insult and the name of a group can thus be harmless apart and
-toxic together, which no sum of weights can express.
+The machine learns what every two terms of a text mean together. An insult and the name of a group can thus be
+harmless apart and toxic together, which no sum of weights can express.
 
 Terms are lower-case words and their first few bytes, which let inflected forms share what is learned. A term counts
 once however often it occurs, so one toxic sentence is not diluted by a long text around it. A harmless word can begin
 like an insult by chance, but several seldom do: the second and third different word with a stem each add a term.
+There is no vocabulary. Every term is hashed to a slot of a table whose size does not depend on the corpus.
 """
 
 from __future__ import annotations
@@ -18,86 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import double, named
-from claimrisk.llm.arrays import HashIndex, Lists, mix, ranges, run_bounds
+from claimrisk.llm.arrays import Lists, mix, ranges, run_bounds
 from claimrisk.llm.batches import per_text
-from claimrisk.llm.training import Examples, probability
+from claimrisk.llm.factorization import FactorizationMachine, Fitting
+from claimrisk.llm.training import Examples
 from claimrisk.llm.words import plain_words
 from claimrisk.runtime.scratch import TemporaryTables
 
 THRESHOLD = 0.5
 STEM_BYTES = (4, 5, 6, 7, 8)
 WORDS_PER_STEM = 3
-COMMON_TERM_SHARE = 1 / 8
-
-
-@dataclass(frozen=True)
-class Training:
-    """The size of the model and of its fit. The fit holds at most ``2 * examples_per_class * terms`` term numbers."""
-
-    examples_per_class: int = 8_000
-    terms: int = 2_048
-    factors: int = 8
-    steps: int = 1_500
-    batch_rows: int = 256
-    learning_rate: float = 0.05
-    # The penalties, in units of one example's loss, on a weight's size and on a factor's square.
-    weight_penalty: float = 0.05
-    factor_penalty: float = 5.0
-    seed: int = 42
-
-
-@dataclass(frozen=True)
-class FactorizationMachine:
-    """A second-order model of which numbered terms a text holds."""
-
-    bias: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
-
-    @classmethod
-    def fit(cls, rows: Lists, labels: np.ndarray, shares: np.ndarray, settings: Training) -> FactorizationMachine:
-        """Minimize the penalized log loss with Adam, drawing each row in proportion to its ``shares``."""
-        random = np.random.default_rng(settings.seed)
-        rate = np.average(labels, weights=shares)
-        factors = random.normal(0, 0.01, (settings.factors, settings.terms))
-        model = cls(np.log([rate / (1 - rate)]), np.zeros(settings.terms), factors)
-        parameters = [model.bias, model.weights, model.factors]
-        means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-        batches = random.choice(len(labels), (settings.steps, settings.batch_rows), p=shares / shares.sum())
-        for step, batch in enumerate(batches, 1):
-            gradients = model._gradients(rows.take(batch), labels[batch])
-            gradients[1] += settings.weight_penalty / len(labels) * np.sign(model.weights)
-            gradients[2] += settings.factor_penalty / len(labels) * 2 * model.factors
-            pace = settings.learning_rate * (1 - step / settings.steps)
-            for values, gradient, mean, square in zip(parameters, gradients, means, squares):
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                # A factor meets every other term of a text, so it moves more slowly than a weight.
-                own_pace = pace / 10 if values is model.factors else pace
-                values -= own_pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        return model
-
-    def probabilities(self, rows: Lists) -> np.ndarray:
-        """The score of each row of distinct term numbers."""
-        return self._forward(rows)[0]
-
-    def _forward(self, rows: Lists) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' probabilities, and the sums of their terms' factors.
-
-        The square of such a sum, less the squares of its parts, is twice the sum over all pairs.
-        """
-        owners, count = rows.owners, len(rows.lengths)
-        alone = self.weights - (self.factors**2).sum(axis=0) / 2
-        linear, *sums = (np.bincount(owners, values[rows.values], count) for values in (alone, *self.factors))
-        return probability(self.bias + linear + np.square(sums).sum(axis=0) / 2), np.array(sums)
-
-    def _gradients(self, rows: Lists, labels: np.ndarray) -> list[np.ndarray]:
-        fitted, sums = self._forward(rows)
-        errors, owners = (fitted - labels) / len(labels), rows.owners
-        per_row = (errors, *(errors * sums))
-        by_term, *pulls = np.array([np.bincount(rows.values, own[owners], len(self.weights)) for own in per_row], float)
-        return [errors.sum(keepdims=True), by_term, pulls - by_term * self.factors]
 
 
 @dataclass(frozen=True)
@@ -105,7 +35,6 @@ class ToxicityModel:
     """A fitted classifier. Without examples of both classes it gives every text ``base_rate``."""
 
     base_rate: float
-    vocabulary: HashIndex | None = None
     machine: FactorizationMachine | None = None
 
     def score(self, docs: DataFrame) -> Column:
@@ -116,31 +45,33 @@ class ToxicityModel:
         """
         if self.machine is None:
             return F.lit(self.base_rate)
+        machine, slots = docs.sparkSession.sparkContext.broadcast(self.machine), self.machine.table.shape[1]
+        return per_text(docs, lambda texts: pa.array(machine.value.probabilities(term_slots(texts, slots))), "double")
 
-        def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(self.machine.probabilities(_numbered_terms(texts, self.vocabulary)))
 
-        return per_text(docs, scores, "double")
-
-
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = 8_000, fitting: Fitting = Fitting()
+) -> ToxicityModel:
     """Learn from ``labels`` ``(doc_id, label)``, in which 1 marks a toxic document and 0 a harmless one.
 
-    At most ``settings.examples_per_class`` documents of each class are used; see ``Examples.draw``. If a class is
-    missing, every text gets the share of toxic labels, or 0 if there are no labels.
+    At most ``examples_per_class`` documents of each class are used, with all their terms; see ``Examples.draw``. If a
+    class is missing, every text gets the share of toxic labels, or 0 if there are no labels.
     """
     with TemporaryTables(docs.sparkSession) as tables:
-        examples = Examples.draw(docs, labels, settings.examples_per_class, tables)
+        examples = Examples.draw(docs, labels, examples_per_class, tables)
         base_rate = examples.share_of_ones(default=0.0)
-        drawn = dict(examples.rows.groupBy("label").count().collect())
-        if len(drawn) < 2:
+        if not all(examples.class_sizes):
             return ToxicityModel(base_rate)
-        vocabulary = _vocabulary(examples.rows, drawn[1] / sum(drawn.values()), settings.terms, tables)
-        numbered = per_text(examples.rows, lambda texts: _numbered_terms(texts, vocabulary).to_arrow(), "array<int>")
-        sample = examples.rows.select("doc_id", "label", numbered.alias("terms")).toArrow().sort_by("doc_id")
-    rows, classes = Lists.from_arrow(sample["terms"].combine_chunks()), sample["label"].to_numpy()
-    machine = FactorizationMachine.fit(rows, classes, examples.weights(classes), settings)
-    return ToxicityModel(base_rate, vocabulary, machine)
+        slots = per_text(examples.rows, lambda texts: term_slots(texts, fitting.slots).to_arrow(), "array<int>")
+        sample = examples.rows.select("doc_id", "label", slots.alias("slots")).toArrow().sort_by("doc_id")
+    rows, classes = Lists.from_arrow(sample["slots"].combine_chunks()), sample["label"].to_numpy()
+    return ToxicityModel(base_rate, FactorizationMachine.fit(rows, classes, examples.weights(classes), fitting))
+
+
+def term_slots(texts: pa.Array, slots: int) -> Lists:
+    """For each different term of each text, its place in a table of so many ``slots``."""
+    terms = _hashed_terms(texts)
+    return Lists((terms.values % slots).astype(np.int32), terms.offsets)
 
 
 def _hashed_stems(texts: pa.Array) -> Lists:
@@ -159,27 +90,3 @@ def _hashed_terms(texts: pa.Array) -> Lists:
     stems = _hashed_stems(texts).ascending()
     earlier = ranges(0, np.diff(run_bounds(stems.owners, stems.values)))
     return Lists(stems.values + earlier.view(np.uint64), stems.offsets).where(earlier < WORDS_PER_STEM)
-
-
-def _numbered_terms(texts: pa.Array, vocabulary: HashIndex) -> Lists:
-    terms = _hashed_terms(texts)
-    found, entries, _ = vocabulary.find(terms.values)
-    return Lists(entries.astype(np.int32), np.searchsorted(found, terms.offsets))
-
-
-def _vocabulary(examples: DataFrame, toxic_share: float, count: int, tables: TemporaryTables) -> HashIndex:
-    """Up to ``count`` hashed terms, mostly those whose share of toxic texts strays most surely from ``toxic_share``.
-
-    The others are the commonest in toxic texts: they may tell nothing alone and still take part in interactions.
-    """
-
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        terms = _hashed_terms(texts)
-        return Lists(terms.values.view(np.int64), terms.offsets).to_arrow()
-
-    uses = examples.select("label", F.explode(per_text(examples, distinct_terms, "array<long>")).alias("term"))
-    totals = tables.store(uses.groupBy("term").agg(*named(texts="count(*)", toxic="sum(label)")).where("texts > 1"))
-    surprise = F.expr(f"pow(toxic - texts * {double(toxic_share)}, 2) / texts")
-    common = totals.orderBy(F.desc("toxic"), "term").take(int(count * COMMON_TERM_SHARE))
-    telling = totals.orderBy(surprise.desc(), "term").take(count - len(common))
-    return HashIndex(np.unique(np.array([row.term for row in common + telling], np.int64)).view(np.uint64))

@@ -16,7 +16,7 @@ from claimrisk.runtime.scratch import TemporaryTables
 
 @dataclass(frozen=True)
 class Examples:
-    """A stored sample of ``(doc_id, label, text)`` rows, and how many ids had label 0 and 1 before sampling."""
+    """A stored sample of ``(doc_id, label, text)`` rows, and how many documents had label 0 and 1 in all."""
 
     rows: DataFrame
     class_sizes: tuple[int, int]
@@ -28,8 +28,9 @@ class Examples:
         Null ids and labels other than 0 and 1 are ignored, as are labels without a document. A repeated id counts
         once, with its greatest label and text.
         """
-        known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
-        known = tables.store(known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
+        usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
+        per_id = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+        known = tables.store(per_id.join(docs.select("doc_id").distinct(), "doc_id"))
         sizes = dict(known.groupBy("label").count().collect())
         chosen = stacked(
             [known.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1)]
@@ -38,7 +39,7 @@ class Examples:
         return cls(tables.store(latest(texts, ["doc_id"], "text")), (sizes.get(0, 0), sizes.get(1, 0)))
 
     def share_of_ones(self, default: float) -> float:
-        """The share of label 1 among all labels; ``default`` if there are none."""
+        """The share of label 1 among all labelled documents; ``default`` if there are none."""
         return self.class_sizes[1] / sum(self.class_sizes) if any(self.class_sizes) else default
 
     def weights(self, labels: np.ndarray) -> np.ndarray:

@@ -1,17 +1,23 @@
-"""The quality and toxicity classifiers, by held-out accuracy and on odd rows. Junk and insults here are made up."""
+"""The two classifiers, by held-out accuracy, against their formulas and on odd rows. Junk and insults are made up."""
 
 import random
 import zlib
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from claimrisk.llm import queries, tables
-from claimrisk.llm.quality import fit_quality_model
-from claimrisk.llm.toxicity import Training, fit_toxicity_model
+from claimrisk.llm.dictionaries import Samples, compressor
+from claimrisk.llm.factorization import FactorizationMachine
+from claimrisk.llm.quality import Calibration, fit_quality_model
+from claimrisk.llm.toxicity import ToxicityModel, fit_toxicity_model, term_slots
 from claimrisk.llm.training import Examples
 from claimrisk.runtime.scratch import TemporaryTables
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text
-from tests.support import roc_area
+from tests.support import frame, roc_area
 
 pytestmark = pytest.mark.overlapped
 
@@ -64,13 +70,74 @@ def test_quality_reads_whole_texts_and_survives_odd_rows(spark):
     assert model.keep_good(documents(spark, [])).count() == 0
 
 
+def test_quality_scores_equal_compressing_and_calibrating_directly(spark):
+    docs = documents(spark, {n: text(n, 150) if n % 2 else junk(n, 100) for n in range(60)})
+    model = fit_quality_model(docs, labels(spark, ((n, n % 2) for n in range(60))))
+
+    def ratio(content, dictionary, typical):
+        plain = {"write_content_size": False, "write_dict_id": False}
+        coder = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **plain)
+        count = -(-len(content) // 1024)
+        blocks = [content[len(content) * n // count : len(content) * (n + 1) // count] for n in range(count)]
+        return (sum(len(coder.compress(block)) for block in blocks) + 256 * typical) / (len(content) + 256)
+
+    def direct(content):
+        dictionaries = (model.dictionaries.bad, model.dictionaries.good)
+        bad, good = (ratio(content.encode(), *own) for own in zip(dictionaries, model.calibration.typical_ratios))
+        return 1 / (1 + np.exp(-model.calibration.coefficients @ [bad - good, (bad + good) / 2, 1]))
+
+    texts = ["", text(70, 5), text(71, 2_000), junk(72, 300), text(73, 90) + junk(73, 40)]
+    assert scores(model, documents(spark, enumerate(texts))) == pytest.approx(list(map(direct, texts)))
+
+
+def test_calibrated_scores_are_the_true_chances():
+    draw = np.random.default_rng(1)
+    sizes = np.column_stack([draw.normal(5e5, 2e4, (20_000, 2)), np.full(20_000, 1e6)])
+    chances = 1 / (1 + np.exp(-1 - 50 * (sizes[:, 0] - sizes[:, 1]) / 1e6))
+    curve = Calibration.fit(sizes, (draw.random(20_000) < chances).astype(int), np.ones(20_000))
+    assert curve.scores(sizes) == pytest.approx(chances, abs=0.04)
+
+
+def test_dictionaries_learn_from_far_more_text_than_a_task_holds(spark):
+    # Each phrase is in only one block of a hundred, so a task's share of the blocks would miss most of them.
+    draw = random.Random(2)
+    phrases = [draw.randbytes(20).hex().encode() for _ in range(20)]
+    blocks = [(phrases[n % 100] if n % 100 < 20 else b"filler " * 6) * 20 + b"%d" % n for n in range(1_000)]
+    with TemporaryTables(spark) as scratch:
+        samples = Samples.of(frame(spark, dictionary=[0] * 1_000 + [1], block=[*blocks, b"a single block"]), scratch)
+        trained = samples.train({0: 8_000, 1: 8}, group_bytes=40_000)
+    assert trained[1] == b"a single" and len(trained[0]) <= 8_000
+    assert all(len(compressor(trained[0]).compress(phrase)) < 25 for phrase in phrases)
+
+
+def test_toxicity_scores_equal_an_explicit_sum_over_pairs(spark):
+    table = np.random.default_rng(3).normal(0, 0.1, (4, 64)).astype(np.float32)
+
+    def direct(content):
+        columns = table.T[term_slots(pa.array([content]), 64).values].astype(float)
+        pairs = sum(one[1:] @ other[1:] for one, other in combinations(columns, 2))
+        return 1 / (1 + np.exp(0.5 - columns[:, 0].sum() - pairs))
+
+    texts, model = ["", "x", text(1, 5), text(2, 30)], ToxicityModel(0.5, FactorizationMachine(-0.5, table))
+    assert scores(model, documents(spark, enumerate(texts))) == pytest.approx(list(map(direct, texts)), rel=1e-4)
+
+
+def test_toxicity_learns_each_of_thousands_of_terms(spark):
+    # Every second made-up word is an insult, and each text uses words of one kind.
+    draw, words = random.Random(4), [np.base_repr(n, 36) for n in range(8_000)]
+    docs = documents(spark, {n: " ".join(draw.sample(words[n % 2 :: 2], 6)) for n in range(12_000)})
+    model = fit_toxicity_model(docs, labels(spark, ((n, n % 2) for n in range(12_000))))
+    neutral, *alone = scores(model, documents(spark, enumerate(["", *words])))
+    assert np.mean([(score - neutral) * (n % 2 - 0.5) > 0 for n, score in enumerate(alone)]) > 0.9
+
+
 def test_toxicity_learns_an_interaction_that_weights_alone_cannot(spark):
     # Each made-up word insults one group and is harmless beside the other, so no word is toxic by itself.
     draw = random.Random(1)
     pairs = [(draw.choice(["grub", "wisp"]), draw.choice(["elves", "trolls"])) for _ in range(600)]
     toxic = [int(pair in [("grub", "elves"), ("wisp", "trolls")]) for pair in pairs]
     docs = documents(spark, enumerate(f"{word} {text(n, 6)} {group}" for n, (word, group) in enumerate(pairs)), True)
-    model = fit_toxicity_model(docs, labels(spark, enumerate(toxic[:500])), Training(terms=512))
+    model = fit_toxicity_model(docs, labels(spark, enumerate(toxic[:500])))
     predicted = [int(score >= 0.5) for score in scores(model, docs)]
     assert sum(mine == truth for mine, truth in zip(predicted[500:], toxic[500:])) >= 95
 
@@ -87,7 +154,7 @@ def test_toxicity_tells_several_words_with_a_stem_from_one_that_is_repeated(spar
         return " ".join([*(f"grub{ending}" for ending in endings), text(n, 8)])
 
     docs = documents(spark, {n: sample(n) for n in range(400)})
-    model = fit_toxicity_model(docs, labels(spark, ((n, n % 2) for n in range(300))), Training(terms=256, steps=300))
+    model = fit_toxicity_model(docs, labels(spark, ((n, n % 2) for n in range(300))))
     assert [int(score >= 0.5) for score in scores(model, docs)[300:]] == [0, 1] * 50
 
 
@@ -97,7 +164,7 @@ def test_toxicity_tells_several_words_with_a_stem_from_one_that_is_repeated(spar
         (fit_quality_model, [], 1.0),
         (fit_quality_model, [(1, 0), (2, None), (None, 1)], 0.0),
         (fit_toxicity_model, [], 0.0),
-        (fit_toxicity_model, [(1, 1), (99, 0)], 0.5),
+        (fit_toxicity_model, [(1, 1), (99, 0)], 1.0),
     ],
 )
 def test_without_both_classes_every_text_gets_the_base_rate(spark, fit, known, expected):
@@ -107,7 +174,15 @@ def test_without_both_classes_every_text_gets_the_base_rate(spark, fit, known, e
 
 def test_the_sample_is_bounded_and_counts_repeated_ids_once(spark):
     docs = documents(spark, [(n % 30, f"text {n}") for n in range(60)])
-    with TemporaryTables(spark) as tables:
-        examples = Examples.draw(docs, labels(spark, [(n % 30, int(n < 4)) for n in range(60)]), 5, tables)
+    with TemporaryTables(spark) as scratch:
+        examples = Examples.draw(docs, labels(spark, [(n % 30, int(n < 4)) for n in range(60)]), 5, scratch)
         assert examples.class_sizes == (26, 4)
         assert sorted(row.label for row in examples.rows.collect()) == [0] * 5 + [1] * 4
+
+
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    docs = documents(spark, {n: "text" for n in range(0, 1_000, 5)})
+    with TemporaryTables(spark) as scratch:
+        known = spark.range(400_000).selectExpr("id AS doc_id", "int(id % 4 = 0) AS label")
+        examples = Examples.draw(docs, known, 200, scratch)
+        assert examples.class_sizes == (150, 50) and examples.rows.count() == 200
