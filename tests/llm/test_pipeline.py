@@ -20,11 +20,18 @@ pytestmark = pytest.mark.overlapped
 def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_path):
     clean = {n: text(n, 120) for n in range(90)}
     junk = {n: "### CLICK!! ".join(prose(n, 90)) for n in range(90, 130)}
+    long = text(300, 150_000)
     planted = {
         200: clean[1],
         201: f"{clean[2]} kalo",
         202: f"{text(202, 99)} {text(999, 20)}",
         203: f"{text(203, 120)} password=madeup123",
+        # Each stage's reason to act lies at the far end of a very long text.
+        300: f"{long} password=madeup123",
+        301: f"{long} kalo",
+        302: f"{text(302, 150_000)} {text(999, 20)}",
+        303: text(303, 2_000) + "### CLICK!! ".join(prose(303, 80_000)),
+        304: f"{long[:200_000]} {text(304, 120_000)}",
     }
     texts = clean | junk | planted
     tables = {
@@ -34,11 +41,13 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
-    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
-    assert sorted(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids_crc32").collect()) == [
-        (doc_id, zlib.crc32(np.array([*tokenizer.encode(kept, add_special_tokens=False).ids, 0], "<u4")))
-        for doc_id, kept in (clean | {203: f"{text(203, 120)} password=[REDACTED]"}).items()
-    ]
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(TOKENIZER)), []
+    for doc_id in [*clean, 203, 300, 304]:
+        kept = texts[doc_id].replace("madeup123", "[REDACTED]")
+        ids = np.array([*tokenizer.encode(kept, add_special_tokens=False).ids, 0], "<u4")
+        expected += [(doc_id, start, zlib.crc32(ids[start : start + 2048])) for start in range(0, len(ids), 2048)]
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(packed.select("doc_id", "start", "ids_crc32").collect()) == expected
 
 
 @pytest.mark.parametrize(
