@@ -18,28 +18,43 @@ from claimrisk.runtime.scratch import TemporaryTables, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects. Null and empty texts score as average text."""
+    """Drop the documents that the compression classifier rejects.
+
+    Null and empty texts score as average text, very long ones are scored whole, and repeated rows share their fate.
+    """
     labelled = read_table(spark, sf_dir, "documents")
     return fit_quality_model(labelled, training_labels(spark, sf_dir, "quality")).keep_good(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, once. Blank texts and null ids are in no group."""
+    """Keep the smallest id of each group of near duplicates, once.
+
+    Null and blank texts and null ids are in no group, and very long texts are compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts hold none, very long ones are searched to their end, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and keep ``n_chars`` true. Null texts stay null."""
+    """Replace every secret by a placeholder and keep ``n_chars`` true.
+
+    Null and empty texts stay as they are, very long ones are scanned to their end, and repeated rows all stay.
+    """
     return redact_secrets(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens. A null text is its end token alone."""
+    """Place every piece of every document in a sequence of 2,048 tokens.
+
+    A null or empty text is its end token alone, a very long one fills many sequences, and repeated rows are all placed.
+    """
     return packing_manifest(docs)
 
 
