@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import assign, identifier, named
@@ -41,7 +41,7 @@ class Salt:
     def of_counts(cls, groups: DataFrame, key: str, size: str) -> Salt | None:
         """As ``measure``, from ``groups`` whose column ``size`` already holds the number of rows with each key."""
         heavy = groups.where(f"{size} > {_hot_key_rows(groups)}").orderBy(F.desc(size)).select(key)
-        hot = [row[key] for row in heavy.take(MAX_HOT_KEYS)]
+        hot = [_literal(row[key]) for row in heavy.take(MAX_HOT_KEYS)]
         if not hot:
             return None
         return cls(F.col(key).isin(hot) | F.isnull(key), shuffle_partitions(groups.sparkSession))
@@ -151,5 +151,11 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return rows.agg(*named(**{column: f"any_value({column}, true)" for column in rows.columns}))
 
 
+def _literal(key: object) -> Column:
+    if isinstance(key, Row):
+        return F.struct(*(_literal(part).alias(name) for name, part in key.asDict().items()))
+    return F.lit(key)
+
+
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS))

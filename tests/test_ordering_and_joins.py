@@ -88,6 +88,13 @@ def test_salted_lookup_equals_a_plain_join(crowded, skewed, how):
     assert Counter(salted.collect()) == Counter(skewed.join(colours, "team", how).select(salted.columns).collect())
 
 
+def test_a_hot_key_of_several_parts_is_salted_too(crowded):
+    rows = crowded.range(60).selectExpr("id", "struct('a' AS model, if(id < 50, 0L, id) AS place, 0.5D) AS key")
+    found = joins.lookup(rows, rows.select("key").distinct().selectExpr("key", "key.place"), "key", row_key="id")
+    assert joins.PIECE in physical_plan(found)
+    assert values(found, "place", "id") == {number: number * (number >= 50) for number in range(60)}
+
+
 def test_small_table_is_broadcast_without_counting_keys(spark):
     joined = joins.lookup(frame(spark, team=GROUPS), frame(spark, team=["hot"], colour=["red"]), "team", row_key="team")
     assert "BroadcastHashJoin" in physical_plan(joined) and joins.PIECE not in physical_plan(joined)
