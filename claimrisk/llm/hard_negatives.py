@@ -11,7 +11,6 @@ only the best rows of each anchor's score windows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import assign, named
-from claimrisk.llm.arrays import offsets_of
+from claimrisk.llm.arrays import offsets_of, portions
 from claimrisk.llm.batches import numbers
-from claimrisk.llm.residues import SCORE_LIMIT, exact_products
+from claimrisk.llm.residues import SCORE_LIMIT, Residues
 from claimrisk.llm.vectors import checked_score, matrices, usable_vectors
 from claimrisk.operators.joins import join_groups, stacked
 from claimrisk.operators.ordering import latest, top_per_group
@@ -29,7 +28,8 @@ from claimrisk.runtime.scratch import TemporaryTables, materialize
 from claimrisk.runtime.sessions import shuffle_partitions
 from claimrisk.runtime.shipping import ship_library
 
-_SCORES_AT_ONCE = 1 << 20
+# So many scores stay in a core's cache while they are reconstructed and selected from.
+_SCORES_AT_ONCE = 1 << 17
 _NO_SCORE = -SCORE_LIMIT - 1
 _FOUND = ("anchor_id", "window", "id", "score")
 
@@ -67,7 +67,7 @@ def mine_hard_negatives(anchors: DataFrame, rows: DataFrame, mining: Mining = Mi
         rows = tables.store(usable_vectors(rows, "label"))
         anchors = tables.store(latest(usable_vectors(anchors, "label"), ["id"], "label", "vector"))
         unlimited = assign(anchors, windows=f"array(named_struct('low', -{SCORE_LIMIT}L, 'high', {SCORE_LIMIT}L))")
-        positives = _best_in_windows(unlimited, rows, True, mining, tables).select(
+        positives = _best_in_windows(*_pooled_by_label(unlimited, rows, tables), True, mining).select(
             "anchor_id", *named(window="item_no - 1L", positive_id="id", positive_score=checked_score("score"))
         )
         positives = tables.store(positives)
@@ -76,7 +76,7 @@ def mine_hard_negatives(anchors: DataFrame, rows: DataFrame, mining: Mining = Mi
         low, high = f"bigint(ceil({share(mining.lowest_percent)}))", f"bigint(floor({share(mining.highest_percent)}))"
         in_order = f"array_sort(collect_list(struct(window, {low} AS low, {high} AS high)))"
         windows = positives.groupBy(*named(id="anchor_id")).agg(*named(windows=in_order))
-        negatives = _best_in_windows(anchors.join(windows, "id"), rows, False, mining, tables)
+        negatives = _best_in_windows(*_in_one_pool(tables.store(anchors.join(windows, "id")), rows), False, mining)
         triplets = positives.join(negatives, ["anchor_id", "window"]).select(
             *("anchor_id", "positive_id", *named(rank="item_no", negative_id="id")),
             *("positive_score", *named(negative_score="score")),
@@ -84,32 +84,36 @@ def mine_hard_negatives(anchors: DataFrame, rows: DataFrame, mining: Mining = Mi
         return materialize(triplets)
 
 
-def _best_in_windows(
-    anchors: DataFrame, rows: DataFrame, same_label: bool, mining: Mining, tables: TemporaryTables
-) -> DataFrame:
-    """For each of an anchor's ``windows``, numbered from 0, its best rows of the same label or of other labels."""
-    anchors, rows = (assign(side, pool="bigint(label)" if same_label else "0L") for side in (anchors, rows))
+def _pooled_by_label(anchors: DataFrame, rows: DataFrame, tables: TemporaryTables) -> list[DataFrame]:
+    """Both sides with their label as their ``pool``, and with its numbers of ``anchors`` and ``rows``."""
+    anchors, rows = (assign(side, pool="bigint(label)") for side in (anchors, rows))
     members = stacked([anchors.selectExpr("pool", "true AS asks"), rows.selectExpr("pool", "false AS asks")])
-    counts = named(
-        size="count(*)",
-        blocks=f"ceil(count_if(asks) / {mining.block_rows})",
-        shards=f"ceil(count_if(NOT asks) / {mining.shard_rows})",
-    )
-    pools = tables.store(members.groupBy("pool").agg(*counts).where("blocks > 0 AND shards > 0"))
+    counts = named(size="count(*)", anchors="count_if(asks)", rows="count_if(NOT asks)")
+    pools = tables.store(members.groupBy("pool").agg(*counts).where("anchors > 0 AND rows > 0"))
+    return [join_groups(side, pools, "pool", "inner", size="size", row_key="id") for side in (anchors, rows)]
+
+
+def _in_one_pool(anchors: DataFrame, rows: DataFrame) -> list[DataFrame]:
+    counts = {"anchors": f"{anchors.count()}L", "rows": f"{rows.count()}L"}
+    return [assign(side, pool="0L", **counts) for side in (anchors, rows)]
+
+
+def _best_in_windows(anchors: DataFrame, rows: DataFrame, same_label: bool, mining: Mining) -> DataFrame:
+    """For each of an anchor's ``windows``, numbered from 0, the best rows of its pool with its label or with others."""
 
-    def tiled(side: DataFrame, **places: str) -> GroupedData:
-        placed = assign(join_groups(side, pools, "pool", "inner", size="size", row_key="id"), **places)
+    def tiled(side: DataFrame, *carried: str, **places: str) -> GroupedData:
+        placed = assign(side, **places)
+        tiles = placed.select("id", "label", "vector", *carried, *named(tile="struct(pool, block, shard)"))
         # A fixed partition count stops Spark from merging tasks whose input is small but whose work is not.
-        tiles = placed.select(*side.columns, *named(tile="struct(pool, block, shard)"))
         return tiles.repartition(shuffle_partitions(side.sparkSession), "tile").groupBy("tile")
 
-    own, every = "pmod(xxhash64(id), {})".format, "explode(sequence(0L, {} - 1))".format
-    asking = tiled(anchors, block=own("blocks"), shard=every("shards"))
-    offered = tiled(rows, block=every("blocks"), shard=own("shards"))
+    own, every = "pmod(xxhash64(id), {} + 1)".format, "explode(sequence(0L, {}))".format
+    last_block, last_shard = f"anchors div {mining.block_rows}", f"rows div {mining.shard_rows}"
+    asking = tiled(anchors, "windows", block=own(last_block), shard=every(last_shard))
+    offered = tiled(rows, block=every(last_block), shard=own(last_shard))
     count = mining.positives if same_label else mining.negatives
-    search = partial(_search_tile, same_label=same_label, count=count)
     found = asking.cogroup(offered).applyInArrow(
-        lambda block, shard: search(block, shard), ", ".join(f"{name} long" for name in _FOUND)
+        lambda block, shard: _search_tile(block, shard, same_label, count), ", ".join(f"{name} long" for name in _FOUND)
     )
     return top_per_group(found, ["anchor_id", "window"], count, [F.desc("score"), "id"])
 
@@ -119,19 +123,19 @@ def _search_tile(block: pa.Table, shard: pa.Table, same_label: bool, count: int)
     if len(block) and len(shard):
         shard = shard.sort_by("id")
         (anchor_ids, anchor_labels), (ids, labels) = (numbers(side, "id", "label") for side in (block, shard))
-        anchors, vectors = matrices(block["vector"], shard["vector"])
+        anchors, vectors = Residues.of_pair(*matrices(block["vector"], shard["vector"]))
         windows = block["windows"].combine_chunks()
         lows, highs = (windows.flatten().field(end).to_numpy() for end in ("low", "high"))
         window_counts = windows.value_lengths().to_numpy()
         firsts = offsets_of(window_counts)
-        for some in np.array_split(np.arange(len(block)), len(block) * len(shard) // _SCORES_AT_ONCE + 1):
-            scores = exact_products(anchors[some], vectors)
+        for some in portions(np.full(len(block), len(shard)), _SCORES_AT_ONCE):
+            scores = anchors.rows(some).products(vectors)
             scores[((anchor_labels[some, None] == labels) != same_label) | (anchor_ids[some, None] == ids)] = _NO_SCORE
-            for window in range(window_counts[some].max(initial=0)):
+            for window in range(window_counts[some].max()):
                 has_it = window_counts[some] > window
-                owners, places = some[has_it], firsts[some[has_it]] + window
+                owners, places = anchor_ids[some][has_it], firsts[some][has_it] + window
                 row, column, score = _highest_within(scores[has_it], lows[places], highs[places], count)
-                found.append(np.array([anchor_ids[owners[row]], np.full(len(row), window), ids[column], score]))
+                found.append(np.array([owners[row], np.full(len(row), window), ids[column], score]))
     return pa.table(list(np.concatenate(found, axis=1)), _FOUND)
 
 

@@ -8,6 +8,7 @@ Large components only call for more primes.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -33,28 +34,50 @@ def moduli_for(bound: float) -> tuple[int, ...]:
     raise OverflowError(f"inner products of up to {bound:.3g} are too large to compute exactly")
 
 
+@dataclass(frozen=True)
+class Residues:
+    """A matrix of whole numbers as one float32 matrix of residues for each of the ``moduli``."""
+
+    moduli: tuple[int, ...]
+    planes: np.ndarray
+
+    @classmethod
+    def of_pair(cls, left: np.ndarray, right: np.ndarray) -> list[Residues]:
+        """Two matrices of any numeric type, under enough primes for the inner products of their rows."""
+        moduli = moduli_for(product_bound(left, right))
+        planes = ([_centred(np.fmod(side, prime), prime) for prime in moduli] for side in (left, right))
+        return [cls(moduli, np.array(own)) for own in planes]
+
+    def rows(self, some: slice) -> Residues:
+        """Some rows of the matrix."""
+        return Residues(self.moduli, self.planes[:, some])
+
+    def products(self, other: Residues) -> np.ndarray:
+        """The inner product of each row with each row of ``other``, as longs held to ``SCORE_LIMIT``."""
+        # A product is d0 + p0 * (d1 + p1 * (d2 + ...)). Digits of either sign make that the signed value.
+        digits = []
+        for prime, ours, theirs in zip(self.moduli, self.planes, other.planes):
+            digit = _product_modulo(ours, theirs, prime)
+            for earlier, known in zip(self.moduli, digits):
+                digit = _centred((digit - known) * np.float32(pow(earlier, -1, prime)), prime)
+            digits.append(digit)
+        wrapped = _assembled(digits, self.moduli, np.int64)
+        if math.prod(self.moduli) <= SCORE_LIMIT:
+            return wrapped
+        # Long arithmetic is right up to a multiple of 2**64, and the rounded value shows whether that multiple is 0.
+        rounded = _assembled(digits, self.moduli, np.float64)
+        fits = np.abs(rounded - wrapped) < 2.0**62
+        return np.where(fits, np.maximum(wrapped, -SCORE_LIMIT), np.where(rounded > 0, SCORE_LIMIT, -SCORE_LIMIT))
+
+
 def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``left @ right.T`` as longs, held to ``SCORE_LIMIT``. The matrices have whole numbers of any numeric type."""
-    moduli = moduli_for(product_bound(left, right))
-    # A product is d0 + p0 * (d1 + p1 * (d2 + ...)). Digits of either sign make that the signed value.
-    digits = []
-    for prime in moduli:
-        digit = _product_modulo(left, right, prime)
-        for earlier, known in zip(moduli, digits):
-            digit = _centred((digit - known) * np.float32(pow(earlier, -1, prime)), prime)
-        digits.append(digit)
-    if math.prod(moduli) <= SCORE_LIMIT:
-        return _assembled(digits, moduli, np.int64)
-    wrapped, rounded = _assembled(digits, moduli, np.int64), _assembled(digits, moduli, np.float64)
-    # Long arithmetic is right up to a multiple of 2**64, and the rounded value shows whether that multiple is 0.
-    fits = np.abs(rounded - wrapped) < 2.0**62
-    return np.where(fits, np.maximum(wrapped, -SCORE_LIMIT), np.where(rounded > 0, SCORE_LIMIT, -SCORE_LIMIT))
-
-
-def _product_modulo(left: np.ndarray, right: np.ndarray, prime: int) -> np.ndarray:
-    ours, theirs = (_centred(np.fmod(side, prime), prime) for side in (left, right))
-    total = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, left.shape[1], _COMPONENTS_AT_ONCE):
+    """``left @ right.T`` for matrices of whole numbers; see ``Residues.products``."""
+    return Residues.products(*Residues.of_pair(left, right))
+
+
+def _product_modulo(ours: np.ndarray, theirs: np.ndarray, prime: int) -> np.ndarray:
+    total = np.zeros((len(ours), len(theirs)), np.float32)
+    for start in range(0, ours.shape[1], _COMPONENTS_AT_ONCE):
         part = slice(start, start + _COMPONENTS_AT_ONCE)
         total = _centred(total + ours[:, part] @ theirs[:, part].T, prime)
     return total
