@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import assign, named, rows_of
 from claimrisk.llm.batches import for_stored_steps, whole_text
-from claimrisk.llm.phrases import count_extensions, count_words_and_pairs
+from claimrisk.llm.phrases import PhraseCounter
+from claimrisk.llm.tallies import Tally
 from claimrisk.operators.joins import lookup, stacked
 from claimrisk.operators.ordering import top_per_group
 from claimrisk.runtime.scratch import TemporaryTables, materialize
@@ -68,14 +69,15 @@ def mine_collocations(docs: DataFrame, search: Search = Search()) -> DataFrame:
     settings = {"spark.sql.optimizer.windowGroupLimitThreshold": str(search.top)}
     texts = for_stored_steps(docs.select(lang.alias("lang"), whole_text(docs).alias("text")), settings)
     with TemporaryTables(docs.sparkSession) as tables:
-        short = count_words_and_pairs(texts, search.min_count, tables)
+        counter = PhraseCounter(texts, search.min_count, Tally.for_texts(texts), tables)
+        short = counter.words_and_pairs()
         nodes = tables.store(_scored(short.where(f"{_WORDS} = 2"), short))
         leaders, frontier = _pruned([], nodes, search, tables)
         width = min(search.first_round, search.largest_round)
         while size := frontier.count():
             log.info("collocations: expanding %d of the %d phrases in the frontier", min(size, width), size)
             chosen = frontier if size <= width else tables.store(_most_promising(frontier, size, width))
-            longer = count_extensions(texts, _with_endings(chosen), search.min_count, tables)
+            longer = counter.extensions(_with_endings(chosen))
             children = tables.store(_scored(_children(chosen, longer), stacked([short, longer])))
             waiting = frontier.join(chosen, ["lang", "phrase"], "left_anti")
             settled = [leaders, _without_fragments(chosen, longer, search)]

@@ -6,6 +6,7 @@ Counts are by the phrase's characters and cover every occurrence. Hashes only ch
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from claimrisk.functions.sql import named
 from claimrisk.llm.arrays import HashIndex, gram_hashes
 from claimrisk.llm.batches import Columns, map_texts, shared
+from claimrisk.llm.tallies import Tally
 from claimrisk.llm.words import SEPARATOR, Texts
 from claimrisk.runtime.scratch import TemporaryTables
 
@@ -40,47 +42,52 @@ class Pieces:
         last = self._pieces[length - 1 :]
         return np.flatnonzero(self._pieces[: len(last)] == last)
 
-    def phrases(self, starts: np.ndarray, length: int) -> pa.Array:
-        """The phrases of ``length`` words at these ``starts``, joined by spaces."""
-        if not length:
-            return pa.repeat("", len(starts))
-        return pc.binary_join_element_wise(*(self._spelled.take(starts + step) for step in range(length)), " ")
+    def keys(self, starts: np.ndarray, length: int, endings: pa.Array) -> pa.Array:
+        """The phrases of ``length`` words at these ``starts``, joined by spaces, each with the ending of its text."""
+        words = (self._spelled.take(starts + step) for step in range(length))
+        return pc.binary_join_element_wise(*words, endings.take(self.words.row_at(starts)), " ")
 
 
 # Chooses what to count, as pairs of a phrase length and the words at which such phrases begin.
 Choice = Callable[[Pieces], Iterator[tuple[int, np.ndarray]]]
 
 
-def count_words_and_pairs(texts: DataFrame, least: int, tables: TemporaryTables) -> DataFrame:
-    """``(lang, phrase, f)`` for the words and pairs of words that ``(lang, text)`` rows hold ``least`` times or more.
+@dataclass(frozen=True)
+class PhraseCounter:
+    """Gives ``(lang, phrase, f)`` for phrases that the ``(lang, text)`` rows hold ``least`` times or more."""
 
-    The empty phrase occurs once for every word.
-    """
+    texts: DataFrame
+    least: int
+    tally: Tally
+    tables: TemporaryTables
 
-    def choose(pieces: Pieces) -> Iterator[tuple[int, np.ndarray]]:
-        return ((length, pieces.starts(max(length, 1))) for length in range(3))
+    def words_and_pairs(self) -> DataFrame:
+        """The phrases of up to two words. The empty phrase occurs once for every word."""
+        return self._counted(lambda pieces: ((length, pieces.starts(max(length, 1))) for length in range(3)))
 
-    return tables.store(_counted(texts, choose, least))
+    def extensions(self, stems: DataFrame) -> DataFrame:
+        """The phrases that add a word before or after a ``phrase`` of ``stems``, and perhaps a few others.
 
+        The stems are broadcast, at 16 bytes each, so the caller must bound them.
+        """
+        hashed = map_texts(stems.selectExpr("phrase AS text"), _stem_hashes, "hash long, length long").toArrow()
+        lengths = pc.unique(hashed["length"]).to_pylist()
+        with shared(self.texts.sparkSession, HashIndex(hashed["hash"].to_numpy().view(np.uint64))) as index:
 
-def count_extensions(texts: DataFrame, stems: DataFrame, least: int, tables: TemporaryTables) -> DataFrame:
-    """As ``count_words_and_pairs``, for phrases that add a word before or after a ``phrase`` of ``stems``.
+            def choose(pieces: Pieces) -> Iterator[tuple[int, np.ndarray]]:
+                hashes = pieces.words.hashes()
+                for length in lengths:
+                    is_stem = np.zeros(len(hashes), bool)
+                    is_stem[index.value.find(gram_hashes(hashes, length))[0]] = True
+                    starts = pieces.starts(length + 1)
+                    yield length + 1, starts[is_stem[starts] | is_stem[starts + 1]]
 
-    The stems are broadcast, at 16 bytes each, so the caller must bound them. A few other phrases may be counted too.
-    """
-    hashed = map_texts(stems.selectExpr("phrase AS text"), _stem_hashes, "hash long, length long").toArrow()
-    lengths = pc.unique(hashed["length"]).to_pylist()
-    with shared(texts.sparkSession, HashIndex(hashed["hash"].to_numpy().view(np.uint64))) as index:
+            return self._counted(choose)
 
-        def choose(pieces: Pieces) -> Iterator[tuple[int, np.ndarray]]:
-            hashes = pieces.words.hashes()
-            for length in lengths:
-                is_stem = np.zeros(len(hashes), bool)
-                is_stem[index.value.find(gram_hashes(hashes, length))[0]] = True
-                starts = pieces.starts(length + 1)
-                yield length + 1, starts[is_stem[starts] | is_stem[starts + 1]]
-
-        return tables.store(_counted(texts, choose, least))
+    def _counted(self, choose: Choice) -> DataFrame:
+        counts = self.tally.frequent(self.texts, partial(_keys, choose), self.least)
+        parts = named(lang="substr(key, instr(key, '.') + 1)", phrase="rtrim(substring_index(key, '.', 1))")
+        return self.tables.store(counts.select(*parts, "f"))
 
 
 def _stem_hashes(batch: pa.RecordBatch) -> Columns:
@@ -92,19 +99,7 @@ def _stem_hashes(batch: pa.RecordBatch) -> Columns:
     return {"hash": hashes.view(np.int64), "length": words.counts}
 
 
-def _counted(texts: DataFrame, choose: Choice, least: int) -> DataFrame:
-    counts = map_texts(texts, partial(_count_batch, choose), "lang string, phrase string, f long")
-    return counts.groupBy("lang", "phrase").agg(*named(f="sum(f)")).where(f"f >= {least}")
-
-
-def _count_batch(choose: Choice, batch: pa.RecordBatch) -> Columns:
-    pieces, langs = Pieces(batch["text"]), batch["lang"].dictionary_encode()
-    lang_at = np.repeat(langs.indices.to_numpy(), pieces.words.counts)
-    counted = [
-        (lang, pieces.phrases(starts[lang_at[starts] == lang], length).value_counts())
-        for length, starts in choose(pieces)
-        for lang in range(len(langs.dictionary))
-    ]
-    owners, counts = zip(*counted)
-    phrases, occurrences = pa.concat_arrays(counts).flatten()
-    return {"lang": langs.dictionary.take(np.repeat(owners, [*map(len, counts)])), "phrase": phrases, "f": occurrences}
+def _keys(choose: Choice, batch: pa.RecordBatch) -> pa.Array:
+    # No phrase holds a full stop, so one can join it to its language in a single key.
+    pieces, endings = Pieces(batch["text"]), pc.binary_join_element_wise("", batch["lang"], ".")
+    return pa.concat_arrays([pieces.keys(starts, length, endings) for length, starts in choose(pieces)])

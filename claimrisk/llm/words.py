@@ -62,18 +62,7 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each byte range."""
-        eights = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))
-        weight = mix(np.array([seed])) | 1
-
-        def chunk_hashes(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            return mix((eights[places] & _LOW_BYTES[np.minimum(remaining, 8)]) + remaining.view(np.uint64) * weight)
-
-        hashes = chunk_hashes(starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        chunks = (lengths[long] - 1) // 8
-        owner, skipped = np.repeat(long, chunks), 8 * ranges(1, chunks)
-        np.add.at(hashes, owner, chunk_hashes(starts[owner] + skipped, lengths[owner] - skipped))
-        return hashes
+        return _range_hashes(self.raw, starts, lengths, seed)
 
     def split(self, in_word: Callable[[str], bool]) -> Words:
         """The longest runs of characters for which ``in_word`` holds."""
@@ -131,3 +120,25 @@ def spaced_words(texts: pa.Array) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters, marks and digits, in lower case; punctuation is passed over."""
     return Texts(pc.utf8_lower(texts)).split(lambda character: unicodedata.category(character)[0] in "LMN")
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value of a string or binary column without nulls."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.int64)
+    return _range_hashes(bytes(data or b"") + bytes(8), bounds[:-1], np.diff(bounds), 0)
+
+
+def _range_hashes(padded: bytes, starts: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    weight = mix(np.array([seed])) | 1
+
+    def chunk_hashes(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return mix((eights[places] & _LOW_BYTES[np.minimum(remaining, 8)]) + remaining.view(np.uint64) * weight)
+
+    hashes = chunk_hashes(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    chunks = (lengths[long] - 1) // 8
+    owner, skipped = np.repeat(long, chunks), 8 * ranges(1, chunks)
+    np.add.at(hashes, owner, chunk_hashes(starts[owner] + skipped, lengths[owner] - skipped))
+    return hashes

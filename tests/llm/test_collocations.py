@@ -5,12 +5,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from claimrisk.llm import collocations, queries, queries_sql
 from claimrisk.llm.collocations import Search, mine_collocations
-from tests.llm.corpora import ODD_TEXTS, sql_result
+from claimrisk.llm.tallies import Tally
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sql_result
 from tests.support import assert_same_rows, frame
 
 
@@ -56,6 +58,16 @@ def with_idioms(seed):
     return [(lang, " ".join(draw.choices(parts, weights, k=60))) for lang in draw.choices(["en", "en", "de"], k=120)]
 
 
+@pytest.mark.overlapped
+@pytest.mark.parametrize("tally", [Tally(1), Tally(50), Tally(50, fanout=4)])
+def test_tallies_are_exact_through_any_number_of_steps(crowded, tally):
+    texts = [[*prose(seed, 2_000), "", "hot", "hot"] for seed in range(200)]
+    docs = documents(crowded, enumerate(map(" ".join, texts)))
+    found = tally.frequent(docs, lambda batch: pc.split_pattern(batch["text"], " ").flatten(), least=3)
+    expected = Counter(word for words in texts for word in words)
+    assert sorted(found.collect()) == sorted((word, count) for word, count in expected.items() if count >= 3)
+
+
 @pytest.mark.overlapped
 def test_sample_corpus(spark, sample_dir):
     expected = sql_result(queries_sql.COLLOCATIONS, documents=pq.read_table(f"{sample_dir}/documents.parquet"))
