@@ -13,6 +13,7 @@ bucket with a member. After that no link of a member is left to find, and the me
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import assign, double, named
 from claimrisk.llm.arrays import HashIndex, Lists
-from claimrisk.llm.batches import Columns, map_groups, map_pieces, numbers
+from claimrisk.llm.batches import PORTION_BYTES, Columns, map_groups, map_pieces, numbers
 from claimrisk.llm.chosen_paths import ChosenPaths
 from claimrisk.llm.set_tiles import TileSets, links_in_tiles
 from claimrisk.llm.shingles import shingle_sets
@@ -32,7 +33,6 @@ from claimrisk.runtime.scratch import TemporaryTables
 
 # So many sets of a group vote on its pivot. A poor pivot costs comparisons, never links.
 PIVOT_VOTERS = 31
-_PIECE_BYTES = 2 << 20
 # Bounds are tightened by this much, so that rounding cannot make one decide a pair wrongly.
 _ROUNDING = 1e-9
 _ROLES = ("core", "fringe", "guest")
@@ -40,7 +40,7 @@ _ROLES = ("core", "fringe", "guest")
 
 @dataclass(frozen=True)
 class DenseGroups:
-    """The stored ``texts`` ``(id, copies, text)`` of the sets that share a bucket, and how to compare them."""
+    """The stored ``texts`` ``(id, copies, text, bytes)`` of the sets that share a bucket, and how to compare them."""
 
     texts: DataFrame
     method: ChosenPaths
@@ -52,8 +52,8 @@ class DenseGroups:
         if homes is None:
             return None
         voters = top_per_group(homes, ["home"], PIVOT_VOTERS, [F.xxhash64("id")]).join(self.texts, "id")
-        pivots = self.tables.store(map_groups(voters, ["home"], self._vote, "home long, pivot array<long>"))
-        threshold = self.method.threshold
+        vote, threshold = partial(_vote, self.method), self.method.threshold
+        pivots = self.tables.store(map_groups(voters, ["home"], vote, "home long, pivot array<long>"))
         members = self.tables.store(self._differences(homes, assign(pivots, reach=double(1 - threshold**2))))
         groups = self.tables.store(members.groupBy("home").agg(*named(members="count(*)", radius="max(distance)")))
         if groups.isEmpty():
@@ -82,43 +82,20 @@ class DenseGroups:
         led = join_groups(seats, self.tables.store(leaders), "bucket", "inner", size="size", row_key="id")
         return self.tables.store(led.groupBy("id").agg(*named(home="max(leader).id")))
 
-    def _vote(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-        sets, pivots = shingle_sets(batch["text"], self.method.shingle_words), []
-        for start, stop in pairwise(bounds.tolist()):
-            shingles, votes = np.unique(sets.rows(start, stop).values, return_counts=True)
-            pivots.append(shingles[2 * votes > stop - start].view(np.int64))
-        return {"home": batch["home"].take(bounds[:-1]), "pivot": pa.array(pivots, pa.list_(pa.int64()))}
-
     def _differences(self, placed: DataFrame, pivots: DataFrame) -> DataFrame:
         """Each ``(id, home)`` that lies within its pivot's ``reach``, as its differences from the pivot."""
         return map_pieces(
             placed.join(self.texts, "id"),
             pivots,
             "home",
-            self._subtract,
+            partial(_subtract, self.method),
             "home long, id long, copies long, size long, pivot_size long, missing long, distance double,"
             " differences array<long>",
-            weight="octet_length(text)",
-            limit=_PIECE_BYTES,
+            weight="bytes",
+            limit=2 * PORTION_BYTES,
             tables=self.tables,
         )
 
-    def _subtract(self, piece: pa.RecordBatch, group: pa.RecordBatch) -> Columns:
-        pivot = group["pivot"].flatten().to_numpy().view(np.uint64)
-        index, sets = HashIndex(pivot), shingle_sets(piece["text"], self.method.shingle_words)
-        held = np.bincount(sets.owners[index.find(sets.values)[0]], minlength=len(piece))
-        distances = 1 - held / (sets.lengths + len(pivot) - held)
-        near = np.flatnonzero(distances <= group["reach"][0].as_py())
-        differences = [np.setxor1d(sets.rows(row, row + 1).values, pivot, True).view(np.int64) for row in near]
-        return {
-            **{name: piece[name].take(near) for name in ("home", "id", "copies")},
-            "size": sets.lengths[near],
-            "pivot_size": np.full(len(near), len(pivot)),
-            "missing": len(pivot) - held[near],
-            "distance": distances[near],
-            "differences": pa.array(differences, pa.list_(pa.int64())),
-        }
-
     def _visits(self, memberships: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
         """``(id, home)`` for each guest of each group. Where two groups meet, the smaller one's members visit."""
         ranked = join_groups(members.select("id", "home"), groups, "home", "inner", size="members", row_key="id")
@@ -150,5 +127,30 @@ class DenseGroups:
         return stacked([proven, links_in_tiles(dealt, "first", "stop", _read_differences, self.method.threshold)])
 
 
+def _vote(method: ChosenPaths, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
+    sets, pivots = shingle_sets(batch["text"], method.shingle_words), []
+    for start, stop in pairwise(bounds.tolist()):
+        shingles, votes = np.unique(sets.rows(start, stop).values, return_counts=True)
+        pivots.append(shingles[2 * votes > stop - start].view(np.int64))
+    return {"home": batch["home"].take(bounds[:-1]), "pivot": pa.array(pivots, pa.list_(pa.int64()))}
+
+
+def _subtract(method: ChosenPaths, piece: pa.RecordBatch, group: pa.RecordBatch) -> Columns:
+    pivot = group["pivot"].flatten().to_numpy().view(np.uint64)
+    index, sets = HashIndex(pivot), shingle_sets(piece["text"], method.shingle_words)
+    held = np.bincount(sets.owners[index.find(sets.values)[0]], minlength=len(piece))
+    distances = 1 - held / (sets.lengths + len(pivot) - held)
+    near = np.flatnonzero(distances <= group["reach"][0].as_py())
+    differences = [np.setxor1d(sets.rows(row, row + 1).values, pivot, True).view(np.int64) for row in near]
+    return {
+        **{name: piece[name].take(near) for name in ("home", "id", "copies")},
+        "size": sets.lengths[near],
+        "pivot_size": np.full(len(near), len(pivot)),
+        "missing": len(pivot) - held[near],
+        "distance": distances[near],
+        "differences": pa.array(differences, pa.list_(pa.int64())),
+    }
+
+
 def _read_differences(batch: pa.RecordBatch) -> TileSets:
     return TileSets(Lists.from_arrow(batch["differences"]), *numbers(batch, "size", "unlisted"))

@@ -88,7 +88,8 @@ def _links(texts: DataFrame, sets: DataFrame, method: ChosenPaths, tables: Tempo
     """``(id, root, links)`` rows, whose edges span the classes and whose counts add up to each set's partners."""
     memberships, found = final_buckets(sets, method, tables), []
     wanted = tables.store(sets.join(memberships.select("id").distinct(), "id").select("id", "version", "copies"))
-    texts = tables.store(texts.join(wanted, ["id", "version"]).dropDuplicates(["id", "version"]).drop("version"))
+    texts = texts.join(wanted, ["id", "version"]).dropDuplicates(["id", "version"]).drop("version")
+    texts = tables.store(assign(texts, bytes="octet_length(text)"))
     for _ in range(GROUP_PASSES):
         if not (taken := DenseGroups(texts, method, tables).take_out(memberships)):
             break
