@@ -40,16 +40,18 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("id"), F.hash(text).alias("version"), text.alias("text"))
 
 
-def for_stored_steps(frame: DataFrame, further_settings: Mapping[str, str] | None = None) -> DataFrame:
-    """``frame`` in a session for steps that end in stored tables: each step's shuffle files go when it is done."""
-    settings = {
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * PORTION_BYTES),
-        **(further_settings or {}),
-    }
+def in_small_batches(frame: DataFrame, further_settings: Mapping[str, str] | None = None) -> DataFrame:
+    """``frame`` in a session that hands a worker only a few portions at a time, which spares memory on both sides."""
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * PORTION_BYTES), **(further_settings or {})}
     return in_session(frame, derived_session(frame.sparkSession, settings))
 
 
+def for_stored_steps(frame: DataFrame, further_settings: Mapping[str, str] | None = None) -> DataFrame:
+    """As ``in_small_batches``, for steps that end in stored tables: each step's shuffle files go when it is done."""
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    return in_small_batches(frame, {**cleanup, **(further_settings or {})})
+
+
 @contextmanager
 def shared[T](spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
     """Broadcast a value of bounded size for one ``with`` block."""

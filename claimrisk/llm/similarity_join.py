@@ -45,10 +45,16 @@ def similarity_classes(docs: DataFrame, method: ChosenPaths = ChosenPaths()) ->
 
 def drop_near_duplicates(docs: DataFrame, method: ChosenPaths = ChosenPaths()) -> DataFrame:
     """One row, with the smallest id, of each of the ``similarity_classes``, and all rows with a null id."""
-    kept = _classes(docs, method).where("doc_id = class_id")
-    # The version kept is an id's greatest. Asking for no less leaves the id as the only key, for the next step too.
-    is_kept = (docs["doc_id"] == kept["doc_id"]) & (F.hash(whole_text(docs)) >= kept["version"])
-    return docs.join(kept, is_kept, "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    repeated = docs.select("doc_id").groupBy("doc_id").count().where("count > 1")
+    classes = _classes(docs, method).join(repeated, "doc_id", "left")
+    # Most rows are neither copies nor repeats. They only have to miss this table, which is broadcast if it is small.
+    affected = materialize(classes.where("doc_id <> class_id OR count > 1").withColumnRenamed("doc_id", "id"))
+    is_affected = docs["doc_id"] == affected["id"]
+    untouched, kept = docs.join(affected, is_affected, "left_anti"), affected.where("id = class_id")
+    if kept.isEmpty():
+        return untouched
+    is_kept = is_affected & (F.hash(whole_text(docs)) == affected["version"])
+    return untouched.union(docs.join(kept, is_kept, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def _classes(docs: DataFrame, method: ChosenPaths) -> DataFrame:
