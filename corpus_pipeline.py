@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimrisk.llm.batches import in_small_batches
 from claimrisk.llm.decontamination import drop_contaminated
 from claimrisk.llm.quality import fit_quality_model
 from claimrisk.llm.queries import packing_manifest
@@ -23,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts score as average text, very long ones are scored whole, and repeated rows share their fate.
     """
     labelled = read_table(spark, sf_dir, "documents")
-    return fit_quality_model(labelled, training_labels(spark, sf_dir, "quality")).keep_good(docs)
+    return fit_quality_model(labelled, training_labels(spark, sf_dir, "quality")).keep_good(in_small_batches(docs))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts hold none, very long ones are searched to their end, and repeated rows share their fate.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay as they are, very long ones are scanned to their end, and repeated rows all stay.
     """
-    return redact_secrets(docs, length_column="n_chars")
+    return redact_secrets(in_small_batches(docs), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is its end token alone, a very long one fills many sequences, and repeated rows are all placed.
     """
-    return packing_manifest(docs)
+    return packing_manifest(in_small_batches(docs))
 
 
 STAGES = [
@@ -74,4 +75,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = tables.store(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
         for _, stage in middle:
             docs = tables.replace(docs, stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir), spark)
