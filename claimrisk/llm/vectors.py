@@ -26,8 +26,9 @@ def quantized(vectors: DataFrame, scale: int) -> DataFrame:
 
 def usable_vectors(vectors: DataFrame, *carried: str) -> DataFrame:
     """``(id, vector, *carried)`` of the rows in which none of these is null and every component is finite."""
-    typed = vectors.select(*named(id="bigint(vec_id)", vector="cast(embedding AS array<double>)"), *carried)
-    return typed.dropna().where("forall(vector, x -> abs(x) < double('inf'))")
+    # A filter would be pushed below whatever computes the embedding, and would compute it again.
+    finite = "explode(filter(array(cast(embedding AS array<double>)), _v -> forall(_v, _x -> abs(_x) < double('inf'))))"
+    return vectors.select(*named(id="bigint(vec_id)", vector=finite), *carried).dropna()
 
 
 def matrices(*columns: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
