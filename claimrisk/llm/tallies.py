@@ -4,8 +4,9 @@ Rare strings gain nothing from being combined before a shuffle, and a row for ea
 they travel in packs: one row holds all strings of a portion that hash to the same bucket, with their counts. Each
 bucket is then summed by the strings' characters.
 
-There are as many buckets as keep each one small. Where a portion would have too few strings for each, packs first go
-to spans of many buckets, in which they are combined and dealt again. A frequent string shrinks at every such step.
+A portion makes a fixed number of packs at most, and there are as many buckets as keep each one small. If those are
+more, packs first go to spans of many buckets, in which they are combined and dealt again. A frequent string shrinks
+at every such step.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import assign
-from claimrisk.llm.arrays import Lists, run_bounds
+from claimrisk.llm.arrays import Lists, ranges, run_bounds
 from claimrisk.llm.batches import Columns, map_groups, map_texts
 from claimrisk.llm.words import SEPARATOR, string_hashes
 from claimrisk.runtime.sessions import shuffle_partitions
 
-TEXT_BYTES_PER_BUCKET = 2 << 20
+TEXT_BYTES_PER_BUCKET = 4 << 20
+FANOUT = 512
 _BETWEEN = bytes([SEPARATOR])
-_PACKS = "bucket long, text binary, counts binary"
+# The strings that occur more than once come first in a pack, and only they have an entry in its ``repeats``.
+_PACKS = "bucket long, text binary, repeats binary"
 
 # Different strings, as binary, and how often each occurs.
 Counts = tuple[pa.Array, np.ndarray]
@@ -39,13 +42,13 @@ class Tally:
     """The number of ``buckets``, and into how many spans of those a portion is dealt at most."""
 
     buckets: int
-    fanout: int = 2_048
+    fanout: int = FANOUT
 
     @classmethod
     def for_texts(cls, texts: DataFrame) -> Tally:
         """A tally for up to a few strings per word of the ``text`` column."""
         (size,) = texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()
-        return cls(max(4 * shuffle_partitions(texts.sparkSession), size // TEXT_BYTES_PER_BUCKET))
+        return cls(max(FANOUT, size // TEXT_BYTES_PER_BUCKET))
 
     def frequent(self, texts: DataFrame, strings: Callable[[pa.RecordBatch], pa.Array], least: int) -> DataFrame:
         """``(key, f)`` for all that ``strings`` makes of the portions of ``texts`` at least ``least`` times."""
@@ -64,12 +67,12 @@ class Tally:
     def _deal(self, count: Callable[[pa.RecordBatch], Counts], span: int, batch: pa.RecordBatch) -> Columns:
         keys, counts = count(batch)
         buckets = (string_hashes(keys) % self.buckets // span).view(np.int64)
-        order = np.argsort(buckets)
+        order = np.argsort(2 * buckets + (counts == 1))
         bounds = run_bounds(buckets[order])
         return {
             "bucket": buckets[order[bounds[:-1]]],
             "text": pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), keys.take(order)), _BETWEEN),
-            "counts": Lists(counts[order], bounds).to_binary(),
+            "repeats": Lists(counts[order] - 1, bounds).where(counts[order] > 1).to_binary(),
         }
 
 
@@ -79,9 +82,12 @@ def _occurrences(strings: Callable[[pa.RecordBatch], pa.Array], batch: pa.Record
 
 
 def _summed(packs: pa.RecordBatch) -> Counts:
-    keys = pc.split_pattern(packs["text"], _BETWEEN).flatten().dictionary_encode()
-    totals = np.zeros(len(keys.dictionary), np.int64)
-    np.add.at(totals, keys.indices.to_numpy(), np.frombuffer(b"".join(packs["counts"].to_pylist()), np.int64))
+    lists, repeats = pc.split_pattern(packs["text"], _BETWEEN), b"".join(packs["repeats"].to_pylist())
+    keys = lists.flatten().dictionary_encode()
+    numbers = keys.indices.to_numpy()
+    totals = np.bincount(numbers)
+    repeated = ranges(lists.offsets.to_numpy()[:-1], pc.binary_length(packs["repeats"]).to_numpy() // 8)
+    np.add.at(totals, numbers[repeated], np.frombuffer(repeats, np.int64))
     return keys.dictionary, totals
 
 
