@@ -9,6 +9,7 @@ is needed, so a step only touches the slots of its batch, and the penalties stil
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import cycle
 
@@ -50,7 +51,7 @@ class FactorizationMachine:
     table: np.ndarray
 
     @classmethod
-    def fit(cls, rows: Lists, labels: np.ndarray, shares: np.ndarray, settings: Fitting) -> FactorizationMachine:
+    def fit(cls, rows: Lists, labels: np.ndarray, shares: np.ndarray, settings: Fitting) -> SparseMachine:
         """Minimize the penalized log loss of rows of slots, each of which counts in proportion to its ``shares``."""
         random, rate = np.random.default_rng(settings.seed), np.average(labels, weights=shares)
         used, rows = _renumbered(rows, settings.slots)
@@ -65,9 +66,26 @@ class FactorizationMachine:
             history.add(slots, current.table, current._gradients(batch, errors, sums))
             bias_squares += errors.sum() ** 2
             bias -= settings.learning_rate * errors.sum() / np.sqrt(bias_squares)
-        table = np.zeros((1 + settings.factors, settings.slots), np.float32)
-        table[:, used] = history.parameters(np.arange(len(used)), (step + 1) / len(parts))
-        return cls(float(bias), table)
+        return used, cls(float(bias), history.parameters(np.arange(len(used)), (step + 1) / len(parts)))
+
+    @classmethod
+    def mean(cls, machines: Iterable[SparseMachine], settings: Fitting) -> FactorizationMachine:
+        """The machine over all slots whose log odds are the mean of those of the given ones, which come one by one.
+
+        Factors only matter up to a rotation, so they cannot simply be added. Those of two machines are set side by
+        side, which adds their interactions, and are then reduced to their strongest directions.
+        """
+        biases, table = [], np.zeros((1 + 2 * settings.factors, settings.slots), np.float32)
+        weights, kept, added = np.split(table, [1, 1 + settings.factors])
+        for used, machine in machines:
+            biases.append(machine.bias)
+            weights[:, used] += machine.table[0]
+            added[:, used] = machine.table[1:]
+            _, directions = np.linalg.eigh(table[1:] @ table[1:].T)
+            kept[:], added[:, used] = directions.T[settings.factors :] @ table[1:], 0
+        weights /= len(biases)
+        kept /= np.sqrt(len(biases))
+        return cls(float(np.mean(biases)), table[: 1 + settings.factors].copy())
 
     def probabilities(self, rows: Lists) -> np.ndarray:
         """The score of each row of slots."""
@@ -91,6 +109,10 @@ class FactorizationMachine:
         return gradients
 
 
+# Some slots, and a machine whose table has a column for each of those only.
+SparseMachine = tuple[np.ndarray, FactorizationMachine]
+
+
 class _History:
     """What the fit remembers of each parameter's gradients.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimrisk.functions.sql import assign, named
 from claimrisk.llm.batches import per_text
 from claimrisk.llm.dictionaries import Samples, blocks_of, compressor
-from claimrisk.llm.training import Examples, probability
+from claimrisk.llm.training import Examples, probability, sample_weights
 from claimrisk.operators.joins import stacked
 from claimrisk.runtime.scratch import TemporaryTables
 
@@ -117,7 +117,8 @@ def fit_quality_model(
             return QualityModel(base_rate)
         unseen = [_measured(halved.where(f"half = {half}"), dictionaries[1 - half]) for half in (0, 1)]
         classes, sizes = map(np.array, zip(*sorted(stacked(unseen).collect())))
-    return QualityModel(base_rate, dictionaries[_BOTH], Calibration.fit(sizes, classes, examples.weights(classes)))
+    calibration = Calibration.fit(sizes, classes, sample_weights(classes, examples.class_sizes))
+    return QualityModel(base_rate, dictionaries[_BOTH], calibration)
 
 
 def _dictionaries_by_half(examples: DataFrame, most_bytes: int, tables: TemporaryTables) -> list[Dictionaries]:

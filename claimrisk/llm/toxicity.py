@@ -18,16 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimrisk.functions.sql import named
 from claimrisk.llm.arrays import Lists, mix, ranges, run_bounds
 from claimrisk.llm.batches import per_text
-from claimrisk.llm.factorization import FactorizationMachine, Fitting
-from claimrisk.llm.training import Examples
+from claimrisk.llm.factorization import FactorizationMachine, Fitting, SparseMachine
+from claimrisk.llm.training import Examples, sample_weights
 from claimrisk.llm.words import plain_words
 from claimrisk.runtime.scratch import TemporaryTables
 
 THRESHOLD = 0.5
 STEM_BYTES = (4, 5, 6, 7, 8)
 WORDS_PER_STEM = 3
+SHARD_BYTES = 12 << 20
+_PARAMETERS = "shard int, bias double, used binary, table binary"
 
 
 @dataclass(frozen=True)
@@ -50,22 +53,33 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, examples_per_class: int = 8_000, fitting: Fitting = Fitting()
+    docs: DataFrame,
+    labels: DataFrame,
+    examples_per_class: int = 8_000,
+    fitting: Fitting = Fitting(),
+    shard_bytes: int = SHARD_BYTES,
 ) -> ToxicityModel:
     """Learn from ``labels`` ``(doc_id, label)``, in which 1 marks a toxic document and 0 a harmless one.
 
-    At most ``examples_per_class`` documents of each class are used, with all their terms; see ``Examples.draw``. If a
-    class is missing, every text gets the share of toxic labels, or 0 if there are no labels.
+    At most ``examples_per_class`` documents of each class are used, with all their terms; see ``Examples.draw``. They
+    are dealt into shards of about ``shard_bytes`` of text, a task fits a machine to each, and the model is their mean.
+    If a class is missing, every text gets the share of toxic labels, or 0 if there are no labels.
     """
     with TemporaryTables(docs.sparkSession) as tables:
         examples = Examples.draw(docs, labels, examples_per_class, tables)
-        base_rate = examples.share_of_ones(default=0.0)
-        if not all(examples.class_sizes):
+        base_rate, sizes = examples.share_of_ones(default=0.0), examples.class_sizes
+        if not all(sizes):
             return ToxicityModel(base_rate)
-        slots = per_text(examples.rows, lambda texts: term_slots(texts, fitting.slots).to_arrow(), "array<int>")
-        sample = examples.rows.select("doc_id", "label", slots.alias("slots")).toArrow().sort_by("doc_id")
-    rows, classes = Lists.from_arrow(sample["slots"].combine_chunks()), sample["label"].to_numpy()
-    return ToxicityModel(base_rate, FactorizationMachine.fit(rows, classes, examples.weights(classes), fitting))
+        (needed,) = examples.rows.selectExpr(f"sum(octet_length(text)) div {shard_bytes} + 1").first()
+        # Each class is dealt out in turn, so that every shard has both.
+        shards = min(needed, examples_per_class, *sizes)
+        turn = f"row_number() OVER (PARTITION BY label ORDER BY doc_id) % {shards}"
+        dealt = examples.rows.join(examples.rows.select("doc_id", *named(shard=turn)), "doc_id")
+        slots = per_text(dealt, lambda texts: term_slots(texts, fitting.slots).to_arrow(), "array<int>")
+        by_shard = dealt.select("shard", "doc_id", "label", slots.alias("slots")).groupBy("shard")
+        fitted = tables.store(by_shard.applyInArrow(lambda shard: _fit_shard(shard, sizes, fitting), _PARAMETERS))
+        machines = (_read_shard(fitted.where(f"shard = {shard}"), fitting) for shard in range(shards))
+        return ToxicityModel(base_rate, FactorizationMachine.mean(machines, fitting))
 
 
 def term_slots(texts: pa.Array, slots: int) -> Lists:
@@ -74,6 +88,20 @@ def term_slots(texts: pa.Array, slots: int) -> Lists:
     return Lists((terms.values % slots).astype(np.int32), terms.offsets)
 
 
+def _fit_shard(shard: pa.Table, class_sizes: tuple[int, int], fitting: Fitting) -> pa.Table:
+    shard = shard.sort_by("doc_id")
+    rows, labels = Lists.from_arrow(shard["slots"].combine_chunks()), shard["label"].to_numpy()
+    used, machine = FactorizationMachine.fit(rows, labels, sample_weights(labels, class_sizes), fitting)
+    parameters = {"bias": machine.bias, "used": used.astype(np.int32).tobytes(), "table": machine.table.tobytes()}
+    return pa.table({"shard": shard["shard"][:1]} | {name: [value] for name, value in parameters.items()})
+
+
+def _read_shard(parameters: DataFrame, fitting: Fitting) -> SparseMachine:
+    _, bias, used, table = parameters.first()
+    columns = np.frombuffer(table, np.float32).reshape(1 + fitting.factors, -1)
+    return np.frombuffer(used, np.int32), FactorizationMachine(bias, columns)
+
+
 def _hashed_stems(texts: pa.Array) -> Lists:
     """For each different word of a text, its hash and those of its beginnings."""
     words = plain_words(texts)

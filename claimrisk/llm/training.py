@@ -42,10 +42,11 @@ class Examples:
         """The share of label 1 among all labelled documents; ``default`` if there are none."""
         return self.class_sizes[1] / sum(self.class_sizes) if any(self.class_sizes) else default
 
-    def weights(self, labels: np.ndarray) -> np.ndarray:
-        """Weights with a mean of 1 under which sampled rows of both classes have the classes' true shares."""
-        weights = (np.array(self.class_sizes) / np.bincount(labels, minlength=2))[labels]
-        return weights / weights.mean()
+
+def sample_weights(labels: np.ndarray, class_sizes: tuple[int, int]) -> np.ndarray:
+    """Weights with a mean of 1 under which sampled rows of both classes have the classes' true shares."""
+    weights = (np.array(class_sizes) / np.bincount(labels, minlength=2))[labels]
+    return weights / weights.mean()
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from claimrisk.llm import queries, tables
 from claimrisk.llm.dictionaries import Samples, compressor
 from claimrisk.llm.factorization import FactorizationMachine
 from claimrisk.llm.quality import Calibration, fit_quality_model
-from claimrisk.llm.toxicity import ToxicityModel, fit_toxicity_model, term_slots
+from claimrisk.llm.toxicity import SHARD_BYTES, ToxicityModel, fit_toxicity_model, term_slots
 from claimrisk.llm.training import Examples
 from claimrisk.runtime.scratch import TemporaryTables
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text
@@ -122,6 +122,12 @@ def test_toxicity_scores_equal_an_explicit_sum_over_pairs(spark):
     assert scores(model, documents(spark, enumerate(texts))) == pytest.approx(list(map(direct, texts)), rel=1e-4)
 
 
+def test_toxicity_fitted_on_texts_without_words_gives_the_share_of_toxic_labels(spark):
+    docs = documents(spark, {1: None, 2: "", 3: "?!", 4: " "})
+    model = fit_toxicity_model(docs, labels(spark, [(1, 1), (2, 0), (3, 0), (4, 0)]))
+    assert scores(model, docs) == pytest.approx([0.25] * 4)
+
+
 def test_toxicity_learns_each_of_thousands_of_terms(spark):
     # Every second made-up word is an insult, and each text uses words of one kind.
     draw, words = random.Random(4), [np.base_repr(n, 36) for n in range(8_000)]
@@ -131,15 +137,16 @@ def test_toxicity_learns_each_of_thousands_of_terms(spark):
     assert np.mean([(score - neutral) * (n % 2 - 0.5) > 0 for n, score in enumerate(alone)]) > 0.9
 
 
-def test_toxicity_learns_an_interaction_that_weights_alone_cannot(spark):
+@pytest.mark.parametrize(("examples", "shard_bytes"), [(500, SHARD_BYTES), (2_000, 30_000)])
+def test_toxicity_learns_an_interaction_that_weights_alone_cannot(spark, examples, shard_bytes):
     # Each made-up word insults one group and is harmless beside the other, so no word is toxic by itself.
     draw = random.Random(1)
-    pairs = [(draw.choice(["grub", "wisp"]), draw.choice(["elves", "trolls"])) for _ in range(600)]
+    pairs = [(draw.choice(["grub", "wisp"]), draw.choice(["elves", "trolls"])) for _ in range(examples + 100)]
     toxic = [int(pair in [("grub", "elves"), ("wisp", "trolls")]) for pair in pairs]
     docs = documents(spark, enumerate(f"{word} {text(n, 6)} {group}" for n, (word, group) in enumerate(pairs)), True)
-    model = fit_toxicity_model(docs, labels(spark, enumerate(toxic[:500])))
+    model = fit_toxicity_model(docs, labels(spark, enumerate(toxic[:examples])), shard_bytes=shard_bytes)
     predicted = [int(score >= 0.5) for score in scores(model, docs)]
-    assert sum(mine == truth for mine, truth in zip(predicted[500:], toxic[500:])) >= 95
+    assert sum(mine == truth for mine, truth in zip(predicted[examples:], toxic[examples:])) >= 95
 
     at_the_very_end = "x " * 200_000 + "Grub, ELVES!"
     late, null, empty, *others = scores(model, documents(spark, enumerate([at_the_very_end, *ODD_TEXTS])))
