@@ -5,20 +5,21 @@ Counts are by the phrase's characters and cover every occurrence. Hashes only ch
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import named
 from claimrisk.llm.arrays import HashIndex, gram_hashes
 from claimrisk.llm.batches import Columns, map_texts, shared
-from claimrisk.llm.tallies import Tally
-from claimrisk.llm.words import SEPARATOR, Texts
+from claimrisk.llm.tallies import Counts, Tally, occurrences
+from claimrisk.llm.words import SEPARATOR, Texts, Words
 from claimrisk.runtime.scratch import TemporaryTables
 
 # The characters that end a piece of text, and those that part the words inside one.
@@ -35,22 +36,12 @@ class Pieces:
         self.words = Texts(pc.ascii_lower(texts)).split(lambda character: character not in PIECE_ENDS + WORD_GAPS)
         ends = np.flatnonzero(np.frombuffer(self.words.texts.raw.translate(_ENDS_PIECE), bool))
         self._pieces = np.cumsum(np.bincount(np.searchsorted(self.words.starts, ends)))[:-1]
-        self._spelled = self.words.to_arrow()
 
     def starts(self, length: int) -> np.ndarray:
         """The words at which a phrase of ``length`` words begins."""
         last = self._pieces[length - 1 :]
         return np.flatnonzero(self._pieces[: len(last)] == last)
 
-    def keys(self, starts: np.ndarray, length: int, endings: pa.Array) -> pa.Array:
-        """The phrases of ``length`` words at these ``starts``, joined by spaces, each with the ending of its text."""
-        words = (self._spelled.take(starts + step) for step in range(length))
-        return pc.binary_join_element_wise(*words, endings.take(self.words.row_at(starts)), " ")
-
-
-# Chooses what to count, as pairs of a phrase length and the words at which such phrases begin.
-Choice = Callable[[Pieces], Iterator[tuple[int, np.ndarray]]]
-
 
 @dataclass(frozen=True)
 class PhraseCounter:
@@ -63,7 +54,7 @@ class PhraseCounter:
 
     def words_and_pairs(self) -> DataFrame:
         """The phrases of up to two words. The empty phrase occurs once for every word."""
-        return self._counted(lambda pieces: ((length, pieces.starts(max(length, 1))) for length in range(3)))
+        return self._counted(_short_counts)
 
     def extensions(self, stems: DataFrame) -> DataFrame:
         """The phrases that add a word before or after a ``phrase`` of ``stems``, and perhaps a few others.
@@ -73,19 +64,10 @@ class PhraseCounter:
         hashed = map_texts(stems.selectExpr("phrase AS text"), _stem_hashes, "hash long, length long").toArrow()
         lengths = pc.unique(hashed["length"]).to_pylist()
         with shared(self.texts.sparkSession, HashIndex(hashed["hash"].to_numpy().view(np.uint64))) as index:
+            return self._counted(partial(_extension_counts, index, lengths))
 
-            def choose(pieces: Pieces) -> Iterator[tuple[int, np.ndarray]]:
-                hashes = pieces.words.hashes()
-                for length in lengths:
-                    is_stem = np.zeros(len(hashes), bool)
-                    is_stem[index.value.find(gram_hashes(hashes, length))[0]] = True
-                    starts = pieces.starts(length + 1)
-                    yield length + 1, starts[is_stem[starts] | is_stem[starts + 1]]
-
-            return self._counted(choose)
-
-    def _counted(self, choose: Choice) -> DataFrame:
-        counts = self.tally.frequent(self.texts, partial(_keys, choose), self.least)
+    def _counted(self, count: Callable[[pa.RecordBatch], Counts]) -> DataFrame:
+        counts = self.tally.frequent(self.texts, count, self.least)
         parts = named(lang="substr(key, instr(key, '.') + 1)", phrase="rtrim(substring_index(key, '.', 1))")
         return self.tables.store(counts.select(*parts, "f"))
 
@@ -99,7 +81,34 @@ def _stem_hashes(batch: pa.RecordBatch) -> Columns:
     return {"hash": hashes.view(np.int64), "length": words.counts}
 
 
-def _keys(choose: Choice, batch: pa.RecordBatch) -> pa.Array:
-    # No phrase holds a full stop, so one can join it to its language in a single key.
-    pieces, endings = Pieces(batch["text"]), pc.binary_join_element_wise("", batch["lang"], ".")
-    return pa.concat_arrays([pieces.keys(starts, length, endings) for length, starts in choose(pieces)])
+def _endings(batch: pa.RecordBatch, words: Words) -> tuple[pa.Array, np.ndarray]:
+    """What follows a phrase in its key, by language, and each word's language. No phrase holds a full stop."""
+    langs = batch["lang"].dictionary_encode()
+    return pc.binary_join_element_wise("", langs.dictionary, "."), np.repeat(langs.indices.to_numpy(), words.counts)
+
+
+def _short_counts(batch: pa.RecordBatch) -> Counts:
+    """Words are numbered first, so that phrases are counted as numbers and each is spelled out only once."""
+    pieces = Pieces(batch["text"])
+    words, (endings, langs) = pieces.words.to_arrow().dictionary_encode(), _endings(batch, pieces.words)
+    numbers, keys, counts = words.indices.to_numpy(), [], []
+    for length in range(3):
+        starts, shape = pieces.starts(max(length, 1)), (len(endings), *[len(words.dictionary) + 1] * length)
+        phrases = np.ravel_multi_index((langs[starts], *(numbers[starts + step] for step in range(length))), shape)
+        different, own_counts = np.unique(phrases, return_counts=True)
+        lang, *parts = np.unravel_index(different, shape)
+        keys.append(pc.binary_join_element_wise(*map(words.dictionary.take, parts), endings.take(lang), " "))
+        counts.append(own_counts)
+    return pa.concat_arrays(keys), np.concatenate(counts)
+
+
+def _extension_counts(stems: Broadcast[HashIndex], lengths: list[int], batch: pa.RecordBatch) -> Counts:
+    pieces, keys = Pieces(batch["text"]), []
+    words, hashes, (endings, langs) = pieces.words.to_arrow(), pieces.words.hashes(), _endings(batch, pieces.words)
+    for length in lengths:
+        is_stem, starts = np.zeros(len(hashes), bool), pieces.starts(length + 1)
+        is_stem[stems.value.find(gram_hashes(hashes, length))[0]] = True
+        starts = starts[is_stem[starts] | is_stem[starts + 1]]
+        parts = (words.take(starts + step) for step in range(length + 1))
+        keys.append(pc.binary_join_element_wise(*parts, endings.take(langs[starts]), " "))
+    return occurrences(pa.concat_arrays(keys))

@@ -19,6 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import assign
@@ -33,7 +34,7 @@ _BETWEEN = bytes([SEPARATOR])
 # The strings that occur more than once come first in a pack, and only they have an entry in its ``repeats``.
 _PACKS = "bucket long, text binary, repeats binary"
 
-# Different strings, as binary, and how often each occurs.
+# Different strings, and how often each occurs.
 Counts = tuple[pa.Array, np.ndarray]
 
 
@@ -50,12 +51,12 @@ class Tally:
         (size,) = texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()
         return cls(max(FANOUT, size // TEXT_BYTES_PER_BUCKET))
 
-    def frequent(self, texts: DataFrame, strings: Callable[[pa.RecordBatch], pa.Array], least: int) -> DataFrame:
-        """``(key, f)`` for all that ``strings`` makes of the portions of ``texts`` at least ``least`` times."""
+    def frequent(self, texts: DataFrame, count: Callable[[pa.RecordBatch], Counts], least: int) -> DataFrame:
+        """``(key, f)`` for the strings that ``count`` finds ``least`` times or more in all portions of ``texts``."""
         span = 1
         while span * self.fanout < self.buckets:
             span *= self.fanout
-        packs = map_texts(texts, partial(self._deal, partial(_occurrences, strings), span), _PACKS)
+        packs = map_texts(texts, partial(self._deal, count, span), _PACKS)
         while span > 1:
             # A pack's lane depends only on the task that made it, so a retried task sends the same counts the same way.
             lanes = math.ceil(shuffle_partitions(texts.sparkSession) * span / self.buckets)
@@ -69,21 +70,28 @@ class Tally:
         buckets = (string_hashes(keys) % self.buckets // span).view(np.int64)
         order = np.argsort(2 * buckets + (counts == 1))
         bounds = run_bounds(buckets[order])
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), keys.view(pa.binary()).take(order))
         return {
             "bucket": buckets[order[bounds[:-1]]],
-            "text": pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), keys.take(order)), _BETWEEN),
+            # Spark's usual shuffle codec only looks for repeats, of which different strings have few.
+            "text": _each(zstandard.ZstdCompressor(level=1).compress, pc.binary_join(lists, _BETWEEN)),
             "repeats": Lists(counts[order] - 1, bounds).where(counts[order] > 1).to_binary(),
         }
 
 
-def _occurrences(strings: Callable[[pa.RecordBatch], pa.Array], batch: pa.RecordBatch) -> Counts:
-    keys, counts = strings(batch).view(pa.binary()).value_counts().flatten()
+def occurrences(strings: pa.Array) -> Counts:
+    """The counts of the values in a string column."""
+    keys, counts = strings.value_counts().flatten()
     return keys, counts.to_numpy()
 
 
+def _each(function: Callable[[bytes], bytes], values: pa.Array) -> pa.Array:
+    return pa.array(list(map(function, values.to_pylist())), pa.binary())
+
+
 def _summed(packs: pa.RecordBatch) -> Counts:
-    lists, repeats = pc.split_pattern(packs["text"], _BETWEEN), b"".join(packs["repeats"].to_pylist())
-    keys = lists.flatten().dictionary_encode()
+    lists = pc.split_pattern(_each(zstandard.ZstdDecompressor().decompress, packs["text"]), _BETWEEN)
+    keys, repeats = lists.flatten().dictionary_encode(), b"".join(packs["repeats"].to_pylist())
     numbers = keys.indices.to_numpy()
     totals = np.bincount(numbers)
     repeated = ranges(lists.offsets.to_numpy()[:-1], pc.binary_length(packs["repeats"]).to_numpy() // 8)

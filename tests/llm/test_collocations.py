@@ -11,7 +11,7 @@ import pytest
 
 from claimrisk.llm import collocations, queries, queries_sql
 from claimrisk.llm.collocations import Search, mine_collocations
-from claimrisk.llm.tallies import Tally
+from claimrisk.llm.tallies import Tally, occurrences
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sql_result
 from tests.support import assert_same_rows, frame
 
@@ -63,7 +63,7 @@ def with_idioms(seed):
 def test_tallies_are_exact_through_any_number_of_steps(crowded, tally):
     texts = [[*prose(seed, 2_000), "", "hot", "hot"] for seed in range(200)]
     docs = documents(crowded, enumerate(map(" ".join, texts)))
-    found = tally.frequent(docs, lambda batch: pc.split_pattern(batch["text"], " ").flatten(), least=3)
+    found = tally.frequent(docs, lambda batch: occurrences(pc.split_pattern(batch["text"], " ").flatten()), least=3)
     expected = Counter(word for words in texts for word in words)
     assert sorted(found.collect()) == sorted((word, count) for word, count in expected.items() if count >= 3)
 
