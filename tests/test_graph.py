@@ -204,6 +204,21 @@ def test_exact_values_when_the_last_wave_has_one_source(spark):
     assert found == [pytest.approx(plain_graphs.betweenness(vertices, edges), rel=1e-9, abs=0)] * 2
 
 
+@pytest.mark.overlapped
+def test_a_search_holds_one_tile_per_pair_of_blocks_and_not_a_row_per_arc(spark):
+    small_blocks = derived_session(spark, {paths.BLOCK_VERTICES: "10"})
+    edges = {(a, b): 1.0 + a * b % 3 for a, b in combinations(range(30), 2) if (a + b) % 4}
+    src, dst = zip(*edges)
+    rows = frame(small_blocks, src=src, dst=dst, weight=edges.values())
+    vertices = frame(small_blocks, id=range(30), position=range(30), mass=[1] * 30, weight=[1] * 30)
+    with TemporaryTables(small_blocks) as tables:
+        search = paths.Search.over(rows, vertices, 1, tables)
+        assert search.tiles.count() == 9
+        found = values(search.dependencies(paths.in_batches(vertices, 0, 1), tables), "total", "id")
+    expected = plain_graphs.betweenness(ends_of(edges), edges)
+    assert found == pytest.approx({vertex: share * 29 * 28 for vertex, share in expected.items()}, rel=1e-9, abs=0)
+
+
 def with_trees(edges, count):
     """The edges with ``count`` more vertices in hanging trees, half of them on one vertex."""
     chance, vertices, grown = random.Random(5), ends_of(edges), dict(edges)
