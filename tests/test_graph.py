@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
@@ -11,7 +11,7 @@ from claimrisk.operators.graph import betweenness, communities, core, paths, tre
 from claimrisk.operators.graph.brokers import community_betweenness
 from claimrisk.operators.graph.components import components
 from claimrisk.operators.graph.louvain import louvain
-from claimrisk.operators.graph.messages import Arcs, loop_session
+from claimrisk.operators.graph.messages import Arcs, Inboxes, loop_session
 from claimrisk.operators.graph.pagerank import weighted_pagerank
 from claimrisk.plans import network
 from claimrisk.plans.communities import community_brokers
@@ -20,7 +20,7 @@ from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.runtime.sessions import derived_session, in_session, together
 from claimrisk.sources.tables import load
 from tests import plain_graphs
-from tests.support import data_folder, frame, keyed, published, table, values
+from tests.support import data_folder, frame, keyed, physical_plan, published, table, values
 
 
 def links(*rows):
@@ -271,6 +271,19 @@ def test_brokers_are_exact_either_way(spark, small):
     assert brokers == pytest.approx(brokers_by_definition(membership, edges), rel=1e-9, abs=0)
 
 
+def test_inboxes_move_the_state_of_vertices_and_never_a_message(spark):
+    ids, neighbours = zip(*combinations(range(12), 2))
+    loop = loop_session(spark, 100)
+    rows, state = frame(loop, id=ids, neighbour=neighbours), frame(loop, id=range(12), side=[0, 1] * 6)
+    with TemporaryTables(spark) as tables:
+        arcs = Inboxes.unless_split(Arcs.of(rows, len(ids)), tables)
+        heard = arcs.by_receiver(arcs.send(state), "side").count()
+        above_the_join, join, _ = physical_plan(heard).partition("ShuffledHashJoin [inbox")
+        assert join and "Exchange" not in above_the_join and "hashpartitioning(inbox" not in physical_plan(heard)
+        found = {(row.id, row.side): row["count"] for row in heard.collect()}
+    assert found == Counter((receiver, sender % 2) for sender, receiver in zip(ids, neighbours))
+
+
 @pytest.mark.overlapped
 def test_louvain_on_graphs_that_make_simultaneous_moves_hard(spark):
     shapes = {
