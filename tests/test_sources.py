@@ -31,6 +31,13 @@ def test_csv_keeps_every_character(spark, tmp_path):
     assert sorted(map(tuple, read), key=repr) == sorted([*zip(AWKWARD, AWKWARD), (None, None), (None, None)], key=repr)
 
 
+def test_a_large_partition_is_written_as_files_that_several_tasks_can_read(spark, tmp_path):
+    csv_files.write_csv(spark.range(0, 600_000, 1, 1), f"{tmp_path}/csv")
+    read = csv_files.read_csv(spark, f"{tmp_path}/csv", {"id": "bigint"})
+    per_task = read.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert sorted(values(per_task, "count", "task").values()) == [100_000, 250_000, 250_000]
+
+
 def test_export_is_lossless_and_is_itself_a_data_folder(spark, sample_dir, tmp_path):
     source_files_export(spark, sample_dir, str(tmp_path), datetime(2030, 1, 2, 3, 4))
     export = VersionedFolder(spark, f"{tmp_path}/source_files").current()
