@@ -6,8 +6,8 @@ consulted only for the claims and the provider-patient pairs that the delivery t
 provider that had a claim withdrawn.
 
 When several deliveries are waiting, each is a ``step`` from 1 and the stored ledger is step 0. What each step changes
-is worked out in one pass, so a backlog reads the ledger once and not once per delivery. The steps are then merged
-and committed one by one.
+is worked out in one pass, so a backlog reads the ledger and the stored rows once and not once per delivery. The steps
+are then merged and committed one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.numbers import or_zero, ratio, total
 from claimrisk.functions.sql import assign, named, quoted, rows_of
-from claimrisk.operators.joins import lookup, stacked
+from claimrisk.operators.joins import lookup, sifted, stacked
 from claimrisk.operators.ordering import latest
 from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.schemas import CLAIMS, MONEY, MONEY_TOTAL
@@ -82,23 +82,29 @@ class ProviderVolumes:
         return self._table.progress.get("deliveries", {})
 
     def _apply_in_order(self, digests: Mapping[str, str | None], arrivals: DataFrame) -> None:
-        largest = "if(bool_or(withdrew), max(if(withdrew, max_billed, NULL)), max(max_billed))"
-        merge = named(**{name: total(name) for name in _SUMS}, max_billed=largest)
         with TemporaryTables(self._table.spark) as temporary:
-            entries = _entries(arrivals.select(*_VERSION, "step"), assign(self._table.journal(), step="0"))
+            entries = _entries(arrivals.select(*_VERSION, "step"), assign(self._table.journal(), step="0"), temporary)
             entries = temporary.store(entries, partition_by="step")
             of_their_providers = assign(self._table.journal(near=entries), step="0")
-            changes = temporary.store(_changes(entries, of_their_providers, len(digests)), partition_by="step")
+            changes = temporary.store(_changes(entries, of_their_providers, len(digests)))
+            merged = _merged(assign(self._table.rows_for(changes), step="0"), changes)
+            merged = temporary.store(merged, partition_by="step")
             for step, (name, digest) in enumerate(digests.items(), start=1):
-                change = changes.where(f"step = {step}")
-                merged = stacked([self._table.rows_for(change), change]).groupBy("provider_id").agg(*merge)
                 progress = {"deliveries": self._digests | {name: digest}}
-                self._table.upsert(merged, progress, entries.where(f"step = {step}"))
+                self._table.upsert(merged.where(f"step = {step}"), progress, entries.where(f"step = {step}"))
                 log.info("applied the delivery %s", name)
 
 
-def _entries(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger entries of each step. The windows see at most one row per claim and step."""
+def _entries(arrivals: DataFrame, ledger: DataFrame, temporary: TemporaryTables) -> DataFrame:
+    """The ledger entries of each step. A claim that has only one row is entered as it is, without a shuffle."""
+    arrivals, ledger = (assign(rows, claim="xxhash64(string(claim_id))") for rows in (arrivals, ledger))
+    repeated = stacked([arrivals, ledger]).groupBy("claim").count().where("count > 1")
+    contested, only = (rows.drop("claim") for rows in sifted(arrivals, temporary.store(repeated), "claim"))
+    return stacked([_successions(contested, ledger.drop("claim")), assign(only, sign="1")])
+
+
+def _successions(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries of claims with several versions. The windows see at most one row per claim and step."""
     known = ledger.where("sign = 1").drop("sign").join(arrivals.select("claim_id").distinct(), "claim_id", "left_semi")
     offered = latest(stacked([arrivals, known]), ["claim_id", "step"], "received_at")
     in_order = "PARTITION BY claim_id ORDER BY step"
@@ -126,6 +132,16 @@ def _changes(entries: DataFrame, ledger: DataFrame, steps: int) -> DataFrame:
     return facts.groupBy("provider_id", "step").agg(*sums).where("withdrew IS NOT NULL")
 
 
+def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each provider's row after every step that changes it. The windows see at most one row per provider and step."""
+    so_far = "OVER (PARTITION BY provider_id ORDER BY step)"
+    sums = {name: or_zero(f"sum({name}) {so_far}") for name in _SUMS}
+    running = assign(stacked([stored, changes]), **sums, withdrawals=f"count_if(withdrew) {so_far}")
+    # A step that withdrew states the maximum anew, so the steps before it no longer count.
+    largest = "max(max_billed) OVER (PARTITION BY provider_id, withdrawals ORDER BY step)"
+    return assign(running, max_billed=largest).where("step > 0")
+
+
 def _patients_gained(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """``unique_patients`` +1 in a step that gives a pair its first current claim, -1 in one that takes its last."""
     pair = ["provider_id", "patient_id"]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimrisk.plans import streams, streams_sql
+from claimrisk.sources.keyed_table import KeyedTable
 from claimrisk.sources.tables import load
 from claimrisk.sources.versions import VersionedFolder
 from claimrisk.streaming import totals
@@ -128,6 +129,15 @@ def test_corrections_withdraw_earlier_versions(spark, tmp_path):
     assert figures(volumes) == corrected and volumes.applied == ["january", "february", "resent"]
 
 
+def test_a_backlog_looks_up_the_stored_rows_once_and_commits_every_month(spark, tmp_path, monkeypatch):
+    rows_for, lookups = KeyedTable.rows_for, []
+    monkeypatch.setattr(KeyedTable, "rows_for", lambda *given: lookups.append(given) or rows_for(*given))
+    volumes = ProviderVolumes(spark, str(tmp_path))
+    volumes.apply_by_month(table(spark, "claims", [*JANUARY, *FEBRUARY, version("5", 3, "A", "R", 20)]))
+    assert figures(volumes) == {"A": (3, 2, 80, 50), "C": (1, 1, -5, -5)}
+    assert (len(lookups), VersionedFolder(spark, str(tmp_path)).current().number) == (1, 3)
+
+
 def test_refresh_resumes_with_the_first_unapplied_month(spark, tmp_path, monkeypatch):
     claims = table(spark, "claims", FEBRUARY + JANUARY)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
