@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import assign, named
-from claimrisk.operators.joins import join_groups, stacked
+from claimrisk.operators.joins import join_groups, likely_in, stacked
 from claimrisk.runtime.scratch import TemporaryTables
 
 SAMPLED_TOKENS = 128
@@ -92,7 +92,8 @@ def _levels(sets: DataFrame, method: ChosenPaths, tables: TemporaryTables) -> It
     samples = sets.select("id", "size", "sample")
     members, buckets = _split(assign(samples, path=f"{method.seed}L", sets="0L"), method.runs, tables)
     for splits_left in range(method.resplits, -1, -1):
-        level = tables.store(join_groups(members, buckets, "path", "inner", size="sets", row_key="id"))
+        in_company = likely_in(members, buckets, "path")
+        level = tables.store(join_groups(in_company, buckets, "path", "inner", size="sets", row_key="id"))
         large = level.where(f"sets > {method.small_bucket}")
         if not splits_left or large.isEmpty():
             yield level

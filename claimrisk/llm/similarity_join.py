@@ -24,7 +24,7 @@ from claimrisk.llm.dense_groups import DenseGroups
 from claimrisk.llm.set_tiles import TileSets, links_in_tiles
 from claimrisk.llm.shingles import fingerprints, sampled_tokens, shingle_sets
 from claimrisk.operators.graph.components import components
-from claimrisk.operators.joins import join_groups, stacked
+from claimrisk.operators.joins import join_groups, likely_in, stacked
 from claimrisk.operators.ordering import latest
 from claimrisk.runtime.scratch import TemporaryTables, materialize
 
@@ -94,8 +94,8 @@ def _links(texts: DataFrame, sets: DataFrame, method: ChosenPaths, tables: Tempo
     """``(id, root, links)`` rows, whose edges span the classes and whose counts add up to each set's partners."""
     memberships, found = final_buckets(sets, method, tables), []
     wanted = tables.store(sets.join(memberships.select("id").distinct(), "id").select("id", "version", "copies"))
-    texts = texts.join(wanted, ["id", "version"]).dropDuplicates(["id", "version"]).drop("version")
-    texts = tables.store(assign(texts, bytes="octet_length(text)"))
+    texts = likely_in(texts, wanted, "id").join(wanted, ["id", "version"]).dropDuplicates(["id", "version"])
+    texts = tables.store(assign(texts.drop("version"), bytes="octet_length(text)"))
     for _ in range(GROUP_PASSES):
         if not (taken := DenseGroups(texts, method, tables).take_out(memberships)):
             break

@@ -23,6 +23,16 @@ def skewed(crowded):
     return frame(crowded, id=IDS, team=GROUPS, amount=AMOUNTS)
 
 
+def test_a_bloom_filter_keeps_all_listed_rows_and_spares_the_others_a_shuffle(crowded):
+    rows, listed = crowded.range(-3_000, 3_000).selectExpr("id", "-id AS payload"), crowded.range(-3_000, 3_000, 10)
+    passed = joins.likely_in(rows, listed, "id")
+    assert "Exchange" not in physical_plan(passed).partition("BroadcastExchange")[0]
+    found = values(passed, "payload", "id")
+    assert all(found[number] == -number for number in range(-3_000, 3_000, 10)) and len(found) < 900
+    _, others = joins.sifted(rows, listed, "id")
+    assert sorted([*found, *values(others, "payload", "id")]) == list(range(-3_000, 3_000))
+
+
 def test_positions_continue_across_slices(skewed):
     placed = ordering.with_position(skewed, [F.desc("amount"), "id"], within=["team"])
     expected = {i: sum(GROUPS[j] == GROUPS[i] and (-AMOUNTS[j], j) < (-AMOUNTS[i], i) for j in IDS) for i in IDS}
