@@ -11,6 +11,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from claimrisk.operators.features import MODEL_INPUTS
 from claimrisk.operators.learning import classifiers, evaluation, isolation
@@ -97,6 +101,54 @@ def test_held_out_scores_do_not_depend_on_their_own_labels(points):
     assert first_fold(points) == first_fold(flipped)
 
 
+@pytest.mark.parametrize("learner", [Boosted(trees=2, depth=2), Forest(trees=4, depth=2)], ids=lambda own: own.name)
+def test_all_folds_are_grown_in_one_pass_over_several_shards(points, learner):
+    passes = []
+
+    class Watched(type(learner)):
+        def grow(self, shards, positive_weights, *more):
+            passes.append((shards.getNumPartitions(), len(positive_weights)))
+            return learner.grow(shards, positive_weights, *more)
+
+    held_out = classifiers.held_out_scores([Watched()], points, ["x"], "label").where("fold = 1")
+    alone = classifiers.fit(learner, points.where("fold = 0"), ["x"], "label").score(points.where("fold = 1"))
+    assert passes == [(2, 2)] and values(held_out, "score") == values(alone, "score")
+
+
+def test_boosting_equals_a_plain_fit_on_all_rows(spark):
+    chance = np.random.default_rng(3)
+    matrix = chance.integers(12, size=(400, 2))
+    labels = matrix.sum(axis=1) + chance.normal(0, 3, 400) > 15
+    sign, weight, margin = 2.0 * labels - 1, np.where(labels, (~labels).sum() / labels.sum(), 1), np.zeros(400)
+
+    def fitted(targets, rows, depth):
+        def leaf(own):
+            return own * np.average(targets[own], weights=weight[own])
+
+        lefts = [rows & (column <= cut) for column in matrix.T for cut in range(12)]
+        lefts = [left for left in lefts if 10 <= left.sum() <= rows.sum() - 10]
+        if not depth or not lefts:
+            return leaf(rows)
+        left = min(lefts, key=lambda left: weight @ (rows * targets - leaf(left) - leaf(rows & ~left)) ** 2)
+        return fitted(targets, left, depth - 1) + fitted(targets, rows & ~left, depth - 1)
+
+    for done in range(6):
+        targets = 4 * sign / (1 + np.exp(2 * sign * margin)) if done else sign
+        margin += fitted(targets, np.ones(400, bool), 3) * (0.1 if done else 1)
+    rows = frame(spark, provider_id=range(400), x=matrix[:, 0], y=matrix[:, 1], label=labels)
+    scores = values(classifiers.fit(Boosted(trees=6, depth=3), rows, ["x", "y"], "label").score(rows), "score")
+    assert [scores[row] for row in range(400)] == pytest.approx(1 / (1 + np.exp(-2 * margin)), abs=1e-7)
+
+
+def test_a_classifier_saved_in_the_mllib_format_still_scores(spark, points, tmp_path):
+    vectors = points.withColumns({"_inputs": array_to_vector(F.expr("array(float(x))")), "label": F.expr("int(label)")})
+    model = RandomForestClassifier(featuresCol="_inputs", numTrees=2, maxDepth=2).fit(vectors)
+    PipelineModel([model]).save(f"{tmp_path}/ensemble")
+    (tmp_path / "classifier.json").write_text('{"inputs": ["x"], "only_class": null}')
+    expected = {row.provider_id: row.probability[1] for row in model.transform(vectors).collect()}
+    assert values(classifiers.Classifier.load(spark, str(tmp_path)).score(points), "score") == expected
+
+
 def plain_isolation_scores(matrix, trees=200):
     """An independently drawn forest that sends all rows down each tree as it grows."""
     chance, depths = np.random.default_rng(0), np.zeros(len(matrix))
