@@ -213,7 +213,7 @@ def test_a_search_holds_one_tile_per_pair_of_blocks_and_not_a_row_per_arc(spark)
     vertices = frame(small_blocks, id=range(30), position=range(30), mass=[1] * 30, weight=[1] * 30)
     with TemporaryTables(small_blocks) as tables:
         search = paths.Search.over(rows, vertices, 1, tables)
-        assert search.tiles.count() == 9
+        assert search.arcs.rows.where("batch = 0").count() == 9
         found = values(search.dependencies(paths.in_batches(vertices, 0, 1), tables), "total", "id")
     expected = plain_graphs.betweenness(ends_of(edges), edges)
     assert found == pytest.approx({vertex: share * 29 * 28 for vertex, share in expected.items()}, rel=1e-9, abs=0)
