@@ -22,8 +22,10 @@ from claimrisk.operators.joins import fits_broadcast, join_groups
 from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.runtime.sessions import derived_session, in_session, shuffle_partitions
 from claimrisk.runtime.shipping import ship_library
+from claimrisk.runtime.workers import release_memory
 
 PORTION_BYTES = 1 << 20
+SMALL_BATCH_BYTES = 2 * PORTION_BYTES
 _ROW_OVERHEAD_BYTES = 64
 
 Columns = dict[str, np.ndarray | pa.Array]
@@ -40,16 +42,20 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("id"), F.hash(text).alias("version"), text.alias("text"))
 
 
-def in_small_batches(frame: DataFrame, further_settings: Mapping[str, str] | None = None) -> DataFrame:
+def in_small_batches(
+    frame: DataFrame, further_settings: Mapping[str, str] | None = None, batch_bytes: int = SMALL_BATCH_BYTES
+) -> DataFrame:
     """``frame`` in a session that hands a worker only a few portions at a time, which spares memory on both sides."""
-    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * PORTION_BYTES), **(further_settings or {})}
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes), **(further_settings or {})}
     return in_session(frame, derived_session(frame.sparkSession, settings))
 
 
-def for_stored_steps(frame: DataFrame, further_settings: Mapping[str, str] | None = None) -> DataFrame:
+def for_stored_steps(
+    frame: DataFrame, further_settings: Mapping[str, str] | None = None, batch_bytes: int = 8 * PORTION_BYTES
+) -> DataFrame:
     """As ``in_small_batches``, for steps that end in stored tables: each step's shuffle files go when it is done."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    return in_small_batches(frame, {**cleanup, **(further_settings or {})})
+    return in_small_batches(frame, {**cleanup, **(further_settings or {})}, batch_bytes)
 
 
 @contextmanager
@@ -77,7 +83,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
     ship_library(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _then_released(batches):
             for part in _text_portions(batch["text"]):
                 yield pa.record_batch(function(batch[part]))
 
@@ -94,7 +100,7 @@ def map_groups(
     ship_library(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, bounds in _whole_groups(batches, keys):
+        for batch, bounds in _whole_groups(_then_released(batches), keys):
             row_bytes = batch.nbytes // len(batch) + 1
             for part in portions(np.diff(bounds) * row_bytes, PORTION_BYTES):
                 own = bounds[part.start : part.stop + 1]
@@ -191,6 +197,16 @@ def _by_key(batch: pa.RecordBatch, key: str) -> Iterator[tuple[object, pa.Record
         yield value, batch.take(rows)
 
 
+def _then_released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches. Once they are done with, the worker shrinks again, unless they were too few to make it grow."""
+    size = 0
+    for batch in batches:
+        size += batch.nbytes
+        yield batch
+    if size >= PORTION_BYTES:
+        release_memory()
+
+
 def _text_portions(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES, PORTION_BYTES)
 

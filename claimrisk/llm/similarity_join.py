@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import assign, named
 from claimrisk.llm.arrays import Lists, matrix_bytes
-from claimrisk.llm.batches import Columns, for_stored_steps, identified_texts, map_texts, whole_text
+from claimrisk.llm.batches import SMALL_BATCH_BYTES, Columns, for_stored_steps, identified_texts, map_texts, whole_text
 from claimrisk.llm.chosen_paths import SAMPLED_TOKENS, ChosenPaths, final_buckets
 from claimrisk.llm.dense_groups import DenseGroups
 from claimrisk.llm.set_tiles import TileSets, links_in_tiles
@@ -58,7 +58,7 @@ def drop_near_duplicates(docs: DataFrame, method: ChosenPaths = ChosenPaths()) -
 
 
 def _classes(docs: DataFrame, method: ChosenPaths) -> DataFrame:
-    texts = for_stored_steps(identified_texts(docs).where("id IS NOT NULL"))
+    texts = for_stored_steps(identified_texts(docs).where("id IS NOT NULL"), batch_bytes=SMALL_BATCH_BYTES)
     with TemporaryTables(docs.sparkSession) as tables:
         schema = "id long, version int, fingerprint binary, size long, sample binary"
         described = tables.store(latest(map_texts(texts, partial(_describe, method), schema), ["id"], "version"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
@@ -15,12 +16,15 @@ from tokenizers import Tokenizer
 from claimrisk.llm.arrays import Lists, offsets_of, ranges
 from claimrisk.llm.batches import Columns, map_texts, whole_text
 from claimrisk.llm.words import Texts, Words
+from claimrisk.runtime.workers import release_memory
 
 ID_TYPE = np.dtype("<u4")
 _BLANKS = " \t\r\n"
 _PROBE = "It's  one\tsmall,\r\n\nprobe 42 ."
 _CACHED_WORDS = 1 << 22
 _CACHED_IDS = 1 << 24
+# A word's number of ids is kept in a byte. Longer words are encoded whenever they occur.
+_MOST_WORD_IDS = 255
 _TEXTS_PER_CALL = 128
 
 
@@ -36,10 +40,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     only the calling machine needs. A null or empty text is the end id alone. Rows with a null or repeated
     ``doc_id`` are tokenized like any other, and further columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_Vocabulary(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        encoded = _encoder(definition.value).encode(batch["text"])
+        encoded = vocabulary.value.encoder.encode(batch["text"])
         totals = encoded.lengths + 1
         counts = -(-totals // max_length)
         row, piece = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
@@ -70,8 +74,8 @@ class Encoder:
         self._by_word = np.array_equal(self._encode_each([_PROBE]).values, self._encode_each(_PROBE.split()).values)
         self._keys = np.zeros(slots, np.uint64)
         self._starts = np.zeros(slots, np.int32)
-        self._lengths = np.zeros(slots, np.int32)
-        self._ids = np.zeros(capacity, ID_TYPE)
+        self._lengths = np.zeros(slots, np.uint8)
+        self._ids = np.zeros(capacity, np.min_scalar_type(max(self._tokenizer.get_vocab().values(), default=0)))
         self._capacity = capacity
         self._used = 0
 
@@ -81,7 +85,7 @@ class Encoder:
             return self._encode_each(texts.to_pylist())
         words = Texts(texts).split(lambda character: character not in _BLANKS)
         starts, lengths = self._locate(words)
-        return Lists(self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets])
+        return Lists(self._ids[ranges(starts, lengths)].astype(ID_TYPE), offsets_of(lengths)[words.offsets])
 
     def _locate(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Where each word's ids are kept, after encoding the words that are not."""
@@ -89,21 +93,22 @@ class Encoder:
             self._keys[:], self._used = 0, 0
         # One hash picks a word's slot and an independent one recognizes it there.
         slots, keys = (words.hashes(seed=1) % len(self._keys)).view(np.int64), words.hashes(seed=2)
-        starts, lengths = self._starts[slots], self._lengths[slots]
+        starts, lengths = self._starts[slots], self._lengths[slots].astype(np.int32)
         missing = np.flatnonzero(self._keys[slots] != keys)
         _, first, same_as = np.unique(keys[missing], return_index=True, return_inverse=True)
         spans = zip(words.starts[missing[first]].tolist(), words.ends[missing[first]].tolist())
         fresh = self._encode_each([words.texts.raw[start:end].decode() for start, end in spans])
         starts[missing], lengths[missing] = self._append(fresh.values) + fresh.offsets[same_as], fresh.lengths[same_as]
-        taken, winners = np.unique(slots[missing], return_index=True)
+        short = missing[lengths[missing] <= _MOST_WORD_IDS]
+        taken, winners = np.unique(slots[short], return_index=True)
         for kept, values in ((self._keys, keys), (self._starts, starts), (self._lengths, lengths)):
-            kept[taken] = values[missing[winners]]
+            kept[taken] = values[short[winners]]
         return starts, lengths
 
     def _append(self, ids: np.ndarray) -> int:
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
-            self._ids = np.concatenate([self._ids[:start], ids])
+            self._ids = np.concatenate([self._ids[:start], ids], dtype=self._ids.dtype)
         self._ids[start : self._used] = ids
         return start
 
@@ -117,8 +122,19 @@ class Encoder:
         return Lists(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64)))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    # Spark already runs one worker per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+@dataclass(frozen=True)
+class _Vocabulary:
+    """A tokenizer's definition, to be broadcast.
+
+    A worker keeps a broadcast value while its tasks use it. They share one encoder, which goes when other work comes.
+    """
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = Encoder(self.definition)
+        release_memory()
+        return encoder

@@ -23,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts score as average text, very long ones are scored whole, and repeated rows share their fate.
     """
-    labelled = read_table(spark, sf_dir, "documents")
+    labelled = in_small_batches(read_table(spark, sf_dir, "documents"))
     return fit_quality_model(labelled, training_labels(spark, sf_dir, "quality")).keep_good(in_small_batches(docs))
 
 
