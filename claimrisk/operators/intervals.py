Hold fewer time cells per task in geographic_impossibility

Symptom: Tasks that count overlapping sessions needed several times the memory of the other steps, so they are the first to spill.
Evidence: Every session of a provider with two states was cut into time cells: 1.7 million sessions became 12.9 million rows, with 361 MB in one task's hash aggregate and 193 MB in the join after it, on 0.06 GB of input.
Fix: Cut only the sessions that have another state nearby, deal them over the session's shuffle partitions, and join each cell as one row instead of one row per state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1663 -> 803 s, shuffle 7.89 -> 3.00 GB, spill 0.86 -> 0.00 GB, read 1.62 -> 1.42 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 688 -> 336 MB; at 6 GB of input CPU 7458 -> 4119 s, shuffle 56.79 -> 28.62 GB, spill 3.66 -> 0.00 GB, read 12.34 -> 11.12 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 1109 -> 805 MB; with hot keys, at 1 GB of input CPU 2237 -> 1288 s, shuffle 12.35 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.57 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 805 -> 407 MB.

@@ -3,7 +3,7 @@
 Time is cut into aligned cells of 1, 2, 4, ... units. An interval is the union of at most two cells of each size, and
 an instant lies in one cell of each size. Two intervals overlap if and only if one starts inside the other, so counts
 per cell and one equi-join answer all questions. The work per interval is logarithmic in the longest length, and a
-key with very many intervals spreads over its cells.
+key with very many intervals spreads over its cells. Only intervals with another label nearby are cut into cells.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from claimrisk.functions.sql import assign, named, rows_of
 from claimrisk.operators.joins import join_groups
 from claimrisk.runtime.scratch import TemporaryTables, materialize
+from claimrisk.runtime.sessions import shuffle_partitions
 
 
 def overlaps_across_labels(intervals: DataFrame, key: str, label: str) -> DataFrame:
@@ -26,17 +27,35 @@ def overlaps_across_labels(intervals: DataFrame, key: str, label: str) -> DataFr
         distinct = tables.store(intervals.groupBy(*interval).agg(*named(copies="count(*)")))
         totals = named(size="count(*)", levels="length(bin(max(stop - start)))", mixed=f"min({label}) < max({label})")
         keys = tables.store(distinct.groupBy(key).agg(*totals).where("mixed"))
-        levelled = assign(
-            join_groups(distinct, keys, key, "inner", size="size", row_key="start, stop"),
-            level="explode(sequence(0, levels - 1))",
-        )
+        mixed = join_groups(distinct, keys, key, "inner", size="size", row_key="start, stop")
+        near = tables.store(_near_another_label(mixed.select(*interval, "copies", "levels"), key, label))
+        # A fixed partition count stops Spark from merging tasks whose input is small but whose output is not.
+        partitions = shuffle_partitions(intervals.sparkSession)
+        levelled = assign(near.repartition(partitions, key, "start"), level="explode(sequence(0, levels - 1))")
         # Another interval either starts within this one, or started strictly earlier and is still going on.
         asked = _cells(levelled, {"starts": _covering("start"), "goes_on": [_holding("start")]})
         offered = _cells(levelled, {"starts": [_holding("start")], "goes_on": _covering("start + 1")})
         cell = [key, "level", "role", "cell"]
-        counts = offered.groupBy(*cell, *named(other=label)).agg(*named(others="sum(copies)"))
-        met = asked.join(counts, cell).where(f"other <> {label}").groupBy(*interval)
-        return materialize(met.agg(*named(overlapping="sum(others)", other_labels="count(DISTINCT other)")))
+        met = asked.repartition(partitions, *cell).join(_tallies(offered, cell, label), cell)
+        others = named(others=f"total - zeroifnull(by_label[{label}])", labels="map_keys(by_label)")
+        per_interval = met.select(*interval, *others).where("others > 0").groupBy(*interval)
+        other_labels = f"bigint(size(array_except(flatten(collect_list(labels)), array({label}))))"
+        return materialize(per_interval.agg(*named(overlapping="sum(others)", other_labels=other_labels)))
+
+
+def _near_another_label(intervals: DataFrame, key: str, label: str) -> DataFrame:
+    """The intervals that share a cell of their key's largest size with another label. Each touches at most three."""
+    touched = "explode(sequence(shiftright(start, levels - 1), shiftright(stop - 1, levels - 1)))"
+    in_cell = f"OVER (PARTITION BY {key}, cell)"
+    judged = assign(assign(intervals, cell=touched), shared=f"min({label}) {in_cell} < max({label}) {in_cell}")
+    return judged.where("shared").select(*intervals.columns).distinct()
+
+
+def _tallies(offered: DataFrame, cell: list[str], label: str) -> DataFrame:
+    """Each cell's intervals in ``total`` and ``by_label``. A row per label would multiply the rows joined to it."""
+    counts = offered.groupBy(*cell, label).agg(*named(copies="sum(copies)"))
+    by_label = f"map_from_entries(collect_list(struct({label}, copies)))"
+    return counts.groupBy(*cell).agg(*named(total="sum(copies)", by_label=by_label))
 
 
 def _holding(instant: str) -> str:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from claimrisk.operators import features, joins, utilization
+from claimrisk.operators import features, intervals, joins, utilization
 from claimrisk.operators.graph import core, paths
 from claimrisk.operators.graph.messages import Arcs, loop_session
 from claimrisk.plans.catalog import jobs
@@ -13,7 +13,7 @@ from claimrisk.runtime.sessions import derived_session, in_session
 from claimrisk.sources.deliveries import parse_claim_lines
 from claimrisk.sources.tables import load
 from claimrisk.sources.utilization_files import parse_utilization_lines
-from tests.support import physical_plan
+from tests.support import frame, physical_plan
 
 
 def columns_read(result):
@@ -77,6 +77,23 @@ def test_no_cross_joins_and_no_python(spark, tiny_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", physical_plan(jobs()[name](spark, tiny_dir)))
 
 
+def test_only_intervals_near_another_label_are_cut_into_cells(crowded, monkeypatch):
+    cells, cut = intervals._cells, set()
+
+    def recorded(levelled, by_role):
+        if "room" in levelled.columns:
+            cut.update(row.start for row in levelled.collect())
+        return cells(levelled, by_role)
+
+    monkeypatch.setattr(intervals, "_cells", recorded)
+    apart = [("r", "xy"[day % 2], 24 * day, 24 * day + 3) for day in range(1, 50)]
+    rows = [*apart, ("r", "x", -1, 2), ("r", "y", 1, 3), ("r", "y", 1, 3)]
+    bookings = frame(crowded, **dict(zip(["room", "label", "start", "stop"], zip(*rows))))
+    found = intervals.overlaps_across_labels(bookings, "room", "label").collect()
+    assert sorted(found) == [("r", "x", -1, 2, 2, 1), ("r", "y", 1, 3, 1, 1)]
+    assert cut == {-1, 1}
+
+
 def test_a_graph_step_shuffles_only_its_messages(spark, tiny_dir):
     edges = in_session(core.simple_edges(load(spark, tiny_dir, "network_edges")), loop_session(spark, 1000))
     with scratch.TemporaryTables(spark) as tables:

@@ -61,6 +61,31 @@ def test_overlap_counts_equal_those_from_all_pairs(crowded):
     assert {row[:4]: row[4:] for row in overlaps_across_labels(intervals, "key", "label").collect()} == expected
 
 
+def test_scattered_overlaps_are_found_across_cell_borders(crowded):
+    draw = random.Random(2)
+    starts = [(draw.randint(1, 17), draw.choice("wxyz"), draw.randint(-150, 150)) for _ in range(600)]
+    rows = [(longest, label, start, start + draw.randint(1, longest)) for longest, label, start in starts]
+    expected = set()
+    for key, label, start, stop in rows:
+        met = Counter(row[1] for row in rows if row[0] == key and row[1] != label and row[2] < stop and start < row[3])
+        expected |= {(key, label, start, stop, met.total(), len(met))} if met else set()
+    intervals = frame(crowded, **dict(zip(["key", "label", "start", "stop"], zip(*rows))))
+    assert sorted(overlaps_across_labels(intervals, "key", "label").collect()) == sorted(expected)
+
+
+def test_copies_conflict_once_and_sessions_without_a_provider_or_state_never(crowded, tmp_path):
+    rows = [
+        *[session("sent twice", 1, 9, 4, "TX")] * 2,
+        session(None, 1, 9, 4, "CA"),
+        session("no state", 1, 9, 4, None),
+        session("no units", 1, 9, None, "FL"),
+        *(session(f"nobody in {state}", 1, 9, 4, state, provider_id=None) for state in ("NY", "FL")),
+    ]
+    data_dir = data_folder(tmp_path, claims=rows, providers=[], fee_schedule=FEES)
+    found = keyed(claims.geographic_impossibility(crowded, data_dir), "claim_id")
+    assert {name: row[-2:] for name, row in found.items()} == {"sent twice": (1, 1), None: (1, 1)}
+
+
 def test_sessions_conflict_past_midnight_but_not_when_they_only_touch(spark, tmp_path):
     rows = [
         session("late", 1, 23, 5, "TX"),
