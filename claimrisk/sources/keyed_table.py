Shuffle whole claims once per batch in stream_claims_intake

Symptom: Taking in 0.06 GB of claims wrote and read 794 MB of shuffle.
Evidence: All 27 columns were shuffled by claim to merge versions, along with a counting row per version (384 MB), and again by key bucket to write the table (361 MB).
Fix: Range-partition the rows once by bucket and claim, then merge versions and write in the same task under one sort; claims with very many rows are merged first, so they fill no single task.
Effect: at 1 GB of input CPU 1341 -> 1458 s, shuffle 8.24 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.78 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 7079 -> 7317 s, shuffle 49.57 -> 24.86 GB, spill 13.92 -> 0.85 GB, read 15.48 -> 16.67 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 1208 -> 839 MB; with hot keys, at 1 GB of input CPU 1528 -> 1543 s, shuffle 8.17 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.75 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.operators.joins import Salt, stacked
 from claimrisk.operators.ordering import latest
 from claimrisk.runtime import files
 from claimrisk.runtime.sessions import empty_frame, together
@@ -24,6 +25,8 @@ _BUCKET = "key_bucket"
 
 # What a writer records, as JSON values, about the input that the table has taken in.
 Progress = Mapping[str, Any]
+# Makes at most one row of those that agree in the given columns. It keeps them, and leaves its own result as it is.
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 # For each bucket, the folders that hold its rows, oldest first.
 _Parts = dict[str, list[str]]
 
@@ -92,6 +95,21 @@ class KeyedTable:
         known = self.journal(entries).join(entries, entries.columns, "left_semi")
         return entries.join(known, entries.columns, "left_anti")
 
+    def one_per_key(self, rows: DataFrame, combine: Combine, sizes: DataFrame | None = None) -> DataFrame:
+        """Changes for ``upsert`` from several ``rows`` per key. One shuffle and sort serve ``combine`` and the write.
+
+        That shuffle combines nothing ahead of time, so hot keys are combined by themselves first. ``sizes`` may give
+        the ``count`` of rows with each value of the first key, where that is cheaper than counting them.
+        """
+        key = self.keys[0]
+        salt = Salt.measure(rows, key) if sizes is None else Salt.of_counts(sizes, key, "count")
+        if salt is not None:
+            is_hot = salt.is_hot.eqNullSafe(True)
+            rows = stacked([rows.where(~is_hot), combine(rows.where(is_hot), self.keys)])
+        place = [_BUCKET, *self.keys]
+        placed = rows.withColumn(_BUCKET, self._bucket).repartitionByRange(*place)
+        return combine(placed, place).sortWithinPartitions(*place)
+
     def upsert(self, changes: DataFrame, progress: Progress | None = None, entries: DataFrame | None = None) -> None:
         """Insert or replace one row per key, record ``progress`` and add ``entries`` to the journal, in one commit."""
         draft = self._folder.draft_after(self._version)
@@ -134,9 +152,12 @@ class KeyedTable:
         return parts
 
     def _write(self, kind: str, frame: DataFrame, draft: Version, part: str) -> _Parts:
-        rows = conform(frame.selectExpr(*self._schemas[kind]), self._schemas[kind]).withColumn(_BUCKET, self._bucket)
-        in_order = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.keys)
-        in_order.write.parquet(draft.path(part), partitionBy=_BUCKET)
+        rows = conform(frame, self._schemas[kind])
+        # Rows from one_per_key have their bucket, and are in order already.
+        if _BUCKET not in rows.columns:
+            placed = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+            rows = placed.sortWithinPartitions(_BUCKET, *self.keys)
+        rows.select(*self._schemas[kind], _BUCKET).write.parquet(draft.path(part), partitionBy=_BUCKET)
         written = (name for name in files.names_in(self.spark, draft.path(part)) if name.startswith(_BUCKET))
         return {name.removeprefix(f"{_BUCKET}="): [f"{draft.name}/{part}/{name}"] for name in written}
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimrisk.functions.sql import named
+from claimrisk.functions.sql import assign, named
 from claimrisk.operators.joins import stacked
 from claimrisk.runtime.scratch import TemporaryTables
 from claimrisk.schemas import CLAIMS
@@ -33,24 +35,31 @@ def keep_claims_current(claims: DataFrame, folder: str, every: str | None = None
 
 def _merge(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
     with TemporaryTables(table.spark) as temporary:
-        unseen = temporary.store(batch.select(*_VERSION_KEY).distinct())
-        revised = unseen.select("claim_id").distinct()
+        copies = temporary.store(batch.groupBy(*_VERSION_KEY).count())
+        arrived = copies.drop("count")
+        unseen, resent, revised = arrived, arrived.limit(0), arrived.select("claim_id").distinct()
         if table.exists:
-            unseen = temporary.store(table.not_in_journal(unseen))
+            unseen = temporary.store(table.not_in_journal(arrived))
+            resent = temporary.store(arrived.subtract(unseen))
             # Most claims are new. Their ids tell so, and whole rows are fetched only for the others.
             revised = temporary.store(table.rows_for(unseen).select("claim_id"))
-        table.upsert(_changed_claims(table.rows_for(revised), batch, unseen), progress, entries=unseen)
+        # All versions in the batch are counted, so those that an earlier batch has counted are taken off again.
+        rows = stacked([table.rows_for(revised), batch, resent.selectExpr("claim_id", "-1L AS version_count")])
+        sizes = copies.groupBy("claim_id").agg(*named(count="sum(count)"))
+        changed = table.one_per_key(rows, _changed_claims, sizes)
+        # Without any time of receipt a claim has no latest version to take its columns from, not even its id.
+        table.upsert(assign(changed, claim_id="if(received_at IS NULL, NULL, claim_id)"), progress, entries=unseen)
 
 
-def _changed_claims(stored: DataFrame, batch: DataFrame, unseen: DataFrame) -> DataFrame:
-    counted = unseen.selectExpr("claim_id", "received_at AS first_received_at", "1L AS version_count")
-    per_claim = stacked([stored, batch, counted]).groupBy("claim_id")
+def _changed_claims(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge each claim's arriving rows, which have no ``version_count`` yet, with those that have one."""
+    per_claim = assign(rows, arriving="if(version_count IS NULL, struct(received_at), NULL)").groupBy(*keys)
     merged = per_claim.agg(
         *named(
-            newest=f"max_by(struct({', '.join(CLAIMS)}), received_at)",
-            first_received_at="min(first_received_at)",
-            version_count="sum(version_count)",
+            newest=f"max_by(struct({', '.join(name for name in CLAIMS if name not in keys)}), received_at)",
+            first_received_at="min(coalesce(first_received_at, received_at))",
+            version_count="zeroifnull(sum(version_count)) + count(DISTINCT arriving)",
         )
     )
-    # A claim of which the batch holds nothing but resent rows has no count here, and stays as it is stored.
-    return merged.where("version_count > 0").select("newest.*", "first_received_at", "version_count")
+    # A claim of which the batch holds nothing but resent rows has a count of 0 here, and stays as it is stored.
+    return merged.where("version_count > 0").select(*keys, "newest.*", "first_received_at", "version_count")

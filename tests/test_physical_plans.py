@@ -2,7 +2,9 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimrisk.operators import features, intervals, joins, utilization
 from claimrisk.operators.graph import core, paths
@@ -94,6 +96,23 @@ def test_only_intervals_near_another_label_are_cut_into_cells(crowded, monkeypat
     assert cut == {-1, 1}
 
 
+@pytest.mark.parametrize("name", ["stream_claims_intake"])
+def test_whole_claims_are_shuffled_and_sorted_once_to_be_stored(spark, tiny_dir, tmp_path, monkeypatch, name):
+    write, plans = DataFrameWriter.parquet, {}
+
+    def recorded(writer, path, **options):
+        if path.startswith(str(tmp_path)):
+            plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    jobs()[name](spark, tiny_dir, str(tmp_path))
+    (stored,) = tmp_path.glob("**/v000001-*/rows")
+    assert re.findall(r"\b(Exchange|Sort) ", plans[str(stored)]) == ["Sort", "Exchange"]
+    ids = [pq.read_table(file)["claim_id"].to_pylist() for file in stored.glob("*/*.parquet")]
+    assert len(ids) == 8 and all(in_file == sorted(in_file) for in_file in ids)
+
+
 def test_a_graph_step_shuffles_only_its_messages(spark, tiny_dir):
     edges = in_session(core.simple_edges(load(spark, tiny_dir, "network_edges")), loop_session(spark, 1000))
     with scratch.TemporaryTables(spark) as tables:

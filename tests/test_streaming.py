@@ -14,7 +14,7 @@ from claimrisk.sources.versions import VersionedFolder
 from claimrisk.streaming import totals
 from claimrisk.streaming.feeds import claim_stream
 from claimrisk.streaming.refresh import ProviderVolumes
-from tests.support import assert_same_rows, data_folder, keyed, sql_engine, table
+from tests.support import arrow_table, assert_same_rows, data_folder, keyed, sql_engine, table
 
 TABLE_JOBS = [
     streams.stream_claims_intake,
@@ -70,6 +70,25 @@ def test_a_replayed_batch_counts_once(spark, job, arrive, tmp_path, monkeypatch)
     assert_caught_up(job, job(spark, *folders), str(tmp_path))
 
 
+@pytest.mark.overlapped
+@pytest.mark.parametrize("copies", [1, 20], ids=["few copies", "hot ids"])
+def test_intake_counts_the_versions_of_odd_and_resent_claims(crowded, tmp_path, copies):
+    (tmp_path / "claims.parquet").mkdir()
+
+    def after(name, versions):
+        rows = [{"claim_id": claim, "received_at": day and f"2024-01-0{day}", "units": day} for claim, day in versions]
+        pq.write_table(arrow_table("claims", rows), tmp_path / "claims.parquet" / f"{name}.parquet")
+        current = streams.stream_claims_intake(crowded, str(tmp_path), f"{tmp_path}/out")
+        found = current.selectExpr("claim_id", "units", "day(first_received_at)", "version_count").collect()
+        return sorted(map(tuple, found), key=repr)
+
+    assert after("empty", []) == []
+    first = [("a", 2), ("a", 4), (None, 1), (None, 2)] * copies + [("b", 3), ("c", 5), ("c", None), ("undated", None)]
+    unchanged = [("b", 3, 3, 1), ("c", 5, 5, 2), (None, 2, 1, 2), (None, None, None, 1)]
+    assert after("first", first) == [("a", 4, 2, 2), *unchanged]
+    assert after("late", [("a", 1), ("a", 2), ("b", 3)] * copies) == [("a", 4, 1, 3), *unchanged]
+
+
 def test_a_table_is_not_fed_from_a_fresh_checkpoint(spark, arrive, tmp_path):
     arrive()
     streams.stream_monthly_claims(spark, str(tmp_path), f"{tmp_path}/out")
