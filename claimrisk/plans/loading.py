Fill the stored table with one wide shuffle in claims_upsert

Symptom: Storing 0.06 GB of claims and merging a delivery into them wrote and read 855 MB of shuffle.
Evidence: The first fill shuffled all 27 columns by claim to pick the latest versions (317 MB), and again by key bucket to write them (339 MB).
Fix: Pick the latest versions after the one range shuffle that puts the rows into their buckets; claims with very many rows are reduced first, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1363 -> 1513 s, shuffle 7.36 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.34 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 839 -> 369 MB; at 6 GB of input CPU 5777 -> 6078 s, shuffle 52.58 -> 33.55 GB, spill 12.83 -> 0.64 GB, read 11.89 -> 13.93 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 1309 -> 1107 MB; with hot keys, at 1 GB of input CPU 1230 -> 1491 s, shuffle 7.27 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 2.31 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -29,7 +29,8 @@ def claims_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     def fill_once() -> None:
         if not table.exists:
-            table.upsert(latest(load(spark, data_dir, "claims"), ["claim_id"], "received_at"))
+            versions = load(spark, data_dir, "claims")
+            table.upsert(table.one_per_key(versions, lambda rows, keys: latest(rows, keys, "received_at")))
 
     delivery, _ = together(spark, lambda: claims_csv_load(spark, data_dir, out_dir), fill_once)
     outcomes = deliveries.merge_delivery(table, delivery.where("reject_reason IS NULL"))

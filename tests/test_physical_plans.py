@@ -96,7 +96,7 @@ def test_only_intervals_near_another_label_are_cut_into_cells(crowded, monkeypat
     assert cut == {-1, 1}
 
 
-@pytest.mark.parametrize("name", ["stream_claims_intake"])
+@pytest.mark.parametrize("name", ["stream_claims_intake", "claims_upsert"])
 def test_whole_claims_are_shuffled_and_sorted_once_to_be_stored(spark, tiny_dir, tmp_path, monkeypatch, name):
     write, plans = DataFrameWriter.parquet, {}
 

@@ -185,3 +185,19 @@ def test_merging_a_delivery_again_changes_no_value(spark, delivery_dir, tmp_path
     }
     again = claims_upsert(spark, delivery_dir, str(tmp_path))
     assert_same_rows(again.drop("outcome").toArrow(), merged.drop("outcome").toArrow())
+
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("copies", [1, 20], ids=["few copies", "hot ids"])
+def test_the_stored_claims_start_with_one_version_of_repeated_and_null_ids(crowded, tmp_path, copies):
+    versions = [("a", 2), ("a", 4), (None, 1), (None, 2)] * copies + [("b", 3), ("b", None), ("c", 1), ("d", None)]
+    stored = [{"claim_id": claim, "received_at": day and f"2024-01-0{day}", "units": day} for claim, day in versions]
+    delivered = [{"line_id": 1, "file_name": "july.csv", "raw_line": claim_line(claim_id="c", units="9")}]
+    merged = claims_upsert(crowded, data_folder(tmp_path, claims=stored, claims_csv=delivered))
+    assert {name: (row.units, row.outcome) for name, row in keyed(merged, "claim_id").items()} == {
+        "a": (4, "kept"),
+        "b": (3, "kept"),
+        "c": (9, "updated"),
+        "d": (None, "kept"),
+        None: (2, "kept"),
+    }
